@@ -1,0 +1,69 @@
+"""A table that a stream keeps current by writing only the rows that changed."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from logwarden.sources import folders
+from logwarden.sources.warehouse import Snapshot, Warehouse
+
+_MARKER = "_complete.json"
+_MOST_OPEN_BATCHES = 32
+
+
+class UpsertTable:
+    """The latest row per key, published as the catalog view ``name``.
+
+    Rewriting the table for each batch would cost as much as the table is large. A batch's rows
+    are instead put beside the last full copy, and the view picks the newest per key. They are
+    folded into a new copy once they outweigh it or become many.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str, keys: Sequence[str]):
+        self._warehouse = warehouse
+        self._spark = warehouse.spark
+        self._name = name
+        self._base = f"{name}_base"
+        self._keys = keys
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Insert or replace ``rows``, one per key. Repeating the last batch changes nothing."""
+        base = self._warehouse.snapshot(self._base)
+        if base is None:
+            self._warehouse.replace(self._base, rows)
+        else:
+            path = f"{base.path}/_changes/{batch_id}"
+            rows.write.mode("overwrite").parquet(path)
+            folders.create_json(self._spark, f"{path}/{_MARKER}", {})
+            if self._worth_folding(base):
+                self._warehouse.replace(self._base, self.read())
+        self._warehouse.publish_view(self._name, self._latest_rows_sql())
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._spark.sql(self._latest_rows_sql())
+
+    def _changes(self, base: Snapshot) -> list[str]:
+        batches = sorted(map(int, folders.children(self._spark, f"{base.path}/_changes")))
+        paths = (f"{base.path}/_changes/{batch_id}" for batch_id in batches)
+        return [path for path in paths if folders.exists(self._spark, f"{path}/{_MARKER}")]
+
+    def _worth_folding(self, base: Snapshot) -> bool:
+        changed = folders.size_in_bytes(self._spark, f"{base.path}/_changes")
+        copied = folders.size_in_bytes(self._spark, base.path) - changed
+        return changed > 2 * copied or len(self._changes(base)) > _MOST_OPEN_BATCHES
+
+    def _latest_rows_sql(self) -> str:
+        base = self._warehouse.snapshot(self._base)
+        if base is None:
+            raise LookupError(f"there is no table {self._name} in {self._warehouse.root}")
+        columns = ", ".join(base.schema.names)
+        parts = [base.path, *self._changes(base)]
+        if len(parts) == 1:
+            return f"SELECT {columns} FROM parquet.`{base.path}`"
+        versions = " UNION ALL ".join(
+            f"SELECT {columns}, {version} AS version FROM parquet.`{path}`"
+            for version, path in enumerate(parts)
+        )
+        age = f"row_number() OVER (PARTITION BY {', '.join(self._keys)} ORDER BY version DESC)"
+        return f"SELECT {columns} FROM (SELECT *, {age} AS age FROM ({versions})) WHERE age = 1"
