@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from logwarden.functions.text import contains_any, first_match, first_phrase_sql
+from logwarden.functions.text import any_phrase_sql, first_match, first_phrase_sql
 
 SSH = "SSH"
 LINUX = "Linux"
@@ -59,19 +59,18 @@ NORMAL_LABEL = "Normal"
 SEVERITIES = NORMAL, SUSPECT, CRITIQUE = ("NORMAL", "SUSPECT", "CRITIQUE")
 
 
-def log_level(message: Column | str) -> Column:
-    """WARNING, INFO or DEBUG for a syslog message, which carries no level of its own."""
-    lowered = F.lower(message)
+def log_level(message: str) -> Column:
+    """WARNING, INFO or DEBUG for a column of syslog messages, which carry no level themselves."""
     return (
-        F.when(contains_any(lowered, WARNING_WORDS), "WARNING")
-        .when(contains_any(lowered, INFO_WORDS), "INFO")
+        F.when(F.expr(any_phrase_sql(message, WARNING_WORDS)), "WARNING")
+        .when(F.expr(any_phrase_sql(message, INFO_WORDS)), "INFO")
         .otherwise("DEBUG")
     )
 
 
-def is_suspicious(message: Column | str) -> Column:
-    """Whether a syslog message points to an intrusion attempt."""
-    return contains_any(F.lower(message), SUSPICIOUS_PHRASES)
+def is_suspicious(message: str) -> Column:
+    """Whether the syslog message in a column points to an intrusion attempt."""
+    return F.expr(any_phrase_sql(message, SUSPICIOUS_PHRASES))
 
 
 def attack_type_sql(log_source: str) -> str:

@@ -1,8 +1,6 @@
 """Expressions over log text."""
 
 from collections.abc import Iterable
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,8 +26,11 @@ def trim(text: Column | str) -> Column:
 
 
 def anchored(pattern: str) -> str:
-    """Make ``pattern`` match whole texts only, with a dot that excludes nothing but line feed."""
-    return rf"(?d)\A(?:{pattern})\z"
+    """Make ``pattern`` match the whole of a trimmed text, its dot excluding only line feed.
+
+    Skipping the white space in the same match is cheaper than copying the text without it.
+    """
+    return rf"(?d)\A\s*+(?:{pattern})(?<!\s)\s*+\z"
 
 
 def first_match(text: Column | str, pattern: str, group: int = 0) -> Column:
@@ -37,25 +38,28 @@ def first_match(text: Column | str, pattern: str, group: int = 0) -> Column:
     return F.nullif(F.regexp_extract(text, pattern, group), F.lit(""))
 
 
-def contains_any(text: Column, phrases: Iterable[str]) -> Column:
-    """Whether ``text`` holds at least one of the phrases."""
-    return reduce(or_, (text.contains(phrase) for phrase in phrases))
+def any_phrase_sql(column: str, phrases: Iterable[str]) -> str:
+    """SQL for whether ``column`` holds one of the lower-case phrases, ignoring case.
+
+    The phrase rules are SQL text so that catalog views can share them with DataFrames.
+    """
+    return " OR ".join(f"contains(lower({column}), '{phrase}')" for phrase in phrases)
 
 
 def first_phrase_sql(column: str, rules: Iterable[tuple[str, str]], default: str | None) -> str:
-    """SQL for the name of the first ``(phrase, name)`` rule found in ``column``, ignoring case.
-
-    This is SQL text rather than a Column so that catalog views can share it with DataFrames.
-    """
+    """SQL for the name of the first ``(phrase, name)`` rule found in ``column``, ignoring case."""
     cases = " ".join(
-        f"WHEN contains(lower({column}), '{phrase}') THEN '{name}'" for phrase, name in rules
+        f"WHEN {any_phrase_sql(column, [phrase])} THEN '{name}'" for phrase, name in rules
     )
     return f"CASE {cases} END" if default is None else f"CASE {cases} ELSE '{default}' END"
 
 
 def mask_variables(message: Column | str) -> Column:
     """Replace every word that holds a digit or a slash by ``<*>``, keeping the white space."""
-    return F.regexp_replace(message, r"(?<!\S)[^\s\d/]*+[\d/]\S*+", WILDCARD)
+    # Java tests a list of characters through a table, several times faster than [^\s\d/].
+    space, variable = WHITE_SPACE, "0123456789/"
+    word = f"(?<![^{space}])[^{space}{variable}]*+[{variable}][^{space}]*+"
+    return F.regexp_replace(message, word, WILDCARD)
 
 
 def decode_utf8(content: Column) -> Column:

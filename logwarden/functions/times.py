@@ -10,6 +10,8 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from logwarden.functions.numbers import constant
+
 MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
@@ -45,43 +47,45 @@ def floor_to(seconds: Column, width: int) -> Column:
     return seconds - F.pmod(seconds, F.lit(width))
 
 
-def _number(text: Column, start: int, length: Column | int) -> Column:
-    return F.substring(text, start, length).try_cast("int")
+def _number(ascii_column: str, start: int, length: int | str = 2) -> Column:
+    """The digits at a position. Cutting bytes spares Spark the walk over the characters."""
+    digits = f"substring(binary({ascii_column}), {start}, {length})"
+    return F.expr(f"try_cast(string({digits}) AS int)")
 
 
-def syslog_time(stamp: Column, received_at: Column) -> Column:
+def syslog_time(stamp: str, received_at: str) -> Column:
     """The time of a stamp such as ``Jan  5 09:14:02``, or null if there is no such time.
 
     Syslog omits the year. It is taken from the arrival time, and moved by one where the two
     months are over half a year apart, which means that New Year lies between them.
     """
-    month = F.array_position(F.lit(list(MONTHS)), F.substring(stamp, 1, 3)).cast("int")
+    month = F.array_position(constant(MONTHS, "array<string>"), F.substring(stamp, 1, 3))
     months_ahead = month - F.month(received_at)
     year_shift = F.when(months_ahead > 6, -1).when(months_ahead < -6, 1).otherwise(0)
     return F.when(
-        stamp.rlike(r"\A\w{3}\s+\d{1,2}\s+\d\d:\d\d:[0-5]\d\z"),
+        F.col(stamp).rlike(r"\A\w{3}\s+\d{1,2}\s+\d\d:\d\d:[0-5]\d\z"),
         F.try_make_timestamp_ntz(
             F.year(received_at) + year_shift,
-            month,
-            _number(stamp, 4, F.length(stamp) - len("MmmHH:MM:SS")),
-            _number(stamp, -8, 2),
-            _number(stamp, -5, 2),
-            _number(stamp, -2, 2),
+            month.cast("int"),
+            _number(stamp, 4, f"octet_length({stamp}) - length('MmmHH:MM:SS')"),
+            _number(stamp, -8),
+            _number(stamp, -5),
+            _number(stamp, -2),
         ),
     )
 
 
-def hdfs_time(date_raw: Column, time_raw: Column) -> Column:
+def hdfs_time(date_raw: str, time_raw: str) -> Column:
     """The time of ``YYMMDD`` and ``HHMMSS`` in this century, or null if there is no such time."""
-    second = _number(time_raw, 5, 2)
+    second = _number(time_raw, 5)
     return F.when(
         second < 60,
         F.try_make_timestamp_ntz(
-            2000 + _number(date_raw, 1, 2),
-            _number(date_raw, 3, 2),
-            _number(date_raw, 5, 2),
-            _number(time_raw, 1, 2),
-            _number(time_raw, 3, 2),
+            2000 + _number(date_raw, 1),
+            _number(date_raw, 3),
+            _number(date_raw, 5),
+            _number(time_raw, 1),
+            _number(time_raw, 3),
             second,
         ),
     )

@@ -20,12 +20,12 @@ def _once(value: Column) -> Column:
 
 def with_groups(
     rows: DataFrame,
-    text: Column,
+    text: str,
     pattern: str,
     names: Sequence[str],
     keep_unmatched: bool = False,
 ) -> DataFrame:
-    """Match ``text`` as a whole and add the pattern's groups as the columns ``names``.
+    """Match the trimmed ``text`` as a whole and add the pattern's groups as the columns ``names``.
 
     Rows that do not match are dropped, or get nulls with ``keep_unmatched``. The groups travel
     in one string, divided by line feeds, so only the first may hold one, and it must not be empty.

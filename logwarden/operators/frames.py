@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 
 from logwarden.sources.folders import scratch_path
 
+_MB = 1 << 20
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared scratch folder and read them from there.
@@ -43,6 +45,18 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def on_all_cores(lines: DataFrame) -> DataFrame:
+    """Deal out lines that are worth parsing in parallel but too few to be read that way.
+
+    Spark reads at least 4 MB per task, which is seconds of parsing. Larger inputs, and streams,
+    are left as they are.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if not lines.isStreaming and _MB < estimated_bytes(lines) < cores * _MB:
+        return lines.repartition(cores, "line_id")
+    return lines
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A handful of rows as a DataFrame, built without starting Python workers."""
     struct = StructType.fromDDL(schema)

@@ -34,13 +34,14 @@ def with_history(
         return _scan(rows, keys, order, previous, sums)
 
     is_hot = key_hash(keys).isin(list(pieces))
+    slice_count = sum(pieces.values())
     slices = materialize(
         rows.where(is_hot)
-        .repartitionByRange(sum(pieces.values()), *keys, *order)
+        .repartitionByRange(slice_count, *keys, *order)
         .withColumn("_slice", F.spark_partition_id())
     )
     return _scan(rows.where(~is_hot), keys, order, previous, sums).unionByName(
-        _scan_slices(slices, keys, order, previous, sums)
+        _scan_slices(slices, slice_count, keys, order, previous, sums)
     )
 
 
@@ -61,6 +62,7 @@ def _scan(
 
 def _scan_slices(
     slices: DataFrame,
+    slice_count: int,
     keys: Sequence[str],
     order: Sequence[str],
     previous: Mapping[str, str],
@@ -80,8 +82,10 @@ def _scan_slices(
     ).drop(*previous, *sums)
 
     starts_slice = F.row_number().over(Window.partitionBy(*keys, "_slice").orderBy(*order)) == 1
+    # Left to itself, Spark would merge the slices again: a hot key's rows compress very well.
+    apart = slices.repartitionById(slice_count, "_slice")
     scanned = (
-        _scan(slices, [*keys, "_slice"], order, previous, sums)
+        _scan(apart, [*keys, "_slice"], order, previous, sums)
         .withColumns({"_starts_slice": starts_slice, "_key": F.struct(*keys)})
         .join(F.broadcast(carried), ["_key", "_slice"])
     )

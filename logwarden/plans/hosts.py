@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logwarden.functions.text import first_phrase_sql, trim
+from logwarden.functions.text import first_phrase_sql
 from logwarden.functions.times import DAY, HOUR, floor_to, from_seconds, syslog_time, to_seconds
 from logwarden.operators.extract import computed_once, where_present, with_groups
 from logwarden.operators.frames import materialize
@@ -28,12 +28,8 @@ def sessions(linux_events: DataFrame) -> DataFrame:
     So a closing never serves two openings, even where a pid is used again.
     """
     key = ["host", "process", "pid", "account"]
-    marks = with_groups(
-        linux_events.where(F.col("message").startswith("session ")),
-        F.col("message"),
-        _SESSION,
-        ["kind", "account"],
-    )
+    about_sessions = linux_events.where(F.col("message").startswith("session "))
+    marks = with_groups(about_sessions, "message", _SESSION, ["kind", "account"])
     distinct = (
         where_present(marks, "pid", "event_time")
         .select(*key, to_seconds("event_time").alias("second"), "kind")
@@ -115,14 +111,14 @@ def kernel_faults(linux_lines: DataFrame) -> DataFrame:
     """Panics, memory, I/O and segmentation faults per host, from the raw Linux lines."""
     kernel = with_groups(
         linux_lines.where(F.col("raw_line").contains("kernel:")),
-        trim("raw_line"),
+        "raw_line",
         _KERNEL_LINE,
         ["stamp", "hostname", "message"],
     )
     faults = kernel.select(
         F.lower("hostname").alias("host"),
         F.expr(first_phrase_sql("message", _FAULT_PHRASES, None)).alias("fault"),
-        syslog_time(F.col("stamp"), F.col("received_at")).alias("event_time"),
+        syslog_time("stamp", "received_at").alias("event_time"),
     )
     return (
         faults.where(F.col("fault").isNotNull())

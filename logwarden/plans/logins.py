@@ -38,7 +38,7 @@ def login_attempts(ssh_events: DataFrame) -> DataFrame:
     """The dated SSH events that are login attempts, with :data:`ATTEMPT_COLUMNS` added."""
     matched = with_groups(
         ssh_events.where(F.col("message").rlike("^(?i)(failed|accepted) ")),
-        F.col("message"),
+        "message",
         _ATTEMPT,
         ["outcome", "auth_method", "invalid_account", "account", "client"],
     )

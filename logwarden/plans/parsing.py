@@ -10,6 +10,7 @@ from logwarden.functions import rules
 from logwarden.functions.rules import HDFS, LINUX, SSH
 from logwarden.functions.text import anchored, decode_utf8, trim
 from logwarden.operators.extract import with_groups
+from logwarden.operators.frames import on_all_cores
 
 # The layout of a trimmed line in each log. A Linux process name may hold spaces and brackets.
 LINE_PATTERNS = {
@@ -37,9 +38,8 @@ def parse_syslog(lines: DataFrame, log_source: str, keep_unparsed: bool = False)
 
     Lines that do not fit the layout are dropped, or kept with a null ``message``.
     """
-    fields = with_groups(
-        lines, trim("raw_line"), LINE_PATTERNS[log_source], _SYSLOG_FIELDS, keep_unparsed
-    )
+    pattern = LINE_PATTERNS[log_source]
+    fields = with_groups(on_all_cores(lines), "raw_line", pattern, _SYSLOG_FIELDS, keep_unparsed)
     return fields.withColumns(
         {
             "pid": F.col("pid").try_cast("bigint"),
@@ -56,7 +56,8 @@ def parse_hdfs(lines: DataFrame, keep_unparsed: bool = False) -> DataFrame:
 
     Lines that do not fit the layout are dropped, or kept with a null ``message``.
     """
-    fields = with_groups(lines, trim("raw_line"), LINE_PATTERNS[HDFS], _HDFS_FIELDS, keep_unparsed)
+    pattern = LINE_PATTERNS[HDFS]
+    fields = with_groups(on_all_cores(lines), "raw_line", pattern, _HDFS_FIELDS, keep_unparsed)
     return fields.withColumns(
         {
             "block_id": rules.block_id("message"),
@@ -66,9 +67,9 @@ def parse_hdfs(lines: DataFrame, keep_unparsed: bool = False) -> DataFrame:
     )
 
 
-def parses(line: Column | str, log_source: str) -> Column:
+def parses(line: str, log_source: str) -> Column:
     """Whether a line fits the layout of its log; false for a null line."""
-    return F.coalesce(trim(line).rlike(anchored(LINE_PATTERNS[log_source])), F.lit(False))
+    return F.coalesce(F.col(line).rlike(anchored(LINE_PATTERNS[log_source])), F.lit(False))
 
 
 def rejection_reason(raw_line: Column) -> Column:

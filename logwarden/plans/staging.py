@@ -73,7 +73,7 @@ def syslog_events(staged: DataFrame) -> DataFrame:
     """Add a real ``event_time``, null where the stamp is unreadable, and a lower-case ``host``."""
     return staged.withColumns(
         {
-            "event_time": syslog_time(F.col("timestamp_raw"), F.col("received_at")),
+            "event_time": syslog_time("timestamp_raw", "received_at"),
             "host": F.lower("hostname"),
         }
     )
@@ -83,7 +83,7 @@ def hdfs_events(parsed: DataFrame) -> DataFrame:
     """Add a real ``event_time`` and the message's ``template`` to parsed HDFS lines."""
     return parsed.withColumns(
         {
-            "event_time": hdfs_time(F.col("date_raw"), F.col("time_raw")),
+            "event_time": hdfs_time("date_raw", "time_raw"),
             "template": mask_variables("message"),
         }
     )

@@ -35,6 +35,8 @@ _BURST_SLIDE = 5 * MINUTE
 _BURST_ABOVE = rules.RISK_THRESHOLDS["HIGH"]
 
 _LOGIN_LOOKBACK = HOUR
+# Time is part of the join key, so a login is not held against all of a large batch.
+_LOGIN_SLOT = 4 * HOUR
 LOGIN_ALERT_COLUMNS = (
     "login_line_id",
     "linux_line_id",
@@ -109,23 +111,27 @@ def alert_on_logins(
     ssh_lines: DataFrame,
     linux_lines: DataFrame,
     interval: str | None = None,
-    salts: int = 4,
+    salts: int = 2,
 ) -> StreamingQuery:
     """Pair each SSH login with its client's suspicious Linux events of the hour before.
 
-    The join is keyed by address, hour and salt, so a busy address is spread over ``salts`` tasks
-    for each hour. ``salts`` is part of the state and must stay the same across restarts.
+    Either side can be hot, so each is cut into ``salts`` parts and every two parts meet in a cell
+    of their own. Raise it on a large cluster, but never across restarts: it is part of the state.
     """
     second = to_seconds("event_time")
-    slot = floor_to(second, _LOGIN_LOOKBACK)
+    own_part = F.pmod(F.hash("line_id"), F.lit(salts))
+    any_part = F.explode(F.lit(list(range(salts))))
+    slots = F.array(*(floor_to(second - back, _LOGIN_SLOT) for back in (0, _LOGIN_LOOKBACK)))
+
     logins = with_timeliness(login_attempts(events_of(ssh_lines, SSH)).where("succeeded"))
     logins = (
         with_clock(logins.where(is_on_time()), name="login_clock")
-        .withColumn("salt", F.explode(F.lit(list(range(salts)))))
+        .withColumn("slot", F.explode(F.array_distinct(slots)))
+        .withColumn("other_part", any_part)
         .select(
             "client",
-            F.explode(F.array(slot - _LOGIN_LOOKBACK, slot)).alias("slot"),
-            "salt",
+            "slot",
+            (own_part * salts + F.col("other_part")).alias("cell"),
             "login_clock",
             F.col("line_id").alias("login_line_id"),
             "account",
@@ -133,18 +139,22 @@ def alert_on_logins(
         )
     )
     attacks = with_timeliness(attack_events(events_of(linux_lines, LINUX)))
-    attacks = with_clock(attacks.where(is_on_time()), name="linux_clock").select(
-        "source_ip",
-        slot.alias("linux_slot"),
-        F.pmod(F.hash("line_id"), F.lit(salts)).alias("linux_salt"),
-        "linux_clock",
-        F.col("line_id").alias("linux_line_id"),
-        "attack_type",
+    attacks = (
+        with_clock(attacks.where(is_on_time()), name="linux_clock")
+        .withColumn("other_part", any_part)
+        .select(
+            "source_ip",
+            floor_to(second, _LOGIN_SLOT).alias("linux_slot"),
+            (F.col("other_part") * salts + own_part).alias("linux_cell"),
+            "linux_clock",
+            F.col("line_id").alias("linux_line_id"),
+            "attack_type",
+        )
     )
     pairs = logins.join(
         attacks,
         F.expr(
-            "client = source_ip AND slot = linux_slot AND salt = linux_salt"
+            "client = source_ip AND slot = linux_slot AND cell = linux_cell"
             " AND login_clock >= linux_clock"
             f" AND login_clock <= linux_clock + INTERVAL {_LOGIN_LOOKBACK} SECONDS"
         ),
