@@ -1,5 +1,6 @@
 """The long-term archive of parsed lines, in folders by log and by the date of the event."""
 
+import logging
 from collections.abc import Mapping
 from functools import partial, reduce
 
@@ -13,6 +14,8 @@ from logwarden.sources import tables
 from logwarden.sources.lines import Input, read_lines
 from logwarden.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 _FOLDERS = ("log_source", "event_date")
 
 
@@ -20,8 +23,11 @@ def archive_lines(warehouse: Warehouse, lines_by_source: Mapping[str, Input], lo
     """Add one delivery of lines to the archive.
 
     Each date's folder has a subfolder per load. A late line goes under its own date without any
-    earlier file being rewritten, and a load that is repeated replaces only its own files.
+    earlier file being rewritten, and a load that has finished is not done again.
     """
+    if load_id in warehouse.loads(tables.ARCHIVE):
+        logger.info("%s already holds load %s", tables.ARCHIVE, load_id)
+        return
     parts = (
         events_of(read_lines(warehouse.spark, lines), log_source).select(
             *(("log_source", *HDFS_EVENT_COLUMNS) if log_source == HDFS else SYSLOG_EVENT_COLUMNS)

@@ -2,6 +2,7 @@
 
 A step that fails raises, so no later one runs. Any run can simply be started again. If the
 warehouse has a ``run_id``, starting again with the same one skips the steps already done.
+The raw tables are counted before anything is built on them, whether just loaded or found.
 """
 
 import logging
@@ -39,9 +40,10 @@ def detect_sources(warehouse: Warehouse, ssh_lines: Input, linux_lines: Input) -
     """Load both syslogs, stage them, build the source mart and cluster it."""
     staged = []
     for log_source, lines in ((SSH, ssh_lines), (LINUX, linux_lines)):
-        if not warehouse.written_in_this_run(tables.RAW_SYSLOG[log_source]):
+        if warehouse.written_in_this_run(tables.RAW_SYSLOG[log_source]):
+            warehouse.verify(tables.RAW_SYSLOG[log_source])
+        else:
             ingest.load_syslog(warehouse, lines, log_source)
-        warehouse.verify(tables.RAW_SYSLOG[log_source])
         staged.append(ingest.publish_staging(warehouse, log_source))
     if not warehouse.written_in_this_run(tables.CANDIDATES):
         marts.build_candidates(warehouse, *staged)
@@ -57,9 +59,10 @@ def detect_sources(warehouse: Warehouse, ssh_lines: Input, linux_lines: Input) -
 
 def detect_blocks(warehouse: Warehouse, lines: Input, labels: Input) -> Report:
     """Load the HDFS log with its labels, cluster the blocks and compare with the labels."""
-    if not warehouse.written_in_this_run(tables.RAW_HDFS):
+    if warehouse.written_in_this_run(tables.RAW_HDFS):
+        warehouse.verify(tables.RAW_HDFS)
+    else:
         ingest.load_hdfs(warehouse, lines, labels)
-    warehouse.verify(tables.RAW_HDFS)
     if not warehouse.written_in_this_run(tables.BLOCK_CLUSTERS):
         models.cluster_blocks(warehouse)
 

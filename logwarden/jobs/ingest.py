@@ -30,9 +30,9 @@ def _raw_syslog(warehouse: Warehouse, lines: Input, log_source: str) -> DataFram
 
 
 def load_syslog(warehouse: Warehouse, lines: Input, log_source: str) -> DataFrame:
-    """Replace the raw table of the SSH or the Linux log, and return it."""
+    """Replace the raw table of the SSH or the Linux log, check its row count, and return it."""
     name = tables.RAW_SYSLOG[log_source]
-    warehouse.replace(name, _raw_syslog(warehouse, lines, log_source))
+    warehouse.replace(name, _raw_syslog(warehouse, lines, log_source), verify=True)
     return warehouse.read(name)
 
 
@@ -62,17 +62,17 @@ def refresh_ssh(warehouse: Warehouse, lines: Input) -> int:
     rows = _raw_syslog(warehouse, lines, SSH)
     if current := warehouse.snapshot(name):
         rows = rows.to(current.schema)
-    loaded = warehouse.replace(name, rows).row_count
+    loaded = warehouse.replace(name, rows, verify=True).row_count
     logger.info("daily refresh loaded %d SSH rows", loaded)
     return loaded
 
 
 def publish_staging(warehouse: Warehouse, log_source: str) -> DataFrame:
     """Publish the staging view over a raw syslog table, and return it."""
-    source = tables.RAW_SYSLOG[log_source]
-    warehouse.register(source)
+    source = warehouse.register(tables.RAW_SYSLOG[log_source])
     query = f"SELECT {', '.join(staging_select_list(log_source))} FROM {source}"
-    return warehouse.publish_view(tables.STAGED_SYSLOG[log_source], query)
+    view = warehouse.catalog.replace_view(tables.STAGED_SYSLOG[log_source], query)
+    return warehouse.spark.table(view)
 
 
 def load_hdfs(warehouse: Warehouse, lines: Input, labels: Input) -> DataFrame:
@@ -83,7 +83,7 @@ def load_hdfs(warehouse: Warehouse, lines: Input, labels: Input) -> DataFrame:
         read_lines(warehouse.spark, lines), warehouse.read(tables.BLOCK_LABELS)
     )
     columns = (*label_plans.LABELLED_COLUMNS, *DELIVERY_COLUMNS)
-    warehouse.replace(tables.RAW_HDFS, stamped(labelled.select(*columns)))
+    warehouse.replace(tables.RAW_HDFS, stamped(labelled.select(*columns)), verify=True)
     return warehouse.read(tables.RAW_HDFS)
 
 

@@ -25,8 +25,8 @@ logger = logging.getLogger(__name__)
 
 
 def store_model(warehouse: Warehouse, name: str, model: SeverityModel) -> None:
-    """Keep a model's scaling, centres and labels in a table, and log which cluster is which."""
-    warehouse.replace(name, model.to_frame(warehouse.spark))
+    """Keep a model's scaling, centres and labels, and log which cluster is which."""
+    warehouse.save_document(name, asdict(model))
     for cluster_id, (label, centre) in enumerate(zip(model.labels, model.centres)):
         position = dict(zip(model.scaling.features, model.scaling.restore(centre)))
         logger.info("%s: cluster %d is %s, around %s", name, cluster_id, label, position)
@@ -34,7 +34,13 @@ def store_model(warehouse: Warehouse, name: str, model: SeverityModel) -> None:
 
 def load_model(warehouse: Warehouse, name: str) -> SeverityModel:
     """A model that :func:`store_model` kept."""
-    return SeverityModel.from_frame(warehouse.read(name))
+    return SeverityModel.from_dict(_stored_model(warehouse, name))
+
+
+def _stored_model(warehouse: Warehouse, name: str) -> dict:
+    if (document := warehouse.load_document(name)) is None:
+        raise LookupError(f"there is no model {name} in {warehouse.root}")
+    return document
 
 
 def cluster_sources(warehouse: Warehouse) -> DataFrame:
@@ -77,7 +83,7 @@ def train_classifier(
     """Train on the older blocks, score all of them, and return the stored scores.
 
     Blocks first heard of in the last ``test_days`` days are held out. The quality on them is
-    logged and kept in the notes of the model's table.
+    logged and stored with the model.
     """
     lines = read_lines(warehouse.spark, lines)
     test_from = midnight(last_received_day(lines) - timedelta(days=test_days - 1))
@@ -98,10 +104,11 @@ def train_classifier(
 
     quality = classifier.evaluate(scores.where("is_test"))
     logger.info("block classifier on the held-out blocks: %s", quality)
-    warehouse.replace(tables.BLOCK_CLASSIFIER, model.to_frame(warehouse.spark), asdict(quality))
+    document = {"model": asdict(model), "quality": asdict(quality)}
+    warehouse.save_document(tables.BLOCK_CLASSIFIER, document)
     return scores
 
 
 def load_classifier(warehouse: Warehouse) -> BlockClassifier:
     """The model that :func:`train_classifier` kept."""
-    return BlockClassifier.from_frame(warehouse.read(tables.BLOCK_CLASSIFIER))
+    return BlockClassifier(**_stored_model(warehouse, tables.BLOCK_CLASSIFIER)["model"])

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -23,6 +23,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_and_measure(rows: DataFrame, path: str, **aggregates: Column) -> dict:
+    """Write ``rows`` to a new Parquet folder, and return aggregates taken on the way there."""
+    observation = Observation()
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    rows.observe(observation, *named).write.parquet(path)
+    return observation.get
+
+
+def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """:func:`materialize`, with aggregates over all rows that cost no further pass."""
+    path = scratch_path(rows.sparkSession, "stage")
+    measures = write_and_measure(rows, path, **aggregates)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), measures
+
+
 def _only_reads_files(rows: DataFrame, *allowed_steps: str) -> bool:
     plan = rows._jdf.queryExecution().optimizedPlan()
     while plan.nodeName() in allowed_steps:

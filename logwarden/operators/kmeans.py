@@ -13,7 +13,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logwarden.operators.frames import materialize
+from logwarden.operators.frames import materialize_and_measure
 
 Point = tuple[float, ...]
 
@@ -71,9 +71,10 @@ class Points:
 
     def __init__(self, rows: DataFrame, coordinates: Sequence[Column]):
         named = [coordinate.alias(f"x{index}") for index, coordinate in enumerate(coordinates)]
-        self.frame = materialize(rows.groupBy(*named).agg(F.count("*").alias("weight")))
+        weighted = rows.groupBy(*named).agg(F.count("*").alias("weight"))
+        self.frame, measures = materialize_and_measure(weighted, distinct=F.count("*"))
         self.coordinates = [F.col(f"x{index}") for index in range(len(named))]
-        self.distinct = self.frame.count()
+        self.distinct = measures["distinct"]
 
     def fit(self, k: int) -> list[Cluster]:
         """``k`` clusters, none of them empty, or one per vector if there are no more than that."""

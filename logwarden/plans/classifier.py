@@ -1,18 +1,18 @@
 """Learning from labelled HDFS blocks to recognise anomalous ones by their messages alone."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logwarden.functions.numbers import constant
 from logwarden.operators.extract import where_present
-from logwarden.operators.frames import materialize, small_frame
+from logwarden.operators.frames import materialize_and_measure
 from logwarden.operators.kmeans import in_fixed_layout
 from logwarden.plans.blocks import REPLICAS, stored_size
 
@@ -54,7 +54,8 @@ class BlockClassifier:
     """A logistic regression: the chance of an anomaly without any trait, and each trait's weight."""
 
     base_score: float
-    weights: Mapping[int, float]
+    traits: Sequence[int] = ()
+    weights: Sequence[float] = ()
 
     @classmethod
     def fit(cls, blocks: DataFrame) -> "BlockClassifier":
@@ -63,12 +64,15 @@ class BlockClassifier:
         With only one class to learn from, every score is the share of anomalies.
         """
         label = F.col("is_truly_anomaly").alias("label")
-        examples = materialize(blocks.groupBy("traits", label).agg(F.count("*").alias("weight")))
-        distinct, total, anomalies = examples.agg(
-            F.count("*"), F.sum("weight"), F.sum(F.col("weight") * F.col("label"))
-        ).first()
+        examples, counts = materialize_and_measure(
+            blocks.groupBy("traits", label).agg(F.count("*").alias("weight")),
+            distinct=F.count("*"),
+            total=F.sum("weight"),
+            anomalies=F.sum(F.col("weight") * F.col("label")),
+        )
+        total, anomalies = counts["total"], counts["anomalies"]
         if not total or anomalies in (0, total):
-            return cls(anomalies / total if total else 0.0, {})
+            return cls(anomalies / total if total else 0.0)
 
         commonest = (
             examples.select(F.explode("traits").alias("trait"), "weight")
@@ -82,21 +86,22 @@ class BlockClassifier:
             constant(traits, "array<bigint>"),
             lambda trait: F.array_contains("traits", trait).cast("double"),
         )
-        vectors = in_fixed_layout(examples, distinct).withColumn("features", array_to_vector(present))
+        vectors = in_fixed_layout(examples, counts["distinct"]).withColumn(
+            "features", array_to_vector(present)
+        )
         # A unit Gaussian prior on each weight: rare traits stay small, and more data loosens it.
         model = LogisticRegression(
             weightCol="weight", regParam=1 / total, standardization=False, maxIter=50, tol=1e-5
         ).fit(vectors)
-        weights = dict(zip(traits, model.coefficients.toArray().tolist()))
-        return cls(1 / (1 + math.exp(-model.intercept)), weights)
+        base_score = 1 / (1 + math.exp(-model.intercept))
+        return cls(base_score, traits, model.coefficients.toArray().tolist())
 
     def score(self, blocks: DataFrame) -> DataFrame:
         """Add ``anomaly_score`` and ``predicted_anomaly`` to blocks with ``traits``."""
         score = F.lit(self.base_score)
         if self.weights:
             weights = F.map_from_arrays(
-                constant(list(self.weights), "array<bigint>"),
-                constant(list(self.weights.values()), "array<double>"),
+                constant(self.traits, "array<bigint>"), constant(self.weights, "array<double>")
             )
             log_odds = F.aggregate(
                 "traits",
@@ -108,19 +113,6 @@ class BlockClassifier:
             "predicted_anomaly", F.col("anomaly_score") >= _THRESHOLD
         )
 
-    def to_frame(self, spark: SparkSession) -> DataFrame:
-        """The model as a table of one row."""
-        row = (self.base_score, list(self.weights), list(self.weights.values()))
-        return small_frame(
-            spark, [row], "base_score double, traits array<bigint>, weights array<double>"
-        )
-
-    @classmethod
-    def from_frame(cls, frame: DataFrame) -> "BlockClassifier":
-        """The inverse of :meth:`to_frame`."""
-        base_score, traits, weights = frame.first()
-        return cls(base_score, dict(zip(traits, weights)))
-
 
 @dataclass(frozen=True)
 class Quality:

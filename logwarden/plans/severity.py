@@ -1,11 +1,11 @@
 """Sorting sources and blocks into NORMAL, SUSPECT and CRITIQUE by clustering."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logwarden.functions.numbers import constant, percent, without_noise
@@ -22,10 +22,6 @@ SOURCE_FEATURES = ("total_events", "suspicious_events", "suspicion_rate")
 BLOCK_FEATURES = ("anomaly_rate", "anomaly_events", "total_events")
 BEHAVIOUR_COUNTS = ("problem_events", "total_events", "sender_count", "template_count")
 
-_MODEL_SCHEMA = (
-    "cluster_id int, anomaly_label string, centre array<double>, "
-    "features array<string>, means array<double>, deviations array<double>"
-)
 _TIE_DECIMALS = 9
 
 
@@ -89,22 +85,11 @@ class SeverityModel:
             for index, name in enumerate(names)
         }
 
-    def to_frame(self, spark: SparkSession) -> DataFrame:
-        """The model as a table with one row per cluster."""
-        scaling = (self.scaling.features, self.scaling.means, self.scaling.deviations)
-        clusters = enumerate(zip(self.labels, self.centres))
-        rows = [(index, label, centre, *scaling) for index, (label, centre) in clusters]
-        return small_frame(spark, rows, _MODEL_SCHEMA)
-
     @classmethod
-    def from_frame(cls, frame: DataFrame) -> "SeverityModel":
-        """The inverse of :meth:`to_frame`."""
-        rows = sorted(frame.collect(), key=lambda row: row.cluster_id)
-        if not rows:
-            return cls(Scaling((), (), ()), (), ())
-        scaling = Scaling(*(tuple(rows[0][name]) for name in ("features", "means", "deviations")))
-        centres = tuple(tuple(row.centre) for row in rows)
-        return cls(scaling, centres, tuple(row.anomaly_label for row in rows))
+    def from_dict(cls, stored: Mapping) -> "SeverityModel":
+        """The inverse of ``dataclasses.asdict``, also after a way through JSON."""
+        scaling = Scaling(**{name: tuple(values) for name, values in stored["scaling"].items()})
+        return cls(scaling, tuple(map(tuple, stored["centres"])), tuple(stored["labels"]))
 
 
 def _per_cluster(values: Sequence, data_type: str) -> Column:

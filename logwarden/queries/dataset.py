@@ -28,13 +28,22 @@ class Dataset:
         """Where a landed table lies."""
         return f"{str(self.folder).rstrip('/')}/{table}.parquet"
 
+    def log(self, log_source: str) -> str:
+        """Where the lines of one log lie."""
+        return self.location(LINE_TABLES[log_source])
+
     def new_warehouse(self) -> Warehouse:
-        """An empty warehouse in the shared scratch folder."""
-        return Warehouse(self.spark, scratch_path(self.spark, "warehouse"))
+        """An empty warehouse in the shared scratch folder.
+
+        In a catalog that outlives the session, it keeps clear of the names of the real tables.
+        """
+        shared_catalog = self.spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
+        root = scratch_path(self.spark, "warehouse")
+        return Warehouse(self.spark, root, prefix="scratch_" if shared_catalog else "")
 
     def lines(self, log_source: str) -> DataFrame:
         """The raw lines of one log."""
-        return read_lines(self.spark, self.location(LINE_TABLES[log_source]))
+        return read_lines(self.spark, self.log(log_source))
 
     def all_lines(self) -> dict[str, DataFrame]:
         """The raw lines of all three logs."""
@@ -42,7 +51,7 @@ class Dataset:
 
     def stream(self, log_source: str) -> DataFrame:
         """The raw lines of one log as a stream."""
-        return stream_lines(self.spark, self.location(LINE_TABLES[log_source]))
+        return stream_lines(self.spark, self.log(log_source))
 
     def labels(self) -> DataFrame:
         """The rows of the label list."""

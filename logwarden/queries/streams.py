@@ -1,7 +1,7 @@
 """The streaming jobs, run over the landed tables to their end.
 
 Jobs that keep all their state read the tables in place. Jobs with a watermark need their lines
-in order of arrival, so the tables are replayed to them.
+in order of arrival, so they run as a backfill.
 """
 
 from datetime import timedelta
@@ -14,7 +14,7 @@ from logwarden.queries.dataset import Dataset
 from logwarden.sources import tables
 from logwarden.sources.lines import last_received_day, received_before, received_since
 from logwarden.streaming import alerts, ingest, marts
-from logwarden.streaming.runner import replay
+from logwarden.streaming.backfill import backfill
 
 
 def stream_syslog_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,7 +22,7 @@ def stream_syslog_ingest(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     warehouse = data.new_warehouse()
     ingest.ingest_syslog(warehouse, data.stream(SSH), data.stream(LINUX)).awaitTermination()
-    return warehouse.read(tables.LIVE_SYSLOG).select(*STAGED_COLUMNS)
+    return ingest.staged_lines(warehouse).select(*STAGED_COLUMNS)
 
 
 def stream_anomaly_candidates(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,7 +30,7 @@ def stream_anomaly_candidates(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     warehouse = data.new_warehouse()
     marts.maintain_candidates(warehouse, data.stream(SSH), data.stream(LINUX)).awaitTermination()
-    return marts.live_candidates(warehouse).read()
+    return warehouse.read(tables.LIVE_CANDIDATES)
 
 
 def stream_block_aggregate(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,7 +38,7 @@ def stream_block_aggregate(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     warehouse = data.new_warehouse()
     marts.maintain_blocks(warehouse, data.stream(HDFS), data.labels()).awaitTermination()
-    return marts.live_blocks(warehouse).read()
+    return warehouse.read(tables.LIVE_BLOCKS)
 
 
 def stream_source_scoring(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,14 +49,14 @@ def stream_source_scoring(spark: SparkSession, folder: str) -> DataFrame:
     marts.prepare_scoring(warehouse, *(received_before(rows, week_start) for rows in lines))
     streams = (received_since(data.stream(log_source), week_start) for log_source in (SSH, LINUX))
     marts.score_sources(warehouse, *streams).awaitTermination()
-    return marts.scored_sources(warehouse).read()
+    return warehouse.read(tables.LIVE_SCORED_SOURCES)
 
 
 def stream_deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Keep one copy of each SSH line that was delivered on time."""
     data = Dataset(spark, folder)
     warehouse = data.new_warehouse()
-    replay(warehouse, ingest.deduplicate_ssh, [data.lines(SSH)])
+    backfill(warehouse, ingest.deduplicate_ssh, [data.log(SSH)])
     return warehouse.read(tables.LIVE_DISTINCT_LINES).select(*ingest.DISTINCT_LINE_COLUMNS)
 
 
@@ -64,15 +64,15 @@ def stream_suspicious_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Alert while an address produces many suspicious events within ten minutes."""
     data = Dataset(spark, folder)
     warehouse = data.new_warehouse()
-    replay(warehouse, alerts.alert_on_bursts, [data.lines(SSH), data.lines(LINUX)])
-    return alerts.window_alerts(warehouse).read()
+    backfill(warehouse, alerts.alert_on_bursts, [data.log(SSH), data.log(LINUX)])
+    return warehouse.read(tables.LIVE_WINDOW_ALERTS)
 
 
 def stream_login_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Alert when an address that was just suspicious in the Linux log logs in over SSH."""
     data = Dataset(spark, folder)
     warehouse = data.new_warehouse()
-    replay(warehouse, alerts.alert_on_logins, [data.lines(SSH), data.lines(LINUX)])
+    backfill(warehouse, alerts.alert_on_logins, [data.log(SSH), data.log(LINUX)])
     return warehouse.read(tables.LIVE_LOGIN_ALERTS).select(*alerts.LOGIN_ALERT_COLUMNS)
 
 
@@ -80,5 +80,5 @@ def stream_stalled_writes(spark: SparkSession, folder: str) -> DataFrame:
     """Alert on blocks that lack three replicas ten minutes after their allocation."""
     data = Dataset(spark, folder)
     warehouse = data.new_warehouse()
-    replay(warehouse, alerts.alert_on_stalled_writes, [data.lines(HDFS)])
+    backfill(warehouse, alerts.alert_on_stalled_writes, [data.log(HDFS)])
     return alerts.close_stalled_writes(warehouse, data.lines(HDFS))

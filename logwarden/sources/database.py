@@ -1,15 +1,19 @@
 """Exchanging tables with a relational database over JDBC."""
 
+import logging
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logwarden.sources.folders import runs_on_one_machine
+from logwarden.sources.folders import runs_in_one_process
 from logwarden.sources.warehouse import RowCountError
 
+logger = logging.getLogger(__name__)
+
 SETTING_PREFIX = "spark.logwarden.jdbc"
+_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -34,7 +38,7 @@ class Database:
         )
         if url is not None:
             return cls(url, user, password)
-        if not runs_on_one_machine(spark):
+        if not runs_in_one_process(spark):
             raise ValueError(f"set {SETTING_PREFIX}.url to a database that all executors reach")
         return cls(f"jdbc:derby:memory:logwarden{uuid.uuid4().hex};create=true")
 
@@ -51,7 +55,7 @@ class Database:
         ``split`` is an integer column with its lowest and highest value. Ranges of it are read
         over separate connections.
         """
-        reader = spark.read.format("jdbc").options(fetchsize=10_000, **self._options(table))
+        reader = spark.read.format("jdbc").options(**{"fetchsize": 10_000} | self._options(table))
         if split is not None:
             column, lowest, highest = split
             reader = reader.options(partitionColumn=column, lowerBound=lowest, upperBound=highest)
@@ -60,17 +64,18 @@ class Database:
     def replace(self, table: str, rows: DataFrame, column_types: str | None = None) -> int:
         """Make ``rows`` the content of a table, and check that it holds as many as were sent.
 
-        A task that is run again after its commit inserts its rows twice. The check catches that,
-        and replacing the table again mends it.
+        A task whose executor is lost just after its commit inserts its rows twice. The check
+        catches that, and the table is then written again.
         """
-        writer = rows.write.format("jdbc").options(batchsize=10_000, **self._options(table))
+        writer = rows.write.format("jdbc").options(**{"batchsize": 10_000} | self._options(table))
         if column_types is not None:
             writer = writer.option("createTableColumnTypes", column_types)
-        writer.mode("overwrite").save()
 
         sent = rows.count()
-        counted = self.read(rows.sparkSession, f"(SELECT COUNT(*) AS n FROM {table}) counted")
-        found = counted.first()[0]
-        if found != sent:
-            raise RowCountError(f"{table}: wrote {sent} rows, found {found}")
-        return sent
+        for _ in range(_ATTEMPTS):
+            writer.mode("overwrite").save()
+            counted = self.read(rows.sparkSession, f"(SELECT COUNT(*) AS n FROM {table}) counted")
+            if (found := counted.first()[0]) == sent:
+                return sent
+            logger.warning("%s: wrote %d rows, found %d", table, sent, found)
+        raise RowCountError(f"{table}: wrote {sent} rows, found {found}")

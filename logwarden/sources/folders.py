@@ -6,6 +6,7 @@ They go through Hadoop, so they work on every store that the session can read.
 import json
 import tempfile
 import uuid
+from collections.abc import Mapping
 from functools import cache
 
 from pyspark import SparkContext
@@ -16,7 +17,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 def _locate(spark: SparkSession | SparkContext, path: str):
     context = getattr(spark, "sparkContext", spark)
-    located = context._jvm.org.apache.hadoop.fs.Path(path)
+    located = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(context._jsc.hadoopConfiguration()), located
 
 
@@ -64,21 +65,22 @@ def read_json(spark: SparkSession, path: str) -> dict | None:
         stream.close()
 
 
-def create_json(spark: SparkSession, path: str, content: dict) -> None:
-    """Create a small JSON file so that readers see all of it or nothing."""
+def create_json(spark: SparkSession, path: str, content: Mapping) -> None:
+    """Create a small JSON file, which must not exist, so that readers see all of it or nothing."""
     system, draft = _locate(spark, f"{path}.{uuid.uuid4().hex}")
     stream = system.create(draft)
     try:
         stream.write(json.dumps(content).encode())
     finally:
         stream.close()
-    if not system.rename(draft, _locate(spark, path)[1]):
-        raise OSError(f"could not create {path}")
+    final = _locate(spark, path)[1]
+    if system.exists(final) or not system.rename(draft, final):
+        raise OSError(f"could not create {path}; is another job writing there?")
 
 
-def runs_on_one_machine(spark: SparkSession) -> bool:
-    """Whether the session runs in one of Spark's local modes."""
-    return spark.sparkContext.master.startswith("local")
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether the session runs in local mode, without executors of their own."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 @cache
@@ -100,6 +102,6 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     ``spark.checkpoint.dir``, and which is removed when the application exits.
     """
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if shared is None and not runs_on_one_machine(spark):
+    if shared is None and not runs_in_one_process(spark):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     return f"{_application_folder(spark.sparkContext, shared)}/{purpose}-{uuid.uuid4().hex[:12]}"

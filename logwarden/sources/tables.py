@@ -27,8 +27,7 @@ LABEL_CHANGES = "audit.label_changes"
 
 ARCHIVE = "archive.events"
 
-LIVE_SYSLOG = "live.staged_syslog"
-LIVE_REJECTED_LINES = "live.rejected_lines"
+LIVE_SYSLOG = "live.syslog"
 LIVE_CANDIDATES = "live.anomaly_candidates"
 LIVE_BLOCK_LABELS = "live.block_labels"
 LIVE_BLOCKS = "live.block_aggregate"

@@ -1,20 +1,28 @@
-"""Parquet tables under one root folder, named ``layer.table`` and listed in the Spark catalog."""
+"""Parquet tables under one root folder, named ``layer.table`` and listed in the Spark catalog.
+
+Spark's overwrite mode empties a folder before it fills it, so a job that stops half way would
+leave neither the old rows nor the new. Here every write goes to a new folder, and a small file
+written last makes it count. No write changes or removes what an earlier one stored.
+"""
 
 import logging
+import time
+import uuid
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from logwarden.operators.frames import write_and_measure
 from logwarden.sources import folders
+from logwarden.sources.catalog import Catalog
 
 logger = logging.getLogger(__name__)
 
-_SLOTS = ("a", "b")
-_MARKER = "_published.json"
-_SCHEMA = "_schema.json"
+_MOST_UPSERTS_BEFORE_MERGE = 32
 
 
 class RowCountError(RuntimeError):
@@ -23,143 +31,198 @@ class RowCountError(RuntimeError):
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One complete, checked state of a table."""
+    """One complete state of a table.
 
-    path: str
-    version: int
-    row_count: int
+    ``paths`` are a full copy of ``row_count`` rows and the upserts on ``keys`` made since.
+    """
+
+    paths: Sequence[str]
     schema: StructType
-    run_id: str | None = None
-    notes: Mapping = field(default_factory=dict)
+    row_count: int
+    keys: Sequence[str]
+    run_id: str | None
+    notes: Mapping
 
 
 class Warehouse:
-    """The tables below ``root``.
-
-    Spark's overwrite mode empties a folder before it fills it, so a job that stops half way
-    would leave neither the old rows nor the new. A replaced table therefore alternates between
-    two folders, and a marker file written last says which one is current. That also lets a job
-    build a table's next state from its present one. Each table has one writer at a time.
+    """The tables below ``root``, each with one writer at a time.
 
     ``run_id`` is recorded with every table written, so that a resumed run can tell which steps
-    it has already done.
+    it has already done. ``prefix`` goes before the layer names in the catalog, so that several
+    warehouses can share one.
     """
 
-    def __init__(self, spark: SparkSession, root: str, run_id: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, run_id: str | None = None, prefix: str = ""):
         self.spark = spark
         self.root = folders.qualified(spark, str(root))
         self.run_id = run_id
+        self.catalog = Catalog(spark, self.root, prefix)
 
     def path(self, name: str) -> str:
         """The folder of ``layer.table``."""
         layer, table = name.split(".")
         return f"{self.root}/{layer}/{table}"
 
-    def snapshot(self, name: str) -> Snapshot | None:
-        """The current state of a replaced table, or None if it was never written."""
-        found = []
-        for slot in _SLOTS:
-            path = f"{self.path(name)}/{slot}"
-            if marker := folders.read_json(self.spark, f"{path}/{_MARKER}"):
-                schema = StructType.fromJson(marker.pop("schema"))
-                found.append(Snapshot(path=path, schema=schema, **marker))
-        return max(found, key=lambda snapshot: snapshot.version, default=None)
-
-    def written_in_this_run(self, name: str) -> bool:
-        """Whether the table's current state carries this warehouse's ``run_id``."""
-        snapshot = self.snapshot(name)
-        return self.run_id is not None and snapshot is not None and snapshot.run_id == self.run_id
-
     def read(self, name: str) -> DataFrame:
-        """The rows of a table, be it replaced or appended to."""
+        """The rows of a table, however it is written."""
         if snapshot := self.snapshot(name):
-            return self.spark.read.schema(snapshot.schema).parquet(snapshot.path)
-        if schema := folders.read_json(self.spark, f"{self.path(name)}/{_SCHEMA}"):
-            return self.spark.read.schema(StructType.fromJson(schema)).parquet(self.path(name))
+            if len(snapshot.paths) > 1:
+                return self.spark.sql(_latest_rows_sql(snapshot))
+            return self.spark.read.schema(snapshot.schema).parquet(*snapshot.paths)
+        if schema := folders.read_json(self.spark, f"{self.path(name)}/_schema.json"):
+            rows = self.spark.read.schema(StructType.fromJson(schema)).parquet(self.path(name))
+            return self._finished_loads_only(name, rows) if "load" in rows.columns else rows
         raise LookupError(f"there is no table {name} in {self.root}")
 
-    def replace(self, name: str, rows: DataFrame, notes: Mapping | None = None) -> Snapshot:
-        """Make ``rows`` the content of a table, once the files are seen to hold all of them.
+    def replace(
+        self, name: str, rows: DataFrame, notes: Mapping | None = None, verify: bool = False
+    ) -> Snapshot:
+        """Make ``rows``, which may derive from the table itself, its new content.
 
-        ``notes`` are JSON values that become current together with the rows.
+        ``notes`` are JSON values that become current together with the rows. With ``verify``
+        the files are counted first, and the table stays as it was if rows are missing.
         """
-        current = self.snapshot(name)
-        version = current.version + 1 if current else 0
-        path = f"{self.path(name)}/{_SLOTS[version % len(_SLOTS)]}"
-
-        produced = Observation()
-        rows.observe(produced, F.count("*").alias("rows")).write.mode("overwrite").parquet(path)
+        path, row_count = self._write_new_folder(name, rows)
         stored = self.spark.read.schema(rows.schema).parquet(path)
-        row_count = stored.count()
-        if row_count != produced.get["rows"]:
-            raise RowCountError(f"{name}: wrote {produced.get['rows']} rows, found {row_count}")
-
-        marker = {
-            "version": version,
-            "row_count": row_count,
-            "run_id": self.run_id,
-            "notes": dict(notes or {}),
-        }
-        folders.create_json(
-            self.spark, f"{path}/{_MARKER}", marker | {"schema": stored.schema.jsonValue()}
-        )
-        self.register(name)
+        if verify:
+            _expect_rows(name, stored, row_count)
+        snapshot = Snapshot([path], stored.schema, row_count, [], self.run_id, dict(notes or {}))
+        self._make_current(name, snapshot)
+        self.catalog.point_table(name, path, stored.schema)
         logger.info("%s now holds %d rows", name, row_count)
-        return Snapshot(path=path, schema=stored.schema, **marker)
+        return snapshot
 
-    def verify(self, name: str) -> None:
-        """Fail unless a replaced table still holds as many rows as it was published with."""
-        found, published = self.read(name).count(), self.snapshot(name).row_count
-        if found != published:
-            raise RowCountError(f"{name}: published with {published} rows, found {found}")
+    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Insert or replace ``rows``, one per key. Repeating the last upsert changes nothing.
+
+        Rewriting the table each time would cost as much as the table is large. The rows are put
+        beside the last full copy instead, and the catalog view ``name`` picks the newest per key.
+        They are merged into a new copy once they outweigh it or become many.
+        """
+        current = self.snapshot(name)
+        path, row_count = self._write_new_folder(name, rows)
+        paths = [path] if current is None else [*current.paths, path]
+        row_count = row_count if current is None else current.row_count
+        snapshot = Snapshot(paths, rows.schema, row_count, list(keys), self.run_id, {})
+        if current is not None and self._worth_merging(paths):
+            merged = self.spark.sql(_latest_rows_sql(snapshot))
+            path, row_count = self._write_new_folder(name, merged)
+            snapshot = Snapshot([path], rows.schema, row_count, list(keys), self.run_id, {})
+        self._make_current(name, snapshot)
+        self.catalog.replace_view(name, _latest_rows_sql(snapshot))
 
     def append(
         self, name: str, rows: DataFrame, load_id: int | str, partition_by: Sequence[str] = ()
     ) -> None:
-        """Add ``rows`` to a table in folders of their own, with ``load_id`` as a column.
+        """Add ``rows`` to a table, from which they are read back with their ``load_id``.
 
-        Repeating a load overwrites its folders and no others, so it doubles no row.
+        Each attempt at a load has subfolders of its own and leaves a receipt when it is done.
+        Only the last finished attempt is read, so repeating a load doubles no row.
         """
-        load_type = "string" if isinstance(load_id, str) else "bigint"
-        rows = rows.withColumn("load_id", F.lit(load_id).cast(load_type))
-        schema_path = f"{self.path(name)}/{_SCHEMA}"
-        if not folders.exists(self.spark, schema_path):
-            folders.create_json(self.spark, schema_path, rows.schema.jsonValue())
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by, "load_id")
-            .parquet(self.path(name))
-        )
-
-    def register(self, name: str) -> None:
-        """Point the catalog's ``layer.table`` at the current state of a replaced table."""
+        if not str(load_id).replace("-", "").replace("_", "").isalnum():
+            raise ValueError(f"a load id has only letters, digits, '-' and '_', not {load_id!r}")
+        attempt = f"{load_id}@{time.time_ns()}"
+        rows = rows.withColumn("load", F.lit(attempt))
+        path = self.declare(name, rows.schema)
+        rows.write.mode("append").partitionBy(*partition_by, "load").parquet(path)
+        folders.make_folder(self.spark, f"{path}/_loads/{attempt}")
+
+    def declare(self, name: str, schema: StructType) -> str:
+        """The folder of a table that only grows, made readable before it has any rows."""
+        if not folders.exists(self.spark, f"{self.path(name)}/_schema.json"):
+            folders.create_json(self.spark, f"{self.path(name)}/_schema.json", schema.jsonValue())
+        return self.path(name)
+
+    def loads(self, name: str) -> dict[str, str]:
+        """The ids of a table's finished loads, each with the attempt that counts."""
+        attempts = sorted(folders.children(self.spark, f"{self.path(name)}/_loads"))
+        return {attempt.split("@")[0]: attempt for attempt in attempts}
+
+    def snapshot(self, name: str) -> Snapshot | None:
+        """The current state of a replaced or upserted table, or None if it was never written."""
+        entry = self.load_document(name)
+        if entry is None:
+            return None
+        paths = [f"{self.path(name)}/{folder}" for folder in entry.pop("folders")]
+        return Snapshot(paths, StructType.fromJson(entry.pop("schema")), **entry)
+
+    def written_in_this_run(self, name: str) -> bool:
+        """Whether the table's current state carries this warehouse's ``run_id``."""
+        snapshot = self.snapshot(name) if self.run_id is not None else None
+        return snapshot is not None and snapshot.run_id == self.run_id
+
+    def verify(self, name: str) -> None:
+        """Fail unless a replaced table still holds as many rows as it was published with."""
+        _expect_rows(name, self.read(name), self.snapshot(name).row_count)
+
+    def register(self, name: str) -> str:
+        """List a replaced table in this session's catalog, and return its name there."""
         snapshot = self.snapshot(name)
         if snapshot is None:
             raise LookupError(f"there is no table {name} in {self.root}")
-        catalog = self.spark.catalog
-        self._create_layer(name)
-        if catalog.tableExists(name):
-            if catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"the catalog already has a {name} that it manages itself")
-            if self.spark.table(name).schema == snapshot.schema:
-                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(snapshot.path)}")
-                catalog.refreshTable(name)
-                return
-            self.spark.sql(f"DROP TABLE {name}")
-        catalog.createTable(name, snapshot.path, "parquet", snapshot.schema)
-
-    def publish_view(self, name: str, query: str) -> DataFrame:
-        """Create or replace a catalog view, and return it."""
-        self._create_layer(name)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
-        return self.spark.table(name)
-
-    def _create_layer(self, name: str) -> None:
-        layer = name.split(".")[0]
-        location = _quoted(f"{self.root}/{layer}")
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION {location}")
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        return self.catalog.point_table(name, snapshot.paths[0], snapshot.schema)
+
+    def superseded(self, name: str) -> list[str]:
+        """The folders of a table's earlier states, for the team's retention rules to act on."""
+        snapshot = self.snapshot(name)
+        if snapshot is None:
+            return []
+        names = folders.children(self.spark, self.path(name))
+        paths = (f"{self.path(name)}/{folder}" for folder in names if folder.startswith("v"))
+        return sorted(path for path in paths if path < snapshot.paths[0])
+
+    def save_document(self, name: str, content: Mapping) -> None:
+        """Store JSON values, such as a fitted model, as the next version of ``name``."""
+        folders.create_json(self.spark, self._version_file(name, self._version(name) + 1), content)
+
+    def load_document(self, name: str) -> dict | None:
+        """The latest version of a document, or None if there is none."""
+        return folders.read_json(self.spark, self._version_file(name, self._version(name)))
+
+    def _version_file(self, name: str, version: int) -> str:
+        return f"{self.path(name)}/_versions/{version}.json"
+
+    def _version(self, name: str) -> int:
+        """The latest version, or 0. A stream makes too many for them to be listed each time."""
+
+        def missing(version: int) -> bool:
+            return not folders.exists(self.spark, self._version_file(name, version))
+
+        bound = 1
+        while not missing(bound):
+            bound *= 2
+        return bisect_left(range(1, bound), True, lo=bound // 2, key=missing)
+
+    def _write_new_folder(self, name: str, rows: DataFrame) -> tuple[str, int]:
+        path = f"{self.path(name)}/v{self._version(name) + 1:09}-{uuid.uuid4().hex[:8]}"
+        return path, write_and_measure(rows, path, row_count=F.count("*"))["row_count"]
+
+    def _make_current(self, name: str, snapshot: Snapshot) -> None:
+        entry = vars(snapshot) | {"schema": snapshot.schema.jsonValue()}
+        entry["folders"] = [path.rpartition("/")[2] for path in entry.pop("paths")]
+        self.save_document(name, entry)
+
+    def _worth_merging(self, paths: Sequence[str]) -> bool:
+        copied, *upserted = (folders.size_in_bytes(self.spark, path) for path in paths)
+        return sum(upserted) > 2 * copied or len(upserted) > _MOST_UPSERTS_BEFORE_MERGE
+
+    def _finished_loads_only(self, name: str, rows: DataFrame) -> DataFrame:
+        finished = rows.where(F.col("load").isin(list(self.loads(name).values())))
+        return finished.withColumn("load_id", F.substring_index("load", "@", 1)).drop("load")
+
+
+def _expect_rows(name: str, stored: DataFrame, written: int) -> None:
+    if (found := stored.count()) != written:
+        raise RowCountError(f"{name}: wrote {written} rows, found {found}")
+
+
+def _latest_rows_sql(snapshot: Snapshot) -> str:
+    columns = ", ".join(snapshot.schema.names)
+    if len(snapshot.paths) == 1:
+        return f"SELECT {columns} FROM parquet.`{snapshot.paths[0]}`"
+    versions = " UNION ALL ".join(
+        f"SELECT {columns}, {version} AS _version FROM parquet.`{path}`"
+        for version, path in enumerate(snapshot.paths)
+    )
+    age = f"row_number() OVER (PARTITION BY {', '.join(snapshot.keys)} ORDER BY _version DESC)"
+    return f"SELECT {columns} FROM (SELECT *, {age} AS _age FROM ({versions})) WHERE _age = 1"

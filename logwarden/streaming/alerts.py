@@ -27,8 +27,7 @@ from logwarden.sources import tables
 from logwarden.sources.lines import Input, read_lines
 from logwarden.sources.warehouse import Warehouse
 from logwarden.streaming import runner
-from logwarden.streaming.clock import is_on_time, with_clock, with_timeliness
-from logwarden.streaming.upserts import UpsertTable
+from logwarden.streaming.clock import LEFT_OUT_KEY, is_on_time, with_clock, with_timeliness
 
 _BURST_WINDOW = 10 * MINUTE
 _BURST_SLIDE = 5 * MINUTE
@@ -51,22 +50,13 @@ _WRITE_DEADLINE = 10 * MINUTE
 STALLED_WRITE_COLUMNS = ("block_id", "allocated_at", "stored_nodes")
 
 
-def window_alerts(warehouse: Warehouse) -> UpsertTable:
-    """The alerts of :func:`alert_on_bursts`."""
-    return UpsertTable(warehouse, tables.LIVE_WINDOW_ALERTS, ["source_ip", "window_start"])
-
-
-def attacks_left_out(warehouse: Warehouse) -> UpsertTable:
-    """How many attacks :func:`alert_on_bursts` left out, per reason and ten minutes of arrival."""
-    return UpsertTable(warehouse, tables.LIVE_WINDOW_ALERTS_LEFT_OUT, ["reason", "received_from"])
-
-
 def alert_on_bursts(
     warehouse: Warehouse, ssh_lines: DataFrame, linux_lines: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
     """Alert on each address and sliding ten minutes with more than 20 suspicious events.
 
     Counts only grow, so an alert is written as soon as it is due and then kept up to date.
+    Attacks that are not on time are counted by reason and ten minutes of arrival.
     """
     seconds = to_seconds(F.when(is_on_time(), F.col("event_time")).otherwise(F.col("received_at")))
     # Each log has its own watermark, so one that falls behind holds the windows open.
@@ -84,7 +74,7 @@ def alert_on_bursts(
         .where(~is_on_time() | (F.col("events") > _BURST_ABOVE))
     )
 
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, _batch_id: int) -> None:
         start = F.unix_seconds("window.start")
         with runner.read_twice(batch):
             alerts = batch.where(is_on_time()).select(
@@ -94,16 +84,16 @@ def alert_on_bursts(
                 F.col("events").alias("suspicious_events"),
                 rules.risk_level(F.col("events")).alias("risk_level"),
             )
-            window_alerts(warehouse).upsert(alerts, batch_id)
+            warehouse.upsert(tables.LIVE_WINDOW_ALERTS, alerts, ["source_ip", "window_start"])
             # Every other window covers the timeline exactly once.
             left_out = batch.where(~is_on_time() & (start % _BURST_WINDOW == 0)).select(
                 F.col("timeliness").alias("reason"),
                 from_seconds(start).alias("received_from"),
                 F.col("events").alias("line_count"),
             )
-            attacks_left_out(warehouse).upsert(left_out, batch_id)
+            warehouse.upsert(tables.LIVE_WINDOW_ALERTS_LEFT_OUT, left_out, LEFT_OUT_KEY)
 
-    return runner.start(warehouse, tables.LIVE_WINDOW_ALERTS, counts, write, "update", interval)
+    return runner.start_on_changes(warehouse, tables.LIVE_WINDOW_ALERTS, counts, write, interval)
 
 
 def alert_on_logins(
@@ -162,11 +152,7 @@ def alert_on_logins(
     alerts = pairs.withColumn(
         "seconds_before", F.unix_seconds("login_clock") - F.unix_seconds("linux_clock")
     ).select(*LOGIN_ALERT_COLUMNS)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        warehouse.append(tables.LIVE_LOGIN_ALERTS, batch, batch_id)
-
-    return runner.start(warehouse, tables.LIVE_LOGIN_ALERTS, alerts, write, "append", interval)
+    return runner.start_appending(warehouse, tables.LIVE_LOGIN_ALERTS, alerts, interval)
 
 
 def _write_windows(hdfs_lines: DataFrame) -> DataFrame:
@@ -234,13 +220,13 @@ def alert_on_stalled_writes(
     def write(closed: DataFrame, batch_id: int) -> None:
         warehouse.append(tables.LIVE_ALLOCATIONS, _judge(materialize(closed)), batch_id)
         judged = warehouse.read(tables.LIVE_ALLOCATIONS)
-        stalled = _stalled(
-            judged.where(F.col("load_id") == batch_id), judged.where(F.col("load_id") < batch_id)
-        )
+        just_now = F.col("load_id") == str(batch_id)
+        stalled = _stalled(judged.where(just_now).drop("load_id"), judged.where(~just_now))
         warehouse.append(tables.LIVE_STALLED_WRITES, stalled, batch_id)
 
-    windows = _write_windows(hdfs_lines)
-    return runner.start(warehouse, tables.LIVE_STALLED_WRITES, windows, write, "append", interval)
+    return runner.start_on_closed_windows(
+        warehouse, tables.LIVE_STALLED_WRITES, _write_windows(hdfs_lines), write, interval
+    )
 
 
 def close_stalled_writes(warehouse: Warehouse, hdfs_lines: Input) -> DataFrame:

@@ -7,6 +7,8 @@ from logwarden.functions.times import DELIVERY_TOLERANCE, arrived_late, on_time,
 from logwarden.operators.extract import computed_once
 
 ON_TIME = "ON_TIME"
+# The key of the tables that count the lines a stream left out.
+LEFT_OUT_KEY = ("reason", "received_from")
 
 # One line may be stamped the full tolerance ahead and the next the full tolerance behind. With
 # this delay the watermark drops no on-time line, so results do not depend on the batch cuts.

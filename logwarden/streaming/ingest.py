@@ -12,8 +12,7 @@ from logwarden.plans.staging import STAGED_COLUMNS, stage_both, stage_lines, sys
 from logwarden.sources import tables
 from logwarden.sources.warehouse import Warehouse
 from logwarden.streaming import runner
-from logwarden.streaming.clock import is_on_time, with_clock, with_timeliness
-from logwarden.streaming.upserts import UpsertTable
+from logwarden.streaming.clock import LEFT_OUT_KEY, is_on_time, with_clock, with_timeliness
 
 DISTINCT_LINE_COLUMNS = ("sender_ip", "raw_line", "event_time", "source_ip", "attack_type")
 
@@ -21,34 +20,39 @@ DISTINCT_LINE_COLUMNS = ("sender_ip", "raw_line", "event_time", "source_ip", "at
 def ingest_syslog(
     warehouse: Warehouse, ssh_lines: DataFrame, linux_lines: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Append every line once: to the staged table if it parses, else to the quarantine."""
+    """Append every line once: to :func:`staged_lines` if it parses, else to the quarantine.
+
+    The two are partitions of one table, so a batch is parsed once and lands in both or neither.
+    """
     parsed = F.col("message").isNotNull()
-    lines = stage_both(ssh_lines, linux_lines, keep_unparsed=True).withColumns(
-        {
-            "reason": F.when(~parsed, rejection_reason(F.col("raw_line"))),
-            "raw_line": F.when(~parsed, F.col("raw_line")),
-        }
+    lines = stage_both(ssh_lines, linux_lines, keep_unparsed=True).select(
+        *STAGED_COLUMNS,
+        *DELIVERY_COLUMNS,
+        F.when(~parsed, F.col("raw_line")).alias("raw_line"),
+        F.when(~parsed, rejection_reason(F.col("raw_line"))).alias("reason"),
+        F.when(parsed, "staged").otherwise("quarantine").alias("outcome"),
+    )
+    return runner.start_appending(
+        warehouse, tables.LIVE_SYSLOG, stamped(lines), interval, partition_by=["outcome"]
     )
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        with runner.read_twice(batch):
-            staged = batch.where(parsed).select(*STAGED_COLUMNS, *DELIVERY_COLUMNS)
-            warehouse.append(tables.LIVE_SYSLOG, stamped(staged), batch_id)
-            rejected = batch.where(~parsed).select("log_source", "line_id", "raw_line", "reason")
-            warehouse.append(tables.LIVE_REJECTED_LINES, rejected, batch_id)
 
-    return runner.start(warehouse, tables.LIVE_SYSLOG, lines, write, "append", interval)
+def staged_lines(warehouse: Warehouse) -> DataFrame:
+    """The lines that :func:`ingest_syslog` has staged."""
+    staged = warehouse.read(tables.LIVE_SYSLOG).where(F.col("outcome") == "staged")
+    return staged.select(*STAGED_COLUMNS, *DELIVERY_COLUMNS, "ingested_at")
 
 
-def lines_left_out(warehouse: Warehouse) -> UpsertTable:
-    """How many lines :func:`deduplicate_ssh` left out, per reason and hour of arrival."""
-    return UpsertTable(warehouse, tables.LIVE_DISTINCT_LINES_LEFT_OUT, ["reason", "received_from"])
+def quarantined_lines(warehouse: Warehouse) -> DataFrame:
+    """The lines that :func:`ingest_syslog` could not parse, each with the reason."""
+    rejected = warehouse.read(tables.LIVE_SYSLOG).where(F.col("outcome") == "quarantine")
+    return rejected.select("log_source", "line_id", "raw_line", "reason")
 
 
 def deduplicate_ssh(
     warehouse: Warehouse, ssh_lines: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Append each distinct on-time SSH line once, and count the lines that are not on time.
+    """Append each distinct on-time SSH line once, and count the others by reason and hour.
 
     ``dropDuplicates`` would send every copy of a line to one task. An aggregation merges copies
     before the shuffle; a line is new if the batch that first saw it is the current one.
@@ -75,6 +79,8 @@ def deduplicate_ssh(
                 from_seconds(F.unix_seconds("clock")).alias("received_from"),
                 "line_count",
             )
-            lines_left_out(warehouse).upsert(left_out, batch_id)
+            warehouse.upsert(tables.LIVE_DISTINCT_LINES_LEFT_OUT, left_out, LEFT_OUT_KEY)
 
-    return runner.start(warehouse, tables.LIVE_DISTINCT_LINES, deliveries, write, "update", interval)
+    return runner.start_on_changes(
+        warehouse, tables.LIVE_DISTINCT_LINES, deliveries, write, interval
+    )

@@ -16,12 +16,6 @@ from logwarden.sources.labels import read_labels
 from logwarden.sources.lines import Input, read_lines
 from logwarden.sources.warehouse import Warehouse
 from logwarden.streaming import runner
-from logwarden.streaming.upserts import UpsertTable
-
-
-def live_candidates(warehouse: Warehouse) -> UpsertTable:
-    """The table that :func:`maintain_candidates` keeps."""
-    return UpsertTable(warehouse, tables.LIVE_CANDIDATES, GROUP_KEY)
 
 
 def maintain_candidates(
@@ -31,13 +25,11 @@ def maintain_candidates(
     latest = F.max("received_at").alias("last_received_at")
     counts = candidates.count_groups(stage_both(ssh_lines, linux_lines), latest)
     mart = candidates.with_risk(counts).select(*MART_COLUMNS, "last_received_at")
-    write = live_candidates(warehouse).upsert
-    return runner.start(warehouse, tables.LIVE_CANDIDATES, mart, write, "update", interval)
 
+    def write(changed: DataFrame, _batch_id: int) -> None:
+        warehouse.upsert(tables.LIVE_CANDIDATES, changed, GROUP_KEY)
 
-def live_blocks(warehouse: Warehouse) -> UpsertTable:
-    """The table that :func:`maintain_blocks` keeps."""
-    return UpsertTable(warehouse, tables.LIVE_BLOCKS, ["block_id"])
+    return runner.start_on_changes(warehouse, tables.LIVE_CANDIDATES, mart, write, interval)
 
 
 def maintain_blocks(
@@ -51,11 +43,11 @@ def maintain_blocks(
     warehouse.replace(tables.LIVE_BLOCK_LABELS, known)
     known = warehouse.read(tables.LIVE_BLOCK_LABELS)
 
-    def write(changed: DataFrame, batch_id: int) -> None:
-        live_blocks(warehouse).upsert(blocks.label_blocks(changed, known), batch_id)
+    def write(changed: DataFrame, _batch_id: int) -> None:
+        warehouse.upsert(tables.LIVE_BLOCKS, blocks.label_blocks(changed, known), ["block_id"])
 
     counts = blocks.count_blocks(parse_hdfs(hdfs_lines))
-    return runner.start(warehouse, tables.LIVE_BLOCKS, counts, write, "update", interval)
+    return runner.start_on_changes(warehouse, tables.LIVE_BLOCKS, counts, write, interval)
 
 
 def prepare_scoring(warehouse: Warehouse, ssh_history: Input, linux_history: Input) -> None:
@@ -68,11 +60,6 @@ def prepare_scoring(warehouse: Warehouse, ssh_history: Input, linux_history: Inp
     store_model(warehouse, tables.LIVE_SCORING_MODEL, model)
 
 
-def scored_sources(warehouse: Warehouse) -> UpsertTable:
-    """The table that :func:`score_sources` keeps."""
-    return UpsertTable(warehouse, tables.LIVE_SCORED_SOURCES, GROUP_KEY)
-
-
 def score_sources(
     warehouse: Warehouse, ssh_lines: DataFrame, linux_lines: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
@@ -83,14 +70,13 @@ def score_sources(
     )
     centre = model.centre_columns(["centre_total", "centre_suspicious", "centre_rate"])
 
-    def write(changed: DataFrame, batch_id: int) -> None:
+    def write(changed: DataFrame, _batch_id: int) -> None:
         totals = changed.join(earlier, list(GROUP_KEY), "left").withColumns(
             {count: F.col(count) + F.coalesce(f"earlier_{count}", F.lit(0)) for count in COUNTS}
         )
         scored = model.apply(candidates.with_risk(totals)).withColumns(centre)
-        scored_sources(warehouse).upsert(
-            scored.select(*GROUP_KEY, *SOURCE_FEATURES, "anomaly_label", *centre), batch_id
-        )
+        columns = (*GROUP_KEY, *SOURCE_FEATURES, "anomaly_label", *centre)
+        warehouse.upsert(tables.LIVE_SCORED_SOURCES, scored.select(*columns), GROUP_KEY)
 
     counts = candidates.count_groups(stage_both(ssh_lines, linux_lines))
-    return runner.start(warehouse, tables.LIVE_SCORED_SOURCES, counts, write, "update", interval)
+    return runner.start_on_changes(warehouse, tables.LIVE_SCORED_SOURCES, counts, write, interval)

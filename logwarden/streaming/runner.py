@@ -1,21 +1,20 @@
-"""Reading landed lines as a stream, starting a job on it, and replaying history through one."""
+"""Reading landed lines as a stream, and starting a job on it.
+
+A job runs every ``interval``, such as ``"1 minute"``. Without one it works off what has landed
+and stops. Its progress and state lie in the warehouse, so starting it again resumes it.
+"""
 
-import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from logwarden.functions.times import from_seconds, to_seconds
-from logwarden.operators.frames import estimated_bytes
-from logwarden.sources import folders
 from logwarden.sources.lines import LINE_SCHEMA
 from logwarden.sources.warehouse import Warehouse
 
-BATCH_BYTES = 64 << 30
+BATCH_BYTES_SETTING = "spark.logwarden.batchBytes"
+_BATCH_BYTES_PER_CORE = 64 << 20
 
 # State grows with the addresses and blocks seen, so it lives on disk rather than on the heap.
 _STATE_DEFAULTS = {
@@ -25,55 +24,93 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    """How much input one batch should take: ``spark.logwarden.batchBytes``, or a task per core."""
+    default = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(default)))
 
 
-def stream_lines(spark: SparkSession, path: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+def stream_lines(spark: SparkSession, path: str, all_at_once: bool = False) -> DataFrame:
     """The lines in the Parquet files at ``path``, and in those that land there later.
 
-    Files are taken oldest first, about ``batch_bytes`` of them at a time, or all at once for None.
+    Files are taken oldest first, :func:`batch_bytes` of them at a time unless ``all_at_once``.
     """
     parent, _, name = path.rstrip("/").rpartition("/")
     reader = spark.readStream.schema(LINE_SCHEMA)
-    if batch_bytes is not None:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    if not all_at_once:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes(spark))
     # As a pattern, the path may also name a single file, which the file source otherwise refuses.
     return reader.parquet(f"{parent or '.'}/{{{name}}}")
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def start_appending(
+    warehouse: Warehouse,
+    name: str,
+    rows: DataFrame,
+    interval: str | None,
+    partition_by: Sequence[str] = (),
+) -> StreamingQuery:
+    """Append ``rows`` to the table ``name`` through Spark's file sink, each exactly once."""
+    writer = rows.writeStream.format("parquet").option("path", warehouse.declare(name, rows.schema))
+    return _start(warehouse, name, writer.partitionBy(*partition_by), interval)
 
 
-def start(
+def start_on_changes(
     warehouse: Warehouse,
     name: str,
-    rows: DataFrame,
+    aggregates: DataFrame,
     write_batch: Callable[[DataFrame, int], None],
-    mode: str,
     interval: str | None,
 ) -> StreamingQuery:
-    """Start a stream that keeps its progress and state beside the table ``name``.
+    """Hand the groups that each batch changed to ``write_batch``.
 
-    It runs every ``interval``, such as ``"1 minute"``, or else works off what has landed and
-    stops. After a stop Spark repeats the open batch, so ``write_batch`` must be idempotent.
+    After a stop Spark repeats the open batch, so ``write_batch`` must be idempotent.
     """
+    writer = aggregates.writeStream.outputMode("update").foreachBatch(write_batch)
+    return _start(warehouse, name, writer, interval)
+
+
+def start_on_closed_windows(
+    warehouse: Warehouse,
+    name: str,
+    windows: DataFrame,
+    write_batch: Callable[[DataFrame, int], None],
+    interval: str | None,
+) -> StreamingQuery:
+    """Hand each window to the idempotent ``write_batch`` once the watermark has passed it."""
+    writer = windows.writeStream.outputMode("append").foreachBatch(write_batch)
+    return _start(warehouse, name, writer, interval, watermark_gives_rows=True)
+
+
+def _start(
+    warehouse: Warehouse,
+    name: str,
+    writer: DataStreamWriter,
+    interval: str | None,
+    watermark_gives_rows: bool = False,
+) -> StreamingQuery:
+    """A batch without new lines runs only where it can give rows; state expires in the next."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = (
-        rows.writeStream.outputMode(mode)
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", f"{warehouse.root}/checkpoints/{name}")
-        .trigger(**trigger)
-    )
-    with _defaults(warehouse.spark, _STATE_DEFAULTS):
-        return writer.start()
+    settings = _STATE_DEFAULTS | {_EMPTY_BATCHES: str(watermark_gives_rows).lower()}
+    with _defaults(warehouse.spark, settings):
+        return writer.trigger(**trigger).start(
+            checkpointLocation=f"{warehouse.root}/checkpoints/{name}"
+        )
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
 
 
 @contextmanager
@@ -84,44 +121,3 @@ def read_twice(batch: DataFrame) -> Iterator[DataFrame]:
         yield batch
     finally:
         batch.unpersist()
-
-
-def replay(
-    warehouse: Warehouse,
-    start_job: Callable[..., StreamingQuery],
-    line_tables: Sequence[DataFrame],
-    slices: int | None = None,
-) -> None:
-    """Backfill a job that needs its lines in order of arrival from tables in any order.
-
-    The history is cut into slices of arrival time, by default of about :data:`BATCH_BYTES`. Each
-    is landed and worked off before the next, so the job holds no more state than it would live.
-    A replay that stopped goes on where it was.
-    """
-    spark = warehouse.spark
-    slices = slices or max(2, math.ceil(sum(map(estimated_bytes, line_tables)) / BATCH_BYTES))
-    arrivals = reduce(DataFrame.union, (lines.select("received_at") for lines in line_tables))
-    first, last = arrivals.agg(*(to_seconds(f("received_at")) for f in (F.min, F.max))).first()
-    # The margin covers the fractions of a second that were cut off.
-    first, last = (first or 0) - 1, (last or 0) + 1
-    cuts = [from_seconds(F.lit(first + (last - first) * n // slices)) for n in range(slices + 1)]
-
-    landing = f"{warehouse.root}/replays/{start_job.__name__}"
-
-    def work_off() -> None:
-        streams = (stream_lines(spark, f"{landing}/{n}/*", None) for n in range(len(line_tables)))
-        start_job(warehouse, *streams).awaitTermination()
-
-    landed_any = False
-    for index, (begin, end) in enumerate(zip(cuts, cuts[1:])):
-        receipt = f"{landing}/slice-{index}.json"
-        if folders.exists(spark, receipt):
-            continue
-        for n, lines in enumerate(line_tables):
-            arrived = lines.where((F.col("received_at") >= begin) & (F.col("received_at") < end))
-            arrived.write.mode("overwrite").parquet(f"{landing}/{n}/slice-{index}")
-        folders.create_json(spark, receipt, {"slices": slices})
-        work_off()
-        landed_any = True
-    if not landed_any:
-        work_off()
