@@ -97,6 +97,16 @@ def hdfs_address(message: Column | str) -> Column:
     return first_match(message, f"/({IPV4})", 1)
 
 
+def octets(address: Column | str) -> Column:
+    """The four numbers of an address."""
+    return F.split(address, r"\.").cast("array<int>")
+
+
+def is_valid_address(address: Column | str) -> Column:
+    """Whether a text that looks like an address can be one."""
+    return F.array_max(octets(address)) <= 255
+
+
 def block_id(message: Column | str) -> Column:
     """The first block that a message names."""
     return first_match(message, BLOCK_ID)

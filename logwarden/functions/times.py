@@ -10,8 +10,6 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from logwarden.functions.numbers import constant
-
 MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
@@ -47,48 +45,35 @@ def floor_to(seconds: Column, width: int) -> Column:
     return seconds - F.pmod(seconds, F.lit(width))
 
 
-def _number(ascii_column: str, start: int, length: int | str = 2) -> Column:
+def _number_sql(ascii_column: str, start: int, length: int | str = 2) -> str:
     """The digits at a position. Cutting bytes spares Spark the walk over the characters."""
-    digits = f"substring(binary({ascii_column}), {start}, {length})"
-    return F.expr(f"try_cast(string({digits}) AS int)")
+    return f"try_cast(string(substring(binary({ascii_column}), {start}, {length})) AS int)"
+
+
+def _time_if(readable: Column, *fields_sql: str) -> Column:
+    return F.when(readable, F.expr(f"try_make_timestamp_ntz({', '.join(fields_sql)})"))
 
 
 def syslog_time(stamp: str, received_at: str) -> Column:
     """The time of a stamp such as ``Jan  5 09:14:02``, or null if there is no such time.
 
     Syslog omits the year. It is taken from the arrival time, and moved by one where the two
-    months are over half a year apart, which means that New Year lies between them.
+    months are seven or more apart, which means that New Year lies between them.
     """
-    month = F.array_position(constant(MONTHS, "array<string>"), F.substring(stamp, 1, 3))
-    months_ahead = month - F.month(received_at)
-    year_shift = F.when(months_ahead > 6, -1).when(months_ahead < -6, 1).otherwise(0)
-    return F.when(
-        F.col(stamp).rlike(r"\A\w{3}\s+\d{1,2}\s+\d\d:\d\d:[0-5]\d\z"),
-        F.try_make_timestamp_ntz(
-            F.year(received_at) + year_shift,
-            month.cast("int"),
-            _number(stamp, 4, f"octet_length({stamp}) - length('MmmHH:MM:SS')"),
-            _number(stamp, -8),
-            _number(stamp, -5),
-            _number(stamp, -2),
-        ),
-    )
+    month = f"find_in_set(left({stamp}, 3), '{','.join(MONTHS)}')"
+    year = f"year({received_at}) - int(({month} - month({received_at})) div 7)"
+    day = _number_sql(stamp, 4, f"octet_length({stamp}) - length('MmmHH:MM:SS')")
+    readable = F.col(stamp).rlike(r"\A\w{3}\s+\d\d?\s+\d\d:\d\d:[0-5]\d\z")
+    return _time_if(readable, year, month, day, *(_number_sql(stamp, at) for at in (-8, -5, -2)))
 
 
 def hdfs_time(date_raw: str, time_raw: str) -> Column:
     """The time of ``YYMMDD`` and ``HHMMSS`` in this century, or null if there is no such time."""
-    second = _number(time_raw, 5)
-    return F.when(
-        second < 60,
-        F.try_make_timestamp_ntz(
-            2000 + _number(date_raw, 1),
-            _number(date_raw, 3),
-            _number(date_raw, 5),
-            _number(time_raw, 1),
-            _number(time_raw, 3),
-            second,
-        ),
-    )
+    year, month, day = (_number_sql(date_raw, at) for at in (1, 3, 5))
+    hour, minute, second = (_number_sql(time_raw, at) for at in (1, 3, 5))
+    # Spark would take a 60th second for the start of the next minute.
+    readable = F.expr(f"{second} < 60")
+    return _time_if(readable, f"2000 + {year}", month, day, hour, minute, second)
 
 
 def arrived_late(event_time: Column, received_at: Column) -> Column:

@@ -1,28 +1,18 @@
-"""Building the source mart, keeping it current day by day, and handing it to a database."""
+"""Building the source mart, and keeping it current day by day."""
 
 import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from logwarden.operators.frames import rereadable
 from logwarden.plans import candidates, sketches
 from logwarden.plans.staging import stage_both
 from logwarden.sources import tables
-from logwarden.sources.database import Database
 from logwarden.sources.lines import Input, read_lines, received_before, received_on
 from logwarden.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-# Without these, some databases get large-object columns, which cannot be compared or indexed.
-_DATABASE_TYPES = (
-    "source_ip VARCHAR(15), log_source VARCHAR(16), attack_type VARCHAR(32), risk_level VARCHAR(16)"
-)
-# A number below this, derived from the key, lets readers fetch the table in even parts.
-_DATABASE_SHARDS = 1_024
-
 
 def build_candidates(
     warehouse: Warehouse, ssh_staged: DataFrame, linux_staged: DataFrame
@@ -72,14 +62,3 @@ def build_attacker_sketches(warehouse: Warehouse, events: DataFrame) -> DataFram
     """Replace the daily sketches of attacking addresses, and return them."""
     warehouse.replace(tables.ATTACKER_SKETCHES, sketches.daily_attacker_sketches(events))
     return warehouse.read(tables.ATTACKER_SKETCHES)
-
-
-def publish_candidates(
-    mart: DataFrame, database: Database, table: str = "mart_anomaly_candidates"
-) -> DataFrame:
-    """Replace a database table by the source mart, and return what the database now holds."""
-    shard = F.pmod(F.hash(*candidates.GROUP_KEY), F.lit(_DATABASE_SHARDS))
-    rows = rereadable(mart.select(*candidates.MART_COLUMNS)).withColumn("shard", shard)
-    logger.info("%s now holds %d rows", table, database.replace(table, rows, _DATABASE_TYPES))
-    stored = database.read(mart.sparkSession, table, split=("shard", 0, _DATABASE_SHARDS))
-    return stored.select(*candidates.MART_COLUMNS)

@@ -112,3 +112,11 @@ def train_classifier(
 def load_classifier(warehouse: Warehouse) -> BlockClassifier:
     """The model that :func:`train_classifier` kept."""
     return BlockClassifier(**_stored_model(warehouse, tables.BLOCK_CLASSIFIER)["model"])
+
+
+def classify_blocks(warehouse: Warehouse, lines: Input) -> DataFrame:
+    """Score the blocks of a log with the stored classifier, and return the stored scores."""
+    traits = classifier.block_traits(hdfs_events(parse_hdfs(read_lines(warehouse.spark, lines))))
+    scores = load_classifier(warehouse).score(traits).drop("traits")
+    warehouse.replace(tables.BLOCK_PREDICTIONS, scores)
+    return warehouse.read(tables.BLOCK_PREDICTIONS)

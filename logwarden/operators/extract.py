@@ -6,7 +6,8 @@ filter on the output of a generator stays where it is, so these operators pass v
 one-element ``explode``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,17 +19,47 @@ def _once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def with_groups(
-    rows: DataFrame,
-    text: str,
-    pattern: str,
-    names: Sequence[str],
-    keep_unmatched: bool = False,
-) -> DataFrame:
+@dataclass(frozen=True)
+class Layout:
+    """A kind of line: a header of several fields, and then a ``message``.
+
+    ``pattern`` defines it, with one group per field. Nearly all lines begin with the stricter,
+    plain ASCII ``usual_header``. For those, the SQL in ``cuts`` gives the same fields from the
+    matched ``header`` at a fraction of the cost, and at none for fields that a query leaves out.
+    """
+
+    pattern: str
+    usual_header: str
+    cuts: Mapping[str, str]
+
+    def matches(self, text: str) -> Column:
+        """Whether the trimmed ``text`` has this layout; null for a null text."""
+        return F.col(text).rlike(anchored(self.pattern))
+
+    def with_fields(self, rows: DataFrame, text: str, keep_unmatched: bool = False) -> DataFrame:
+        """Add the fields of ``text``. Other lines are dropped, or get nulls if kept."""
+        tidy = F.expr(rf"substring(binary({text}), -1) > X'20' AND NOT contains({text}, '\n')")
+        header = F.when(tidy, F.regexp_extract(text, rf"\A{self.usual_header}", 0))
+        rows = rows.withColumn("header", _once(header))
+        usual, matches = F.col("header") != "", self.matches(text)
+        if not keep_unmatched:
+            rows, matches = rows.where(usual | matches), F.lit(True)
+
+        cuts = {**self.cuts, "message": f"string(substring(binary({text}), length(header) + 1))"}
+        fields = {
+            name: F.when(usual, F.expr(cut)).when(
+                matches, F.regexp_extract(text, anchored(self.pattern), group)
+            )
+            for group, (name, cut) in enumerate(cuts.items(), 1)
+        }
+        return rows.withColumns(fields).drop("header")
+
+
+def with_groups(rows: DataFrame, text: str, pattern: str, names: Sequence[str]) -> DataFrame:
     """Match the trimmed ``text`` as a whole and add the pattern's groups as the columns ``names``.
 
-    Rows that do not match are dropped, or get nulls with ``keep_unmatched``. The groups travel
-    in one string, divided by line feeds, so only the first may hold one, and it must not be empty.
+    Rows that do not match are dropped. The groups travel in one string, divided by line feeds,
+    so only the first may hold one, and it must not be empty.
     """
     first_group_last = [*range(2, len(names) + 1), 1]
     joined = F.regexp_replace(
@@ -36,12 +67,7 @@ def with_groups(
     )
     split = rows.withColumn("_groups", _once(F.split(joined, "\n", len(names))))
     groups = {name: F.get("_groups", first_group_last.index(n)) for n, name in enumerate(names, 1)}
-    matched = groups[names[0]] != ""
-    if keep_unmatched:
-        groups = {name: F.when(matched, group) for name, group in groups.items()}
-    else:
-        split = split.where(matched)
-    return split.withColumns(groups).drop("_groups")
+    return split.where(groups[names[0]] != "").withColumns(groups).drop("_groups")
 
 
 def computed_once(rows: DataFrame, *columns: str) -> DataFrame:

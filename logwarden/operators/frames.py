@@ -60,16 +60,15 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def on_all_cores(lines: DataFrame) -> DataFrame:
+def on_all_cores(lines: DataFrame, stream_bytes: int = 0) -> DataFrame:
     """Deal out lines that are worth parsing in parallel but too few to be read that way.
 
-    Spark reads at least 4 MB per task, which is seconds of parsing. Larger inputs, and streams,
-    are left as they are.
+    Spark reads at least 4 MB per task, which is seconds of parsing. Larger inputs are left as
+    they are, and so is a stream unless its size is given.
     """
     cores = lines.sparkSession.sparkContext.defaultParallelism
-    if not lines.isStreaming and _MB < estimated_bytes(lines) < cores * _MB:
-        return lines.repartition(cores, "line_id")
-    return lines
+    size = stream_bytes if lines.isStreaming else estimated_bytes(lines)
+    return lines.repartition(cores, "line_id") if _MB < size < 2 * cores * _MB else lines
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

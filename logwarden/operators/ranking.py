@@ -7,11 +7,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logwarden.functions.numbers import constant
-from logwarden.operators.frames import materialize
+from logwarden.operators.frames import estimated_bytes, materialize
 
 # monotonically_increasing_id() counts a partition's rows in this many low bits.
 _ROW_BITS = 33
 _MERGE_FAN_IN = 1_000
+_PARTITION_BYTES = 64 << 20
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -36,13 +37,15 @@ def first_per_group(
 ) -> DataFrame:
     """The first ``limit`` rows of each group in ``order``, numbered from 1 in column ``name``.
 
-    Spark already keeps only ``limit`` rows per group in each input partition. Those of a large
-    group are merged in two levels, so no task gets them from all partitions at once.
+    Spark already keeps only ``limit`` rows per group in each input partition. Where there are
+    many partitions they are merged in two levels, so no task gets a group from all at once.
     """
 
     def first(candidates: DataFrame, *groups: str) -> DataFrame:
         position = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
         return candidates.withColumn(name, position).where(F.col(name) <= limit)
 
-    branches = rows.withColumn("_branch", F.spark_partition_id() % _MERGE_FAN_IN)
-    return first(first(branches, *keys, "_branch").drop("_branch", name), *keys)
+    if estimated_bytes(rows) > _MERGE_FAN_IN * _PARTITION_BYTES:
+        branches = rows.withColumn("_branch", F.spark_partition_id() % _MERGE_FAN_IN)
+        rows = first(branches, *keys, "_branch").drop("_branch", name)
+    return first(rows, *keys)

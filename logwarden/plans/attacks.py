@@ -1,6 +1,8 @@
 """Who attacks, when and how hard: analyses of the syslog events by source address."""
 
-from pyspark.sql import DataFrame, Window
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logwarden.functions import rules
@@ -10,6 +12,7 @@ from logwarden.operators.extract import computed_once, where_present
 from logwarden.operators.frames import materialize
 from logwarden.operators.ranking import first_per_group
 from logwarden.operators.skew import skew_join
+from logwarden.sources.lines import received_between
 
 
 def attack_events(events: DataFrame, dated: bool = False) -> DataFrame:
@@ -96,6 +99,35 @@ def host_top_attackers(events: DataFrame, limit: int = 10) -> DataFrame:
     )
 
 
+def blocklist(staged: DataFrame, last_day: date, days: int = 7, above: int = 20) -> DataFrame:
+    """The valid addresses with more than ``above`` attacks in the ``days`` up to ``last_day``.
+
+    The action is BLOCK, or INVESTIGATE where a block could lock out more than an attacker: the
+    address was also let in during those days, or is one of the machines that send logs.
+    """
+    recent = received_between(staged, last_day - timedelta(days=days - 1), last_day)
+    let_in = (F.col("log_source") == rules.SSH) & F.lower("message").startswith("accepted ")
+    attackers = (
+        where_present(recent, "source_ip")
+        .groupBy("source_ip")
+        .agg(
+            F.count_if("is_suspicious").alias("suspicious_events"),
+            F.max(F.when(F.col("is_suspicious"), F.col("received_at"))).alias("last_attack_at"),
+            F.count_if(let_in).alias("logins"),
+        )
+        .where(F.col("suspicious_events") > above)
+        .transform(computed_once, "source_ip")
+        .where(rules.is_valid_address("source_ip"))
+    )
+    machines = recent.groupBy(F.col("sender_ip").alias("source_ip")).count()
+    is_own = F.col("count").isNotNull()
+    return attackers.join(machines, "source_ip", "left").select(
+        *attackers.columns,
+        is_own.alias("is_own_machine"),
+        F.when(is_own | (F.col("logins") > 0), "INVESTIGATE").otherwise("BLOCK").alias("action"),
+    )
+
+
 def attack_episodes(events: DataFrame, gap: int = 30 * MINUTE) -> DataFrame:
     """Each address's suspicious events, cut wherever it pauses for more than ``gap`` seconds.
 
@@ -113,10 +145,8 @@ def attack_episodes(events: DataFrame, gap: int = 30 * MINUTE) -> DataFrame:
     )
     in_time = Window.partitionBy("source_ip").orderBy("slot")
     continues = F.col("first") - F.lag("last").over(in_time) <= gap
-    episodes = (
-        slots.withColumn("start", F.when(continues, None).otherwise(F.col("first")))
-        .select("source_ip", "slot", F.max("start").over(in_time).alias("start"))
-    )
+    starts = slots.withColumn("start", F.when(continues, None).otherwise(F.col("first")))
+    episodes = starts.select("source_ip", "slot", F.max("start").over(in_time).alias("start"))
     return (
         skew_join(activity, episodes, ["source_ip", "slot"], spread_by=["host", "attack_type"])
         .groupBy("source_ip", from_seconds(F.col("start")).alias("started_at"))
@@ -157,11 +187,11 @@ def attribute_addressless(events: DataFrame, reach: int = MINUTE) -> DataFrame:
     slots = F.array_distinct(F.array(*(floor_to(second + side, width) for side in (-reach, reach))))
     slot = Window.partitionBy(*process, "slot")
 
-    def nearest(order):
+    def nearest(order: Column) -> Column:
         frame = slot.orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return F.last("evidence", ignorenulls=True).over(frame)
 
-    def scored(side: str):
+    def scored(side: str) -> Column:
         distance = F.abs(F.col(f"{side}.second") - second)
         return F.when(
             distance <= reach,

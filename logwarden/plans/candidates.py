@@ -113,12 +113,12 @@ def risk_escalations(staged: DataFrame) -> DataFrame:
 def subnet_activity(mart: DataFrame) -> DataFrame:
     """The mart rolled up to /24 networks, leaving out texts that are no valid address."""
     sources = mart.groupBy("source_ip").agg(*(F.sum(count).alias(count) for count in COUNTS))
-    octets = F.split("source_ip", r"\.").cast("array<int>")
-    subnet = F.concat(F.array_join(F.slice(octets, 1, 3).cast("array<string>"), "."), F.lit(".0/24"))
+    network = F.slice(rules.octets("source_ip"), 1, 3).cast("array<string>")
+    subnet = F.concat(F.array_join(network, "."), F.lit(".0/24"))
     attacks = F.col("suspicious_events") > 0
     worst_first = F.when(attacks, F.struct(-F.col("suspicious_events"), "source_ip"))
     subnets = (
-        sources.withColumn("subnet", F.when(F.array_max(octets) <= 255, subnet))
+        sources.withColumn("subnet", F.when(rules.is_valid_address("source_ip"), subnet))
         .transform(where_present, "subnet")
         .groupBy("subnet")
         .agg(

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from logwarden.functions.numbers import percent
 from logwarden.functions.rules import HDFS
-from logwarden.functions.times import arrived_late
+from logwarden.functions.times import MINUTE, arrived_late, to_seconds
+from logwarden.operators.extract import where_present
 from logwarden.plans.parsing import parse_hdfs
 from logwarden.plans.staging import hdfs_events, stage_lines, syslog_events
 
@@ -54,3 +55,30 @@ def sender_quality(lines_by_source: Mapping[str, DataFrame]) -> DataFrame:
         "undated_lines",
         "late_lines",
     )
+
+
+def clock_offsets(lines_by_source: Mapping[str, DataFrame]) -> DataFrame:
+    """Per sending machine, by how many minutes its stamps are usually ahead of their arrival.
+
+    Late deliveries scatter, while a wrong clock shifts every line alike. So the commonest
+    difference to the nearest minute is the clock's error; the one nearest to 0 wins a tie.
+    """
+    ahead = to_seconds("event_time") - to_seconds("received_at")
+    offsets = (
+        where_present(events_of(lines.dropna(subset="sender_ip"), log_source), "event_time").select(
+            "sender_ip", F.floor(ahead / MINUTE + 0.5).alias("minutes")
+        )
+        for log_source, lines in lines_by_source.items()
+    )
+    usual = F.min_by("minutes", F.struct(-F.col("count"), F.abs("minutes"), "minutes"))
+    return (
+        reduce(DataFrame.unionByName, offsets)
+        .groupBy("sender_ip", "minutes")
+        .count()
+        .groupBy("sender_ip")
+        .agg(
+            F.sum("count").alias("dated_lines"),
+            usual.alias("minutes_ahead"),
+            percent(F.max("count"), F.sum("count")).alias("agreeing_pct"),
+        )
+    )

@@ -1,5 +1,7 @@
 """SSH login attempts, and the patterns of guessing and breaking in that show in them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -154,52 +156,69 @@ def unfamiliar_logins(attempts: DataFrame, history_above: int = 5) -> DataFrame:
     ).select(*LOGIN_COLUMNS, "earlier_logins", "earlier_clients", "previous_client")
 
 
-def stored_attempts(attempts: DataFrame) -> DataFrame:
+def _timeline(attempts: DataFrame) -> DataFrame:
     """Just the columns that the break-in analyses need, stored because they read them often."""
-    return rereadable(attempts.select(*LOGIN_COLUMNS, "sender_ip", "succeeded"))
+    stored = rereadable(attempts.select(*LOGIN_COLUMNS, "sender_ip", "succeeded"))
+    return stored.withColumn("second", to_seconds("event_time"))
 
 
-def logins_after_failures(attempts: DataFrame, span: int = HOUR, above: int = 5) -> DataFrame:
-    """The logins from a client that failed more than ``above`` times in the ``span`` before.
+def _recent_failures(timeline: DataFrame, keys: Sequence[str], span: int) -> DataFrame:
+    """For each second with a login, the number and the earliest of the key's recent failures.
 
-    These are the likely break-ins. Failures are counted per second and summed along the
-    timeline, so a login is never paired with each single failure.
+    Failures are counted per second and summed along the timeline, so a login is never paired
+    with each single failure.
     """
-    attempts = stored_attempts(attempts).withColumn("second", to_seconds("event_time"))
+    ticks = timeline.groupBy(*keys, "second").agg(
+        F.count_if(~_succeeded()).alias("failures"), F.bool_or(_succeeded()).alias("any_login")
+    )
+    return with_trailing(
+        ticks,
+        keys,
+        span,
+        include_now=False,
+        sums={"recent": F.col("failures")},
+        minima={"earliest": F.when(F.col("failures") > 0, F.col("second"))},
+    ).where("any_login")
 
-    def recent_failures(*keys: str) -> DataFrame:
-        ticks = attempts.groupBy(*keys, "second").agg(
-            F.count_if(~_succeeded()).alias("failures"), F.bool_or(_succeeded()).alias("any_login")
-        )
-        return with_trailing(
-            ticks,
-            keys,
-            span,
-            include_now=False,
-            sums={"recent": F.col("failures")},
-            minima={"earliest": F.when(F.col("failures") > 0, F.col("second"))},
-        ).where("any_login")
-
-    by_client = (
-        recent_failures("client")
+
+def judged_logins(attempts: DataFrame, span: int = HOUR, above: int = 5) -> DataFrame:
+    """Every successful login, and whether it ``is_break_in``.
+
+    That is likely if its client failed more than ``above`` times in the ``span`` before. Those
+    logins also get their ``prior_failures`` and ``first_failure_at``.
+    """
+    timeline = _timeline(attempts)
+    guessing = (
+        _recent_failures(timeline, ["client"], span)
         .where(F.col("recent") > above)
-        .select("client", "second", F.col("recent").alias("prior_failures"), "earliest")
+        .select(
+            "client",
+            "second",
+            F.col("recent").alias("prior_failures"),
+            from_seconds(F.col("earliest")).alias("first_failure_at"),
+        )
     )
-    by_account = (
-        recent_failures("client", "account")
+    return skew_join(
+        timeline.where(_succeeded()), guessing, ["client", "second"], "left", spread_by=["line_id"]
+    ).withColumn("is_break_in", F.col("prior_failures").isNotNull())
+
+
+def logins_after_failures(attempts: DataFrame, span: int = HOUR, above: int = 5) -> DataFrame:
+    """The likely break-ins, with how many of the failures before were on the same account."""
+    timeline = _timeline(attempts)
+    same_account = (
+        _recent_failures(timeline, ["client", "account"], span)
         .where(F.col("recent") > 0)
-        .select("client", "account", "second", F.col("recent").alias("same_account"))
-    )
-    flagged = skew_join(
-        attempts.where(_succeeded()), by_client, ["client", "second"], spread_by=["line_id"]
+        .select("client", "account", "second", "recent")
     )
+    break_ins = judged_logins(timeline, span, above).where("is_break_in")
     return skew_join(
-        flagged, by_account, ["client", "account", "second"], "left", spread_by=["line_id"]
+        break_ins, same_account, ["client", "account", "second"], "left", spread_by=["line_id"]
     ).select(
         *LOGIN_COLUMNS,
         "prior_failures",
-        F.coalesce("same_account", F.lit(0)).alias("same_account_failures"),
-        from_seconds(F.col("earliest")).alias("first_failure_at"),
+        F.coalesce("recent", F.lit(0)).alias("same_account_failures"),
+        "first_failure_at",
     )
 
 
@@ -236,68 +255,3 @@ def sudo_after_logins(logins: DataFrame, linux_events: DataFrame, span: int = HO
             "login_line_id", "sudo_line_id", "host", "account", "client", "message", "seconds_after"
         )
     )
-
-
-def lateral_movement(attempts: DataFrame, span: int = HOUR) -> DataFrame:
-    """The likely break-ins, and every login that a chain of hops with the same account reaches.
-
-    A hop is a login from the machine that an earlier one went to, within ``span`` seconds. The
-    search is breadth first and ends when a pass reaches nothing new.
-    """
-    attempts = stored_attempts(attempts)
-    origins = materialize(logins_after_failures(attempts).select("line_id", "account"))
-    logins = materialize(
-        skew_join(
-            attempts.where(_succeeded()).drop("succeeded"),
-            origins.select("account").distinct(),
-            ["account"],
-            "left_semi",
-            spread_by=["line_id"],
-        )
-        .join(origins.select("line_id", F.lit(0).alias("hops")), "line_id", "left")
-        .withColumns(
-            {
-                "second": to_seconds("event_time"),
-                "origin_line_id": F.when(F.col("hops") == 0, F.col("line_id")),
-            }
-        )
-    )
-    hops = 0
-    while not logins.where(F.col("hops") == hops).isEmpty():
-        hops += 1
-        logins = materialize(_hop(logins, hops, span))
-    return logins.where(F.col("hops").isNotNull()).select(*LOGIN_COLUMNS, "hops", "origin_line_id")
-
-
-def _hop(logins: DataFrame, hops: int, span: int) -> DataFrame:
-    """Mark the unreached logins that follow one reached in the pass before.
-
-    Arrivals on a machine and departures from it share one timeline, on which each departure
-    takes the lowest origin among the recent arrivals. That lists no pair of logins.
-    """
-    unreached = F.col("hops").isNull()
-    arrivals = logins.where((F.col("hops") == hops - 1) & F.col("sender_ip").isNotNull()).select(
-        "account", F.col("sender_ip").alias("client"), "second", "origin_line_id"
-    )
-    departures = logins.where(unreached).select(*arrivals.columns)
-    place = ["account", "client"]
-    ticks = (
-        arrivals.unionByName(departures)
-        .groupBy(*place, "second")
-        .agg(F.min("origin_line_id").alias("arrived_from"))
-    )
-    followers = (
-        with_trailing(
-            ticks, place, span, include_now=False, minima={"origin": F.col("arrived_from")}
-        )
-        .where(F.col("origin").isNotNull())
-        .drop("arrived_from")
-    )
-    joined = skew_join(logins, followers, [*place, "second"], "left", spread_by=["line_id"])
-    reached_now = unreached & F.col("origin").isNotNull()
-    return joined.withColumns(
-        {
-            "hops": F.when(reached_now, hops).otherwise(F.col("hops")),
-            "origin_line_id": F.coalesce("origin_line_id", "origin"),
-        }
-    ).drop("origin")

@@ -8,29 +8,60 @@ from pyspark.sql import functions as F
 
 from logwarden.functions import rules
 from logwarden.functions.rules import HDFS, LINUX, SSH
-from logwarden.functions.text import anchored, decode_utf8, trim
-from logwarden.operators.extract import with_groups
+from logwarden.functions.text import decode_utf8, trim
+from logwarden.operators.extract import Layout
 from logwarden.operators.frames import on_all_cores
 
-# The layout of a trimmed line in each log. A Linux process name may hold spaces and brackets.
-LINE_PATTERNS = {
-    SSH: r"(\w{3}\s+\d+\s+[\d:]+)\s+(\S+)\s+(\S+)\[(\d+)\]:\s+(.+)",
-    LINUX: r"(\w{3}\s+\d+\s+[\d:]+)\s+(\S+)\s+(.+)\[(\d+)\]:\s+(.+)",
-    HDFS: r"(\d{6})\s(\d{6})\s(\d+)\s(\w+)\s([\w.$]+):\s(.+)",
+# How the fields lie in a header such as "Jan  5 09:14:02 web-17 sshd[4120]: ".
+_SYSLOG_CUTS = {
+    "timestamp_raw": "left(header, 15)",
+    "hostname": "substring_index(substring(header, 17), ' ', 1)",
+    "process": "substring(substring_index(header, '[', 1), locate(' ', header, 17) + 1)",
+    "pid": "substring_index(substring_index(header, '[', -1), ']', 1)",
+}
+# And in one such as "250105 091402 311 INFO fs.Node$Intake: ".
+_HDFS_CUTS = {
+    "date_raw": "left(header, 6)",
+    "time_raw": "substring(header, 8, 6)",
+    "thread": "substring_index(substring(header, 15), ' ', 1)",
+    "log_level": "substring_index(substring_index(header, ' ', 4), ' ', -1)",
+    "component": "substring_index(substring_index(header, ' ', -2), ':', 1)",
+}
+_USUAL_STAMP = r"\w{3} [ \d]\d \d\d:\d\d:\d\d"
+# The visible ASCII characters on either side of the square brackets.
+_NAME = "!-Z_-~"
+
+# The layout of a trimmed line in each log. A Linux process name may hold spaces and brackets, so
+# there it is the last "[pid]:" of the line that ends the header.
+LAYOUTS = {
+    SSH: Layout(
+        r"(\w{3}\s+\d+\s+[\d:]+)\s+(\S+)\s+(\S+)\[(\d+)\]:\s+(.+)",
+        rf"{_USUAL_STAMP} [{_NAME}]+ [{_NAME}]+\[\d+\]: (?!\s)",
+        _SYSLOG_CUTS,
+    ),
+    LINUX: Layout(
+        r"(\w{3}\s+\d+\s+[\d:]+)\s+(\S+)\s+(.+)\[(\d+)\]:\s+(.+)",
+        rf"{_USUAL_STAMP} [{_NAME}]+ (?!\s)[ {_NAME}]+\[\d+\]: (?!\s)(?=[^\]]*\z)",
+        _SYSLOG_CUTS,
+    ),
+    HDFS: Layout(
+        r"(\d{6})\s(\d{6})\s(\d+)\s(\w+)\s([\w.$]+):\s(.+)",
+        r"\d{6} \d{6} \d+ \w+ [\w.$]+: ",
+        _HDFS_CUTS,
+    ),
 }
-_SYSLOG_FIELDS = ("timestamp_raw", "hostname", "process", "pid", "message")
-_HDFS_FIELDS = ("date_raw", "time_raw", "thread", "log_level", "component", "message")
 
 DELIVERY_COLUMNS = ("sender_ip", "received_at")
 SYSLOG_COLUMNS = (
     "line_id",
-    *_SYSLOG_FIELDS,
+    *_SYSLOG_CUTS,
+    "message",
     "log_level",
     "is_suspicious",
     "source_ip",
     "log_source",
 )
-HDFS_COLUMNS = ("line_id", *_HDFS_FIELDS, "block_id", "source_ip")
+HDFS_COLUMNS = ("line_id", *_HDFS_CUTS, "message", "block_id", "source_ip")
 
 
 def parse_syslog(lines: DataFrame, log_source: str, keep_unparsed: bool = False) -> DataFrame:
@@ -38,8 +69,7 @@ def parse_syslog(lines: DataFrame, log_source: str, keep_unparsed: bool = False)
 
     Lines that do not fit the layout are dropped, or kept with a null ``message``.
     """
-    pattern = LINE_PATTERNS[log_source]
-    fields = with_groups(on_all_cores(lines), "raw_line", pattern, _SYSLOG_FIELDS, keep_unparsed)
+    fields = LAYOUTS[log_source].with_fields(on_all_cores(lines), "raw_line", keep_unparsed)
     return fields.withColumns(
         {
             "pid": F.col("pid").try_cast("bigint"),
@@ -56,8 +86,7 @@ def parse_hdfs(lines: DataFrame, keep_unparsed: bool = False) -> DataFrame:
 
     Lines that do not fit the layout are dropped, or kept with a null ``message``.
     """
-    pattern = LINE_PATTERNS[HDFS]
-    fields = with_groups(on_all_cores(lines), "raw_line", pattern, _HDFS_FIELDS, keep_unparsed)
+    fields = LAYOUTS[HDFS].with_fields(on_all_cores(lines), "raw_line", keep_unparsed)
     return fields.withColumns(
         {
             "block_id": rules.block_id("message"),
@@ -69,7 +98,7 @@ def parse_hdfs(lines: DataFrame, keep_unparsed: bool = False) -> DataFrame:
 
 def parses(line: str, log_source: str) -> Column:
     """Whether a line fits the layout of its log; false for a null line."""
-    return F.coalesce(F.col(line).rlike(anchored(LINE_PATTERNS[log_source])), F.lit(False))
+    return F.coalesce(LAYOUTS[log_source].matches(line), F.lit(False))
 
 
 def rejection_reason(raw_line: Column) -> Column:
@@ -106,7 +135,7 @@ def file_lines(files: DataFrame) -> DataFrame:
     numbered = files.select("file_id", "log_source", F.posexplode(lines).alias("index", "line"))
     verdicts = (
         F.when(F.col("log_source") == log_source, parses("line", log_source))
-        for log_source in LINE_PATTERNS
+        for log_source in LAYOUTS
     )
     return numbered.select(
         "file_id",

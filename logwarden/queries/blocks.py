@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logwarden.functions.rules import HDFS
 from logwarden.jobs import models
-from logwarden.plans import blocks, outliers
+from logwarden.plans import blocks, outliers, scorecard
 from logwarden.queries.dataset import Dataset
 
 
@@ -59,3 +59,9 @@ def block_subspace_outliers(spark: SparkSession, folder: str) -> DataFrame:
 def block_sequence_surprise(spark: SparkSession, folder: str) -> DataFrame:
     """Score blocks by how unusual their order of messages is."""
     return outliers.sequence_surprise(Dataset(spark, folder).events(HDFS))
+
+
+def block_detector_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision and recall of every detector that needs no labels, against the known ones."""
+    data = Dataset(spark, folder)
+    return scorecard.score_detectors(data.events(HDFS), data.label_map())

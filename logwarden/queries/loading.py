@@ -92,6 +92,11 @@ def sender_delivery_quality(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.sender_quality(Dataset(spark, folder).all_lines())
 
 
+def sender_clock_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each machine's clock is from the collector's, which skews every time window."""
+    return delivery.clock_offsets(Dataset(spark, folder).all_lines())
+
+
 def log_file_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Decode rotated log files into numbered lines, and say which of them parse."""
     return parsing.file_lines(read_log_files(spark, Dataset(spark, folder).location("log_files")))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from logwarden.functions.rules import LINUX
-from logwarden.plans import campaigns, logins
+from logwarden.plans import campaigns, logins, movement
 from logwarden.queries.dataset import Dataset
 
 
@@ -45,13 +45,13 @@ def logins_after_failures(spark: SparkSession, folder: str) -> DataFrame:
 def sudo_after_suspect_login(spark: SparkSession, folder: str) -> DataFrame:
     """The sudo commands that ran within an hour of a likely break-in."""
     data = Dataset(spark, folder)
-    suspect = logins.logins_after_failures(data.attempts())
+    suspect = logins.judged_logins(data.attempts()).where("is_break_in")
     return logins.sudo_after_logins(suspect, data.events(LINUX))
 
 
 def lateral_movement(spark: SparkSession, folder: str) -> DataFrame:
     """Likely break-ins followed from host to host."""
-    return logins.lateral_movement(Dataset(spark, folder).attempts())
+    return movement.lateral_movement(Dataset(spark, folder).attempts())
 
 
 def attack_campaigns(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from logwarden.functions.rules import LINUX, SSH
-from logwarden.jobs import marts
-from logwarden.plans import attacks, candidates, sketches
+from logwarden.jobs import marts, publishing
+from logwarden.plans import attacks, candidates, drift, sketches
 from logwarden.plans.staging import stage_lines
 from logwarden.queries.dataset import Dataset
 from logwarden.sources.database import Database
@@ -34,7 +34,8 @@ def candidates_daily_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 def warehouse_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the mart to the database in the session's settings, and read it back."""
-    return marts.publish_candidates(Dataset(spark, folder).mart(), Database.from_settings(spark))
+    database = Database.from_settings(spark, or_in_memory=True)
+    return publishing.publish(Dataset(spark, folder).mart(), database, "mart_anomaly_candidates")
 
 
 def risk_overview(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,3 +93,15 @@ def distinct_attackers_approx(spark: SparkSession, folder: str) -> DataFrame:
 def heavy_sources_approx(spark: SparkSession, folder: str) -> DataFrame:
     """The addresses behind at least a thousandth of all attacks, found in bounded memory."""
     return sketches.heavy_sources(Dataset(spark, folder).staged())
+
+
+def source_blocklist(spark: SparkSession, folder: str) -> DataFrame:
+    """The last week's busiest attackers, and whether each can be blocked without a second look."""
+    data = Dataset(spark, folder)
+    return attacks.blocklist(data.staged(), last_received_day(data.lines(SSH), data.lines(LINUX)))
+
+
+def source_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the clustering features moved from one week to the next: the cue to refit."""
+    data = Dataset(spark, folder)
+    return drift.feature_drift(data.staged(), last_received_day(data.lines(SSH), data.lines(LINUX)))

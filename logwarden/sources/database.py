@@ -27,20 +27,20 @@ class Database:
     connections: int = 8
 
     @classmethod
-    def from_settings(cls, spark: SparkSession) -> "Database":
+    def from_settings(cls, spark: SparkSession, or_in_memory: bool = False) -> "Database":
         """The database named by ``spark.logwarden.jdbc.url``, ``.user`` and ``.password``.
 
-        A local session that names none gets an in-memory Derby database. That one exists only
-        inside its own process, so executors in other processes cannot use it.
+        With ``or_in_memory``, a local session that names none gets a Derby database. That one
+        exists only inside its own process, so executors in other processes cannot use it.
         """
         url, user, password = (
             spark.conf.get(f"{SETTING_PREFIX}.{name}", None) for name in ("url", "user", "password")
         )
         if url is not None:
             return cls(url, user, password)
-        if not runs_in_one_process(spark):
-            raise ValueError(f"set {SETTING_PREFIX}.url to a database that all executors reach")
-        return cls(f"jdbc:derby:memory:logwarden{uuid.uuid4().hex};create=true")
+        if or_in_memory and runs_in_one_process(spark):
+            return cls(f"jdbc:derby:memory:logwarden{uuid.uuid4().hex};create=true")
+        raise ValueError(f"set {SETTING_PREFIX}.url to a database that all executors reach")
 
     def _options(self, table: str) -> dict[str, str]:
         given = {"url": self.url, "dbtable": table, "user": self.user, "password": self.password}

@@ -65,6 +65,11 @@ def received_since(lines: DataFrame, day: date) -> DataFrame:
     return lines.where(F.col("received_at") >= midnight(day))
 
 
+def received_between(lines: DataFrame, first: date, last: date) -> DataFrame:
+    """The lines that arrived from day ``first`` to day ``last``, whatever their own stamps say."""
+    return received_before(received_since(lines, first), last + timedelta(days=1))
+
+
 def received_on(lines: DataFrame, day: date) -> DataFrame:
-    """The lines that arrived on ``day``, whatever their own stamps say."""
-    return received_before(received_since(lines, day), day + timedelta(days=1))
+    """The lines that arrived on ``day``."""
+    return received_between(lines, day, day)

@@ -20,6 +20,7 @@ WARM_SOURCE_CLUSTERS = "ml.warm_source_clusters"
 WARM_SOURCE_MODEL = "ml.warm_source_model"
 BLOCK_CLASSIFIER = "ml.block_classifier"
 BLOCK_SCORES = "ml.block_anomaly_scores"
+BLOCK_PREDICTIONS = "ml.block_predictions"
 
 REJECTED_LINES = "audit.rejected_lines"
 UNUSABLE_LABEL_FILES = "audit.unusable_label_files"

@@ -20,7 +20,7 @@ DISTINCT_LINE_COLUMNS = ("sender_ip", "raw_line", "event_time", "source_ip", "at
 def ingest_syslog(
     warehouse: Warehouse, ssh_lines: DataFrame, linux_lines: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Append every line once: to :func:`staged_lines` if it parses, else to the quarantine.
+    """Append every line once: to the staged lines if it parses, else to the quarantine.
 
     The two are partitions of one table, so a batch is parsed once and lands in both or neither.
     """

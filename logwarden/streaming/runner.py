@@ -10,6 +10,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from logwarden.operators.frames import on_all_cores
+from logwarden.sources import folders
 from logwarden.sources.lines import LINE_SCHEMA
 from logwarden.sources.warehouse import Warehouse
 
@@ -43,7 +45,9 @@ def stream_lines(spark: SparkSession, path: str, all_at_once: bool = False) -> D
     if not all_at_once:
         reader = reader.option("maxBytesPerTrigger", batch_bytes(spark))
     # As a pattern, the path may also name a single file, which the file source otherwise refuses.
-    return reader.parquet(f"{parent or '.'}/{{{name}}}")
+    lines = reader.parquet(f"{parent or '.'}/{{{name}}}")
+    landed = folders.size_in_bytes(spark, path) if folders.exists(spark, path) else 0
+    return on_all_cores(lines, landed)
 
 
 def start_appending(
