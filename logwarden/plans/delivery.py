@@ -7,18 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logwarden.functions.numbers import percent
-from logwarden.functions.rules import HDFS
 from logwarden.functions.times import MINUTE, arrived_late, to_seconds
 from logwarden.operators.extract import where_present
-from logwarden.plans.parsing import parse_hdfs
-from logwarden.plans.staging import hdfs_events, stage_lines, syslog_events
-
-
-def events_of(lines: DataFrame, log_source: str, keep_unparsed: bool = False) -> DataFrame:
-    """The events of any of the three logs."""
-    if log_source == HDFS:
-        return hdfs_events(parse_hdfs(lines, keep_unparsed))
-    return syslog_events(stage_lines(lines, log_source, keep_unparsed))
+from logwarden.plans.staging import events_of
 
 
 def sender_quality(lines_by_source: Mapping[str, DataFrame]) -> DataFrame:

@@ -74,7 +74,8 @@ def heavy_sources(events: DataFrame, share: float = 0.001) -> DataFrame:
         )
     )
     merged = f"approx_top_k_combine(sketch, {_COUNTERS})"
-    overall = partial.agg(
+    # Spark cannot merge no sketches at all. Grouping makes that case give no row instead.
+    overall = partial.groupBy(F.lit(True)).agg(
         F.sum("events").alias("all_events"),
         F.expr(f"approx_top_k_estimate({merged}, {int(2 / cut)})").alias("top"),
     )

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logwarden.functions import rules
-from logwarden.functions.rules import LINUX, SSH
+from logwarden.functions.rules import HDFS, LINUX, SSH
 from logwarden.functions.text import mask_variables
 from logwarden.functions.times import hdfs_time, syslog_time
-from logwarden.plans.parsing import DELIVERY_COLUMNS, SYSLOG_COLUMNS, parse_syslog
+from logwarden.plans.parsing import DELIVERY_COLUMNS, SYSLOG_COLUMNS, parse_hdfs, parse_syslog
 
 STAGED_COLUMNS = (*SYSLOG_COLUMNS, "attack_type", "time_of_day")
 SYSLOG_EVENT_COLUMNS = (
@@ -87,3 +87,10 @@ def hdfs_events(parsed: DataFrame) -> DataFrame:
             "template": mask_variables("message"),
         }
     )
+
+
+def events_of(lines: DataFrame, log_source: str, keep_unparsed: bool = False) -> DataFrame:
+    """The events in the raw lines of any of the three logs."""
+    if log_source == HDFS:
+        return hdfs_events(parse_hdfs(lines, keep_unparsed))
+    return syslog_events(stage_lines(lines, log_source, keep_unparsed))

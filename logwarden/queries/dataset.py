@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logwarden.functions.rules import HDFS, LINUX, SSH
 from logwarden.plans import blocks, candidates, labels, logins, staging
-from logwarden.plans.delivery import events_of
 from logwarden.plans.parsing import parse_hdfs
 from logwarden.sources.folders import scratch_path
 from logwarden.sources.labels import read_labels
@@ -71,7 +70,7 @@ class Dataset:
 
     def events(self, log_source: str) -> DataFrame:
         """The events of one log."""
-        return events_of(self.lines(log_source), log_source)
+        return staging.events_of(self.lines(log_source), log_source)
 
     def attempts(self) -> DataFrame:
         """The SSH login attempts."""

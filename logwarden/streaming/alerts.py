@@ -21,8 +21,8 @@ from logwarden.operators.frames import materialize
 from logwarden.operators.skew import skew_join
 from logwarden.plans.attacks import attack_events
 from logwarden.plans.blocks import ALLOCATED, REPLICAS, STORED, says
-from logwarden.plans.delivery import events_of
 from logwarden.plans.logins import login_attempts
+from logwarden.plans.staging import events_of
 from logwarden.sources import tables
 from logwarden.sources.lines import Input, read_lines
 from logwarden.sources.warehouse import Warehouse

@@ -2,6 +2,7 @@
 
 import math
 import os
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -72,7 +73,8 @@ def write_table(path, table: str, rows) -> str:
     """Write rows in the schema of a landed table to one Parquet file."""
     schema = SCHEMAS[table]
     Path(path).parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
+    named = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(named, schema), path)
     return str(path)
 
 
@@ -83,6 +85,42 @@ def write_folder(folder, **tables) -> str:
     return str(folder)
 
 
+def read_table(folder: str, table: str) -> list[dict]:
+    """The rows of a landed table."""
+    return pq.read_table(Path(folder) / f"{table}.parquet").to_pylist()
+
+
+@contextmanager
+def settings(spark, values: dict):
+    """Change settings of the session for a while."""
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in values:
+            spark.conf.unset(key)
+
+
+class Stopped(RuntimeError):
+    """Stands for the job being killed."""
+
+
+@contextmanager
+def stopping_at(monkeypatch, owner, function: str, when=lambda *args: True):
+    """Make a function raise :class:`Stopped` for the arguments that ``when`` accepts."""
+    original = getattr(owner, function)
+
+    def stop_or_run(*args, **kwargs):
+        if when(*args):
+            raise Stopped(function)
+        return original(*args, **kwargs)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(owner, function, stop_or_run)
+        yield
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with the landed tables of a folder as views."""
     connection = duckdb.connect()
