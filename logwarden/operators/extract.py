@@ -38,21 +38,21 @@ class Layout:
 
     def with_fields(self, rows: DataFrame, text: str, keep_unmatched: bool = False) -> DataFrame:
         """Add the fields of ``text``. Other lines are dropped, or get nulls if kept."""
-        tidy = F.expr(rf"substring(binary({text}), -1) > X'20' AND NOT contains({text}, '\n')")
-        header = F.when(tidy, F.regexp_extract(text, rf"\A{self.usual_header}", 0))
-        rows = rows.withColumn("header", _once(header))
-        usual, matches = F.col("header") != "", self.matches(text)
-        if not keep_unmatched:
-            rows, matches = rows.where(usual | matches), F.lit(True)
+        tidy = f"substring(binary({text}), -1) > X'20' AND NOT contains({text}, chr(10))"
+        header = rf"if({tidy}, regexp_extract({text}, r'\A{self.usual_header}', 0), '')"
+        whole = f"r'{anchored(self.pattern)}'"
+        matches = f"{text} RLIKE {whole}"
 
+        headed = rows.selectExpr("*", f"explode(array({header})) AS header")
+        if not keep_unmatched:
+            headed, matches = headed.where(f"header != '' OR {matches}"), "true"
         cuts = {**self.cuts, "message": f"string(substring(binary({text}), length(header) + 1))"}
-        fields = {
-            name: F.when(usual, F.expr(cut)).when(
-                matches, F.regexp_extract(text, anchored(self.pattern), group)
-            )
+        fields = (
+            f"CASE WHEN header != '' THEN {cut}"
+            f" WHEN {matches} THEN regexp_extract({text}, {whole}, {group}) END AS {name}"
             for group, (name, cut) in enumerate(cuts.items(), 1)
-        }
-        return rows.withColumns(fields).drop("header")
+        )
+        return headed.selectExpr("* EXCEPT (header)", *fields)
 
 
 def with_groups(rows: DataFrame, text: str, pattern: str, names: Sequence[str]) -> DataFrame:

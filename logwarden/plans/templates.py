@@ -20,52 +20,58 @@ from logwarden.operators.skew import skew_join
 
 # Every line belongs to one pattern, so a pattern's first line identifies it.
 _PATTERN_ID = ["log_source", "example_line_id"]
-_NEIGHBOUR_PASSES = 2
+# Cutting or gluing one word cannot make this many different ones.
+_MANY_VARIANTS = 50
 
 
 def mine_templates(
     staged: DataFrame, fillers: int = 4, rare_share: float = 0.0005, new_days: int = 7
 ) -> DataFrame:
-    """One row per log and template, each line counted under exactly one.
+    """One row per log, lower-case ``template`` and ``fit``, each line counted under exactly one.
 
-    A place is variable once ``fillers`` different words have stood in it. A template is rare
-    with at most ``rare_share`` of its log's lines, and new if it first arrived in the log's last
-    ``new_days`` days. ``other_lines`` are those that no attack type describes.
+    A place is variable once ``fillers`` unlike words have stood in it. ``fit`` is EXACT, or
+    CUT_SHORT or RUNS_ON for the few lines that end before or after a common template does.
+
+    A row is rare with at most ``rare_share`` of its log's lines, and new if it first arrived in
+    the log's last ``new_days`` days. ``other_lines`` are those that no attack type describes.
+    ``needs_a_look`` marks the rare or new templates of their own that have such lines.
     """
-    patterns = _regroup(
-        staged.select(
-            "log_source",
-            _spaced(mask_variables(_spaced_pairs("message"))).alias("pattern"),
-            F.lit(1).alias("line_count"),
-            (F.col("attack_type") == OTHER_ATTACK).cast("int").alias("other_lines"),
-            F.col("received_at").alias("first_received_at"),
-            F.col("received_at").alias("last_received_at"),
-            F.col("line_id").alias("example_line_id"),
-        )
+    lines = staged.select(
+        "log_source",
+        _spaced(mask_variables(_spaced_pairs(F.lower("message")))).alias("pattern"),
+        F.lit(1).alias("line_count"),
+        (F.col("attack_type") == OTHER_ATTACK).cast("int").alias("other_lines"),
+        F.col("received_at").alias("first_received_at"),
+        F.col("received_at").alias("last_received_at"),
+        F.col("line_id").alias("example_line_id"),
     )
-    patterns = _blank(patterns, _rare_places(patterns, fillers))
-    for _ in range(_NEIGHBOUR_PASSES):
-        patterns = _blank(patterns, _varying_places(patterns, fillers))
+    patterns = materialize(_regroup(lines))
+    for variable_places in (_varying_places, _rare_places, _varying_places):
+        patterns = _blank(patterns, variable_places(patterns, fillers))
 
     is_rare = is_new = F.lit(False)
     logs = patterns.groupBy("log_source").agg(
         F.sum("line_count"), F.max("last_received_at").cast("date")
     )
-    for log_source, lines, last_day in logs.collect():
+    for log_source, line_count, last_day in logs.collect():
         in_log = F.col("log_source") == log_source
         recent = midnight(last_day - timedelta(days=new_days - 1))
-        is_rare |= in_log & (F.col("line_count") <= max(1, lines * rare_share))
+        is_rare |= in_log & (F.col("line_count") <= max(1, line_count * rare_share))
         is_new |= in_log & (F.col("first_received_at") >= recent)
-    return patterns.select(
+
+    unexplained = (F.col("fit") == "EXACT") & (F.col("other_lines") > 0)
+    return _regroup(_with_fit(patterns, is_rare), "fit").select(
         "log_source",
-        F.replace("pattern", F.lit("= "), F.lit("=")).alias("template"),
+        F.replace("pattern", F.lit(f"= {WILDCARD}"), F.lit(f"={WILDCARD}")).alias("template"),
+        "fit",
         *patterns.drop("log_source", "pattern").columns,
         is_rare.alias("is_rare"),
         is_new.alias("is_new"),
+        (unexplained & (is_rare | is_new)).alias("needs_a_look"),
     )
 
 
-def _spaced_pairs(message: str) -> Column:
+def _spaced_pairs(message: Column) -> Column:
     """Make two words of ``name=value``, so that the name can stay when the value varies."""
     return F.replace(message, F.lit("="), F.lit("= "))
 
@@ -74,15 +80,13 @@ def _spaced(text: Column) -> Column:
     return F.trim(F.regexp_replace(text, r"\s{2,}+|[^\S ]", " "))
 
 
-def _regroup(rows: DataFrame) -> DataFrame:
-    return materialize(
-        rows.groupBy("log_source", "pattern").agg(
-            F.sum("line_count").alias("line_count"),
-            F.sum("other_lines").alias("other_lines"),
-            F.min("first_received_at").alias("first_received_at"),
-            F.max("last_received_at").alias("last_received_at"),
-            F.min("example_line_id").alias("example_line_id"),
-        )
+def _regroup(rows: DataFrame, *more_keys: str) -> DataFrame:
+    return rows.groupBy("log_source", "pattern", *more_keys).agg(
+        F.sum("line_count").alias("line_count"),
+        F.sum("other_lines").alias("other_lines"),
+        F.min("first_received_at").alias("first_received_at"),
+        F.max("last_received_at").alias("last_received_at"),
+        F.min("example_line_id").alias("example_line_id"),
     )
 
 
@@ -110,7 +114,11 @@ def _words(patterns: DataFrame) -> DataFrame:
         F.posexplode("words").alias("place", "word"),
     )
     return exploded.withColumns(
-        {"mark": mark(F.col("word"), F.col("place")), "is_wildcard": F.col("word") == WILDCARD}
+        {
+            "mark": mark(F.col("word"), F.col("place")),
+            "is_wildcard": F.col("word") == WILDCARD,
+            "initial_bit": F.expr("shiftleft(1L, ascii(word) % 64)"),
+        }
     ).drop("word")
 
 
@@ -118,42 +126,51 @@ def _rare_places(patterns: DataFrame, fillers: int) -> DataFrame:
     """The places of rare words in patterns whose common words many others have too.
 
     This finds messages that differ in several places at once. At least half of the words that
-    are not yet wildcards must remain, so unrelated messages do not fall together.
+    are not yet wildcards must remain, so unrelated messages do not fall together. A pattern
+    with most of the lines keeps its words, because the others may be damaged copies of it.
     """
     words = _words(patterns).where(~F.col("is_wildcard"))
     common = words.groupBy("mark").count().where(F.col("count") >= fillers)
     is_common = F.col("count").isNotNull()
     skeletons = materialize(
         skew_join(words, common, ["mark"], "left", spread_by=_PATTERN_ID)
-        .groupBy(*_PATTERN_ID, "constants")
+        .groupBy(*_PATTERN_ID, "constants", "line_count")
         .agg(
             F.bit_xor(F.when(is_common, F.col("mark"))).alias("skeleton"),
             F.collect_list(F.when(~is_common, F.col("place"))).alias("places"),
         )
-        .where(F.size("places").between(1, F.col("constants") / 2))
+        .where(F.size("places").between(2, F.col("constants") / 2))
+    )
+    shared = (
+        skeletons.groupBy("skeleton")
+        .agg(F.count("*").alias("variants"), F.sum("line_count").alias("all_lines"))
+        .where(F.col("variants") >= fillers)
     )
-    shared = skeletons.groupBy("skeleton").count().where(F.col("count") >= fillers)
-    return skew_join(skeletons, shared, ["skeleton"], "left_semi", spread_by=_PATTERN_ID)
+    alike = skew_join(skeletons, shared, ["skeleton"], spread_by=_PATTERN_ID)
+    return alike.where(2 * F.col("line_count") <= F.col("all_lines"))
 
 
 def _varying_places(patterns: DataFrame, fillers: int) -> DataFrame:
     """The places in which a pattern differs from many others that are otherwise equal to it.
 
-    One such neighbour is enough if it has a wildcard there and at least as many lines.
+    Words that begin alike count as one, so a fixed word does not turn variable by being cut off
+    at different lengths. One neighbour is enough if it has a wildcard there and as many lines.
     """
     words = _words(patterns).withColumn("context", F.col("whole").bitwiseXOR(F.col("mark")))
     contexts = (
         words.groupBy("context")
         .agg(
             F.count("*").alias("variants"),
+            F.bit_count(F.bit_or("initial_bit")).alias("initials"),
             F.max(F.when(F.col("is_wildcard"), F.col("line_count"))).alias("wildcard_lines"),
         )
         .where(F.col("variants") > 1)
     )
     candidates = words.where(~F.col("is_wildcard") & (F.col("constants") > 1))
+    varied = (F.col("initials") >= fillers) | (F.col("variants") >= _MANY_VARIANTS)
     return (
         skew_join(candidates, contexts, ["context"], spread_by=_PATTERN_ID)
-        .where((F.col("variants") >= fillers) | (F.col("wildcard_lines") >= F.col("line_count")))
+        .where(varied | (F.col("wildcard_lines") >= F.col("line_count")))
         .groupBy(*_PATTERN_ID)
         .agg(F.collect_list("place").alias("places"))
     )
@@ -166,4 +183,44 @@ def _blank(patterns: DataFrame, places: DataFrame) -> DataFrame:
         lambda word, place: F.when(F.array_contains("places", place), WILDCARD).otherwise(word),
     )
     joined = patterns.join(places.select(*_PATTERN_ID, "places"), _PATTERN_ID, "left")
-    return _regroup(joined.withColumn("pattern", F.array_join(blanked, " ")))
+    return materialize(_regroup(joined.withColumn("pattern", F.array_join(blanked, " "))))
+
+
+def _with_fit(patterns: DataFrame, is_rare: Column) -> DataFrame:
+    """Replace each rare pattern by the common one that it equals as far as both go, if any.
+
+    Each common pattern holds a fixed share of the lines, which bounds their number.
+    """
+    initial, words = F.substring("pattern", 1, 1), F.split("pattern", " ")
+    rare = patterns.where(is_rare).select(
+        *_PATTERN_ID,
+        words.alias("own"),
+        F.explode(F.array(initial, F.lit(WILDCARD[0]))).alias("initial"),
+    )
+    common = patterns.where(~is_rare).select(
+        "log_source", initial.alias("initial"), words.alias("theirs"), "pattern", "line_count"
+    )
+    runs_on = F.size("own") > F.size("theirs")
+    compared = F.slice("theirs", 1, F.size("own"))
+
+    def agreement(word: Column, place: Column) -> Column:
+        own = F.get("own", place)
+        broken = F.when(runs_on, own.startswith(word)).otherwise(word.startswith(own))
+        is_last = place == F.least(F.size("own"), F.size("theirs")) - 1
+        return F.when((word == own) | (is_last & broken), 1).when(word == WILDCARD, -1)
+
+    # Null where a word differs, and negative where wildcards would do most of the matching.
+    evidence = F.aggregate(F.transform(compared, agreement), F.lit(0), lambda a, b: a + b)
+    fit = F.when(runs_on, "RUNS_ON").otherwise("CUT_SHORT").alias("fit")
+    fitted = (
+        skew_join(rare, common, ["log_source", "initial"], spread_by=_PATTERN_ID)
+        .where(evidence >= 0)
+        .groupBy(*_PATTERN_ID)
+        .agg(F.max(F.struct(evidence, "line_count", "pattern", fit)).alias("best"))
+    )
+    return patterns.join(fitted, _PATTERN_ID, "left").withColumns(
+        {
+            "pattern": F.coalesce("best.pattern", "pattern"),
+            "fit": F.coalesce("best.fit", F.lit("EXACT")),
+        }
+    )

@@ -6,7 +6,9 @@ They go through Hadoop, so they work on every store that the session can read.
 import json
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark import SparkContext
@@ -14,6 +16,8 @@ from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
+
 
 def _locate(spark: SparkSession | SparkContext, path: str):
     context = getattr(spark, "sparkContext", spark)
@@ -104,4 +108,22 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if shared is None and not runs_in_one_process(spark):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    return f"{_application_folder(spark.sparkContext, shared)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    parent = _short_lived_folder.get() or _application_folder(spark.sparkContext, shared)
+    return f"{parent}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Put the scratch paths of a block into a new folder, and remove that folder afterwards.
+
+    A stream never exits, so its batches have to tidy up after themselves.
+    """
+    folder = scratch_path(spark, "batch")
+    system, located = _locate(spark, folder)
+    system.mkdirs(located)
+    token = _short_lived_folder.set(folder)
+    try:
+        yield
+    finally:
+        _short_lived_folder.reset(token)
+        system.delete(located, True)

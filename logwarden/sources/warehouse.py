@@ -122,13 +122,18 @@ class Warehouse:
         if not str(load_id).replace("-", "").replace("_", "").isalnum():
             raise ValueError(f"a load id has only letters, digits, '-' and '_', not {load_id!r}")
         attempt = f"{load_id}@{time.time_ns()}"
-        rows = rows.withColumn("load", F.lit(attempt))
-        path = self.declare(name, rows.schema)
-        rows.write.mode("append").partitionBy(*partition_by, "load").parquet(path)
+        path = self.declare(name, rows.schema, in_loads=True)
+        marked = rows.withColumn("load", F.lit(attempt))
+        marked.write.mode("append").partitionBy(*partition_by, "load").parquet(path)
         folders.make_folder(self.spark, f"{path}/_loads/{attempt}")
 
-    def declare(self, name: str, schema: StructType) -> str:
-        """The folder of a table that only grows, made readable before it has any rows."""
+    def declare(self, name: str, schema: StructType, in_loads: bool = False) -> str:
+        """The folder of a table that only grows, made readable before it has any rows.
+
+        It grows ``in_loads`` through :meth:`append`, or else through a stream's file sink.
+        """
+        if in_loads:
+            schema = StructType([*schema]).add("load", "string")
         if not folders.exists(self.spark, f"{self.path(name)}/_schema.json"):
             folders.create_json(self.spark, f"{self.path(name)}/_schema.json", schema.jsonValue())
         return self.path(name)

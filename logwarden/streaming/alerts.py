@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from logwarden.functions import rules
 from logwarden.functions.rules import LINUX, SSH
@@ -17,13 +18,14 @@ from logwarden.functions.times import (
     to_seconds,
 )
 from logwarden.operators.extract import computed_once, where_present
-from logwarden.operators.frames import materialize
+from logwarden.operators.frames import materialize, materialize_and_measure
 from logwarden.operators.skew import skew_join
 from logwarden.plans.attacks import attack_events
 from logwarden.plans.blocks import ALLOCATED, REPLICAS, STORED, says
 from logwarden.plans.logins import login_attempts
 from logwarden.plans.staging import events_of
 from logwarden.sources import tables
+from logwarden.sources.folders import short_lived_scratch
 from logwarden.sources.lines import Input, read_lines
 from logwarden.sources.warehouse import Warehouse
 from logwarden.streaming import runner
@@ -48,6 +50,7 @@ LOGIN_ALERT_COLUMNS = (
 
 _WRITE_DEADLINE = 10 * MINUTE
 STALLED_WRITE_COLUMNS = ("block_id", "allocated_at", "stored_nodes")
+_VERDICT_SCHEMA = "block_id string, allocated_at timestamp_ntz, stored_nodes bigint"
 
 
 def alert_on_bursts(
@@ -217,13 +220,21 @@ def alert_on_stalled_writes(
     A block is judged when the watermark passes its window, whether or not it logs again.
     """
 
-    def write(closed: DataFrame, batch_id: int) -> None:
-        warehouse.append(tables.LIVE_ALLOCATIONS, _judge(materialize(closed)), batch_id)
+    def judge(closed: DataFrame, batch_id: int) -> None:
+        warehouse.append(tables.LIVE_ALLOCATIONS, _judge(closed), batch_id)
         judged = warehouse.read(tables.LIVE_ALLOCATIONS)
         just_now = F.col("load_id") == str(batch_id)
         stalled = _stalled(judged.where(just_now).drop("load_id"), judged.where(~just_now))
         warehouse.append(tables.LIVE_STALLED_WRITES, stalled, batch_id)
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with short_lived_scratch(warehouse.spark):
+            closed, measures = materialize_and_measure(batch, allocations=F.count("allocated"))
+            if measures["allocations"]:
+                judge(closed, batch_id)
+
+    for name in (tables.LIVE_ALLOCATIONS, tables.LIVE_STALLED_WRITES):
+        warehouse.declare(name, StructType.fromDDL(_VERDICT_SCHEMA), in_loads=True)
     return runner.start_on_closed_windows(
         warehouse, tables.LIVE_STALLED_WRITES, _write_windows(hdfs_lines), write, interval
     )

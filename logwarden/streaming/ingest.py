@@ -55,7 +55,7 @@ def deduplicate_ssh(
     """Append each distinct on-time SSH line once, and count the others by reason and hour.
 
     ``dropDuplicates`` would send every copy of a line to one task. An aggregation merges copies
-    before the shuffle; a line is new if the batch that first saw it is the current one.
+    before the shuffle; a line is new if no batch but the current one has seen it.
     """
     events = with_timeliness(syslog_events(stage_lines(ssh_lines, SSH)))
     seconds = F.when(is_on_time(), to_seconds("event_time")).otherwise(
@@ -66,8 +66,10 @@ def deduplicate_ssh(
         with_clock(events, seconds)
         .withColumn("batch_time", F.current_timestamp())
         .groupBy("clock", "timeliness", *identity)
-        .agg(F.count("*").alias("line_count"), F.min("batch_time").alias("first_batch"))
-        .withColumn("is_new", F.col("first_batch") == F.current_timestamp())
+        .agg(
+            F.count("*").alias("line_count"),
+            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+        )
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:

@@ -97,7 +97,8 @@ def test_every_line_falls_under_one_template(result, folder):
     lines = Counter(by_sql("staged_syslog", folder)["attack_type"].to_pylist())
     assert sum(row["line_count"] for row in templates) == lines.total()
     assert sum(row["other_lines"] for row in templates) == lines["OTHER"]
-    assert len({(row["log_source"], row["template"]) for row in templates}) == len(templates)
+    keys = {(row["log_source"], row["template"], row["fit"]) for row in templates}
+    assert len(keys) == len(templates)
 
 
 def test_templates_learn_variable_words_and_single_out_a_new_message(result, tmp_path):
@@ -114,6 +115,20 @@ def test_templates_learn_variable_words_and_single_out_a_new_message(result, tmp
     ]
 
 
+def test_damaged_lines_neither_blur_a_template_nor_count_as_new_ones(result, tmp_path):
+    # One made-up message, whole, in capitals, cut off at five lengths and run into the next line.
+    whole = "Peer 10.0.0.1 hung up before login"
+    messages = [whole] * 50 + [whole.upper(), f"{whole}Jan 10", *(whole[:-n] for n in range(1, 6))]
+    lines = numbered(syslog_line(at(0), message) for message in messages)
+    found = result("syslog_template_mining", support.write_folder(tmp_path, ssh_lines=lines))
+    assert set(found["template"].to_pylist()) == {"peer <*> hung up before login"}
+    assert tuples(found.select(["fit", "line_count", "needs_a_look"])) == [
+        ("CUT_SHORT", 5, False),
+        ("EXACT", 51, True),
+        ("RUNS_ON", 1, False),
+    ]
+
+
 def test_few_attackers_are_counted_exactly(result, folder):
     found = result("distinct_attackers_approx", folder)
     assert_same_rows(found, by_sql("distinct_attackers", folder))
