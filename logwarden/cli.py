@@ -151,6 +151,11 @@ def stream(warehouse: Warehouse, args: Arguments) -> None:
     start_job(warehouse, *lines, *fixed, interval=args.every).awaitTermination()
 
 
+def close_stalled_writes(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """After `stream stalled-writes` on a log that has ended, judge the blocks still waiting."""
+    return alerts.close_stalled_writes(warehouse, args.hdfs)
+
+
 def query(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Run a named analysis on a folder of landed tables, and store it as reports.NAME."""
     warehouse.replace(f"reports.{args.name}", QUERIES[args.name](warehouse.spark, args.tables))
@@ -228,6 +233,7 @@ def build_parser() -> argparse.ArgumentParser:
         pace.add_argument("--every", help="such as '1 minute'; default: catch up and stop")
         if name in _BACKFILLS:
             pace.add_argument("--backfill", action="store_true", help="the files are in any order")
+    command(close_stalled_writes, "hdfs")
 
     analyses = command(query).add_subparsers(dest="name", required=True, metavar="NAME")
     for name, analysis in QUERIES.items():

@@ -62,6 +62,11 @@ def mask_variables(message: Column | str) -> Column:
     return F.regexp_replace(message, word, WILDCARD)
 
 
+def split_lines(text: Column) -> Column:
+    """The lines of a text. LF, CRLF and a lone CR end one, and a final ending starts no other."""
+    return F.regexp_extract_all(text, F.lit(r"(?!\z)([^\r\n]*+)(?:\r\n?|\n|\z)"), 1)
+
+
 def decode_utf8(content: Column) -> Column:
     """Read bytes as UTF-8, dropping those that are not part of a valid sequence.
 

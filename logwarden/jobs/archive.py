@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logwarden.functions.rules import HDFS
-from logwarden.plans.delivery import events_of
-from logwarden.plans.staging import HDFS_EVENT_COLUMNS, SYSLOG_EVENT_COLUMNS
+from logwarden.operators.frames import estimated_bytes
+from logwarden.plans.staging import HDFS_EVENT_COLUMNS, SYSLOG_EVENT_COLUMNS, events_of
 from logwarden.sources import tables
 from logwarden.sources.lines import Input, read_lines
 from logwarden.sources.warehouse import Warehouse
@@ -17,6 +17,8 @@ from logwarden.sources.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 _FOLDERS = ("log_source", "event_date")
+# From this much input per core, each task writes files of a good size by itself.
+_LARGE_LOAD_BYTES_PER_CORE = 64 << 20
 
 
 def archive_lines(warehouse: Warehouse, lines_by_source: Mapping[str, Input], load_id: str) -> None:
@@ -28,16 +30,21 @@ def archive_lines(warehouse: Warehouse, lines_by_source: Mapping[str, Input], lo
     if load_id in warehouse.loads(tables.ARCHIVE):
         logger.info("%s already holds load %s", tables.ARCHIVE, load_id)
         return
+    spark = warehouse.spark
+    delivered = {name: read_lines(spark, source) for name, source in lines_by_source.items()}
     parts = (
-        events_of(read_lines(warehouse.spark, lines), log_source).select(
+        events_of(lines, log_source).select(
             *(("log_source", *HDFS_EVENT_COLUMNS) if log_source == HDFS else SYSLOG_EVENT_COLUMNS)
         )
-        for log_source, lines in lines_by_source.items()
+        for log_source, lines in delivered.items()
     )
     events = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
     dated = events.withColumn("event_date", F.to_date("event_time"))
-    # Rebalancing gives each folder few files of even size, and splits up a crowded date.
-    warehouse.append(tables.ARCHIVE, dated.hint("rebalance", *_FOLDERS), load_id, _FOLDERS)
+    large = spark.sparkContext.defaultParallelism * _LARGE_LOAD_BYTES_PER_CORE
+    if sum(map(estimated_bytes, delivered.values())) < large:
+        # Rebalancing spares each folder many tiny files, and still splits up a crowded date.
+        dated = dated.hint("rebalance", *_FOLDERS)
+    warehouse.append(tables.ARCHIVE, dated, load_id, _FOLDERS)
 
 
 def summarise_archive(warehouse: Warehouse, load_id: str) -> DataFrame:

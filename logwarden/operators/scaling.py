@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Scaling:
-    """The mean and deviation of each feature. A constant feature has deviation 0 and scales to 0."""
+    """The mean and deviation of each feature. A constant one has deviation 0 and scales to 0."""
 
     features: tuple[str, ...]
     means: tuple[float, ...]

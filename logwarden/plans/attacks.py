@@ -138,7 +138,9 @@ def attack_episodes(events: DataFrame, gap: int = 30 * MINUTE) -> DataFrame:
     activity = materialize(
         attack_events(events, dated=True)
         .groupBy("source_ip", floor_to(second, gap).alias("slot"), "host", "attack_type")
-        .agg(F.min(second).alias("first"), F.max(second).alias("last"), F.count("*").alias("events"))
+        .agg(
+            F.min(second).alias("first"), F.max(second).alias("last"), F.count("*").alias("events")
+        )
     )
     slots = activity.groupBy("source_ip", "slot").agg(
         F.min("first").alias("first"), F.max("last").alias("last")
@@ -170,9 +172,8 @@ def attribute_addressless(events: DataFrame, reach: int = MINUTE) -> DataFrame:
     relevant = materialize(
         computed_once(events, "source_ip")
         .where(has_address | F.col("is_suspicious"))
-        .select(
-            *process, to_seconds("event_time").alias("second"), "line_id", "source_ip", "attack_type"
-        )
+        .withColumn("second", to_seconds("event_time"))
+        .select(*process, "second", "line_id", "source_ip", "attack_type")
     )
     evidence = F.when(has_address, F.struct("line_id", "source_ip", "second"))
     ticks = (
@@ -204,9 +205,9 @@ def attribute_addressless(events: DataFrame, reach: int = MINUTE) -> DataFrame:
         .where(F.col("wanted") & (F.col("slot") == floor_to(second, width)))
         .select(*process, "second", F.least(scored("before"), scored("after")).alias("best"))
     )
-    return skew_join(
-        relevant.where(~has_address), attributed, [*process, "second"], "left", spread_by=["line_id"]
-    ).select(
+    wanted = relevant.where(~has_address)
+    joined = skew_join(wanted, attributed, [*process, "second"], "left", spread_by=["line_id"])
+    return joined.select(
         "log_source",
         "line_id",
         "attack_type",

@@ -51,7 +51,7 @@ def block_traits(events: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class BlockClassifier:
-    """A logistic regression: the chance of an anomaly without any trait, and each trait's weight."""
+    """A logistic regression: the chance of an anomaly without any trait, and their weights."""
 
     base_score: float
     traits: Sequence[int] = ()

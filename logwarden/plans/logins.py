@@ -206,19 +206,16 @@ def judged_logins(attempts: DataFrame, span: int = HOUR, above: int = 5) -> Data
 def logins_after_failures(attempts: DataFrame, span: int = HOUR, above: int = 5) -> DataFrame:
     """The likely break-ins, with how many of the failures before were on the same account."""
     timeline = _timeline(attempts)
-    same_account = (
-        _recent_failures(timeline, ["client", "account"], span)
-        .where(F.col("recent") > 0)
-        .select("client", "account", "second", "recent")
+    break_ins = materialize(judged_logins(timeline, span, above).where("is_break_in"))
+    pair = ["client", "account"]
+    involved = skew_join(
+        timeline, break_ins.select(pair).distinct(), pair, "left_semi", spread_by=["line_id"]
     )
-    break_ins = judged_logins(timeline, span, above).where("is_break_in")
-    return skew_join(
-        break_ins, same_account, ["client", "account", "second"], "left", spread_by=["line_id"]
-    ).select(
-        *LOGIN_COLUMNS,
-        "prior_failures",
-        F.coalesce("recent", F.lit(0)).alias("same_account_failures"),
-        "first_failure_at",
+    same_account = _recent_failures(involved, pair, span).select(
+        *pair, "second", F.col("recent").alias("same_account_failures")
+    )
+    return skew_join(break_ins, same_account, [*pair, "second"], spread_by=["line_id"]).select(
+        *LOGIN_COLUMNS, "prior_failures", "same_account_failures", "first_failure_at"
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from logwarden.functions import rules
 from logwarden.functions.rules import HDFS, LINUX, SSH
-from logwarden.functions.text import decode_utf8, trim
+from logwarden.functions.text import decode_utf8, split_lines, trim
 from logwarden.operators.extract import Layout
 from logwarden.operators.frames import on_all_cores
 
@@ -124,22 +124,22 @@ def rejected_lines(lines_by_source: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, rejected)
 
 
-def file_lines(files: DataFrame) -> DataFrame:
-    """The numbered, trimmed lines of whole log files, and whether each one parses.
+def file_lines(pieces: DataFrame) -> DataFrame:
+    """The numbered, trimmed lines in pieces of log files, and whether each one parses.
 
-    Invalid bytes are dropped first. LF, CRLF and a lone CR end a line; nothing else does.
+    Invalid bytes are dropped before the lines are split.
     """
-    lines = F.regexp_extract_all(
-        decode_utf8(F.col("file_bytes")), F.lit(r"(?!\z)([^\r\n]*+)(?:\r\n?|\n|\z)"), 1
+    lines = split_lines(decode_utf8(F.col("file_bytes")))
+    numbered = pieces.select(
+        "file_id", "log_source", "lines_before", F.posexplode(lines).alias("index", "line")
     )
-    numbered = files.select("file_id", "log_source", F.posexplode(lines).alias("index", "line"))
     verdicts = (
         F.when(F.col("log_source") == log_source, parses("line", log_source))
         for log_source in LAYOUTS
     )
     return numbered.select(
         "file_id",
-        (F.col("index") + 1).cast("bigint").alias("line_no"),
+        (F.col("lines_before") + F.col("index") + 1).alias("line_no"),
         "log_source",
         trim("line").alias("line_text"),
         F.coalesce(*verdicts, F.lit(False)).alias("parsed"),

@@ -37,7 +37,8 @@ def _clustered_blocks(data: Dataset) -> DataFrame:
 def source_features_scaled(spark: SparkSession, folder: str) -> DataFrame:
     """The standardised features of the source mart."""
     names = ("z_total", "z_suspicious", "z_rate")
-    return severity.scaled_features(Dataset(spark, folder).mart(), GROUP_KEY, SOURCE_FEATURES, names)
+    mart = Dataset(spark, folder).mart()
+    return severity.scaled_features(mart, GROUP_KEY, SOURCE_FEATURES, names)
 
 
 def source_clusters(spark: SparkSession, folder: str) -> DataFrame:

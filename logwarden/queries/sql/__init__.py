@@ -27,6 +27,6 @@ def _needed_by(name: str) -> list[str]:
 
 
 def statement(name: str) -> str:
-    """One self-contained statement for ``name``, with the files it builds on as named subqueries."""
+    """One self-contained statement for ``name``, with the files it builds on as subqueries."""
     parts = ",\n".join(f"{part} AS (\n{_definitions()[part]}\n)" for part in _needed_by(name))
     return f"WITH {parts}\nSELECT * FROM {name}"

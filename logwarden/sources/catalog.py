@@ -36,9 +36,10 @@ class Catalog:
 
     def _in_its_database(self, name: str) -> str:
         layer = name.split(".")[0]
-        if not self.spark.catalog.databaseExists(self.prefix + layer):
+        database = self.prefix + layer
+        if not self.spark.catalog.databaseExists(database):
             location = _quoted(f"{self.root}/{layer}")
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.prefix}{layer} LOCATION {location}")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location}")
         return self.prefix + name
 
 

@@ -1,10 +1,11 @@
-"""Reading many small files, one row each: rotated logs and label corrections."""
+"""Reading collections of files, from a folder or a table: rotated logs and label corrections."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from logwarden.functions.rules import HDFS, LINUX, SSH
-from logwarden.functions.text import decode_utf8
+from logwarden.functions.text import decode_utf8, split_lines
+from logwarden.operators.sequences import with_history
 from logwarden.sources.lines import Input, as_table, utc_wall_clock
 
 _FILE_COLUMNS = "file_id bigint, file_name string, received_at timestamp_ntz"
@@ -12,41 +13,69 @@ LOG_FILE_SCHEMA = f"{_FILE_COLUMNS}, log_source string, file_bytes binary"
 LABEL_FILE_SCHEMA = f"{_FILE_COLUMNS}, csv_text string"
 
 
-def _read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    files = (
-        spark.read.format("binaryFile")
-        .options(recursiveFileLookup=True, ignoreCorruptFiles=True, ignoreMissingFiles=True)
-        .load(folder)
-    )
-    return files.select(
-        F.xxhash64("path").alias("file_id"),
-        F.col("path").alias("file_name"),
-        utc_wall_clock("modificationTime").alias("received_at"),
-        "content",
+def _folder_reader(spark: SparkSession) -> DataFrameReader:
+    """A reader that skips, with a warning, the files that it cannot read."""
+    return spark.read.options(
+        recursiveFileLookup=True, ignoreCorruptFiles=True, ignoreMissingFiles=True
     )
 
 
-def read_log_files(spark: SparkSession, source: Input, log_source: str | None = None) -> DataFrame:
-    """Log files in :data:`LOG_FILE_SCHEMA`, each once.
+def _file_columns() -> list[Column]:
+    return [
+        F.xxhash64("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_path").alias("file_name"),
+        utc_wall_clock("_metadata.file_modification_time").alias("received_at"),
+    ]
+
+
+def read_log_files(
+    spark: SparkSession, source: Input, log_source: str | None = None, split_above: int = 64 << 20
+) -> DataFrame:
+    """Pieces of log files in :data:`LOG_FILE_SCHEMA`, each with its ``lines_before``.
+
+    A file is one piece, unless it lies in a folder and has more than ``split_above`` bytes.
 
     For a folder, ``log_source`` says what its files hold. Without it, a file is what its own
-    name or that of its folder starts with, as in ``ssh/auth.log.1`` or ``Linux_old.log``. A file
-    that cannot be read is skipped with a warning.
+    name or that of its folder starts with, as in ``ssh/auth.log.1`` or ``Linux_old.log``.
     """
+    from_the_start = F.lit(0).cast("bigint").alias("lines_before")
     table = as_table(spark, source, LOG_FILE_SCHEMA)
     if table is not None:
-        return table.dropDuplicates(["file_id"])
+        return table.dropDuplicates(["file_id"]).select("*", from_the_start)
+
+    small = (
+        _folder_reader(spark)
+        .load(source, "binaryFile")
+        .where(F.col("length") <= split_above)
+        .select(*_file_columns(), F.col("content").alias("file_bytes"), from_the_start)
+    )
     named = (
         F.when(F.col("file_name").rlike(f"(?i)/{name}[^/]*{below}$"), name)
         for below in ("", "/[^/]+")
         for name in (SSH, LINUX, HDFS)
     )
-    return (
-        _read_folder(spark, source)
-        .withColumn("log_source", F.lit(log_source) if log_source else F.coalesce(*named))
-        .select("file_id", "file_name", "received_at", "log_source", "content")
-        .withColumnRenamed("content", "file_bytes")
+    return small.unionByName(_split_large_files(spark, source, split_above)).withColumn(
+        "log_source", F.lit(log_source) if log_source else F.coalesce(*named)
+    )
+
+
+def _split_large_files(spark: SparkSession, folder: str, split_above: int) -> DataFrame:
+    """Cut files at their line feeds, so that many tasks can read one."""
+    file_bytes = F.concat("value", F.lit("\n")).cast("binary")
+    pieces = (
+        _folder_reader(spark)
+        .text(folder, lineSep="\n")
+        .where(F.col("_metadata.file_size") > split_above)
+        .select(
+            *_file_columns(),
+            file_bytes.alias("file_bytes"),
+            F.size(split_lines(decode_utf8(file_bytes))).alias("lines"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("place"),
+        )
     )
+    numbered = with_history(pieces, ["file_id"], ["split", "place"], sums={"lines_before": "lines"})
+    return numbered.drop("lines", "split", "place")
 
 
 def read_label_files(spark: SparkSession, source: Input) -> DataFrame:
@@ -54,5 +83,5 @@ def read_label_files(spark: SparkSession, source: Input) -> DataFrame:
     table = as_table(spark, source, LABEL_FILE_SCHEMA)
     if table is not None:
         return table.dropDuplicates(["file_id"])
-    files = _read_folder(spark, source)
-    return files.withColumn("csv_text", decode_utf8(F.col("content"))).drop("content")
+    files = _folder_reader(spark).load(source, "binaryFile")
+    return files.select(*_file_columns(), decode_utf8(F.col("content")).alias("csv_text"))

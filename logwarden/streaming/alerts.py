@@ -207,7 +207,7 @@ def _judge(windows: DataFrame) -> DataFrame:
 def _stalled(verdicts: DataFrame, judged_before: DataFrame) -> DataFrame:
     """The short writes among ``verdicts``, unless they only allocate a known block again."""
     short = verdicts.where(F.col("stored_nodes") < REPLICAS)
-    # This way round, the few short writes can be broadcast and the long history is only scanned.
+    # In this order, the long history is only scanned as long as the short writes are few.
     known = judged_before.select("block_id").join(short, "block_id", "left_semi")
     return short.join(known, "block_id", "left_anti")
 

@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -24,32 +24,33 @@ def backfill(
 
     Order within a batch does not matter, so history that fits into one is streamed where it
     lies. More is first cut into batches by time of arrival, so that the job holds no more state
-    than it would live. A backfill that stopped goes on where it was.
+    than it would live. A backfill that stopped goes on where it was, and afterwards the job can
+    go on live from a folder that holds only later lines.
     """
-    spark = warehouse.spark
-
-    def work_off(inputs: Sequence[str]) -> None:
-        streams = (stream_lines(spark, path, all_at_once=True) for path in inputs)
-        start_job(warehouse, *streams).awaitTermination()
-
     name = f"backfill.{start_job.__name__}"
     progress = warehouse.load_document(name)
     if progress is None:
-        size = sum(folders.size_in_bytes(spark, path) for path in paths)
-        if size <= batch_bytes(spark):
-            work_off(paths)
-            return
-        folder = f"{warehouse.path(name)}/{uuid.uuid4().hex}"
-        tables = [read_lines(spark, f"parquet:{path}") for path in paths]
-        batches = _write_batches(tables, math.ceil(size / batch_bytes(spark)), folder)
-        progress = {"folder": folder, "batches": batches, "done": 0}
+        progress = _prepare(warehouse.spark, paths, f"{warehouse.path(name)}/{uuid.uuid4().hex}")
         warehouse.save_document(name, progress)
 
     for batch in range(progress["done"], progress["batches"]):
-        work_off([f"{progress['folder']}/input={n}/batch={batch}" for n in range(len(paths))])
+        if progress["copy"] is not None:
+            paths = [f"{progress['copy']}/input={n}/batch={batch}" for n in range(len(paths))]
+        streams = (stream_lines(warehouse.spark, path, all_at_once=True) for path in paths)
+        start_job(warehouse, *streams).awaitTermination()
         warehouse.save_document(name, progress | {"done": batch + 1})
 
 
+def _prepare(spark: SparkSession, paths: Sequence[str], folder: str) -> dict:
+    """The record of a backfill about to begin, with its ``copy`` in ``folder`` if it needs one."""
+    size = sum(folders.size_in_bytes(spark, path) for path in paths)
+    if size <= batch_bytes(spark):
+        return {"copy": None, "batches": 1, "done": 0}
+    tables = [read_lines(spark, f"parquet:{path}") for path in paths]
+    batches = _write_batches(tables, math.ceil(size / batch_bytes(spark)), folder)
+    return {"copy": folder, "batches": batches, "done": 0}
+
+
 def _write_batches(tables: Sequence[DataFrame], wanted: int, folder: str) -> int:
     """Copy the lines, in one pass, into about equal spans of arrival; return their number."""
     numbered = (lines.withColumn("input", F.lit(n)) for n, lines in enumerate(tables))

@@ -41,7 +41,8 @@ def stream_lines(spark: SparkSession, path: str, all_at_once: bool = False) -> D
     Files are taken oldest first, :func:`batch_bytes` of them at a time unless ``all_at_once``.
     """
     parent, _, name = path.rstrip("/").rpartition("/")
-    reader = spark.readStream.schema(LINE_SCHEMA)
+    # By default Spark passes over files that land with a modification time a week in the past.
+    reader = spark.readStream.schema(LINE_SCHEMA).option("maxFileAge", "36500d")
     if not all_at_once:
         reader = reader.option("maxBytesPerTrigger", batch_bytes(spark))
     # As a pattern, the path may also name a single file, which the file source otherwise refuses.

@@ -1,4 +1,4 @@
-"""Reading log and label files. Their contents, and the damage in them, are made up for the tests."""
+"""Reading log and label files. Their contents, damage included, are made up for the tests."""
 
 import csv
 import io
@@ -108,6 +108,19 @@ def test_files_in_a_folder_are_known_by_their_names(spark, tmp_path):
     }
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_large_file_is_numbered_across_the_tasks_that_read_it(spark, tmp_path):
+    pick = random.Random(4)
+    content = bytes(pick.choices(b"abc \r\n\xc3\xa9\xff", k=20_000)) + b"end"
+    (tmp_path / "large.log").write_bytes(content)
+    (tmp_path / "small.log").write_bytes(b"only line")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 1_000}):
+        lines = file_lines(read_log_files(spark, str(tmp_path), split_above=100))
+        found = Counter(tuples(lines.select("line_no", "line_text")))
+    decoded = io.StringIO(content.decode(errors="ignore"), newline=None)
+    assert found == Counter([(1, "only line"), *enumerate(map(str.strip, decoded), 1)])
+
+
 def test_label_files_without_a_usable_header_are_reported(warehouse, tmp_path):
     files = tmp_path / "files"
     files.mkdir()
