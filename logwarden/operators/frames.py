@@ -23,7 +23,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_and_measure(rows: DataFrame, path: str, **aggregates: Column) -> dict:
+def write_and_measure(rows: DataFrame, path: str, /, **aggregates: Column) -> dict:
     """Write ``rows`` to a new Parquet folder, and return aggregates taken on the way there."""
     observation = Observation()
     named = (aggregate.alias(name) for name, aggregate in aggregates.items())
@@ -31,7 +31,7 @@ def write_and_measure(rows: DataFrame, path: str, **aggregates: Column) -> dict:
     return observation.get
 
 
-def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+def materialize_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
     """:func:`materialize`, with aggregates over all rows that cost no further pass."""
     path = scratch_path(rows.sparkSession, "stage")
     measures = write_and_measure(rows, path, **aggregates)

@@ -21,6 +21,7 @@ SEED = 42
 MAX_ITERATIONS = 20
 
 _ROWS_PER_PARTITION = 250_000
+_EXTRA_COPIES = 10_000
 _STANDSTILL = 1e-12
 
 
@@ -72,16 +73,26 @@ class Points:
     def __init__(self, rows: DataFrame, coordinates: Sequence[Column]):
         named = [coordinate.alias(f"x{index}") for index, coordinate in enumerate(coordinates)]
         weighted = rows.groupBy(*named).agg(F.count("*").alias("weight"))
-        self.frame, measures = materialize_and_measure(weighted, distinct=F.count("*"))
+        self.frame, measures = materialize_and_measure(
+            weighted, distinct=F.count("*"), rows=F.sum("weight")
+        )
         self.coordinates = [F.col(f"x{index}") for index in range(len(named))]
-        self.distinct = measures["distinct"]
+        self.distinct, self.rows = measures["distinct"], measures["rows"]
 
     def fit(self, k: int) -> list[Cluster]:
         """``k`` clusters, none of them empty, or one per vector if there are no more than that."""
         if self.distinct <= k:
             return self.describe(sorted(map(tuple, self.frame.drop("weight").collect())))
 
-        vectors = in_fixed_layout(self.frame, self.distinct).select(
+        # MLlib draws its start without regard to weights, which would spend centres on outliers.
+        # Heavy vectors are therefore entered several times, sharing their weight.
+        copies = F.ceil(F.col("weight") * _EXTRA_COPIES / self.rows)
+        entries = self.frame.select(
+            *self.coordinates,
+            (F.col("weight") / copies).alias("weight"),
+            F.explode(F.sequence(F.lit(1), copies)).alias("copy"),
+        )
+        vectors = in_fixed_layout(entries, self.distinct + _EXTRA_COPIES).select(
             array_to_vector(F.array(*self.coordinates)).alias("features"), "weight"
         )
         estimator = KMeans(k=k, seed=SEED, maxIter=MAX_ITERATIONS, tol=0.0, weightCol="weight")

@@ -137,6 +137,13 @@ def test_cost_and_silhouette_equal_those_from_all_pairs(spark):
     assert [cluster.spread for cluster in clusters] == pytest.approx(spreads)
 
 
+def test_frequent_vectors_weigh_in_the_choice_of_a_start(spark):
+    values = [0] * 20_000 + [50] * 20_000 + [100] * 20_000 + list(range(200, 500, 10))
+    rows = small_frame(spark, zip(values), "x double")
+    centres = sorted(cluster.mean[0] for cluster in Points(rows, [rows.x]).fit(3))
+    assert centres == pytest.approx([0, 50, 100], abs=1)
+
+
 def test_an_empty_cluster_is_started_again(spark):
     rows = small_frame(spark, [(0,), (1,), (10,), (20,)], "x double")
     clusters = Points(rows, [rows.x]).fill_up([(0.0,), (15.0,), (999.0,)], 3)
