@@ -56,10 +56,9 @@ def first_phrase_sql(column: str, rules: Iterable[tuple[str, str]], default: str
 
 def mask_variables(message: Column | str) -> Column:
     """Replace every word that holds a digit or a slash by ``<*>``, keeping the white space."""
-    # Java tests a list of characters through a table, several times faster than [^\s\d/].
-    space, variable = WHITE_SPACE, "0123456789/"
-    word = f"(?<![^{space}])[^{space}{variable}]*+[{variable}][^{space}]*+"
-    return F.regexp_replace(message, word, WILDCARD)
+    # Each match starts where the last ended and skips the plain words in one go. "/-9" is the
+    # slash and the digits.
+    return F.regexp_replace(message, r"\G((?:[^/-9]*\s)?+)[^/-9]*[/-9]\S*", f"$1{WILDCARD}")
 
 
 def split_lines(text: Column) -> Column:

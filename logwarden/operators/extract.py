@@ -19,6 +19,11 @@ def _once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def _is_tidy_sql(text: str) -> str:
+    """Whether a text is one line that does not end in white space."""
+    return f"substring(binary({text}), -1) > X'20' AND NOT contains({text}, chr(10))"
+
+
 @dataclass(frozen=True)
 class Layout:
     """A kind of line: a header of several fields, and then a ``message``.
@@ -34,11 +39,12 @@ class Layout:
 
     def matches(self, text: str) -> Column:
         """Whether the trimmed ``text`` has this layout; null for a null text."""
-        return F.col(text).rlike(anchored(self.pattern))
+        usual = F.expr(_is_tidy_sql(text)) & F.col(text).rlike(rf"\A{self.usual_header}")
+        return F.when(usual, True).otherwise(F.col(text).rlike(anchored(self.pattern)))
 
     def with_fields(self, rows: DataFrame, text: str, keep_unmatched: bool = False) -> DataFrame:
         """Add the fields of ``text``. Other lines are dropped, or get nulls if kept."""
-        tidy = f"substring(binary({text}), -1) > X'20' AND NOT contains({text}, chr(10))"
+        tidy = _is_tidy_sql(text)
         header = rf"if({tidy}, regexp_extract({text}, r'\A{self.usual_header}', 0), '')"
         whole = f"r'{anchored(self.pattern)}'"
         matches = f"{text} RLIKE {whole}"

@@ -26,7 +26,6 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
 def batch_bytes(spark: SparkSession) -> int:
@@ -99,15 +98,25 @@ def _start(
 ) -> StreamingQuery:
     """A batch without new lines runs only where it can give rows; state expires in the next."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    settings = _STATE_DEFAULTS | {_EMPTY_BATCHES: str(watermark_gives_rows).lower()}
+    settings = _STATE_DEFAULTS | {
+        "spark.sql.streaming.noDataMicroBatches.enabled": str(watermark_gives_rows).lower(),
+        "spark.sql.shuffle.partitions": str(_state_partitions(warehouse.spark)),
+    }
     with _defaults(warehouse.spark, settings):
         return writer.trigger(**trigger).start(
             checkpointLocation=f"{warehouse.root}/checkpoints/{name}"
         )
 
 
+def _state_partitions(spark: SparkSession) -> int:
+    """One per core. Their number is fixed for good, so a cluster gets some room to grow."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if folders.runs_in_one_process(spark) else max(cores, 200)
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply those ``settings`` that the user has not made; a stream copies them as it starts."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])

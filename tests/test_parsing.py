@@ -62,6 +62,8 @@ def test_cutting_usual_lines_gives_the_groups_of_the_pattern(spark, log_source,
     rows = small_frame(spark, enumerate(lines), "number int, line string")
     parsed = records(layout.with_fields(rows, "line", keep_unmatched))
     assert {row["number"]: tuple(row[name] for name in names) for row in parsed} == expected
+    matching = column(rows.where(layout.matches("line")), F.col("number"))
+    assert matching == [number for number, fields in expected.items() if fields[0]]
 
 
 def test_ssh_messages_take_the_first_rule_that_fits(spark):
@@ -135,6 +137,16 @@ def test_masking_keeps_plain_words_and_white_space(spark):
     assert column(rows, mask_variables("message")) == ["Got  <*>\tfrom <*> naïve <*>"]
 
 
+def test_masking_equals_looking_at_each_word(spark):
+    messages = [*damaged_lines(5_000), "word " * 50_000 + "x" * 200_000, "x" * 200_000 + "1"]
+    expected = [
+        re.sub(r"(?a)\S+", lambda word: "<*>" if re.search("[0-9/]", word[0]) else word[0], message)
+        for message in messages
+    ]
+    rows = small_frame(spark, zip(messages), "message string")
+    assert column(rows, mask_variables("message")) == expected
+
+
 def test_risk_levels_begin_above_their_thresholds(spark):
     levels = {5: "LOW", 6: "MEDIUM", 20: "MEDIUM", 21: "HIGH", 100: "HIGH", 101: "CRITICAL"}
     rows = small_frame(spark, zip(levels), "events bigint")

@@ -86,6 +86,8 @@ def test_a_running_job_picks_up_new_files(spark, warehouse, deliveries, odd):
         job.processAllAvailable()
         next(landing)
         job.processAllAvailable()
+        (state,) = job.recentProgress[0].stateOperators
+        assert any(metric.startswith("rocksdb") for metric in state.customMetrics)
     finally:
         job.stop()
     assert_same_rows(warehouse.read(tables.LIVE_BLOCKS), by_sql("block_aggregate", odd))
