@@ -168,6 +168,13 @@ def publish(warehouse: Warehouse, args: Arguments) -> None:
     publishing.publish(warehouse.read(args.table), database, args.to or args.table)
 
 
+def fetch(warehouse: Warehouse, args: Arguments) -> None:
+    """Replace a table by one from that database, or by a subquery that the database runs."""
+    database = Database.from_settings(warehouse.spark)
+    rows = database.read(warehouse.spark, args.source or args.table, args.split)
+    warehouse.replace(args.table, rows, verify=True)
+
+
 def show(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Print the first rows of a table."""
     return warehouse.read(args.table)
@@ -243,7 +250,15 @@ def build_parser() -> argparse.ArgumentParser:
 
     publisher = command(publish)
     publisher.add_argument("--to", help="the name in the database; default: the same")
-    for reader in (publisher, command(show), command(superseded)):
+    fetcher = command(fetch)
+    fetcher.add_argument("--source", help="a name, or '(SELECT ...) alias'; default: the same")
+    fetcher.add_argument(
+        "--split",
+        nargs=3,
+        metavar=("COLUMN", "LOWEST", "HIGHEST"),
+        help="read ranges of this integer column over separate connections",
+    )
+    for reader in (publisher, fetcher, command(show), command(superseded)):
         reader.add_argument("table", help="a warehouse table, as layer.table")
     return parser
 

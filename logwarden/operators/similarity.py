@@ -1,29 +1,41 @@
-"""An exact Jaccard self-join by prefix filtering.
+"""A Jaccard self-join. Sets stay as rows throughout, and every pair is checked exactly.
 
-Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008. If each set is
-sorted rarest item first, two similar sets must share an item near the front of both. Common
-items sort last, so they bring no candidates. Sets stay as rows throughout; none is collected.
+Candidates come from prefix filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate
+Detection", 2008): if each set is sorted rarest item first, two similar sets must share an item
+near the front of both. That misses no pair, but turns quadratic where many sets hold nothing but
+common items. Its cost is measured beforehand, and MinHash bands (Broder, 1997) take over there.
 """
 
+import logging
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logwarden.operators.frames import materialize, rereadable
+from logwarden.operators.frames import materialize, materialize_and_measure, rereadable
 from logwarden.operators.sequences import with_history
 from logwarden.operators.skew import shuffle_partitions, skew_join
 
+logger = logging.getLogger(__name__)
+
 # A task matches at most about this many rows of a group against the rest of it.
 _ROWS_PER_PIECE = 500
+# Prefix filtering is cheap while each item in a prefix meets no more than this many others.
+_CHEAP_MEETINGS = 200
 
 
-def similar_sets(members: DataFrame, threshold: Fraction, larger_than: int = 0) -> DataFrame:
+def similar_sets(
+    members: DataFrame, threshold: Fraction, larger_than: int = 0, miss_chance: float = 0.0
+) -> DataFrame:
     """The pairs of owners whose sets have a Jaccard similarity of at least ``threshold``.
 
     ``members`` has distinct rows of ``owner`` and ``item``; only sets ``larger_than`` the given
     size take part. The result has ``owner_a`` < ``owner_b``, ``shared`` and ``similarity``.
     Equal sets are searched once, and their owners are only put back at the end.
+
+    A ``miss_chance`` allows MinHash where the exact search would be costly. It holds for a pair
+    right at the threshold; more similar ones are missed far less often, and equal sets never.
     """
     members = rereadable(members)
     owners = materialize(_fingerprints(members).where(F.col("size") > larger_than))
@@ -35,7 +47,7 @@ def similar_sets(members: DataFrame, threshold: Fraction, larger_than: int = 0)
     items = materialize(
         skew_join(members, sets.select("owner", "size"), ["owner"], spread_by=["item"])
     )
-    overlaps = _overlaps(_candidates(items, threshold), items)
+    overlaps = _overlaps(_candidates(items, threshold, miss_chance), items)
     union = F.col("size_a") + F.col("size_b") - F.col("shared")
     similar = overlaps.where(
         F.col("shared") * threshold.denominator >= union * threshold.numerator
@@ -80,27 +92,64 @@ def _join_in_pieces(
     return cut.repartition(tasks, key, "piece").join(repeated, [key, "piece"])
 
 
-def _candidates(items: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs of sets that could be similar, judging by their rarest common item."""
+def _shared(items: DataFrame) -> DataFrame:
+    """The rows whose item another owner has too, with the item's ``frequency``."""
     frequencies = items.groupBy("item").agg(F.count("*").alias("frequency"))
-    shared_items = skew_join(
+    return skew_join(
         items, frequencies.where(F.col("frequency") > 1), ["item"], spread_by=["owner"]
     )
+
+
+def _prefixes(items: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each set's rarest items, with their ``reach``: the items from there to the commonest."""
     # Counting from the commonest item down lets items that nobody else has be left out.
     ranked = with_history(
-        shared_items.withColumns({"rarity": -F.col("frequency"), "one": F.lit(1)}),
+        _shared(items).withColumns({"rarity": -F.col("frequency"), "one": F.lit(1)}),
         ["owner"],
         ["rarity", "item"],
         sums={"commoner": "one"},
     ).withColumn("reach", F.col("commoner") + 1)
-    numerator, denominator = threshold.numerator, threshold.denominator
-    prefixes = materialize(
-        ranked.where(F.col("reach") * denominator >= F.col("size") * numerator).select(
-            "item", "frequency", "owner", "size", "reach"
-        )
+    in_prefix = F.col("reach") * threshold.denominator >= F.col("size") * threshold.numerator
+    return ranked.where(in_prefix).select("item", "frequency", "owner", "size", "reach")
+
+
+def _bands(items: DataFrame, threshold: Fraction, hashes: int, miss_chance: float) -> DataFrame:
+    """Each set's bands of ``hashes`` MinHashes, in the form of :func:`_prefixes`."""
+    bands = math.ceil(-math.log(miss_chance) / threshold**hashes)
+    minima = (F.min(F.xxhash64("item", "band", F.lit(number))) for number in range(hashes))
+    signatures = materialize(
+        items.withColumn("item", F.xxhash64("item"))
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .groupBy("owner", "size", "band")
+        .agg(F.xxhash64(*minima).alias("item"))
+        .drop("band")
     )
+    return _shared(signatures).withColumn("reach", F.col("size"))
+
+
+def _meeting_points(items: DataFrame, threshold: Fraction, miss_chance: float) -> DataFrame:
+    """The prefixes, or the bands if those are allowed and bring far fewer rows together."""
+    measures = {"meetings": F.sum("frequency"), "per_row": F.avg("frequency")}
+    prefixes, exact = materialize_and_measure(_prefixes(items, threshold), **measures)
+    if not miss_chance or (exact["per_row"] or 0) <= _CHEAP_MEETINGS:
+        return prefixes
+
+    # Each further hash in a band keeps several times more unlike sets apart.
+    hashes = 5 + int(math.log(exact["per_row"] / _CHEAP_MEETINGS, 8))
+    bands, likely = materialize_and_measure(
+        _bands(items, threshold, hashes, miss_chance), **measures
+    )
+    if 10 * (likely["meetings"] or 0) > exact["meetings"]:
+        return prefixes
+    logger.warning("searching by MinHash; a pair is missed with a chance of up to %s", miss_chance)
+    return bands
+
+
+def _candidates(items: DataFrame, threshold: Fraction, miss_chance: float) -> DataFrame:
+    """The pairs of sets that meet somewhere and have enough items left to be similar."""
+    points = _meeting_points(items, threshold, miss_chance)
     side_a, side_b = (
-        prefixes.withColumnsRenamed(
+        points.withColumnsRenamed(
             {"owner": f"set_{side}", "size": f"size_{side}", "reach": f"reach_{side}"}
         )
         for side in "ab"
@@ -110,7 +159,7 @@ def _candidates(items: DataFrame, threshold: Fraction) -> DataFrame:
     return (
         _join_in_pieces(side_a, side_b, "item", F.col("frequency"), "set_a")
         .where(F.col("set_a") < F.col("set_b"))
-        .where(most_shared * denominator >= least_union * numerator)
+        .where(most_shared * threshold.denominator >= least_union * threshold.numerator)
         .select("set_a", "set_b", "size_a", "size_b")
         .distinct()
     )

@@ -41,9 +41,16 @@ def attack_campaigns(attempts: DataFrame, rare_up_to: int = 20) -> DataFrame:
 
 
 def similar_attackers(
-    attempts: DataFrame, threshold: Fraction = Fraction(3, 5), accounts_above: int = 5
+    attempts: DataFrame,
+    threshold: Fraction = Fraction(3, 5),
+    accounts_above: int = 5,
+    miss_chance: float = 0.02,
 ) -> DataFrame:
-    """The pairs of clients whose lists of failed account names are nearly the same."""
+    """The pairs of clients whose lists of failed account names are nearly the same.
+
+    All are found unless very many clients draw on the same dictionary of names. A pair right at
+    the threshold is then missed with ``miss_chance``; 0 insists on the exact search.
+    """
     lists = attempts.where(~F.col("succeeded")).select("client", "account").distinct()
-    pairs = similar_sets(lists.toDF("owner", "item"), threshold, accounts_above)
+    pairs = similar_sets(lists.toDF("owner", "item"), threshold, accounts_above, miss_chance)
     return pairs.toDF("client_a", "client_b", "shared_accounts", "similarity")

@@ -60,7 +60,9 @@ class Warehouse:
 
     def path(self, name: str) -> str:
         """The folder of ``layer.table``."""
-        layer, table = name.split(".")
+        layer, _, table = name.partition(".")
+        if not (layer.isidentifier() and table.isidentifier()):
+            raise ValueError(f"a table is named layer.table, not {name!r}")
         return f"{self.root}/{layer}/{table}"
 
     def read(self, name: str) -> DataFrame:
@@ -146,7 +148,7 @@ class Warehouse:
     def snapshot(self, name: str) -> Snapshot | None:
         """The current state of a replaced or upserted table, or None if it was never written."""
         entry = self.load_document(name)
-        if entry is None:
+        if entry is None or "folders" not in entry:
             return None
         paths = [f"{self.path(name)}/{folder}" for folder in entry.pop("folders")]
         return Snapshot(paths, StructType.fromJson(entry.pop("schema")), **entry)

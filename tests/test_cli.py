@@ -40,6 +40,8 @@ def test_sources_are_detected_from_text_files(spark, run, warehouse, tmp_path):
     url = "jdbc:derby:memory:dashboards;create=true"
     with settings(spark, {"spark.logwarden.jdbc.url": url}):
         run("publish", tables.SOURCE_CLUSTERS)
+        run("fetch", "ml.fetched", "--source", tables.SOURCE_CLUSTERS, "--split", "shard", 0, 1_024)
+    assert_same_rows(warehouse.read("ml.fetched").drop("shard"), results)
     assert_same_rows(spark.read.jdbc(url, tables.SOURCE_CLUSTERS).drop("shard"), results)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from logwarden.functions.rules import HDFS, LINUX, SSH
 from logwarden.jobs import archive, detection, ingest, labels, marts, models, publishing
+from logwarden.operators.frames import small_frame
 from logwarden.plans.candidates import MART_COLUMNS
 from logwarden.plans.parsing import SYSLOG_COLUMNS
 from logwarden.queries.dataset import Dataset
@@ -111,6 +112,12 @@ def test_publishing_twice_leaves_each_row_once(spark, data):
     assert tuples(counted_there) == tuples(blocks.agg(F.sum("total_events")))
 
 
+def test_null_and_long_texts_are_published_unchanged(spark):
+    rows = small_frame(spark, [("a ", None), ("x" * 70_000, "é")], "message string, note string")
+    database = Database.from_settings(spark, or_in_memory=True)
+    assert_same_rows(publishing.publish(rows, database, "texts"), rows)
+
+
 def test_publishing_needs_a_database(spark):
     with pytest.raises(ValueError, match="jdbc.url"):
         Database.from_settings(spark)

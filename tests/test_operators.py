@@ -5,6 +5,7 @@ from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -123,6 +124,24 @@ def test_no_similar_pair_is_missed(spark, threshold):
     assert sorted(tuples(found)) == expected
 
 
+def test_sets_from_one_small_dictionary_are_searched_by_minhash(spark, caplog):
+    pick = random.Random(8)
+    sets = [set(pick.sample(range(150), 20)) for _ in range(2_000)]
+    sets += [set(sorted(items)[number % 9 :]) for number, items in enumerate(sets[:450])]
+    present = np.array([[item in items for item in range(150)] for items in sets], float)
+    shared = present @ present.T
+    similarity = shared / (present.sum(1) + present.sum(1)[:, None] - shared)
+    pairs = zip(*np.nonzero(np.triu(similarity, 1) >= 0.6))
+    expected = {(a, b, shared[a, b], similarity[a, b]) for a, b in pairs}
+
+    members = [(owner, str(item)) for owner, items in enumerate(sets) for item in items]
+    rows = small_frame(spark, members, "owner int, item string")
+    found = set(tuples(similar_sets(rows, Fraction(3, 5), miss_chance=0.02)))
+    assert "MinHash" in caplog.text
+    assert {pair for pair in expected if pair[3] == 1} <= found <= expected
+    assert len(found) >= 0.98 * len(expected)
+
+
 @pytest.mark.parametrize("few_logins", [0, 30])
 def test_searching_busy_accounts_finds_the_same_hops(spark, odd, few_logins):
     found = lateral_movement(Dataset(spark, odd).attempts(), few_logins=few_logins)

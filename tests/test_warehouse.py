@@ -54,8 +54,16 @@ def test_a_table_with_other_rows_than_written_fails_its_check(spark, warehouse):
 
 
 def test_reading_an_unknown_table_says_so(warehouse):
-    with pytest.raises(LookupError, match=TABLE):
-        warehouse.read(TABLE)
+    warehouse.save_document("ml.model", {})
+    for name in (TABLE, "ml.model"):
+        with pytest.raises(LookupError, match=name):
+            warehouse.read(name)
+
+
+@pytest.mark.parametrize("name", ["numbers", "marts.../numbers", "marts.a b"])
+def test_a_name_must_be_a_layer_and_a_table(warehouse, name):
+    with pytest.raises(ValueError, match="layer.table"):
+        warehouse.read(name)
 
 
 def test_only_earlier_states_are_superseded(spark, warehouse):
