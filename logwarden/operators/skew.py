@@ -1,4 +1,4 @@
-"""Finding keys that are too large for one task, and joining in spite of them."""
+"""Joins for uneven data: keys too large for one task, and sides of very different size."""
 
 import math
 from collections.abc import Sequence
@@ -114,3 +114,17 @@ def skew_join(
     scattered = salted(rows, F.pmod(F.hash(*spread_by), count))
     repeated = salted(table, F.explode(F.sequence(F.lit(0), count - 1)))
     return scattered.join(repeated, [*on, "_salt"], how).drop("_salt")
+
+
+def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Left join ``rows``, which are often few, to a stored ``table``; both have one row per key.
+
+    Spark cannot broadcast the left side of such a join and would shuffle the whole table. If
+    their size allows, the keys are broadcast to pick the matches out of it first.
+    """
+    on = list(on)
+    if not fits_broadcast(table):
+        rows = measurable(rows)
+        if fits_broadcast(rows):
+            table = table.join(F.broadcast(rows.select(on)), on, "left_semi")
+    return rows.join(table, on, "left")

@@ -9,7 +9,7 @@ from logwarden.functions.text import first_match
 from logwarden.functions.times import to_seconds
 from logwarden.operators.extract import where_present
 from logwarden.operators.frames import materialize
-from logwarden.operators.skew import skew_join
+from logwarden.operators.skew import look_up, skew_join
 from logwarden.plans.labels import anomalous_blocks
 
 REPLICAS = 3
@@ -72,7 +72,7 @@ def label_blocks(counts: DataFrame, resolved: DataFrame) -> DataFrame:
 
     A label covers all lines of its block, so it can be joined after counting, one row to one.
     """
-    labelled = counts.join(anomalous_blocks(resolved), "block_id", "left")
+    labelled = look_up(counts, anomalous_blocks(resolved), ["block_id"])
     anomaly_events = F.when(F.col("is_anomaly"), F.col("total_events")).otherwise(0)
     return _with_anomaly_rate(labelled.withColumn("anomaly_events", anomaly_events))
 

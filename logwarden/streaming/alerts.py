@@ -25,7 +25,6 @@ from logwarden.plans.blocks import ALLOCATED, REPLICAS, STORED, says
 from logwarden.plans.logins import login_attempts
 from logwarden.plans.staging import events_of
 from logwarden.sources import tables
-from logwarden.sources.folders import short_lived_scratch
 from logwarden.sources.lines import Input, read_lines
 from logwarden.sources.warehouse import Warehouse
 from logwarden.streaming import runner
@@ -220,19 +219,16 @@ def alert_on_stalled_writes(
     A block is judged when the watermark passes its window, whether or not it logs again.
     """
 
-    def judge(closed: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, batch_id: int) -> None:
+        closed, measures = materialize_and_measure(batch, allocations=F.count("allocated"))
+        if not measures["allocations"]:
+            return
         warehouse.append(tables.LIVE_ALLOCATIONS, _judge(closed), batch_id)
         judged = warehouse.read(tables.LIVE_ALLOCATIONS)
         just_now = F.col("load_id") == str(batch_id)
         stalled = _stalled(judged.where(just_now).drop("load_id"), judged.where(~just_now))
         warehouse.append(tables.LIVE_STALLED_WRITES, stalled, batch_id)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        with short_lived_scratch(warehouse.spark):
-            closed, measures = materialize_and_measure(batch, allocations=F.count("allocated"))
-            if measures["allocations"]:
-                judge(closed, batch_id)
-
     for name in (tables.LIVE_ALLOCATIONS, tables.LIVE_STALLED_WRITES):
         warehouse.declare(name, StructType.fromDDL(_VERDICT_SCHEMA), in_loads=True)
     return runner.start_on_closed_windows(

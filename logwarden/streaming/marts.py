@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from logwarden.jobs.models import load_model, store_model
+from logwarden.operators.skew import look_up
 from logwarden.plans import blocks, candidates
 from logwarden.plans.candidates import COUNTS, GROUP_KEY, MART_COLUMNS
 from logwarden.plans.labels import anomalous_blocks, label_map
@@ -71,7 +72,7 @@ def score_sources(
     centre = model.centre_columns(["centre_total", "centre_suspicious", "centre_rate"])
 
     def write(changed: DataFrame, _batch_id: int) -> None:
-        totals = changed.join(earlier, list(GROUP_KEY), "left").withColumns(
+        totals = look_up(changed, earlier, GROUP_KEY).withColumns(
             {count: F.col(count) + F.coalesce(f"earlier_{count}", F.lit(0)) for count in COUNTS}
         )
         scored = model.apply(candidates.with_risk(totals)).withColumns(centre)

@@ -15,6 +15,8 @@ from logwarden.sources import folders
 from logwarden.sources.lines import LINE_SCHEMA
 from logwarden.sources.warehouse import Warehouse
 
+BatchWriter = Callable[[DataFrame, int], None]
+
 BATCH_BYTES_SETTING = "spark.logwarden.batchBytes"
 _BATCH_BYTES_PER_CORE = 64 << 20
 
@@ -66,14 +68,14 @@ def start_on_changes(
     warehouse: Warehouse,
     name: str,
     aggregates: DataFrame,
-    write_batch: Callable[[DataFrame, int], None],
+    write_batch: BatchWriter,
     interval: str | None,
 ) -> StreamingQuery:
     """Hand the groups that each batch changed to ``write_batch``.
 
     After a stop Spark repeats the open batch, so ``write_batch`` must be idempotent.
     """
-    writer = aggregates.writeStream.outputMode("update").foreachBatch(write_batch)
+    writer = aggregates.writeStream.outputMode("update").foreachBatch(_tidy(write_batch))
     return _start(warehouse, name, writer, interval)
 
 
@@ -81,14 +83,22 @@ def start_on_closed_windows(
     warehouse: Warehouse,
     name: str,
     windows: DataFrame,
-    write_batch: Callable[[DataFrame, int], None],
+    write_batch: BatchWriter,
     interval: str | None,
 ) -> StreamingQuery:
     """Hand each window to the idempotent ``write_batch`` once the watermark has passed it."""
-    writer = windows.writeStream.outputMode("append").foreachBatch(write_batch)
+    writer = windows.writeStream.outputMode("append").foreachBatch(_tidy(write_batch))
     return _start(warehouse, name, writer, interval, watermark_gives_rows=True)
 
 
+def _tidy(write_batch: BatchWriter) -> BatchWriter:
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with folders.short_lived_scratch(batch.sparkSession):
+            write_batch(batch, batch_id)
+
+    return write
+
+
 def _start(
     warehouse: Warehouse,
     name: str,

@@ -14,7 +14,7 @@ from logwarden.operators.components import connected_components
 from logwarden.operators.frames import materialize, small_frame
 from logwarden.operators.sequences import with_history, with_trailing
 from logwarden.operators.similarity import similar_sets
-from logwarden.operators.skew import skew_join
+from logwarden.operators.skew import look_up, skew_join
 from logwarden.plans.movement import lateral_movement
 from logwarden.queries.dataset import Dataset
 from tests import support
@@ -49,6 +49,15 @@ def test_a_salted_join_spreads_the_hot_key(spark, frame):
     assert max(tasks.values()) < 0.3 * tasks.total()
 
 
+@pytest.mark.parametrize("broadcast_limit", [-1, 20_000, 20_000_000])
+def test_a_look_up_is_a_left_join_at_every_size(spark, broadcast_limit):
+    table = materialize(spark.range(100_000).withColumn("double", 2 * F.col("id")))
+    wanted = small_frame(spark, [(7,), (-1,), (None,)], "id bigint")
+    with support.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        found = tuples(look_up(wanted, table, ["id"]))
+    assert Counter(found) == Counter([(7, 14), (-1, None), (None, None)])
+
+
 @pytest.mark.parametrize("large", [False, True])
 def test_history_runs_across_the_slices_of_a_hot_key(request, frame, rows, large):
     if large:

@@ -105,3 +105,11 @@ def test_lineage_is_cut_in_the_shared_folder(spark, tmp_path):
     if shared is None:
         spark.sparkContext.setCheckpointDir(shared := str(tmp_path))
     assert all(shared in path for path in materialize(spark.range(3)).inputFiles())
+
+
+def test_a_batch_removes_its_own_scratch_files_and_no_others(spark):
+    before = materialize(spark.range(3))
+    with folders.short_lived_scratch(spark):
+        own_files = materialize(spark.range(3)).inputFiles()
+    assert own_files and not any(folders.exists(spark, path) for path in own_files)
+    assert before.count() == materialize(spark.range(3)).count() == 3
