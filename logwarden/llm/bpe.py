@@ -24,7 +24,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from logwarden.llm.rows import annotate_batches, text_of
 
-_CACHED_CHARS = 1 << 22
+_CACHED_CHARS = 6 << 20
 _NO_MATCH = "(?!)"
 _UNSUPPORTED_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "ignore_merges")
 _UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")
@@ -217,17 +217,22 @@ class Decoder:
         return self._join(list(filter(None, self._tokens[known].tolist())))
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool = False) -> DataFrame:
     """Add the ``ids`` of every whole text: none for a null or empty one.
 
     No token is added, cut off or padded. Every row is encoded where it lies, without a shuffle.
+    ``round_trip`` also adds what :func:`decode` would, and needs no second Python process for it.
     """
 
     def on_batch(texts: pa.Array) -> pa.StructArray:
-        ids = pa.array(vocabulary.encoder.encode(texts.to_pylist()), pa.list_(pa.int32()))
-        return pa.StructArray.from_arrays([ids], ["ids"])
-
-    return annotate_batches(docs, on_batch, "ids array<int>", text_of())
+        ids = vocabulary.encoder.encode(texts.to_pylist())
+        columns = {"ids": pa.array(ids, pa.list_(pa.int32()))}
+        if round_trip:
+            columns["decoded"] = pa.array(list(map(vocabulary.decoder.decode, ids)), pa.string())
+        return pa.StructArray.from_arrays(list(columns.values()), list(columns))
+
+    schema = "ids array<int>, decoded string" if round_trip else "ids array<int>"
+    return annotate_batches(docs, on_batch, schema, text_of())
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:

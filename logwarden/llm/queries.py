@@ -47,7 +47,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """Per document its ``ids``, their number, and digests of the ids and of their decoding."""
     path = tokenizer_path or f"{os.environ[TOKENIZER_FOLDER_VARIABLE]}/{TOKENIZER_FILE}"
     vocabulary = bpe.Vocabulary.load(docs.sparkSession, path)
-    coded = bpe.decode(bpe.encode(docs.select("doc_id", "text"), vocabulary), vocabulary)
+    coded = bpe.encode(docs.select("doc_id", "text"), vocabulary, round_trip=True)
     return coded.select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
