@@ -1,9 +1,10 @@
 """A Jaccard self-join. Sets stay as rows throughout, and every pair is checked exactly.
 
-Candidates come from prefix filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate
-Detection", 2008): if each set is sorted rarest item first, two similar sets must share an item
-near the front of both. That misses no pair, but turns quadratic where many sets hold nothing but
-common items. Its cost is measured beforehand, and MinHash bands (Broder, 1997) take over there.
+The caller chooses how candidates are found, and the size of the data never does. MinHash bands
+(Broder, 1997) stay cheap on any data and miss a pair with a stated chance. Prefix filtering (Xiao
+et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008) misses none: if each set
+is sorted rarest item first, two similar sets must share an item near the front of both. But it
+turns quadratic where many sets hold nothing but common items.
 """
 
 import logging
@@ -21,8 +22,7 @@ logger = logging.getLogger(__name__)
 
 # A task matches at most about this many rows of a group against the rest of it.
 _ROWS_PER_PIECE = 500
-# Prefix filtering is cheap while each item in a prefix meets no more than this many others.
-_CHEAP_MEETINGS = 200
+_HASHES_PER_BAND = 5
 
 
 def similar_sets(
@@ -34,8 +34,8 @@ def similar_sets(
     size take part. The result has ``owner_a`` < ``owner_b``, ``shared`` and ``similarity``.
     Equal sets are searched once, and their owners are only put back at the end.
 
-    A ``miss_chance`` allows MinHash where the exact search would be costly. It holds for a pair
-    right at the threshold; more similar ones are missed far less often, and equal sets never.
+    A ``miss_chance`` of 0 asks for the exact search, and any other for MinHash. It holds for a
+    pair right at the threshold; more similar ones are missed far less often, and equal sets never.
     """
     members = rereadable(members)
     owners = materialize(_fingerprints(members).where(F.col("size") > larger_than))
@@ -113,10 +113,10 @@ def _prefixes(items: DataFrame, threshold: Fraction) -> DataFrame:
     return ranked.where(in_prefix).select("item", "frequency", "owner", "size", "reach")
 
 
-def _bands(items: DataFrame, threshold: Fraction, hashes: int, miss_chance: float) -> DataFrame:
-    """Each set's bands of ``hashes`` MinHashes, in the form of :func:`_prefixes`."""
-    bands = math.ceil(-math.log(miss_chance) / threshold**hashes)
-    minima = (F.min(F.xxhash64("item", "band", F.lit(number))) for number in range(hashes))
+def _bands(items: DataFrame, threshold: Fraction, miss_chance: float) -> DataFrame:
+    """Each set's bands of MinHashes, in the form of :func:`_prefixes`."""
+    bands = math.ceil(-math.log(miss_chance) / threshold**_HASHES_PER_BAND)
+    minima = (F.min(F.xxhash64("item", "band", F.lit(n))) for n in range(_HASHES_PER_BAND))
     signatures = materialize(
         items.withColumn("item", F.xxhash64("item"))
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
@@ -128,21 +128,11 @@ def _bands(items: DataFrame, threshold: Fraction, hashes: int, miss_chance: floa
 
 
 def _meeting_points(items: DataFrame, threshold: Fraction, miss_chance: float) -> DataFrame:
-    """The prefixes, or the bands if those are allowed and bring far fewer rows together."""
-    measures = {"meetings": F.sum("frequency"), "per_row": F.avg("frequency")}
-    prefixes, exact = materialize_and_measure(_prefixes(items, threshold), **measures)
-    if not miss_chance or (exact["per_row"] or 0) <= _CHEAP_MEETINGS:
-        return prefixes
-
-    # Each further hash in a band keeps several times more unlike sets apart.
-    hashes = 5 + int(math.log(exact["per_row"] / _CHEAP_MEETINGS, 8))
-    bands, likely = materialize_and_measure(
-        _bands(items, threshold, hashes, miss_chance), **measures
-    )
-    if 10 * (likely["meetings"] or 0) > exact["meetings"]:
-        return prefixes
+    """The bands, or the prefixes if no pair may be missed."""
+    if not miss_chance:
+        return materialize(_prefixes(items, threshold))
     logger.warning("searching by MinHash; a pair is missed with a chance of up to %s", miss_chance)
-    return bands
+    return materialize(_bands(items, threshold, miss_chance))
 
 
 def _candidates(items: DataFrame, threshold: Fraction, miss_chance: float) -> DataFrame:

@@ -177,6 +177,12 @@ def template_weights(events: DataFrame) -> DataFrame:
     )
 
 
+def step_only() -> Column:
+    """The message cut down to what :func:`says` and :func:`stored_size` read of it."""
+    step = F.coalesce(*(F.when(says(step), step) for step in (ALLOCATED, RECEIVING, STORED)))
+    return F.concat_ws("", step, F.concat(F.lit("size "), stored_size(), F.lit(" ")))
+
+
 def stored_size() -> Column:
     """The size, as text, that a message about a stored replica gives; null for other messages."""
     return F.when(says(STORED), first_match("message", r" size (\d+) ", 1))

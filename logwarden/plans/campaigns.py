@@ -44,12 +44,12 @@ def similar_attackers(
     attempts: DataFrame,
     threshold: Fraction = Fraction(3, 5),
     accounts_above: int = 5,
-    miss_chance: float = 0.02,
+    miss_chance: float = 0.001,
 ) -> DataFrame:
     """The pairs of clients whose lists of failed account names are nearly the same.
 
-    All are found unless very many clients draw on the same dictionary of names. A pair right at
-    the threshold is then missed with ``miss_chance``; 0 insists on the exact search.
+    Candidates come from MinHash at every size, and are checked exactly. A pair right at the
+    threshold is missed with ``miss_chance``; 0 asks for an exact search instead.
     """
     lists = attempts.where(~F.col("succeeded")).select("client", "account").distinct()
     pairs = similar_sets(lists.toDF("owner", "item"), threshold, accounts_above, miss_chance)

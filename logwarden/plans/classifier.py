@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,9 +16,8 @@ from logwarden.operators.frames import materialize_and_measure
 from logwarden.operators.kmeans import in_fixed_layout
 from logwarden.plans.blocks import REPLICAS, stored_size
 
-# Traits are hashed into this many values, which also bounds how many one block can collect.
+# Traits are hashed into this many values, which bounds both the model and a block's list.
 _TRAIT_VALUES = 1 << 18
-_MOST_WEIGHTS = 1_000
 _THRESHOLD = 0.5
 
 
@@ -49,6 +48,13 @@ def block_traits(events: DataFrame) -> DataFrame:
     )
 
 
+def _with_features(blocks: DataFrame, traits: Sequence[int]) -> DataFrame:
+    """Add the sparse vector ``features``, which says which of ``traits`` a block has."""
+    vectorizer = CountVectorizerModel.from_vocabulary(list(map(str, traits)), "names", "features")
+    named = blocks.withColumn("names", F.col("traits").cast("array<string>"))
+    return vectorizer.transform(named).drop("names")
+
+
 @dataclass(frozen=True)
 class BlockClassifier:
     """A logistic regression: the chance of an anomaly without any trait, and their weights."""
@@ -74,21 +80,9 @@ class BlockClassifier:
         if not total or anomalies in (0, total):
             return cls(anomalies / total if total else 0.0)
 
-        commonest = (
-            examples.select(F.explode("traits").alias("trait"), "weight")
-            .groupBy("trait")
-            .agg(F.sum("weight").alias("blocks"))
-            .orderBy(F.desc("blocks"), "trait")
-            .limit(_MOST_WEIGHTS)
-        )
-        traits = [row.trait for row in commonest.collect()]
-        present = F.transform(
-            constant(traits, "array<bigint>"),
-            lambda trait: F.array_contains("traits", trait).cast("double"),
-        )
-        vectors = in_fixed_layout(examples, counts["distinct"]).withColumn(
-            "features", array_to_vector(present)
-        )
+        seen = examples.select(F.explode("traits")).distinct()
+        traits = sorted(trait for (trait,) in seen.collect())
+        vectors = _with_features(in_fixed_layout(examples, counts["distinct"]), traits)
         # A unit Gaussian prior on each weight: rare traits stay small, and more data loosens it.
         model = LogisticRegression(
             weightCol="weight", regParam=1 / total, standardization=False, maxIter=50, tol=1e-5
@@ -100,18 +94,16 @@ class BlockClassifier:
         """Add ``anomaly_score`` and ``predicted_anomaly`` to blocks with ``traits``."""
         score = F.lit(self.base_score)
         if self.weights:
-            weights = F.map_from_arrays(
-                constant(self.traits, "array<bigint>"), constant(self.weights, "array<double>")
-            )
+            blocks = _with_features(blocks, self.traits)
+            weights = constant(self.weights, "array<double>")
             log_odds = F.aggregate(
-                "traits",
+                F.unwrap_udt("features")["indices"],
                 F.lit(math.log(self.base_score / (1 - self.base_score))),
-                lambda total, trait: total + F.coalesce(F.try_element_at(weights, trait), F.lit(0)),
+                lambda total, index: total + weights[index],
             )
             score = 1 / (1 + F.exp(-log_odds))
-        return blocks.withColumn("anomaly_score", score).withColumn(
-            "predicted_anomaly", F.col("anomaly_score") >= _THRESHOLD
-        )
+        scored = blocks.withColumn("anomaly_score", score).drop("features")
+        return scored.withColumn("predicted_anomaly", F.col("anomaly_score") >= _THRESHOLD)
 
 
 @dataclass(frozen=True)

@@ -2,9 +2,14 @@
 
 A hop is a login from the machine that an earlier one went to. A login's ``trail`` is the fewest
 hops from a break-in together with that break-in; the lowest trail is the one that counts.
+
+Every login points to the best of the logins that it follows. Pointer doubling carries the trails
+along these pointers, so a chain of n hops takes log n joins. Logins that now see a better trail
+point there instead, and this repeats until none does, which is usually at once (Howard's policy
+iteration). No account's logins are gathered in one place.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logwarden.functions.times import HOUR
@@ -14,100 +19,68 @@ from logwarden.operators.skew import skew_join
 from logwarden.plans.logins import LOGIN_COLUMNS, judged_logins
 
 
-def lateral_movement(attempts: DataFrame, span: int = HOUR, few_logins: int = 500) -> DataFrame:
-    """The likely break-ins, and every login that hops of at most ``span`` seconds reach from one.
-
-    Hops go forward in time, so an account with ``few_logins`` that could be hops is settled by
-    one walk over them. Busier accounts are searched breadth first, spread over many tasks.
-    """
-    logins = _possible_hops(judged_logins(attempts), span)
-    busy, measures = materialize_and_measure(
-        logins.groupBy("account").count().where(F.col("count") > few_logins).drop("count"),
-        accounts=F.count("*"),
-    )
-    if measures["accounts"]:
-        of_quiet, of_busy = (
-            skew_join(logins, busy, ["account"], how, spread_by=["line_id"])
-            for how in ("left_anti", "left_semi")
-        )
-        followed = _walk(of_quiet, span).unionByName(_search(of_busy, span))
-    else:
-        followed = _walk(logins, span)
-    return followed.where(F.col("trail").isNotNull()).select(*LOGIN_COLUMNS, "trail.*")
-
-
-def _possible_hops(judged: DataFrame, span: int) -> DataFrame:
-    """The break-ins with their trail, and the logins from a machine their account was just on."""
+def lateral_movement(attempts: DataFrame, span: int = HOUR) -> DataFrame:
+    """The likely break-ins, and every login that hops of at most ``span`` seconds reach."""
     start = F.struct(F.lit(0).alias("hops"), F.col("line_id").alias("origin_line_id"))
-    trail = F.when(F.col("is_break_in"), start).alias("trail")
-    logins = materialize(judged.select(*LOGIN_COLUMNS, "sender_ip", "second", trail))
-    any_arrival = logins.withColumn("trail", start)
-    return materialize(
-        _with_trail_before(logins, any_arrival, span)
-        .where(F.col("trail").isNotNull() | F.col("trail_before").isNotNull())
-        .drop("trail_before")
-    )
-
-
-def _with_trail_before(logins: DataFrame, arrivals: DataFrame, span: int) -> DataFrame:
-    """Add the lowest trail among the ``arrivals`` that each login follows.
-
-    Arrivals on a machine and departures from it share one timeline, so no pairs are listed.
+    own = F.when(F.col("is_break_in"), start).alias("trail")
+    logins = materialize(judged_logins(attempts).select(*LOGIN_COLUMNS, "sender_ip", "second", own))
+
+    trail = F.col("trail")
+    offered = F.col("before.trail").withField("hops", F.col("before.trail.hops") + 1)
+    improvable = F.count_if(offered.isNotNull() & (trail.isNull() | (offered < trail)))
+    while True:
+        possible = _with_best_before(logins, span).where(trail.isNotNull() | F.isnotnull("before"))
+        linked, found = materialize_and_measure(possible, improvable=improvable)
+        if not found["improvable"]:
+            return linked.where(trail.isNotNull()).select(*LOGIN_COLUMNS, "trail.*")
+        bare = linked.drop("trail", "before")
+        logins = materialize(bare.join(_trails(linked), "line_id", "left"))
+
+
+def _with_best_before(logins: DataFrame, span: int) -> DataFrame:
+    """Add ``before``: of the logins that each one follows, that with the lowest trail.
+
+    Where none has a trail yet, it is the earliest. Arrivals on a machine and departures from it
+    share one timeline, so no pairs are listed.
     """
     place = ["account", "client"]
-    arriving = arrivals.dropna(subset="sender_ip").select("account", "sender_ip", "second", "trail")
+    rank = F.struct(F.isnull("trail").alias("unreached"), "trail", "second", "line_id")
+    arriving = logins.dropna(subset="sender_ip").select("account", "sender_ip", "second", rank)
     ticks = (
-        logins.select(*place, "second", F.lit(None).alias("trail"))
+        logins.select(*place, "second", F.lit(None).alias("arrival"))
         .union(arriving)
         .groupBy(*place, "second")
-        .agg(F.min("trail").alias("trail"))
+        .agg(F.min("arrival").alias("arrival"))
     )
-    lowest = {"trail_before": F.col("trail")}
     preceded = (
-        with_trailing(ticks, place, span, include_now=False, minima=lowest)
-        .where(F.col("trail_before").isNotNull())
-        .drop("trail")
+        with_trailing(ticks, place, span, include_now=False, minima={"before": F.col("arrival")})
+        .where(F.col("before").isNotNull())
+        .drop("arrival")
     )
     return skew_join(logins, preceded, [*place, "second"], "left", spread_by=["line_id"])
 
 
-def _continued(trail: Column, trail_before: Column) -> Column:
-    """A login's own trail, or else the one before it made a hop longer."""
-    return F.coalesce(trail, trail_before.withField("hops", trail_before["hops"] + 1))
-
+def _trails(linked: DataFrame) -> DataFrame:
+    """The ``trail`` of each login whose pointers lead back to a break-in.
 
-def _walk(logins: DataFrame, span: int) -> DataFrame:
-    """Settle each account's logins, which must be few, one after the other in order of time."""
-
-    def settle(settled: Column, login: Column) -> Column:
-        followed = F.filter(
-            settled,
-            lambda earlier: (earlier["sender_ip"] == login["client"])
-            & (login["second"] - earlier["second"]).between(1, span),
-        )
-        trail = _continued(login["trail"], F.array_min(followed["trail"]))
-        return F.array_append(settled, login.withField("trail", trail))
-
-    in_time = F.array_sort(F.collect_list(F.struct("second", *logins.drop("second").columns)))
-    return (
-        logins.groupBy("account")
-        .agg(in_time.alias("logins"), F.count("trail").alias("break_ins"))
-        .where(F.col("break_ins") > 0)
-        .select(F.inline(F.aggregate("logins", F.slice("logins", 1, 0), settle)))
+    A row says that ``target`` lies so many ``hops`` back. Every pass doubles that reach, and drops
+    the logins whose pointers end nowhere. A break-in points to itself.
+    """
+    is_origin = F.col("trail.hops").eqNullSafe(0)
+    jumps = linked.select(
+        "line_id",
+        F.when(is_origin, F.col("line_id")).otherwise(F.col("before.line_id")).alias("target"),
+        (~is_origin).cast("int").alias("hops"),
+        is_origin.alias("arrived"),
     )
-
-
-def _search(logins: DataFrame, span: int) -> DataFrame:
-    """Take one hop from all logins that the pass before reached, until that reaches none."""
-    hops, reached = 0, True
-    while reached:
-        frontier = logins.where(F.col("trail.hops") == hops)
-        hops += 1
-        logins, measures = materialize_and_measure(
-            _with_trail_before(logins, frontier, span)
-            .withColumn("trail", _continued(F.col("trail"), F.col("trail_before")))
-            .drop("trail_before"),
-            reached=F.count_if(F.col("trail.hops") == hops),
+    under_way = True
+    while under_way:
+        onward = jumps.toDF("target", "next_target", "next_hops", "arrived")
+        joined = skew_join(jumps.drop("arrived"), onward, ["target"], spread_by=["line_id"])
+        jumps, found = materialize_and_measure(
+            joined.selectExpr("line_id", "next_target target", "hops + next_hops hops", "arrived"),
+            under_way=F.count_if(~F.col("arrived")),
         )
-        reached = measures["reached"] > 0
-    return logins
+        under_way = found["under_way"]
+    trail = F.struct("hops", F.col("target").alias("origin_line_id"))
+    return jumps.select("line_id", trail.alias("trail"))

@@ -1,24 +1,19 @@
 """Scoring HDFS blocks without labels, by the mix and by the order of their messages."""
 
-import numpy as np
-from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logwarden.functions.numbers import constant, without_noise
+from logwarden.functions.numbers import without_noise
 from logwarden.functions.times import to_seconds
 from logwarden.operators.extract import where_present
-from logwarden.operators.frames import materialize
+from logwarden.operators.frames import materialize, small_frame
 from logwarden.operators.sequences import with_history
 from logwarden.operators.skew import skew_join
+from logwarden.operators.subspace import subspace_residuals
 from logwarden.plans.blocks import template_counts
 
-# The covariance matrix has this many rows and columns at most: 128 MB.
-_MOST_TEMPLATES = 4_000
-# Stands for the start or the end of a sequence. No template is empty.
-_MARK = ""
+# Stands for the start or the end of a sequence, among the hashes of the templates.
+_MARK = 0
 
 
 def subspace_outliers(
@@ -30,23 +25,15 @@ def subspace_outliers(
     Templates count if at least one block in ``one_block_in`` has them. A block is an outlier if
     its residual is above ``factor`` times the mean.
     """
-    vectors = materialize(_count_vectors(materialize(template_counts(events)), one_block_in))
-    dense = vectors.withColumn("vector", array_to_vector("values"))
-    summary = Summarizer.metrics("mean", "min", "max").summary(F.col("vector"))
-    bounds = None if vectors.isEmpty() else dense.agg(summary).first()[0]
-
-    if bounds is None or bounds["min"] == bounds["max"]:
-        components, scored = 0, vectors.withColumn("residual", F.lit(0.0))
-    else:
-        model = PCA(k=len(bounds["mean"]), inputCol="vector", outputCol="rotated").fit(dense)
-        explained = np.cumsum(model.explainedVariance.toArray())
-        components = int(np.searchsorted(explained, variance_kept - 1e-12)) + 1
-        rotated_mean = bounds["mean"].toArray() @ model.pc.toArray()
-        scored = model.transform(dense).withColumn(
-            "residual", _squared_tail(vector_to_array("rotated"), rotated_mean, components)
+    hashed = events.withColumn("template", F.xxhash64("template"))
+    blocks, dimensions = _count_vectors(materialize(template_counts(hashed)), one_block_in)
+    distinct = materialize(blocks.groupBy("id", "entries").agg(F.count("*").alias("weight")))
+    components, scored = subspace_residuals(distinct, dimensions, variance_kept)
+    residuals = materialize(
+        skew_join(blocks.drop("entries"), scored, ["id"], spread_by=["block_id"]).select(
+            "block_id", without_noise(F.col("residual")).alias("residual")
         )
-
-    residuals = materialize(scored.select("block_id", "residual"))
+    )
     mean_residual = residuals.agg(F.avg("residual")).first()[0] or 0.0
     return residuals.select(
         "block_id",
@@ -56,35 +43,24 @@ def subspace_outliers(
     )
 
 
-def _count_vectors(counts: DataFrame, one_block_in: int) -> DataFrame:
-    """Each block's ln(1 + count) of the common templates, as an array with at least one entry."""
+def _count_vectors(counts: DataFrame, one_block_in: int) -> tuple[DataFrame, int]:
+    """Each block's sparse ln(1 + count) of the common templates, and the number of these.
+
+    That number is at most ``one_block_in`` times the templates of an average block. Blocks with
+    equal vectors get the same ``id``.
+    """
     blocks = counts.select("block_id").distinct().count()
     common = counts.groupBy("template").count().where(F.col("count") * one_block_in >= blocks)
-    templates = sorted(row.template for row in common.limit(_MOST_TEMPLATES + 1).collect())
-    if len(templates) > _MOST_TEMPLATES:
-        raise ValueError(f"over {_MOST_TEMPLATES} templates are common; lower one_block_in")
-
-    index = F.array_position(constant(templates, "array<string>"), F.col("template"))
-    entry = F.when(F.col("index") > 0, F.struct("index", F.log1p("event_count")))
-    positions = F.sequence(F.lit(1).cast("bigint"), F.lit(max(1, len(templates))))
-    return (
-        counts.withColumn("index", index)
+    templates = sorted(row.template for row in common.collect())
+    indexes = small_frame(counts.sparkSession, enumerate(templates), "index int, template bigint")
+    entry = F.struct("index", F.log1p("event_count").alias("value"))
+    vectors = (
+        skew_join(counts, indexes, ["template"], "left", spread_by=["block_id"])
         .groupBy("block_id")
-        .agg(F.map_from_entries(F.collect_list(entry)).alias("entries"))
-        .select(
-            "block_id",
-            F.transform(positions, lambda at: F.coalesce(F.col("entries")[at], F.lit(0.0))).alias(
-                "values"
-            ),
-        )
+        .agg(F.sort_array(F.collect_list(F.when(F.isnotnull("index"), entry))).alias("entries"))
+        .withColumn("id", F.sha2(F.to_json("entries"), 256))
     )
-
-
-def _squared_tail(rotated: Column, mean: np.ndarray, skip: int) -> Column:
-    """The squared length of ``rotated - mean`` without its first ``skip`` coordinates."""
-    centre = constant(mean[skip:].tolist(), "array<double>")
-    gaps = F.zip_with(F.slice(rotated, skip + 1, len(mean) - skip), centre, lambda x, c: x - c)
-    return without_noise(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap))
+    return materialize(vectors), len(templates)
 
 
 def sequence_surprise(events: DataFrame) -> DataFrame:
@@ -92,7 +68,10 @@ def sequence_surprise(events: DataFrame) -> DataFrame:
     order = ["second", "line_id"]
     lines = materialize(
         where_present(events, "block_id", "event_time").select(
-            "block_id", to_seconds("event_time").alias("second"), "line_id", "template"
+            "block_id",
+            to_seconds("event_time").alias("second"),
+            "line_id",
+            F.xxhash64("template").alias("template"),
         )
     )
     moves = (

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from logwarden.functions import rules
 from logwarden.functions.numbers import percent
 from logwarden.operators.extract import where_present
-from logwarden.operators.frames import rereadable
+from logwarden.operators.frames import materialize
 from logwarden.plans import blocks, outliers, severity
 
 # A block's order of messages is flagged if it has a step less likely than this.
@@ -35,8 +35,9 @@ def _flagged_blocks(events: DataFrame) -> dict[str, DataFrame]:
 
 def score_detectors(events: DataFrame, resolved: DataFrame) -> DataFrame:
     """One row per detector, over the blocks in the log that are labelled Normal or Anomaly."""
-    needed = ("line_id", "block_id", "sender_ip", "event_time", "log_level", "message", "template")
-    events = rereadable(where_present(events, "block_id").select(*needed))
+    narrow = (blocks.step_only().alias("message"), F.xxhash64("template").alias("template"))
+    plain = ("line_id", "block_id", "sender_ip", "event_time", "log_level")
+    events = materialize(where_present(events, "block_id").select(*plain, *narrow))
     flagged = _flagged_blocks(events)
     verdicts = reduce(
         DataFrame.unionByName,

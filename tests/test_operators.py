@@ -151,17 +151,26 @@ def test_sets_from_one_small_dictionary_are_searched_by_minhash(spark, caplog):
     assert len(found) >= 0.98 * len(expected)
 
 
-@pytest.mark.parametrize("few_logins", [0, 30])
-def test_searching_busy_accounts_finds_the_same_hops(spark, odd, few_logins):
-    found = lateral_movement(Dataset(spark, odd).attempts(), few_logins=few_logins)
-    assert_same_rows(found, by_sql("lateral_movement", odd))
+@pytest.mark.usefixtures("as_if_large")
+def test_the_fewest_hops_are_found_among_many_ways(spark, tmp_path):
+    # Made-up logins of one account between 25 machines, two of them after a run of failures.
+    pick, lines = random.Random(9), []
+    for number, second in enumerate(sorted(pick.choices(range(30_000), k=400))):
+        client, machine = (f"m{pick.randrange(25)}" for _ in range(2))
+        attempt = f"password for eve from {client} port 22"
+        lines += [syslog_line(at(second - 1), f"Failed {attempt}")] * 6 * (number in (3, 90))
+        lines.append(syslog_line(at(second), f"Accepted {attempt}", sender=machine))
+    folder = support.write_folder(tmp_path, ssh_lines=numbered(lines))
+    expected = by_sql("lateral_movement", folder)
+    assert max(expected["hops"].to_pylist()) > 5
+    assert_same_rows(lateral_movement(Dataset(spark, folder).attempts()), expected)
 
 
 def test_hops_are_followed_however_many_there_are(result, tmp_path):
     # A made-up break-in that moves on to a new machine every hour.
     lines = [syslog_line(at(-1), "Failed password for eve from m0 port 22")] * 6
-    for hop in range(300):
+    for hop in range(2_000):
         message = f"Accepted password for eve from m{hop} port 22"
         lines.append(syslog_line(at(3_600 * hop), message, sender=f"m{hop + 1}"))
     found = result("lateral_movement", support.write_folder(tmp_path, ssh_lines=numbered(lines)))
-    assert sorted(found["hops"].to_pylist()) == list(range(300))
+    assert sorted(found["hops"].to_pylist()) == list(range(2_000))
