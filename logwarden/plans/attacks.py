@@ -7,13 +7,19 @@ from pyspark.sql import functions as F
 
 from logwarden.functions import rules
 from logwarden.functions.numbers import percent
+from logwarden.functions.text import anchored, first_match
 from logwarden.functions.times import HOUR, MINUTE, floor_to, from_seconds, to_seconds
 from logwarden.operators.extract import computed_once, where_present
 from logwarden.operators.frames import materialize
 from logwarden.operators.ranking import first_per_group
 from logwarden.operators.skew import skew_join
+from logwarden.plans.logins import ATTEMPT_PATTERN
 from logwarden.sources.lines import received_between
 
+_UNKNOWN_ACCOUNT = r"(?i:(?:invalid|illegal) user .* from (\S+)(?: port \d+)?)"
+_OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
+_IPV4_OR_IPV6 = rf"(?:{_OCTET}\.){{3}}{_OCTET}|(?:[0-9a-f]{{0,4}}:){{2,7}}[0-9a-f.]{{0,15}}"
+
 
 def attack_events(events: DataFrame, dated: bool = False) -> DataFrame:
     """The suspicious events that name an address and, if ``dated``, have a time."""
@@ -102,29 +108,41 @@ def host_top_attackers(events: DataFrame, limit: int = 10) -> DataFrame:
 def blocklist(staged: DataFrame, last_day: date, days: int = 7, above: int = 20) -> DataFrame:
     """The valid addresses with more than ``above`` attacks in the ``days`` up to ``last_day``.
 
-    The action is BLOCK, or INVESTIGATE where a block could lock out more than an attacker: the
-    address was also let in during those days, or is one of the machines that send logs.
+    A client chooses its account name, so an address somewhere in a message proves nothing. Only
+    the peer that the SSH server appends to a login attempt does. The action is BLOCK if there are
+    more than ``above`` such ``failed_logins``. It is INVESTIGATE on weaker evidence, and where a
+    block could lock out more than an attacker: the address was also let in during those days, or
+    is one of the machines that send logs.
     """
     recent = received_between(staged, last_day - timedelta(days=days - 1), last_day)
-    let_in = (F.col("log_source") == rules.SSH) & F.lower("message").startswith("accepted ")
+
+    def from_server(pattern: str, group: int) -> Column:
+        found = first_match("message", anchored(pattern), group)
+        return F.when(F.col("log_source") == rules.SSH, F.lower(found))
+
+    peer = F.coalesce("client", from_server(_UNKNOWN_ACCOUNT, 1), "source_ip")
+    attempts = computed_once(recent.withColumn("client", from_server(ATTEMPT_PATTERN, 5)), "client")
+    is_attempt, let_in = F.isnotnull("client"), F.lower("message").startswith("accepted ")
     attackers = (
-        where_present(recent, "source_ip")
+        where_present(attempts.withColumn("source_ip", peer), "source_ip")
         .groupBy("source_ip")
         .agg(
             F.count_if("is_suspicious").alias("suspicious_events"),
             F.max(F.when(F.col("is_suspicious"), F.col("received_at"))).alias("last_attack_at"),
-            F.count_if(let_in).alias("logins"),
+            F.count_if(is_attempt & ~let_in).alias("failed_logins"),
+            F.count_if(is_attempt & let_in).alias("logins"),
         )
         .where(F.col("suspicious_events") > above)
         .transform(computed_once, "source_ip")
-        .where(rules.is_valid_address("source_ip"))
+        .where(F.col("source_ip").rlike(anchored(_IPV4_OR_IPV6)))
     )
     machines = recent.groupBy(F.col("sender_ip").alias("source_ip")).count()
     is_own = F.col("count").isNotNull()
+    is_safe = (F.col("failed_logins") > above) & (F.col("logins") == 0) & ~is_own
     return attackers.join(machines, "source_ip", "left").select(
         *attackers.columns,
         is_own.alias("is_own_machine"),
-        F.when(is_own | (F.col("logins") > 0), "INVESTIGATE").otherwise("BLOCK").alias("action"),
+        F.when(is_safe, "BLOCK").otherwise("INVESTIGATE").alias("action"),
     )
 
 

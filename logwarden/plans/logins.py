@@ -12,7 +12,7 @@ from logwarden.operators.sequences import with_history, with_trailing
 from logwarden.operators.skew import skew_join
 
 # The account is matched greedily, so a name that holds " from X port N" cannot forge the client.
-_ATTEMPT = r"(?i:(failed|accepted) (\S+) for (invalid user )?(.*) from (\S+) port \d+.*)"
+ATTEMPT_PATTERN = r"(?i:(failed|accepted) (\S+) for (invalid user )?(.*) from (\S+) port \d+.*)"
 
 ATTEMPT_COLUMNS = (
     "line_id",
@@ -41,7 +41,7 @@ def login_attempts(ssh_events: DataFrame) -> DataFrame:
     matched = with_groups(
         ssh_events.where(F.col("message").rlike("^(?i)(failed|accepted) ")),
         "message",
-        _ATTEMPT,
+        ATTEMPT_PATTERN,
         ["outcome", "auth_method", "invalid_account", "account", "client"],
     )
     return where_present(matched, "event_time").withColumns(

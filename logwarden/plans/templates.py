@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from logwarden.functions.rules import OTHER_ATTACK
 from logwarden.functions.text import WILDCARD, mask_variables
-from logwarden.functions.times import midnight
+from logwarden.functions.times import MONTHS, midnight
 from logwarden.operators.frames import materialize
 from logwarden.operators.skew import skew_join
 
@@ -22,6 +22,8 @@ from logwarden.operators.skew import skew_join
 _PATTERN_ID = ["log_source", "example_line_id"]
 # Cutting or gluing one word cannot make this many different ones.
 _MANY_VARIANTS = 50
+# A message's last word and the stamp of another line. A variable word swallows the month.
+_NEXT_LINE = rf"^(?:\S* ?(?i:{'|'.join(MONTHS)})|\Q{WILDCARD} {WILDCARD}\E) \Q{WILDCARD}\E"
 
 
 def mine_templates(
@@ -30,7 +32,8 @@ def mine_templates(
     """One row per log, lower-case ``template`` and ``fit``, each line counted under exactly one.
 
     A place is variable once ``fillers`` unlike words have stood in it. ``fit`` is EXACT, or
-    CUT_SHORT or RUNS_ON for the few lines that end before or after a common template does.
+    CUT_SHORT for lines that end before a common template does, or RUNS_ON for those in which
+    another line follows it. A message that adds words of its own gets its own template.
 
     A row is rare with at most ``rare_share`` of its log's lines, and new if it first arrived in
     the log's last ``new_days`` days. ``other_lines`` are those that no attack type describes.
@@ -201,6 +204,7 @@ def _with_fit(patterns: DataFrame, is_rare: Column) -> DataFrame:
         "log_source", initial.alias("initial"), words.alias("theirs"), "pattern", "line_count"
     )
     runs_on = F.size("own") > F.size("theirs")
+    tail = F.array_join(F.slice("own", F.size("theirs"), 3), " ")
     compared = F.slice("theirs", 1, F.size("own"))
 
     def agreement(word: Column, place: Column) -> Column:
@@ -214,7 +218,7 @@ def _with_fit(patterns: DataFrame, is_rare: Column) -> DataFrame:
     fit = F.when(runs_on, "RUNS_ON").otherwise("CUT_SHORT").alias("fit")
     fitted = (
         skew_join(rare, common, ["log_source", "initial"], spread_by=_PATTERN_ID)
-        .where(evidence >= 0)
+        .where((evidence >= 0) & (~runs_on | tail.rlike(_NEXT_LINE)))
         .groupBy(*_PATTERN_ID)
         .agg(F.max(F.struct(evidence, "line_count", "pattern", fit)).alias("best"))
     )

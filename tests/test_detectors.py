@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from logwarden.functions.rules import HDFS
 from logwarden.jobs import models
-from logwarden.plans import sketches
+from logwarden.operators.frames import materialize, small_frame
+from logwarden.plans import classifier, outliers, sketches
 from logwarden.queries.dataset import Dataset
 from logwarden.sources import tables
 from tests import support
@@ -55,6 +56,36 @@ def test_without_known_anomalies_every_score_is_zero(spark, warehouse, odd):
     assert set(tuples(scores.select("anomaly_score", "predicted_anomaly"))) == {(0.0, False)}
 
 
+def test_rare_faults_count_beside_hundreds_of_commoner_templates(spark):
+    # Each block has four of 600 ordinary templates, and the first 200 also one of ten faults.
+    templates = """array_compact(array_append(
+        transform(sequence(1, 4), n -> string(pmod(hash(id, n), 600))),
+        if(id < 200, concat('fault ', id % 10), NULL)))"""
+    events = spark.range(5_000).selectExpr(
+        "id AS block_id, 'INFO' AS log_level, 'a' AS sender_ip, '' AS message".split(", ")
+        + ["0 AS received_at", f"explode({templates}) AS template"]
+    )
+    label = (F.col("block_id") < 200).cast("int")
+    blocks = materialize(classifier.block_traits(events).withColumn("is_truly_anomaly", label))
+    model = classifier.BlockClassifier.fit(blocks.where("block_id BETWEEN 50 AND 4000"))
+    quality = classifier.evaluate(model.score(blocks.where("block_id NOT BETWEEN 50 AND 4000")))
+    assert quality.f1 >= 0.6 and quality.roc_area >= 0.8
+
+
+def test_residuals_are_exact_with_thousands_of_templates(spark):
+    counts = np.random.default_rng(2).poisson(0.03, (200, 4_500))
+    rows = [(f"{b:03}", f"t{t}") for b, t in zip(*counts.nonzero()) for _ in range(counts[b, t])]
+    found = outliers.subspace_outliers(small_frame(spark, rows, "block_id string, template string"))
+    found = found.toPandas().sort_values("block_id")
+
+    vectors = np.log1p(counts)
+    left, singular, _ = np.linalg.svd(vectors - vectors.mean(0), full_matrices=False)
+    kept = 1 + int((np.cumsum(singular**2) < 0.95 * (singular**2).sum()).sum())
+    residuals = ((left * singular)[:, kept:] ** 2).sum(1)
+    assert set(found.component_count) == {kept}
+    assert found.residual.to_numpy() == pytest.approx(residuals, abs=1e-8)
+
+
 def test_residuals_equal_those_of_an_exact_decomposition(result, folder):
     counts = by_sql("block_template_counts", folder).to_pandas()
     wide = counts.pivot(index="block_id", columns="template", values="event_count").fillna(0)
@@ -129,6 +160,19 @@ def test_damaged_lines_neither_blur_a_template_nor_count_as_new_ones(result, tmp
     ]
 
 
+def test_a_new_message_that_extends_a_common_one_is_singled_out(result, tmp_path):
+    usual = "Connection closed by 10.0.0.9"
+    run_together = f"{usual}Jan 10 12:00:00 gate sshd[7]: hello"
+    messages = [usual] * 50 + [f"{usual} after heap corruption", run_together]
+    lines = numbered(syslog_line(at(0), message) for message in messages)
+    found = result("syslog_template_mining", support.write_folder(tmp_path, ssh_lines=lines))
+    assert set(tuples(found.select(["template", "fit", "needs_a_look"]))) == {
+        ("connection closed by <*>", "EXACT", True),
+        ("connection closed by <*>", "RUNS_ON", False),
+        ("connection closed by <*> after heap corruption", "EXACT", True),
+    }
+
+
 def test_few_attackers_are_counted_exactly(result, folder):
     found = result("distinct_attackers_approx", folder)
     assert_same_rows(found, by_sql("distinct_attackers", folder))
