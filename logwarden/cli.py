@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logwarden.functions.rules import HDFS, LINUX, SSH
 from logwarden.jobs import archive, detection, ingest, labels, marts, models, publishing
+from logwarden.plans.sketches import attackers_to_date
 from logwarden.queries import blocks, clusters, hosts, loading, logins, sources, streams
 from logwarden.sources import tables
 from logwarden.sources.database import Database
+from logwarden.sources.lines import read_lines
 from logwarden.sources.warehouse import Warehouse
 from logwarden.streaming import alerts
 from logwarden.streaming import ingest as live_ingest
@@ -43,6 +45,7 @@ _STREAMS = {
 }
 # These need their lines in order of arrival.
 _BACKFILLS = ("distinct-lines", "bursts", "logins", "stalled-writes")
+_EVERY_HELP = "such as '1 minute'; default: catch up and stop"
 
 _INPUTS = {
     "ssh": "the SSH log",
@@ -72,6 +75,12 @@ def refresh_ssh(warehouse: Warehouse, args: Arguments) -> None:
     ingest.refresh_ssh(warehouse, args.ssh)
 
 
+def refresh_ssh_database(warehouse: Warehouse, args: Arguments) -> None:
+    """Empty and refill the SSH table of the database, keeping its views and grants."""
+    lines, database = read_lines(warehouse.spark, args.ssh), Database.from_settings(warehouse.spark)
+    publishing.refresh_ssh_table(lines, database, args.to)
+
+
 def quarantine(warehouse: Warehouse, args: Arguments) -> None:
     """Store the lines that the parsers drop."""
     ingest.quarantine(warehouse, _all_logs(args))
@@ -99,6 +108,11 @@ def merge_day(warehouse: Warehouse, args: Arguments) -> None:
     marts.merge_day(warehouse, args.ssh, args.linux, args.day)
 
 
+def merge_sketches(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """Merge one finished day into the attacker sketches, and show the attackers so far."""
+    return attackers_to_date(marts.merge_sketch_day(warehouse, args.ssh, args.linux, args.day))
+
+
 def cluster_sources(warehouse: Warehouse, _args: Arguments) -> None:
     """Cluster the stored source mart."""
     models.cluster_sources(warehouse)
@@ -140,15 +154,20 @@ def prepare_scoring(warehouse: Warehouse, args: Arguments) -> None:
 
 
 def stream(warehouse: Warehouse, args: Arguments) -> None:
-    """Run a streaming job on folders in which Parquet files of lines land."""
+    """Run a streaming job on folders of Parquet lines or, given as text:FOLDER, of log text."""
     start_job, inputs = _STREAMS[args.job]
     paths = [getattr(args, name) for name in inputs if name != "labels"]
+    options = {name: value for name, value in vars(args).items() if name in ("labels", "fan_out")}
     if getattr(args, "backfill", False):
-        backfill(warehouse, start_job, paths)
+        backfill(warehouse, start_job, paths, **options)
         return
     lines = (stream_lines(warehouse.spark, path) for path in paths)
-    fixed = [args.labels] if "labels" in inputs else []
-    start_job(warehouse, *lines, *fixed, interval=args.every).awaitTermination()
+    start_job(warehouse, *lines, interval=args.every, **options).awaitTermination()
+
+
+def watch_folders(warehouse: Warehouse, args: Arguments) -> None:
+    """Load each log text file that lands in the three folders into typed rows."""
+    live_ingest.ingest_log_folders(warehouse, _all_logs(args), args.every).awaitTermination()
 
 
 def close_stalled_writes(warehouse: Warehouse, args: Arguments) -> DataFrame:
@@ -165,7 +184,7 @@ def query(warehouse: Warehouse, args: Arguments) -> DataFrame:
 def publish(warehouse: Warehouse, args: Arguments) -> None:
     """Copy a table to the database named by spark.logwarden.jdbc.url, .user and .password."""
     database = Database.from_settings(warehouse.spark)
-    publishing.publish(warehouse.read(args.table), database, args.to or args.table)
+    publishing.publish(warehouse.read(args.table), database, args.to or args.table, args.keep_table)
 
 
 def fetch(warehouse: Warehouse, args: Arguments) -> None:
@@ -216,15 +235,19 @@ def build_parser() -> argparse.ArgumentParser:
     command(load_syslog, "ssh", "linux")
     command(load_hdfs, "hdfs", "labels")
     command(refresh_ssh, "ssh")
+    command(refresh_ssh_database, "ssh").add_argument(
+        "--to", default=tables.RAW_SYSLOG[SSH], help="the name in the database"
+    )
     command(quarantine, "ssh", "linux", "hdfs")
     command(archive_logs, "ssh", "linux", "hdfs").add_argument(
         "--load-id", required=True, help="names the delivery, which is archived only once"
     )
     command(correct_labels, "files")
     command(build_mart)
-    command(merge_day, "ssh", "linux").add_argument(
-        "--day", required=True, type=date.fromisoformat, help="the day of arrival, as YYYY-MM-DD"
-    )
+    for daily in (merge_day, merge_sketches):
+        command(daily, "ssh", "linux").add_argument(
+            "--day", required=True, type=date.fromisoformat, help="the day of arrival, YYYY-MM-DD"
+        )
     command(cluster_sources)
     command(cluster_blocks)
     command(refit_sources).add_argument(
@@ -236,11 +259,15 @@ def build_parser() -> argparse.ArgumentParser:
 
     jobs = command(stream).add_subparsers(dest="job", required=True, metavar="JOB")
     for name, (start_job, inputs) in _STREAMS.items():
-        pace = _add_command(jobs, name, start_job, inputs).add_mutually_exclusive_group()
-        pace.add_argument("--every", help="such as '1 minute'; default: catch up and stop")
+        job = _add_command(jobs, name, start_job, inputs)
+        if name == "logins":
+            job.add_argument("--fan-out", type=int, help="tasks per busy address; fixed once set")
+        pace = job.add_mutually_exclusive_group()
+        pace.add_argument("--every", help=_EVERY_HELP)
         if name in _BACKFILLS:
             pace.add_argument("--backfill", action="store_true", help="the files are in any order")
     command(close_stalled_writes, "hdfs")
+    command(watch_folders, "ssh", "linux", "hdfs").add_argument("--every", help=_EVERY_HELP)
 
     analyses = command(query).add_subparsers(dest="name", required=True, metavar="NAME")
     for name, analysis in QUERIES.items():
@@ -250,6 +277,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     publisher = command(publish)
     publisher.add_argument("--to", help="the name in the database; default: the same")
+    publisher.add_argument(
+        "--keep-table", action="store_true", help="empty the table instead of dropping it"
+    )
     fetcher = command(fetch)
     fetcher.add_argument("--source", help="a name, or '(SELECT ...) alias'; default: the same")
     fetcher.add_argument(

@@ -26,11 +26,8 @@ def trim(text: Column | str) -> Column:
 
 
 def anchored(pattern: str) -> str:
-    """Make ``pattern`` match the whole of a trimmed text, its dot excluding only line feed.
-
-    Skipping the white space in the same match is cheaper than copying the text without it.
-    """
-    return rf"(?d)\A\s*+(?:{pattern})(?<!\s)\s*+\z"
+    """Make ``pattern`` match the whole of a trimmed text, its dot excluding only line feed."""
+    return rf"(?d)\A(?:{pattern})\z"
 
 
 def first_match(text: Column | str, pattern: str, group: int = 0) -> Column:

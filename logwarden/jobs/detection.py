@@ -29,11 +29,15 @@ class Report:
     accuracy: DataFrame | None = None
 
     def logged(self) -> "Report":
-        """Write the report, which has a few rows by construction, to the log."""
+        """Compute the report, which has a few rows by construction, and write it to the log."""
+        computed = {}
         for part, rows in vars(self).items():
-            for row in rows.collect() if rows is not None else ():
-                logger.info("%s: %s", part, row.asDict())
-        return self
+            if rows is not None:
+                table = rows.toArrow()
+                for row in table.to_pylist():
+                    logger.info("%s: %s", part, row)
+                computed[part] = rows.sparkSession.createDataFrame(table, rows.schema)
+        return Report(**computed)
 
 
 def detect_sources(warehouse: Warehouse, ssh_lines: Input, linux_lines: Input) -> Report:

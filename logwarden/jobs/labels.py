@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logwarden.operators.frames import rereadable
+from logwarden.operators.frames import materialize, rereadable
 from logwarden.plans import labels
 from logwarden.sources import tables
 from logwarden.sources.files import read_label_files
@@ -32,17 +32,20 @@ def apply_corrections(warehouse: Warehouse, files: Input) -> DataFrame:
     """Upsert label files into the label table and the raw HDFS rows, and return what changed.
 
     All changes are worked out against the label table, which is replaced last. A run that stops
-    earlier therefore finds the same changes when it is repeated.
+    earlier therefore finds the same changes when it is repeated. Of the HDFS table, only the files
+    that hold a row of a changed block are written anew.
     """
     log_rows = warehouse.read(tables.RAW_HDFS)
     merged = labels.merge_corrections(
         warehouse.read(tables.BLOCK_LABELS), import_label_files(warehouse, files)
     )
-    warehouse.replace(tables.LABEL_CHANGES, labels.with_flipped_rows(merged, log_rows))
+    warehouse.replace(tables.LABEL_CHANGES, labels.with_flipped_rows(materialize(merged), log_rows))
     changes = warehouse.read(tables.LABEL_CHANGES)
 
     changed = changes.where(F.col("merge_action") != "UNCHANGED")
     if not changed.isEmpty():
-        warehouse.replace(tables.RAW_HDFS, labels.relabel(log_rows, changed))
+        places = labels.rows_of_blocks(log_rows, changed, F.col("_metadata.file_name"))
+        touched = {name for (name,) in places.select("file_name").distinct().collect()}
+        warehouse.rewrite(tables.RAW_HDFS, touched, lambda rows: labels.relabel(rows, changed))
         warehouse.replace(tables.BLOCK_LABELS, changes.select("block_id", "label", "is_anomaly"))
     return changes

@@ -1,14 +1,16 @@
-"""Building the source mart, and keeping it current day by day."""
+"""Building the source mart and the attacker sketches, and keeping them current day by day."""
 
 import logging
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from logwarden.plans import candidates, sketches
-from logwarden.plans.staging import stage_both
+from logwarden.plans.staging import stage_both, syslog_events
 from logwarden.sources import tables
-from logwarden.sources.lines import Input, read_lines, received_before, received_on
+from logwarden.sources.lines import Input, read_dated_lines, received_before, received_on
 from logwarden.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -23,39 +25,62 @@ def build_candidates(
     return warehouse.read(tables.CANDIDATES)
 
 
+def _staged(warehouse: Warehouse, ssh_lines: Input, linux_lines: Input) -> DataFrame:
+    return stage_both(*(read_dated_lines(warehouse.spark, log) for log in (ssh_lines, linux_lines)))
+
+
+def _start_daily(warehouse: Warehouse, name: str, rows: DataFrame, before: date) -> None:
+    warehouse.replace(name, rows, {"built_before": before.isoformat(), "merged_days": []})
+
+
+def _merge_once(
+    warehouse: Warehouse, name: str, day: date, merge: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Replace a daily table by ``merge`` of itself, unless it already holds ``day``.
+
+    The list of merged days becomes current together with the rows, so a day is either in both or
+    in neither, and merging it again does nothing. Days may come in any order.
+    """
+    stored, notes = warehouse.read(name), warehouse.snapshot(name).notes
+    if day.isoformat() < notes["built_before"] or day.isoformat() in notes["merged_days"]:
+        logger.info("%s already holds %s", name, day)
+        return stored
+    merged_days = sorted([*notes["merged_days"], day.isoformat()])
+    warehouse.replace(name, merge(stored), {**notes, "merged_days": merged_days})
+    return warehouse.read(name)
+
+
 def start_daily_candidates(
     warehouse: Warehouse, ssh_lines: Input, linux_lines: Input, before: date
 ) -> None:
     """Store the mart of all lines received before a day, as the base for :func:`merge_day`."""
-    ssh, linux = (
-        received_before(read_lines(warehouse.spark, lines), before)
-        for lines in (ssh_lines, linux_lines)
-    )
-    mart = candidates.anomaly_candidates(stage_both(ssh, linux))
-    notes = {"built_before": before.isoformat(), "merged_days": []}
-    warehouse.replace(tables.DAILY_CANDIDATES, mart, notes)
+    earlier = received_before(_staged(warehouse, ssh_lines, linux_lines), before)
+    _start_daily(warehouse, tables.DAILY_CANDIDATES, candidates.anomaly_candidates(earlier), before)
 
 
 def merge_day(warehouse: Warehouse, ssh_lines: Input, linux_lines: Input, day: date) -> DataFrame:
-    """Add the lines received on one finished day to the daily mart, and return the mart.
+    """Add the lines received on one finished day to the daily mart, once, and return the mart."""
+    counts = candidates.count_groups(received_on(_staged(warehouse, ssh_lines, linux_lines), day))
+    return _merge_once(
+        warehouse, tables.DAILY_CANDIDATES, day, lambda mart: candidates.merge_counts(mart, counts)
+    )
 
-    The list of merged days becomes current together with the counts, so a day is either in both
-    or in neither, and merging it again does nothing. Days may come in any order.
-    """
-    name = tables.DAILY_CANDIDATES
-    mart = warehouse.read(name)
-    notes = warehouse.snapshot(name).notes
-    if day.isoformat() < notes["built_before"] or day.isoformat() in notes["merged_days"]:
-        logger.info("%s already holds %s", name, day)
-        return mart
 
-    ssh, linux = (
-        received_on(read_lines(warehouse.spark, lines), day) for lines in (ssh_lines, linux_lines)
+def merge_sketch_day(
+    warehouse: Warehouse, ssh_lines: Input, linux_lines: Input, day: date
+) -> DataFrame:
+    """Add the lines received on one finished day to the attacker sketches, once, and return them.
+
+    The first run also sketches the lines received before. Late lines go under their own date.
+    """
+    name, staged = tables.RUNNING_ATTACKER_SKETCHES, _staged(warehouse, ssh_lines, linux_lines)
+    earlier, added = (
+        sketches.daily_attacker_sketches(syslog_events(select(staged, day)))
+        for select in (received_before, received_on)
     )
-    merged = candidates.merge_counts(mart, candidates.count_groups(stage_both(ssh, linux)))
-    merged_days = sorted([*notes["merged_days"], day.isoformat()])
-    warehouse.replace(name, merged, {**notes, "merged_days": merged_days})
-    return warehouse.read(name)
+    if warehouse.snapshot(name) is None:
+        _start_daily(warehouse, name, earlier.withColumn("added_events", F.lit(0)), day)
+    return _merge_once(warehouse, name, day, lambda stored: sketches.merge_sketches(stored, added))
 
 
 def build_attacker_sketches(warehouse: Warehouse, events: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logwarden.functions.text import anchored
+from logwarden.functions.text import WHITE_SPACE, anchored, trim
 
 
 def _once(value: Column) -> Column:
@@ -40,14 +40,15 @@ class Layout:
     def matches(self, text: str) -> Column:
         """Whether the trimmed ``text`` has this layout; null for a null text."""
         usual = F.expr(_is_tidy_sql(text)) & F.col(text).rlike(rf"\A{self.usual_header}")
-        return F.when(usual, True).otherwise(F.col(text).rlike(anchored(self.pattern)))
+        return F.when(usual, True).otherwise(trim(text).rlike(anchored(self.pattern)))
 
     def with_fields(self, rows: DataFrame, text: str, keep_unmatched: bool = False) -> DataFrame:
         """Add the fields of ``text``. Other lines are dropped, or get nulls if kept."""
         tidy = _is_tidy_sql(text)
         header = rf"if({tidy}, regexp_extract({text}, r'\A{self.usual_header}', 0), '')"
         whole = f"r'{anchored(self.pattern)}'"
-        matches = f"{text} RLIKE {whole}"
+        trimmed = f"btrim({text}, string(X'{WHITE_SPACE.encode().hex()}'))"
+        matches = f"{trimmed} RLIKE {whole}"
 
         headed = rows.selectExpr("*", f"explode(array({header})) AS header")
         if not keep_unmatched:
@@ -55,7 +56,7 @@ class Layout:
         cuts = {**self.cuts, "message": f"string(substring(binary({text}), length(header) + 1))"}
         fields = (
             f"CASE WHEN header != '' THEN {cut}"
-            f" WHEN {matches} THEN regexp_extract({text}, {whole}, {group}) END AS {name}"
+            f" WHEN {matches} THEN regexp_extract({trimmed}, {whole}, {group}) END AS {name}"
             for group, (name, cut) in enumerate(cuts.items(), 1)
         )
         return headed.selectExpr("* EXCEPT (header)", *fields)
@@ -69,7 +70,7 @@ def with_groups(rows: DataFrame, text: str, pattern: str, names: Sequence[str])
     """
     first_group_last = [*range(2, len(names) + 1), 1]
     joined = F.regexp_replace(
-        text, anchored(pattern) + "|(?s:.+)", "\n".join(f"${n}" for n in first_group_last)
+        trim(text), anchored(pattern) + "|(?s:.+)", "\n".join(f"${n}" for n in first_group_last)
     )
     split = rows.withColumn("_groups", _once(F.split(joined, "\n", len(names))))
     groups = {name: F.get("_groups", first_group_last.index(n)) for n, name in enumerate(names, 1)}

@@ -9,8 +9,6 @@ from pyspark.sql.types import StructType
 
 from logwarden.sources.folders import scratch_path
 
-_MB = 1 << 20
-
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared scratch folder and read them from there.
@@ -60,17 +58,6 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def on_all_cores(lines: DataFrame, stream_bytes: int = 0) -> DataFrame:
-    """Deal out lines that are worth parsing in parallel but too few to be read that way.
-
-    Spark reads at least 4 MB per task, which is seconds of parsing. Larger inputs are left as
-    they are, and so is a stream unless its size is given.
-    """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    size = stream_bytes if lines.isStreaming else estimated_bytes(lines)
-    return lines.repartition(cores, "line_id") if _MB < size < 2 * cores * _MB else lines
-
-
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A handful of rows as a DataFrame, built without starting Python workers."""
     struct = StructType.fromDDL(schema)

@@ -18,7 +18,7 @@ def sender_quality(lines_by_source: Mapping[str, DataFrame]) -> DataFrame:
         events_of(lines, log_source, keep_unparsed=True).select(
             "log_source",
             "sender_ip",
-            "raw_line",
+            F.unhex(F.sha2("raw_line", 256)).alias("digest"),
             F.col("message").isNotNull().alias("parsed"),
             "event_time",
             "received_at",
@@ -31,7 +31,7 @@ def sender_quality(lines_by_source: Mapping[str, DataFrame]) -> DataFrame:
         .agg(
             F.count("*").alias("lines_read"),
             F.count_if("parsed").alias("lines_parsed"),
-            (F.count("raw_line") - F.count_distinct("raw_line")).alias("repeated_lines"),
+            (F.count("digest") - F.count_distinct("digest")).alias("repeated_lines"),
             F.count_if(F.col("parsed") & F.col("event_time").isNull()).alias("undated_lines"),
             F.count_if(arrived_late(F.col("event_time"), F.col("received_at"))).alias("late_lines"),
         )

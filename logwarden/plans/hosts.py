@@ -12,7 +12,7 @@ from logwarden.operators.sequences import with_history
 _SESSION = r"session (opened|closed) for user (\S+).*"
 
 # Kernel lines carry no pid, so the main parser drops them.
-_KERNEL_LINE = r"(\w{3}\s+\d+\s+[\d:]+)\s+(\S+)\s+kernel:\s+(.+)"
+_KERNEL_LINE = r"(\w{3}\s+\d+\s+[\d:]+)\s+(\S+)\s+kernel:\s++(.++)"
 # Phrases that name a kernel fault. The first one found decides.
 _FAULT_PHRASES = (
     ("panic", "PANIC"),

@@ -141,15 +141,22 @@ def merge_corrections(current: DataFrame, corrections: DataFrame) -> DataFrame:
 
 def with_flipped_rows(merged: DataFrame, labelled: DataFrame) -> DataFrame:
     """Add to :func:`merge_corrections` how many log rows of each block change ``is_anomaly``."""
-    row_counts = labelled.groupBy("block_id").agg(F.count("*").alias("log_rows"))
-    flips = F.col("is_anomaly") != rules.is_anomaly(F.col("previous_label"))
+    flipped = merged.where(F.col("is_anomaly") != rules.is_anomaly(F.col("previous_label")))
+    row_counts = rows_of_blocks(labelled, flipped).groupBy("block_id").count()
     return (
         merged.join(row_counts, "block_id", "left")
-        .withColumn("flipped_rows", F.coalesce(F.when(flips, F.col("log_rows")), F.lit(0)))
-        .drop("log_rows")
+        .withColumn("flipped_rows", F.coalesce("count", F.lit(0)))
+        .drop("count")
     )
 
 
+def rows_of_blocks(labelled: DataFrame, blocks: DataFrame, *more: Column) -> DataFrame:
+    """The ids, and ``more``, of the log rows that belong to the given blocks."""
+    narrow, wanted = labelled.select("block_id", "line_id", *more), blocks.select("block_id")
+    sample = sample_for_hot_keys(narrow)
+    return skew_join(narrow, wanted, ["block_id"], "semi", spread_by=["line_id"], sample=sample)
+
+
 def label_coverage(blocks: DataFrame, resolved: DataFrame) -> DataFrame:
     """How the blocks in the log and those in the label map cover each other."""
     coverage = (

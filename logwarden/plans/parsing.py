@@ -10,7 +10,6 @@ from logwarden.functions import rules
 from logwarden.functions.rules import HDFS, LINUX, SSH
 from logwarden.functions.text import decode_utf8, split_lines, trim
 from logwarden.operators.extract import Layout
-from logwarden.operators.frames import on_all_cores
 
 # How the fields lie in a header such as "Jan  5 09:14:02 web-17 sshd[4120]: ".
 _SYSLOG_CUTS = {
@@ -32,15 +31,16 @@ _USUAL_STAMP = r"\w{3} [ \d]\d \d\d:\d\d:\d\d"
 _NAME = "!-Z_-~"
 
 # The layout of a trimmed line in each log. A Linux process name may hold spaces and brackets, so
-# there it is the last "[pid]:" of the line that ends the header.
+# there it is the last "[pid]:" of the line that ends the header. It may even be a single blank, but
+# handing it more of the blanks before it would only repeat a failed search once for each.
 LAYOUTS = {
     SSH: Layout(
-        r"(\w{3}\s+\d+\s+[\d:]+)\s+(\S+)\s+(\S+)\[(\d+)\]:\s+(.+)",
+        r"(\w{3}\s+\d+\s+[\d:]+)\s+(\S+)\s+(\S+)\[(\d+)\]:\s++(.++)",
         rf"{_USUAL_STAMP} [{_NAME}]+ [{_NAME}]+\[\d+\]: (?!\s)",
         _SYSLOG_CUTS,
     ),
     LINUX: Layout(
-        r"(\w{3}\s+\d+\s+[\d:]+)\s+(\S+)\s+(.+)\[(\d+)\]:\s+(.+)",
+        r"(\w{3}\s+\d+\s+[\d:]+)\s+(\S+)\s+(?!\s\s)(.+)\[(\d+)\]:\s++(.++)",
         rf"{_USUAL_STAMP} [{_NAME}]+ (?!\s)[ {_NAME}]+\[\d+\]: (?!\s)(?=[^\]]*\z)",
         _SYSLOG_CUTS,
     ),
@@ -69,7 +69,7 @@ def parse_syslog(lines: DataFrame, log_source: str, keep_unparsed: bool = False)
 
     Lines that do not fit the layout are dropped, or kept with a null ``message``.
     """
-    fields = LAYOUTS[log_source].with_fields(on_all_cores(lines), "raw_line", keep_unparsed)
+    fields = LAYOUTS[log_source].with_fields(lines, "raw_line", keep_unparsed)
     return fields.withColumns(
         {
             "pid": F.col("pid").try_cast("bigint"),
@@ -86,7 +86,7 @@ def parse_hdfs(lines: DataFrame, keep_unparsed: bool = False) -> DataFrame:
 
     Lines that do not fit the layout are dropped, or kept with a null ``message``.
     """
-    fields = LAYOUTS[HDFS].with_fields(on_all_cores(lines), "raw_line", keep_unparsed)
+    fields = LAYOUTS[HDFS].with_fields(lines, "raw_line", keep_unparsed)
     return fields.withColumns(
         {
             "block_id": rules.block_id("message"),
@@ -124,23 +124,29 @@ def rejected_lines(lines_by_source: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, rejected)
 
 
-def file_lines(pieces: DataFrame) -> DataFrame:
-    """The numbered, trimmed lines in pieces of log files, and whether each one parses.
+def numbered_lines(pieces: DataFrame) -> DataFrame:
+    """Replace the ``file_bytes`` and ``lines_before`` of log files by ``line_no`` and ``raw_line``.
 
     Invalid bytes are dropped before the lines are split.
     """
-    lines = split_lines(decode_utf8(F.col("file_bytes")))
-    numbered = pieces.select(
-        "file_id", "log_source", "lines_before", F.posexplode(lines).alias("index", "line")
+    lines = F.posexplode(split_lines(decode_utf8(F.col("file_bytes")))).alias("index", "raw_line")
+    return (
+        pieces.select(*pieces.drop("file_bytes").columns, lines)
+        .withColumn("line_no", F.col("lines_before") + F.col("index") + 1)
+        .drop("lines_before", "index")
     )
+
+
+def file_lines(pieces: DataFrame) -> DataFrame:
+    """The numbered, trimmed lines in pieces of log files, and whether each one parses."""
     verdicts = (
-        F.when(F.col("log_source") == log_source, parses("line", log_source))
+        F.when(F.col("log_source") == log_source, parses("raw_line", log_source))
         for log_source in LAYOUTS
     )
-    return numbered.select(
+    return numbered_lines(pieces).select(
         "file_id",
-        (F.col("lines_before") + F.col("index") + 1).alias("line_no"),
+        "line_no",
         "log_source",
-        trim("line").alias("line_text"),
+        trim("raw_line").alias("line_text"),
         F.coalesce(*verdicts, F.lit(False)).alias("parsed"),
     )

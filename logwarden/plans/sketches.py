@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logwarden.plans.attacks import attack_events
@@ -28,6 +28,30 @@ def daily_attacker_sketches(events: DataFrame) -> DataFrame:
     )
 
 
+def merge_sketches(stored: DataFrame, added: DataFrame) -> DataFrame:
+    """The daily sketches of both together, with the ``added_events`` that the second brought."""
+    both = stored.withColumn("added_events", F.lit(0)).unionByName(
+        added.withColumn("added_events", F.col("suspicious_events"))
+    )
+    return both.groupBy("log_source", "event_date").agg(
+        F.sum("suspicious_events").alias("suspicious_events"),
+        F.sum("added_events").alias("added_events"),
+        F.theta_union_agg("sources", _LOG_SKETCH_ENTRIES).alias("sources"),
+    )
+
+
+def attackers_to_date(sketches: DataFrame) -> DataFrame:
+    """Replace each sketch by its own distinct addresses and those of all logs up to its day.
+
+    The running union sees one row per log and day, however many lines there were.
+    """
+    so_far = F.theta_union_agg("sources", _LOG_SKETCH_ENTRIES).over(Window.orderBy("event_date"))
+    estimates = {"day_sources": F.col("sources"), "sources_to_date": so_far}
+    return sketches.withColumns(
+        {name: F.theta_sketch_estimate(sketch) for name, sketch in estimates.items()}
+    ).drop("sources")
+
+
 def _distinct(sketches: Column) -> Column:
     return F.theta_sketch_estimate(F.theta_union_agg(sketches, _LOG_SKETCH_ENTRIES))
 

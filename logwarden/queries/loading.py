@@ -1,13 +1,16 @@
 """Getting logs and labels in, and checking how that went."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from logwarden.functions.rules import HDFS, LINUX, SSH
-from logwarden.jobs import archive, ingest
+from logwarden.jobs import archive, ingest, publishing
 from logwarden.jobs import labels as label_jobs
 from logwarden.plans import blocks, delivery, labels, parsing, staging
 from logwarden.queries.dataset import Dataset
 from logwarden.sources import tables
+from logwarden.sources.database import Database
 from logwarden.sources.files import read_log_files
 from logwarden.sources.lines import last_received_day, received_before, received_on
 
@@ -48,6 +51,17 @@ def ssh_daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(tables.RAW_SYSLOG[SSH]).select(*parsing.SYSLOG_COLUMNS)
 
 
+def ssh_database_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Refill a database's SSH table on two days, and read it through a view made in between."""
+    database = Database.from_settings(spark, or_in_memory=True)
+    lines, table = Dataset(spark, folder).lines(SSH), f"ssh_logs_{uuid.uuid4().hex[:8]}"
+    publishing.refresh_ssh_table(received_before(lines, last_received_day(lines)), database, table)
+    database.execute(spark, f"CREATE VIEW {table}_view AS SELECT * FROM {table}")
+    publishing.refresh_ssh_table(lines, database, table)
+    shown = database.read(spark, f"{table}_view", publishing.integer_range(lines))
+    return shown.select(*parsing.SYSLOG_COLUMNS)
+
+
 def ssh_staging(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the SSH staging view, which adds attack type and time of day."""
     return _staged(Dataset(spark, folder), SSH)

@@ -90,6 +90,14 @@ def distinct_attackers_approx(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.attackers_by_day_and_week(daily)
 
 
+def attacker_summaries_daily_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the last day into the stored sketches, and estimate the distinct attackers so far."""
+    data = Dataset(spark, folder)
+    lines = data.lines(SSH), data.lines(LINUX)
+    stored = marts.merge_sketch_day(data.new_warehouse(), *lines, last_received_day(*lines))
+    return sketches.attackers_to_date(stored)
+
+
 def heavy_sources_approx(spark: SparkSession, folder: str) -> DataFrame:
     """The addresses behind at least a thousandth of all attacks, found in bounded memory."""
     return sketches.heavy_sources(Dataset(spark, folder).staged())

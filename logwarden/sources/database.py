@@ -3,9 +3,10 @@
 import logging
 import uuid
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from logwarden.sources.folders import runs_in_one_process
 from logwarden.sources.warehouse import RowCountError
@@ -61,21 +62,36 @@ class Database:
             reader = reader.options(partitionColumn=column, lowerBound=lowest, upperBound=highest)
         return reader.load()
 
-    def replace(self, table: str, rows: DataFrame, column_types: str | None = None) -> int:
+    def execute(self, spark: SparkSession, statement: str) -> None:
+        """Run a statement that returns no rows, after Spark has read or written this database."""
+        manager = getattr(spark.sparkContext._jvm, "java.sql.DriverManager")
+        with closing(manager.getConnection(self.url, self.user, self.password)) as connection:
+            connection.createStatement().execute(statement)
+
+    def replace(
+        self, table: str, rows: DataFrame, column_types: str | None = None, keep_table: bool = False
+    ) -> int:
         """Make ``rows`` the content of a table, and check that it holds as many as were sent.
 
+        With ``keep_table`` an existing table is emptied instead of dropped, so that its columns,
+        views and grants survive.
+
         A task whose executor is lost just after its commit inserts its rows twice. The check
         catches that, and the table is then written again.
         """
-        writer = rows.write.format("jdbc").options(**{"batchsize": 10_000} | self._options(table))
-        if column_types is not None:
-            writer = writer.option("createTableColumnTypes", column_types)
-
         sent = rows.count()
         for _ in range(_ATTEMPTS):
-            writer.mode("overwrite").save()
+            if keep_table:
+                self._writer(rows.limit(0), table, column_types).mode("ignore").save()
+                self.execute(rows.sparkSession, f"TRUNCATE TABLE {table}")
+            mode = "append" if keep_table else "overwrite"
+            self._writer(rows, table, column_types).mode(mode).save()
             counted = self.read(rows.sparkSession, f"(SELECT COUNT(*) AS n FROM {table}) counted")
             if (found := counted.first()[0]) == sent:
                 return sent
             logger.warning("%s: wrote %d rows, found %d", table, sent, found)
         raise RowCountError(f"{table}: wrote {sent} rows, found {found}")
+
+    def _writer(self, rows: DataFrame, table: str, column_types: str | None) -> DataFrameWriter:
+        writer = rows.write.format("jdbc").options(**{"batchsize": 10_000} | self._options(table))
+        return writer.option("createTableColumnTypes", column_types) if column_types else writer

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from logwarden.functions.rules import HDFS, LINUX, SSH
 from logwarden.functions.text import decode_utf8, split_lines
+from logwarden.operators.frames import materialize, rereadable
 from logwarden.operators.sequences import with_history
 from logwarden.sources.lines import Input, as_table, utc_wall_clock
 
@@ -20,7 +21,16 @@ def _folder_reader(spark: SparkSession) -> DataFrameReader:
     )
 
 
-def _file_columns() -> list[Column]:
+def _each_once(files: DataFrame) -> DataFrame:
+    """Drop the repeats of a file. They are found by id, so only their content is sorted."""
+    files = rereadable(files)
+    repeated = materialize(files.groupBy("file_id").count().where("count > 1").drop("count"))
+    single, copies = (files.join(repeated, "file_id", how) for how in ("left_anti", "left_semi"))
+    return single.union(copies.dropDuplicates(["file_id"]))
+
+
+def file_columns() -> list[Column]:
+    """The id, name and time of arrival of the file that a row was read from."""
     return [
         F.xxhash64("_metadata.file_path").alias("file_id"),
         F.col("_metadata.file_path").alias("file_name"),
@@ -41,13 +51,13 @@ def read_log_files(
     from_the_start = F.lit(0).cast("bigint").alias("lines_before")
     table = as_table(spark, source, LOG_FILE_SCHEMA)
     if table is not None:
-        return table.dropDuplicates(["file_id"]).select("*", from_the_start)
+        return _each_once(table).select("*", from_the_start)
 
     small = (
         _folder_reader(spark)
         .load(source, "binaryFile")
         .where(F.col("length") <= split_above)
-        .select(*_file_columns(), F.col("content").alias("file_bytes"), from_the_start)
+        .select(*file_columns(), F.col("content").alias("file_bytes"), from_the_start)
     )
     named = (
         F.when(F.col("file_name").rlike(f"(?i)/{name}[^/]*{below}$"), name)
@@ -67,7 +77,7 @@ def _split_large_files(spark: SparkSession, folder: str, split_above: int) -> Da
         .text(folder, lineSep="\n")
         .where(F.col("_metadata.file_size") > split_above)
         .select(
-            *_file_columns(),
+            *file_columns(),
             file_bytes.alias("file_bytes"),
             F.size(split_lines(decode_utf8(file_bytes))).alias("lines"),
             F.col("_metadata.file_block_start").alias("split"),
@@ -82,6 +92,6 @@ def read_label_files(spark: SparkSession, source: Input) -> DataFrame:
     """Label CSV files in :data:`LABEL_FILE_SCHEMA`, each once."""
     table = as_table(spark, source, LABEL_FILE_SCHEMA)
     if table is not None:
-        return table.dropDuplicates(["file_id"])
+        return _each_once(table)
     files = _folder_reader(spark).load(source, "binaryFile")
-    return files.select(*_file_columns(), decode_utf8(F.col("content")).alias("csv_text"))
+    return files.select(*file_columns(), decode_utf8(F.col("content")).alias("csv_text"))

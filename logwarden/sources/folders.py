@@ -43,6 +43,23 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(located)
 
 
+def move(spark: SparkSession, path: str, to: str) -> None:
+    """Rename a file or folder."""
+    system, located = _locate(spark, path)
+    if not system.rename(located, _locate(spark, to)[1]):
+        raise OSError(f"could not move {path} to {to}")
+
+
+@contextmanager
+def work_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder below ``parent``, removed if the block succeeds and else left to resume from."""
+    folder = f"{parent}/{uuid.uuid4().hex}"
+    system, located = _locate(spark, folder)
+    system.mkdirs(located)
+    yield folder
+    system.delete(located, True)
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """The names directly below ``path``; none if it does not exist."""
     system, located = _locate(spark, path)
@@ -71,7 +88,7 @@ def read_json(spark: SparkSession, path: str) -> dict | None:
 
 def create_json(spark: SparkSession, path: str, content: Mapping) -> None:
     """Create a small JSON file, which must not exist, so that readers see all of it or nothing."""
-    system, draft = _locate(spark, f"{path}.{uuid.uuid4().hex}")
+    system, draft = _locate(spark, f"{path.rpartition('/')[0]}/_{uuid.uuid4().hex}")
     stream = system.create(draft)
     try:
         stream.write(json.dumps(content).encode())

@@ -49,6 +49,16 @@ def read_lines(spark: SparkSession, source: Input) -> DataFrame:
     )
 
 
+def read_dated_lines(spark: SparkSession, source: Input) -> DataFrame:
+    """:func:`read_lines` for jobs that pick lines by their arrival, which refuses text files.
+
+    All lines of a text file arrive anew whenever it grows, so they would be counted again.
+    """
+    if as_table(spark, source, LINE_SCHEMA) is None:
+        raise ValueError(f"{source} is plain text, which does not say when each line arrived")
+    return read_lines(spark, source)
+
+
 def last_received_day(*line_tables: DataFrame) -> date:
     """The latest calendar date on which any of the lines arrived; today if there are none."""
     arrivals = reduce(DataFrame.union, (lines.select("received_at") for lines in line_tables))

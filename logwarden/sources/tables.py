@@ -11,6 +11,7 @@ STAGED_SYSLOG = {SSH: "staging.stg_ssh_logs", LINUX: "staging.stg_linux_logs"}
 CANDIDATES = "marts.mart_anomaly_candidates"
 DAILY_CANDIDATES = "marts.mart_anomaly_candidates_daily"
 ATTACKER_SKETCHES = "marts.daily_attacker_sketches"
+RUNNING_ATTACKER_SKETCHES = "marts.running_attacker_sketches"
 
 SOURCE_CLUSTERS = "ml.ml_anomaly_results"
 SOURCE_MODEL = "ml.source_model"
@@ -29,6 +30,7 @@ LABEL_CHANGES = "audit.label_changes"
 ARCHIVE = "archive.events"
 
 LIVE_SYSLOG = "live.syslog"
+LIVE_FILE_LINES = "live.log_file_lines"
 LIVE_CANDIDATES = "live.anomaly_candidates"
 LIVE_BLOCK_LABELS = "live.block_labels"
 LIVE_BLOCKS = "live.block_aggregate"

@@ -9,8 +9,8 @@ import logging
 import time
 import uuid
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +22,6 @@ from logwarden.sources.catalog import Catalog
 
 logger = logging.getLogger(__name__)
 
-_MOST_UPSERTS_BEFORE_MERGE = 32
-
 
 class RowCountError(RuntimeError):
     """A table does not hold as many rows as were written to it."""
@@ -33,7 +31,8 @@ class RowCountError(RuntimeError):
 class Snapshot:
     """One complete state of a table.
 
-    ``paths`` are a full copy of ``row_count`` rows and the upserts on ``keys`` made since.
+    Without ``keys``, the ``paths`` together hold its ``row_count`` rows. With them, the first is a
+    full copy of so many rows, and the others are the upserts made since.
     """
 
     paths: Sequence[str]
@@ -57,6 +56,7 @@ class Warehouse:
         self.root = folders.qualified(spark, str(root))
         self.run_id = run_id
         self.catalog = Catalog(spark, self.root, prefix)
+        self._listed: set[str] = set()
 
     def path(self, name: str) -> str:
         """The folder of ``layer.table``."""
@@ -68,7 +68,7 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         """The rows of a table, however it is written."""
         if snapshot := self.snapshot(name):
-            if len(snapshot.paths) > 1:
+            if snapshot.keys and len(snapshot.paths) > 1:
                 return self.spark.sql(_latest_rows_sql(snapshot))
             return self.spark.read.schema(snapshot.schema).parquet(*snapshot.paths)
         if schema := folders.read_json(self.spark, f"{self.path(name)}/_schema.json"):
@@ -94,22 +94,39 @@ class Warehouse:
         logger.info("%s now holds %d rows", name, row_count)
         return snapshot
 
+    def rewrite(
+        self, name: str, file_names: Collection[str], change: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Apply a row-by-row ``change`` to some files of a replaced table, and keep the others."""
+        current, files = self.snapshot(name), self.read(name).inputFiles()
+        paths = ("/".join([self.path(name), *file.split("/")[-2:]]) for file in sorted(files))
+        kept, touched = [], []
+        for path in paths:
+            (touched if path.rpartition("/")[2] in file_names else kept).append(path)
+        if touched:
+            rows = change(self.spark.read.schema(current.schema).parquet(*touched))
+            kept.append(self._write_new_folder(name, rows)[0])
+            self._make_current(name, replace(current, paths=kept, run_id=self.run_id))
+            self.register(name)
+
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert or replace ``rows``, one per key. Repeating the last upsert changes nothing.
 
-        Rewriting the table each time would cost as much as the table is large. The rows are put
-        beside the last full copy instead, and the catalog view ``name`` picks the newest per key.
-        They are merged into a new copy once they outweigh it or become many.
+        The rows are put beside the earlier ones, and the catalog view ``name`` picks the newest
+        per key. A folder is merged with the newer ones only once these outweigh it. So a row is
+        rewritten a logarithmic number of times, and small batches never rewrite a large table.
         """
         current = self.snapshot(name)
         path, row_count = self._write_new_folder(name, rows)
-        paths = [path] if current is None else [*current.paths, path]
-        row_count = row_count if current is None else current.row_count
+        paths = [*(current.paths if current else ()), path]
+        sizes = [folders.size_in_bytes(self.spark, path) for path in paths]
         snapshot = Snapshot(paths, rows.schema, row_count, list(keys), self.run_id, {})
-        if current is not None and self._worth_merging(paths):
-            merged = self.spark.sql(_latest_rows_sql(snapshot))
-            path, row_count = self._write_new_folder(name, merged)
-            snapshot = Snapshot([path], rows.schema, row_count, list(keys), self.run_id, {})
+        if outweighed := [at for at, size in enumerate(sizes) if size < sum(sizes[at + 1 :])]:
+            newest = _latest_rows_sql(replace(snapshot, paths=paths[outweighed[0] :]))
+            path, row_count = self._write_new_folder(name, self.spark.sql(newest))
+            paths = [*paths[: outweighed[0]], path]
+        row_count = current.row_count if len(paths) > 1 else row_count
+        snapshot = replace(snapshot, paths=paths, row_count=row_count)
         self._make_current(name, snapshot)
         self.catalog.replace_view(name, _latest_rows_sql(snapshot))
 
@@ -119,7 +136,8 @@ class Warehouse:
         """Add ``rows`` to a table, from which they are read back with their ``load_id``.
 
         Each attempt at a load has subfolders of its own and leaves a receipt when it is done.
-        Only the last finished attempt is read, so repeating a load doubles no row.
+        Only the last finished attempt is read, so repeating a load doubles no row. The catalog
+        lists the table as a view from its first row on.
         """
         if not str(load_id).replace("-", "").replace("_", "").isalnum():
             raise ValueError(f"a load id has only letters, digits, '-' and '_', not {load_id!r}")
@@ -127,7 +145,11 @@ class Warehouse:
         path = self.declare(name, rows.schema, in_loads=True)
         marked = rows.withColumn("load", F.lit(attempt))
         marked.write.mode("append").partitionBy(*partition_by, "load").parquet(path)
-        folders.make_folder(self.spark, f"{path}/_loads/{attempt}")
+        receipt = {"load_id": str(load_id), "attempt": attempt}
+        folders.create_json(self.spark, f"{self._receipts(name)}/{attempt}.json", receipt)
+        if name not in self._listed and self.spark.read.schema(marked.schema).parquet(path).head():
+            self.catalog.replace_view(name, self._finished_loads_sql(name, rows.schema))
+            self._listed.add(name)
 
     def declare(self, name: str, schema: StructType, in_loads: bool = False) -> str:
         """The folder of a table that only grows, made readable before it has any rows.
@@ -136,14 +158,14 @@ class Warehouse:
         """
         if in_loads:
             schema = StructType([*schema]).add("load", "string")
+            folders.make_folder(self.spark, self._receipts(name))
         if not folders.exists(self.spark, f"{self.path(name)}/_schema.json"):
             folders.create_json(self.spark, f"{self.path(name)}/_schema.json", schema.jsonValue())
         return self.path(name)
 
-    def loads(self, name: str) -> dict[str, str]:
-        """The ids of a table's finished loads, each with the attempt that counts."""
-        attempts = sorted(folders.children(self.spark, f"{self.path(name)}/_loads"))
-        return {attempt.split("@")[0]: attempt for attempt in attempts}
+    def loads(self, name: str) -> set[str]:
+        """The ids of a table's finished loads."""
+        return {file.split("@")[0] for file in folders.children(self.spark, self._receipts(name))}
 
     def snapshot(self, name: str) -> Snapshot | None:
         """The current state of a replaced or upserted table, or None if it was never written."""
@@ -167,16 +189,19 @@ class Warehouse:
         snapshot = self.snapshot(name)
         if snapshot is None:
             raise LookupError(f"there is no table {name} in {self.root}")
-        return self.catalog.point_table(name, snapshot.paths[0], snapshot.schema)
+        parts = self._parts(name, snapshot)
+        location = parts[0] if len(parts) == 1 else "{" + ",".join(parts) + "}"
+        return self.catalog.point_table(name, f"{self.path(name)}/{location}", snapshot.schema)
 
     def superseded(self, name: str) -> list[str]:
         """The folders of a table's earlier states, for the team's retention rules to act on."""
         snapshot = self.snapshot(name)
         if snapshot is None:
             return []
-        names = folders.children(self.spark, self.path(name))
-        paths = (f"{self.path(name)}/{folder}" for folder in names if folder.startswith("v"))
-        return sorted(path for path in paths if path < snapshot.paths[0])
+        in_use = {part.partition("/")[0] for part in self._parts(name, snapshot)}
+        unused = set(folders.children(self.spark, self.path(name))) - in_use
+        earlier = (folder for folder in unused if "v" < folder < max(in_use))
+        return sorted(f"{self.path(name)}/{folder}" for folder in earlier)
 
     def save_document(self, name: str, content: Mapping) -> None:
         """Store JSON values, such as a fitted model, as the next version of ``name``."""
@@ -206,16 +231,26 @@ class Warehouse:
 
     def _make_current(self, name: str, snapshot: Snapshot) -> None:
         entry = vars(snapshot) | {"schema": snapshot.schema.jsonValue()}
-        entry["folders"] = [path.rpartition("/")[2] for path in entry.pop("paths")]
-        self.save_document(name, entry)
+        del entry["paths"]
+        self.save_document(name, entry | {"folders": self._parts(name, snapshot)})
 
-    def _worth_merging(self, paths: Sequence[str]) -> bool:
-        copied, *upserted = (folders.size_in_bytes(self.spark, path) for path in paths)
-        return sum(upserted) > 2 * copied or len(upserted) > _MOST_UPSERTS_BEFORE_MERGE
+    def _parts(self, name: str, snapshot: Snapshot) -> list[str]:
+        return [path.removeprefix(f"{self.path(name)}/") for path in snapshot.paths]
+
+    def _receipts(self, name: str) -> str:
+        return f"{self.path(name)}.receipts"
 
     def _finished_loads_only(self, name: str, rows: DataFrame) -> DataFrame:
-        finished = rows.where(F.col("load").isin(list(self.loads(name).values())))
-        return finished.withColumn("load_id", F.substring_index("load", "@", 1)).drop("load")
+        receipts = self.spark.read.json(self._receipts(name), "load_id string, attempt string")
+        finished = receipts.groupBy("load_id").agg(F.max("attempt").alias("load"))
+        return rows.join(finished, "load").drop("load")
+
+    def _finished_loads_sql(self, name: str, schema: StructType) -> str:
+        columns = ", ".join(f"{f.name}::{f.dataType.simpleString()} {f.name}" for f in schema)
+        receipts = f"json.`{self._receipts(name)}`"
+        finished = f"SELECT load_id, max(attempt) AS load FROM {receipts} GROUP BY load_id"
+        source = f"parquet.`{self.path(name)}` JOIN ({finished}) USING (load)"
+        return f"SELECT {columns}, load_id FROM {source}"
 
 
 def _expect_rows(name: str, stored: DataFrame, written: int) -> None:
@@ -224,12 +259,18 @@ def _expect_rows(name: str, stored: DataFrame, written: int) -> None:
 
 
 def _latest_rows_sql(snapshot: Snapshot) -> str:
+    """The newest row per key. Only the upserts are sorted; the full copy is just filtered."""
     columns = ", ".join(snapshot.schema.names)
-    if len(snapshot.paths) == 1:
-        return f"SELECT {columns} FROM parquet.`{snapshot.paths[0]}`"
+    full_copy, *upserts = (f"parquet.`{path}`" for path in snapshot.paths)
+    if not upserts:
+        return f"SELECT {columns} FROM {full_copy}"
     versions = " UNION ALL ".join(
-        f"SELECT {columns}, {version} AS _version FROM parquet.`{path}`"
-        for version, path in enumerate(snapshot.paths)
+        f"SELECT {columns}, {version} AS _version FROM {upsert}"
+        for version, upsert in enumerate(upserts)
     )
     age = f"row_number() OVER (PARTITION BY {', '.join(snapshot.keys)} ORDER BY _version DESC)"
-    return f"SELECT {columns} FROM (SELECT *, {age} AS _age FROM ({versions})) WHERE _age = 1"
+    same_key = " AND ".join(f"copied.{key} <=> newer.{key}" for key in snapshot.keys)
+    return (
+        f"SELECT {columns} FROM {full_copy} copied ANTI JOIN ({versions}) newer ON {same_key}"
+        f" UNION ALL SELECT {columns} FROM (SELECT *, {age} _age FROM ({versions})) WHERE _age = 1"
+    )

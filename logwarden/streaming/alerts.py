@@ -1,5 +1,6 @@
 """Streams that raise alerts. They expect lines in order of arrival and use only on-time ones."""
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -37,6 +38,7 @@ _BURST_ABOVE = rules.RISK_THRESHOLDS["HIGH"]
 _LOGIN_LOOKBACK = HOUR
 # Time is part of the join key, so a login is not held against all of a large batch.
 _LOGIN_SLOT = 4 * HOUR
+_LOGIN_SETTINGS = "settings.login_alerts"
 LOGIN_ALERT_COLUMNS = (
     "login_line_id",
     "linux_line_id",
@@ -103,27 +105,26 @@ def alert_on_logins(
     ssh_lines: DataFrame,
     linux_lines: DataFrame,
     interval: str | None = None,
-    salts: int = 2,
+    fan_out: int | None = None,
 ) -> StreamingQuery:
     """Pair each SSH login with its client's suspicious Linux events of the hour before.
 
-    Either side can be hot, so each is cut into ``salts`` parts and every two parts meet in a cell
-    of their own. Raise it on a large cluster, but never across restarts: it is part of the state.
+    An address's Linux events are spread over ``fan_out`` cells and stored once each. The logins,
+    which are far fewer, go to every cell. The number is part of the state, so it is stored at the
+    first start, by default as the square root of the cores, and cannot be changed later.
     """
+    fan_out = _settled_fan_out(warehouse, fan_out)
     second = to_seconds("event_time")
-    own_part = F.pmod(F.hash("line_id"), F.lit(salts))
-    any_part = F.explode(F.lit(list(range(salts))))
     slots = F.array(*(floor_to(second - back, _LOGIN_SLOT) for back in (0, _LOGIN_LOOKBACK)))
 
     logins = with_timeliness(login_attempts(events_of(ssh_lines, SSH)).where("succeeded"))
     logins = (
         with_clock(logins.where(is_on_time()), name="login_clock")
         .withColumn("slot", F.explode(F.array_distinct(slots)))
-        .withColumn("other_part", any_part)
         .select(
             "client",
             "slot",
-            (own_part * salts + F.col("other_part")).alias("cell"),
+            F.explode(F.sequence(F.lit(0), F.lit(fan_out - 1))).alias("cell"),
             "login_clock",
             F.col("line_id").alias("login_line_id"),
             "account",
@@ -131,17 +132,13 @@ def alert_on_logins(
         )
     )
     attacks = with_timeliness(attack_events(events_of(linux_lines, LINUX)))
-    attacks = (
-        with_clock(attacks.where(is_on_time()), name="linux_clock")
-        .withColumn("other_part", any_part)
-        .select(
-            "source_ip",
-            floor_to(second, _LOGIN_SLOT).alias("linux_slot"),
-            (F.col("other_part") * salts + own_part).alias("linux_cell"),
-            "linux_clock",
-            F.col("line_id").alias("linux_line_id"),
-            "attack_type",
-        )
+    attacks = with_clock(attacks.where(is_on_time()), name="linux_clock").select(
+        "source_ip",
+        floor_to(second, _LOGIN_SLOT).alias("linux_slot"),
+        F.pmod(F.hash("line_id"), F.lit(fan_out)).alias("linux_cell"),
+        "linux_clock",
+        F.col("line_id").alias("linux_line_id"),
+        "attack_type",
     )
     pairs = logins.join(
         attacks,
@@ -157,6 +154,17 @@ def alert_on_logins(
     return runner.start_appending(warehouse, tables.LIVE_LOGIN_ALERTS, alerts, interval)
 
 
+def _settled_fan_out(warehouse: Warehouse, wanted: int | None) -> int:
+    settings = warehouse.load_document(_LOGIN_SETTINGS)
+    if settings is None:
+        default = math.isqrt(warehouse.spark.sparkContext.defaultParallelism)
+        settings = {"fan_out": max(wanted or default, 1)}
+        warehouse.save_document(_LOGIN_SETTINGS, settings)
+    if wanted not in (None, settings["fan_out"]):
+        raise ValueError(f"this job's state was built with a fan-out of {settings['fan_out']}")
+    return settings["fan_out"]
+
+
 def _write_windows(hdfs_lines: DataFrame) -> DataFrame:
     """What each machine did for each block in windows of twice the deadline, sliding by half.
 
@@ -216,23 +224,28 @@ def alert_on_stalled_writes(
 ) -> StreamingQuery:
     """Alert on blocks with fewer than three replicas ten minutes after their first allocation.
 
-    A block is judged when the watermark passes its window, whether or not it logs again.
+    A block is judged when the watermark passes its window, whether or not it logs again. Which
+    blocks were allocated before is looked up by key in the stream's state, so no batch reads the
+    stored history.
     """
+    windows = _write_windows(hdfs_lines)
+    newcomers = windows.where(F.col("allocated").isNotNull()).select("block_id").dropDuplicates()
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        closed, measures = materialize_and_measure(batch, allocations=F.count("allocated"))
+        rows, measures = materialize_and_measure(batch, allocations=F.count("allocated"))
         if not measures["allocations"]:
             return
-        warehouse.append(tables.LIVE_ALLOCATIONS, _judge(closed), batch_id)
-        judged = warehouse.read(tables.LIVE_ALLOCATIONS)
-        just_now = F.col("load_id") == str(batch_id)
-        stalled = _stalled(judged.where(just_now).drop("load_id"), judged.where(~just_now))
+        closed, new = rows.where(F.isnotnull("window")), rows.where(F.isnull("window"))
+        verdicts = materialize(_judge(closed).join(new.select("block_id"), "block_id", "left_semi"))
+        warehouse.append(tables.LIVE_ALLOCATIONS, verdicts, batch_id)
+        stalled = verdicts.where(F.col("stored_nodes") < REPLICAS)
         warehouse.append(tables.LIVE_STALLED_WRITES, stalled, batch_id)
 
     for name in (tables.LIVE_ALLOCATIONS, tables.LIVE_STALLED_WRITES):
         warehouse.declare(name, StructType.fromDDL(_VERDICT_SCHEMA), in_loads=True)
+    both = windows.unionByName(newcomers, allowMissingColumns=True)
     return runner.start_on_closed_windows(
-        warehouse, tables.LIVE_STALLED_WRITES, _write_windows(hdfs_lines), write, interval
+        warehouse, tables.LIVE_STALLED_WRITES, both, write, interval
     )
 
 

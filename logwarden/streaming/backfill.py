@@ -1,8 +1,8 @@
 """Running a job that needs its lines in order of arrival over history stored in any order."""
 
 import math
-import uuid
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from functools import reduce
 
 from pyspark.ml.feature import Bucketizer
@@ -18,52 +18,74 @@ from logwarden.streaming.runner import batch_bytes, stream_lines
 
 
 def backfill(
-    warehouse: Warehouse, start_job: Callable[..., StreamingQuery], paths: Sequence[str]
+    warehouse: Warehouse, start_job: Callable[..., StreamingQuery], paths: Sequence[str], **options
 ) -> None:
     """Run ``start_job`` to the end of the Parquet lines at ``paths``, one for each of its inputs.
 
-    Order within a batch does not matter, so history that fits into one is streamed where it
-    lies. More is first cut into batches by time of arrival, so that the job holds no more state
-    than it would live. A backfill that stopped goes on where it was, and afterwards the job can
-    go on live from a folder that holds only later lines.
+    The lines are copied into batches by time of arrival, and these are handed one by one to a
+    single running query, so that it holds no more state than it would live. The copy is removed at
+    the end. A backfill that stopped goes on where it was, and then leaves the earlier run's copy.
+
+    Afterwards the job can go on, live or by another backfill, with lines that arrived later.
+    Other lines are refused, because the job has already forgotten their time.
     """
-    name = f"backfill.{start_job.__name__}"
-    progress = warehouse.load_document(name)
-    if progress is None:
-        progress = _prepare(warehouse.spark, paths, f"{warehouse.path(name)}/{uuid.uuid4().hex}")
-        warehouse.save_document(name, progress)
+    spark, name = warehouse.spark, f"backfill.{start_job.__name__}"
+    inputs = [[folders.qualified(spark, p), folders.size_in_bytes(spark, p)] for p in paths]
+    progress = warehouse.load_document(name) or {"inputs": None, "done": 0, "batches": 0}
+    with ExitStack() as cleanup:
+        if progress["inputs"] != inputs:
+            if progress["done"] < progress["batches"]:
+                raise ValueError(f"first finish the backfill from {progress['inputs']}")
+            lines = _numbered_inputs(spark, paths)
+            until = _last_arrival(lines, after=progress.get("until"))
+            folder = cleanup.enter_context(folders.work_folder(spark, warehouse.path(name)))
+            wanted = math.ceil(sum(size for _, size in inputs) / batch_bytes(spark))
+            batches = _write_batches(lines, max(wanted, 1), f"{folder}/waiting")
+            progress = dict(inputs=inputs, folder=folder, until=until, batches=batches, done=0)
+            warehouse.save_document(name, progress)
+        if progress["done"] == progress["batches"]:
+            return
+
+        waiting, handed_over = (f"{progress['folder']}/{part}" for part in ("waiting", "handed"))
+        folders.make_folder(spark, handed_over)
+        watched = (f"{handed_over}/*/input={number}" for number in range(len(paths)))
+        streams = (stream_lines(spark, path, all_at_once=True) for path in watched)
+        query = start_job(warehouse, *streams, interval="0 seconds", **options)
+        cleanup.callback(query.stop)
+        for batch in range(progress["done"], progress["batches"]):
+            if folders.exists(spark, f"{waiting}/batch={batch}"):
+                folders.move(spark, f"{waiting}/batch={batch}", f"{handed_over}/{batch}")
+            query.processAllAvailable()
+            warehouse.save_document(name, progress | {"done": batch + 1})
 
-    for batch in range(progress["done"], progress["batches"]):
-        if progress["copy"] is not None:
-            paths = [f"{progress['copy']}/input={n}/batch={batch}" for n in range(len(paths))]
-        streams = (stream_lines(warehouse.spark, path, all_at_once=True) for path in paths)
-        start_job(warehouse, *streams).awaitTermination()
-        warehouse.save_document(name, progress | {"done": batch + 1})
+
+def _numbered_inputs(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    numbered = (
+        read_lines(spark, f"parquet:{path}").withColumn("input", F.lit(number))
+        for number, path in enumerate(paths)
+    )
+    return reduce(DataFrame.unionByName, numbered).withColumn("second", to_seconds("received_at"))
 
 
-def _prepare(spark: SparkSession, paths: Sequence[str], folder: str) -> dict:
-    """The record of a backfill about to begin, with its ``copy`` in ``folder`` if it needs one."""
-    size = sum(folders.size_in_bytes(spark, path) for path in paths)
-    if size <= batch_bytes(spark):
-        return {"copy": None, "batches": 1, "done": 0}
-    tables = [read_lines(spark, f"parquet:{path}") for path in paths]
-    batches = _write_batches(tables, math.ceil(size / batch_bytes(spark)), folder)
-    return {"copy": folder, "batches": batches, "done": 0}
+def _last_arrival(lines: DataFrame, after: str | None) -> str | None:
+    """When the last line arrived, provided that the first did ``after`` the given time."""
+    first, last = lines.agg(*(end("received_at").cast("string") for end in (F.min, F.max))).first()
+    if first and after and first <= after:
+        raise ValueError(f"these lines begin at {first}, but the job has been run up to {after}")
+    return last or after
 
 
-def _write_batches(tables: Sequence[DataFrame], wanted: int, folder: str) -> int:
+def _write_batches(lines: DataFrame, wanted: int, folder: str) -> int:
     """Copy the lines, in one pass, into about equal spans of arrival; return their number."""
-    numbered = (lines.withColumn("input", F.lit(n)) for n, lines in enumerate(tables))
-    lines = reduce(DataFrame.unionByName, numbered).withColumn("second", to_seconds("received_at"))
-    cuts = lines.approxQuantile("second", [n / wanted for n in range(1, wanted)], 0.1 / wanted)
-    splits = [-math.inf, *sorted(set(cuts) or {0.0}), math.inf]
+    starts = lines.approxQuantile("second", [n / wanted for n in range(wanted)], 0.1 / wanted)
+    splits = [-math.inf, *sorted(set(starts) or {0.0}), math.inf]
     (
         Bucketizer(splits=splits, inputCol="second", outputCol="batch")
         .transform(lines)
-        .withColumn("batch", F.col("batch").cast("int"))
+        .withColumn("batch", F.greatest(F.col("batch").cast("int") - 1, F.lit(0)))
         .drop("second")
-        .hint("rebalance", "input", "batch")
-        .write.partitionBy("input", "batch")
+        .hint("rebalance", "batch", "input")
+        .write.partitionBy("batch", "input")
         .parquet(folder)
     )
-    return len(splits) - 1
+    return len(splits) - 2

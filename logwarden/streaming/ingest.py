@@ -1,13 +1,16 @@
 """Streams that store lines: all of them staged, or each distinct SSH line once."""
 
+from collections.abc import Mapping
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logwarden.functions.rules import SSH
+from logwarden.functions.rules import HDFS, SSH
 from logwarden.functions.times import HOUR, floor_to, from_seconds, to_seconds
 from logwarden.jobs.ingest import stamped
-from logwarden.plans.parsing import DELIVERY_COLUMNS, rejection_reason
+from logwarden.plans.parsing import DELIVERY_COLUMNS, parse_hdfs, parse_syslog, rejection_reason
 from logwarden.plans.staging import STAGED_COLUMNS, stage_both, stage_lines, syslog_events
 from logwarden.sources import tables
 from logwarden.sources.warehouse import Warehouse
@@ -37,6 +40,20 @@ def ingest_syslog(
     )
 
 
+def ingest_log_folders(
+    warehouse: Warehouse, folders_by_source: Mapping[str, str], interval: str | None = None
+) -> StreamingQuery:
+    """Load each log text file that lands in these folders into typed rows, exactly once."""
+
+    def parsed(log_source: str, folder: str) -> DataFrame:
+        lines = runner.stream_log_files(warehouse.spark, folder)
+        return parse_hdfs(lines) if log_source == HDFS else parse_syslog(lines, log_source)
+
+    parts = (parsed(log_source, folder) for log_source, folder in folders_by_source.items())
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).drop("raw_line")
+    return runner.start_appending(warehouse, tables.LIVE_FILE_LINES, stamped(rows), interval)
+
+
 def staged_lines(warehouse: Warehouse) -> DataFrame:
     """The lines that :func:`ingest_syslog` has staged."""
     staged = warehouse.read(tables.LIVE_SYSLOG).where(F.col("outcome") == "staged")

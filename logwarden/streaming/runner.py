@@ -8,10 +8,12 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
-from logwarden.operators.frames import on_all_cores
+from logwarden.plans.parsing import numbered_lines
 from logwarden.sources import folders
+from logwarden.sources.files import file_columns
 from logwarden.sources.lines import LINE_SCHEMA
 from logwarden.sources.warehouse import Warehouse
 
@@ -19,6 +21,7 @@ BatchWriter = Callable[[DataFrame, int], None]
 
 BATCH_BYTES_SETTING = "spark.logwarden.batchBytes"
 _BATCH_BYTES_PER_CORE = 64 << 20
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 # State grows with the addresses and blocks seen, so it lives on disk rather than on the heap.
 _STATE_DEFAULTS = {
@@ -36,20 +39,44 @@ def batch_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BATCH_BYTES_SETTING, str(default)))
 
 
+def _reader(spark: SparkSession, schema: str, all_at_once: bool) -> DataStreamReader:
+    # By default Spark passes over files that land with a modification time a week in the past.
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader if all_at_once else reader.option("maxBytesPerTrigger", batch_bytes(spark))
+
+
 def stream_lines(spark: SparkSession, path: str, all_at_once: bool = False) -> DataFrame:
     """The lines in the Parquet files at ``path``, and in those that land there later.
 
-    Files are taken oldest first, :func:`batch_bytes` of them at a time unless ``all_at_once``.
+    ``text:FOLDER`` stands for the log text files in a folder. Files are taken oldest first,
+    :func:`batch_bytes` of them at a time unless ``all_at_once``.
     """
-    parent, _, name = path.rstrip("/").rpartition("/")
-    # By default Spark passes over files that land with a modification time a week in the past.
-    reader = spark.readStream.schema(LINE_SCHEMA).option("maxFileAge", "36500d")
-    if not all_at_once:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes(spark))
+    if path.startswith("text:"):
+        return stream_log_files(spark, path.removeprefix("text:"), all_at_once).select(
+            F.xxhash64("file_name", "line_no").alias("line_id"),
+            F.lit(None).cast("string").alias("sender_ip"),
+            "received_at",
+            "raw_line",
+        )
+    parent, _, name = path.removeprefix("parquet:").rstrip("/").rpartition("/")
     # As a pattern, the path may also name a single file, which the file source otherwise refuses.
-    lines = reader.parquet(f"{parent or '.'}/{{{name}}}")
-    landed = folders.size_in_bytes(spark, path) if folders.exists(spark, path) else 0
-    return on_all_cores(lines, landed)
+    return _reader(spark, LINE_SCHEMA, all_at_once).parquet(f"{parent or '.'}/{{{name}}}")
+
+
+def stream_log_files(spark: SparkSession, folder: str, all_at_once: bool = False) -> DataFrame:
+    """The numbered lines of the log text files that land anywhere below ``folder``.
+
+    A file must arrive whole, as rotated files do. It is read once, by one task.
+    """
+    reader = _reader(spark, _BINARY_FILE_SCHEMA, all_at_once).options(
+        recursiveFileLookup=True, ignoreCorruptFiles=True, ignoreMissingFiles=True
+    )
+    files = reader.load(folder, "binaryFile").select(
+        *file_columns(),
+        F.col("content").alias("file_bytes"),
+        F.lit(0).cast("bigint").alias("lines_before"),
+    )
+    return numbered_lines(files)
 
 
 def start_appending(
@@ -59,8 +86,13 @@ def start_appending(
     interval: str | None,
     partition_by: Sequence[str] = (),
 ) -> StreamingQuery:
-    """Append ``rows`` to the table ``name`` through Spark's file sink, each exactly once."""
-    writer = rows.writeStream.format("parquet").option("path", warehouse.declare(name, rows.schema))
+    """Append ``rows`` to the table ``name`` through Spark's file sink, each exactly once.
+
+    Like any table of files, its catalog entry shows a session new rows after ``REFRESH TABLE``.
+    """
+    path = warehouse.declare(name, rows.schema)
+    warehouse.catalog.point_table(name, path, rows.schema)
+    writer = rows.writeStream.format("parquet").option("path", path)
     return _start(warehouse, name, writer.partitionBy(*partition_by), interval)
 
 

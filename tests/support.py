@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from logwarden.queries import sql
+from logwarden.sources import folders
 
 _FILE_FIELDS = [
     ("file_id", pa.int64()),
@@ -121,6 +122,11 @@ def stopping_at(monkeypatch, owner, function: str, when=lambda *args: True):
         yield
 
 
+def stopping_at_receipt(monkeypatch):
+    """Stop a load after its rows are written, but before it counts."""
+    return stopping_at(monkeypatch, folders, "create_json", lambda _, path, __: "receipts" in path)
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with the landed tables of a folder as views."""
     connection = duckdb.connect()

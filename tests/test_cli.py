@@ -40,9 +40,11 @@ def test_sources_are_detected_from_text_files(spark, run, warehouse, tmp_path):
     url = "jdbc:derby:memory:dashboards;create=true"
     with settings(spark, {"spark.logwarden.jdbc.url": url}):
         run("publish", tables.SOURCE_CLUSTERS)
-        run("fetch", "ml.fetched", "--source", tables.SOURCE_CLUSTERS, "--split", "shard", 0, 1_024)
-    assert_same_rows(warehouse.read("ml.fetched").drop("shard"), results)
-    assert_same_rows(spark.read.jdbc(url, tables.SOURCE_CLUSTERS).drop("shard"), results)
+        run("publish", tables.SOURCE_CLUSTERS, "--keep-table")
+        split = ("--split", "cluster_id", 0, 3)
+        run("fetch", "ml.fetched", "--source", tables.SOURCE_CLUSTERS, *split)
+    assert_same_rows(warehouse.read("ml.fetched"), results)
+    assert_same_rows(spark.read.jdbc(url, tables.SOURCE_CLUSTERS), results)
 
 
 def test_blocks_are_detected_from_a_text_file_and_a_csv_file(run, tmp_path, capsys):
@@ -71,3 +73,36 @@ def test_a_missing_input_is_refused(run, capsys):
     with pytest.raises(SystemExit):
         run("detect-sources", "--ssh", "ssh.log")
     assert "--linux" in capsys.readouterr().err
+
+
+def test_streams_read_folders_of_log_text(spark, run, warehouse, tmp_path):
+    logs = {name: tmp_path / name for name in ("ssh", "linux", "hdfs")}
+    for folder in logs.values():
+        folder.mkdir()
+    write_log(logs["hdfs"] / "node.log", [hdfs_line(at(0), "Served blk_1")])
+    for day in (1, 2):
+        write_log(logs["ssh"] / f"auth.{day}", [syslog_line(at(0), "Invalid user a")])
+        run("watch-folders", *(f"--{name}={folder}" for name, folder in logs.items()))
+    spark.catalog.refreshTable(tables.LIVE_FILE_LINES)
+    stored = spark.table(tables.LIVE_FILE_LINES).select("log_source", "line_no", "block_id")
+    assert tuples(stored) == [("HDFS", 1, "blk_1"), ("SSH", 1, None), ("SSH", 1, None)]
+
+    run("stream", "syslog", *(f"--{name}=text:{logs[name]}" for name in ("ssh", "linux")))
+    spark.catalog.refreshTable(tables.LIVE_SYSLOG)
+    outcomes = spark.table(tables.LIVE_SYSLOG).groupBy("outcome").count()
+    assert tuples(outcomes) == [("quarantine", 2), ("staged", 2)]
+
+
+@pytest.mark.parametrize("command", ["merge-day", "merge-sketches"])
+def test_a_day_cannot_be_picked_from_plain_text(run, tmp_path, command):
+    log = write_log(tmp_path / "growing.log", [])
+    with pytest.raises(ValueError, match="plain text"):
+        run(command, "--ssh", log, "--linux", log, "--day", "2025-01-10")
+
+
+def test_the_fan_out_of_the_login_alerts_is_kept(run, warehouse, odd):
+    logs = ("--ssh", f"{odd}/ssh_lines.parquet", "--linux", f"{odd}/linux_lines.parquet")
+    run("stream", "logins", *logs, "--backfill", "--fan-out", 5)
+    assert_same_rows(warehouse.read(tables.LIVE_LOGIN_ALERTS), by_sql("stream_login_alerts", odd))
+    with pytest.raises(ValueError, match="fan-out of 5"):
+        run("stream", "logins", *logs, "--fan-out", 6)

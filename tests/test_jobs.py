@@ -14,7 +14,9 @@ from logwarden.plans.parsing import SYSLOG_COLUMNS
 from logwarden.queries.dataset import Dataset
 from logwarden.sources import folders, tables
 from logwarden.sources.database import Database
+from logwarden.sources.lines import LINE_SCHEMA, last_received_day
 from logwarden.sources.warehouse import Warehouse
+from tests import support
 from tests.support import Stopped, assert_same_rows, by_sql, read_table, stopping_at, tuples
 
 
@@ -52,7 +54,7 @@ def test_days_merge_once_in_any_order(warehouse, data, odd, monkeypatch):
 
 
 def test_a_restarted_archive_load_doubles_no_row(warehouse, data, odd, monkeypatch):
-    with stopping_at(monkeypatch, folders, "make_folder"), pytest.raises(Stopped):
+    with support.stopping_at_receipt(monkeypatch), pytest.raises(Stopped):
         archive.archive_lines(warehouse, data.all_lines(), "all")
     for _ in range(2):
         archive.archive_lines(warehouse, data.all_lines(), "all")
@@ -83,6 +85,38 @@ def test_corrections_reach_the_stored_rows_despite_a_stop(
         assert (label, is_anomaly) == (final.get(block, "Normal"), final.get(block) == "Anomaly")
 
 
+def test_one_corrected_label_leaves_other_files_alone(spark, warehouse, tmp_path):
+    lines = support.numbered(support.hdfs_line(support.at(0), f"Served blk_{n}") for n in range(4))
+    labels_before = small_frame(spark, [], "label_no bigint, block_id string, label string")
+    ingest.load_hdfs(warehouse, small_frame(spark, lines, LINE_SCHEMA), labels_before)
+    before = set(warehouse.read(tables.RAW_HDFS).inputFiles())
+
+    (tmp_path / "files").mkdir()
+    (tmp_path / "files" / "review.csv").write_text("BlockId,Label\nblk_2,Anomaly\n")
+    labels.apply_corrections(warehouse, str(tmp_path / "files"))
+    assert len(before & set(warehouse.read(tables.RAW_HDFS).inputFiles())) == len(before) - 1 > 0
+    for stored in (warehouse.read(tables.RAW_HDFS), spark.table(tables.RAW_HDFS)):
+        flags = tuples(stored.select("block_id", "is_anomaly"))
+        assert flags == [(f"blk_{n}", n == 2) for n in range(4)]
+    assert not warehouse.superseded(tables.RAW_HDFS)
+
+
+def test_a_day_is_added_to_the_sketches_once(warehouse, data, odd, result):
+    events = [e for e in support.records(by_sql("attack_events", odd)) if e["event_date"]]
+    last_day = last_received_day(data.lines(SSH), data.lines(LINUX))
+    expected = set()
+    for log_source, day in {(e["log_source"], e["event_date"]) for e in events}:
+        own = [e for e in events if (e["log_source"], e["event_date"]) == (log_source, day)]
+        added = sum(e["received_at"].date() == last_day for e in own)
+        so_far = {e["source_ip"] for e in events if e["event_date"] <= day}
+        sources = {e["source_ip"] for e in own}
+        expected.add((log_source, day, len(own), added, len(sources), len(so_far)))
+    assert set(tuples(result("attacker_summaries_daily_merge", odd))) == expected
+    for _ in range(2):
+        stored = marts.merge_sketch_day(warehouse, data.log(SSH), data.log(LINUX), last_day)
+        assert stored.agg(F.sum("suspicious_events")).first()[0] == len(events)
+
+
 def test_a_detection_run_stops_at_a_failed_step_and_resumes_there(
     spark, data, odd, result, tmp_path, monkeypatch
 ):

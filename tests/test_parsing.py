@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 from datetime import datetime
 from fractions import Fraction
 
@@ -14,6 +15,7 @@ from logwarden.functions.rules import HDFS, LINUX, SSH
 from logwarden.functions.text import WHITE_SPACE, mask_variables
 from logwarden.functions.times import hdfs_time, syslog_time
 from logwarden.operators.frames import small_frame
+from logwarden.plans.hosts import kernel_faults
 from logwarden.plans.parsing import LAYOUTS
 from logwarden.plans.staging import stage_lines
 from logwarden.sources.lines import LINE_SCHEMA
@@ -51,10 +53,12 @@ def staged(spark, log_source, messages) -> list[dict]:
 @pytest.mark.parametrize("log_source", [SSH, LINUX, HDFS])
 def test_cutting_usual_lines_gives_the_groups_of_the_pattern(spark, log_source, keep_unmatched):
     layout, lines = LAYOUTS[log_source], damaged_lines(30_000)
+    backtracking = layout.pattern.replace("++", "+").replace(r"(?!\s\s)", "")
+    lines.append("Jan  5 09:14:02 web-17    [1]: a blank for a name")
     names = [*layout.cuts, "message"]
     expected = {}
     for number, line in enumerate(lines):
-        if match := re.fullmatch(layout.pattern, line.strip(WHITE_SPACE), re.ASCII):
+        if match := re.fullmatch(backtracking, line.strip(WHITE_SPACE), re.ASCII):
             expected[number] = match.groups()
         elif keep_unmatched:
             expected[number] = (None,) * len(names)
@@ -66,6 +70,25 @@ def test_cutting_usual_lines_gives_the_groups_of_the_pattern(spark, log_source,
     assert matching == [number for number, fields in expected.items() if fields[0]]
 
 
+@pytest.mark.parametrize("log_source", [SSH, LINUX, "kernel"])
+def test_long_runs_of_blanks_take_linear_time(spark, log_source):
+    def parse(blanks):
+        process = "kernel:" if log_source == "kernel" else "sshd[1]:"
+        parts = ["Jan", "5", "09:14:02", "web", process, "panic", "now", ""]
+        texts = [
+            " ".join(parts[:place]) + " " * blanks + rest
+            for place in range(len(parts))
+            for rest in (" ".join(parts[place:]), "", "x", "x\ny")
+        ]
+        lines = small_frame(spark, numbered((None, at(0), text) for text in texts), LINE_SCHEMA)
+        parsed = kernel_faults(lines) if log_source == "kernel" else stage_lines(lines, log_source)
+        started = time.perf_counter()
+        return len(records(parsed)), time.perf_counter() - started
+
+    (few_rows, few_seconds), (rows, seconds) = parse(3), parse(60_000)
+    assert rows == few_rows > 0 and seconds < few_seconds + 5
+
+
 def test_ssh_messages_take_the_first_rule_that_fits(spark):
     expected = {
         "Failed password for invalid user x": ("WARNING", True, "INVALID_USER"),

@@ -46,3 +46,18 @@ def test_a_day_of_arrival_is_filtered_in_the_scan(spark, plan, odd):
 def test_events_need_neither_a_shuffle_nor_python(spark, plan, odd, name):
     text = plan(QUERIES[name](spark, odd))
     assert steps(text, "Exchange") == 0 and "Python" not in text
+
+
+def shuffled_columns(text: str) -> list[str]:
+    return re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)", text, re.MULTILINE)
+
+
+def test_repeated_lines_are_counted_without_shuffling_their_text(spark, plan, odd):
+    shuffled = shuffled_columns(plan(QUERIES["sender_delivery_quality"](spark, odd)))
+    assert shuffled and not any("raw_line" in columns for columns in shuffled)
+
+
+def test_only_repeated_files_are_shuffled(spark, plan, odd):
+    text = plan(QUERIES["log_file_lines"](spark, odd))
+    assert len(shuffled_columns(text)) == 1
+    assert re.search(r"(?s)LeftAnti.*\+- Exchange.*BroadcastHashJoin LeftSemi", text)

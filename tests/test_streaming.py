@@ -163,3 +163,30 @@ def test_a_block_that_never_logs_again_raises_an_alert(spark, warehouse, tmp_pat
     alerts.alert_on_stalled_writes(warehouse, stream_lines(spark, path)).awaitTermination()
     raised = warehouse.read(tables.LIVE_STALLED_WRITES).select(*alerts.STALLED_WRITE_COLUMNS)
     assert tuples(raised) == [("blk_1", at(0), 0)]
+
+
+def test_a_second_backfill_is_processed_if_later_and_refused_if_earlier(warehouse, tmp_path):
+    def run(day):
+        lines = numbered(support.syslog_line(at(86_400 * day + n), "hello") for n in range(5))
+        path = support.write_table(tmp_path / f"{day}.parquet", "ssh_lines", lines)
+        backfill(warehouse, ingest.deduplicate_ssh, [path])
+        return warehouse.spark.table(tables.LIVE_DISTINCT_LINES).count()
+
+    assert [run(1), run(1), run(2)] == [5, 5, 10]
+    with pytest.raises(ValueError, match="has been run up to"):
+        run(0)
+    assert not list((tmp_path / "warehouse" / "backfill").rglob("*.parquet"))
+
+
+def test_a_block_allocated_again_is_known_without_reading_history(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    for day, blocks in enumerate((["blk_1"], ["blk_1", "blk_2"])):
+        lines = [hdfs_line(at(86_400 * day), f"Allocated {block} for file /a") for block in blocks]
+        lines.append(hdfs_line(at(86_400 * day + 4 * 3_600), "Heartbeat"))
+        support.write_table(tmp_path / "lines" / f"{day}.parquet", "hdfs_lines", numbered(lines))
+        with support.stopping_at(monkeypatch, warehouse, "read"):
+            landed = stream_lines(spark, str(tmp_path / "lines"))
+            alerts.alert_on_stalled_writes(warehouse, landed).awaitTermination()
+    raised = warehouse.read(tables.LIVE_STALLED_WRITES).select(*alerts.STALLED_WRITE_COLUMNS)
+    assert tuples(raised) == [("blk_1", at(0), 0), ("blk_2", at(86_400), 0)]

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from logwarden.operators.frames import materialize, small_frame
 from logwarden.sources import folders
 from logwarden.sources.warehouse import RowCountError, Warehouse
+from tests import support
 from tests.support import Stopped, stopping_at, tuples
 
 TABLE = "marts.numbers"
+APPENDED = "live.numbers"
 
 
 def local(path: str) -> Path:
@@ -90,14 +92,27 @@ def test_upserts_keep_the_newest_row_per_key_and_get_merged(spark, warehouse):
     assert max(parts) > 1 and 1 in parts[1:]
 
 
+def test_small_upserts_never_rewrite_a_large_table(spark, warehouse):
+    warehouse.upsert("live.large", spark.range(300_000).withColumn("v", F.hash("id")), ["id"])
+    (full_copy,) = warehouse.snapshot("live.large").paths
+    for batch in range(40):
+        warehouse.upsert("live.large", small_frame(spark, [(batch, 0)], "id long, v int"), ["id"])
+        first, *upserts = warehouse.snapshot("live.large").paths
+        assert first == full_copy and len(upserts) <= 6
+    rows = warehouse.read("live.large")
+    assert (rows.count(), rows.where("v = 0").count()) == (300_000, 40)
+    assert not {full_copy, *upserts} & set(warehouse.superseded("live.large"))
+
+
 def test_only_one_finished_attempt_at_each_load_counts(spark, warehouse, monkeypatch):
-    warehouse.append(TABLE, spark.range(1), "first")
-    with stopping_at(monkeypatch, folders, "make_folder"), pytest.raises(Stopped):
-        warehouse.append(TABLE, spark.range(1), "second")
-    assert tuples(warehouse.read(TABLE)) == [(0, "first")]
+    warehouse.append(APPENDED, spark.range(1), "first")
+    with support.stopping_at_receipt(monkeypatch), pytest.raises(Stopped):
+        warehouse.append(APPENDED, spark.range(1), "second")
+    assert tuples(warehouse.read(APPENDED)) == [(0, "first")]
     for _ in range(2):
-        warehouse.append(TABLE, spark.range(1), "second")
-    assert tuples(warehouse.read(TABLE)) == [(0, "first"), (0, "second")]
+        warehouse.append(APPENDED, spark.range(1), "second")
+    assert tuples(warehouse.read(APPENDED)) == [(0, "first"), (0, "second")]
+    assert tuples(spark.table(APPENDED)) == [(0, "first"), (0, "second")]
 
 
 def test_lineage_is_cut_in_the_shared_folder(spark, tmp_path):
