@@ -51,7 +51,8 @@ def delete_repeated_runs(
         return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
 
     shortened = bind(F.split(text_of(), "\n"), without_deleted)
-    edited = attach(docs, deleted).withColumns(
+    # The deletions grow with the corpus, so they are joined the same way at every size.
+    edited = attach(docs.hint("merge"), deleted).withColumns(
         {
             "text": F.when(numbers.isNull(), F.col("text")).otherwise(shortened),
             name: F.coalesce(numbers, F.array().cast("array<int>")),
