@@ -96,7 +96,20 @@ def skew_join(
         table = measurable(table)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
+    return salted_join(rows, table, on, how, spread_by=spread_by, sample=sample)
 
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: Sequence[str],
+    sample: DataFrame | None = None,
+) -> DataFrame:
+    """:func:`skew_join` for a ``table`` that grows with ``rows``, so a broadcast is not tried."""
+    on = list(on)
     if sample is None:
         rows = rereadable(rows)
         sample = sample_for_hot_keys(rows)
