@@ -11,16 +11,17 @@ documents are not shuffled: the benchmark comes to them, in blocks of bounded si
 """
 
 import math
-from collections.abc import Iterator, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logwarden.llm import characters
 from logwarden.llm.rows import annotate, attach, identity, text_of, unused_name
-from logwarden.operators.frames import materialize_and_measure
+from logwarden.operators.frames import materialize, materialize_and_measure
 
 _COMPARED = characters.LETTER | characters.DIGIT
 # The q-grams are made short enough that a match keeps at least this share of a passage's.
@@ -31,6 +32,23 @@ _PASSAGE_SHIFT = 32
 _ANY, _NOTHING = -1, -2
 
 
+class Matching(NamedTuple):
+    """What counts as a leak, and how much of the benchmark a task holds at a time.
+
+    An item is searched as passages of ``passage_chars``, or whole if it is shorter, each with up to
+    ``error_rate`` edits per character. Items under ``min_chars``, null ones included, would match
+    by chance and are not searched. The documents are read once per ``block_passages`` passages.
+    """
+
+    passage_chars: int = 100
+    error_rate: float = 0.1
+    min_chars: int = 30
+    block_passages: int = 5_000
+
+
+MATCHING = Matching()
+
+
 class PassageIndex:
     """The q-grams of a block of passages, which are already in the form for comparing."""
 
@@ -136,25 +154,9 @@ def passages_of(text: str, passage_chars: int, min_chars: int) -> list[str]:
     return [plain[start : start + passage_chars] for start in starts.astype(int).tolist()]
 
 
-def find_leaks(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    *,
-    passage_chars: int = 100,
-    error_rate: float = 0.1,
-    min_chars: int = 30,
-    block_passages: int = 5_000,
-) -> DataFrame:
-    """One row per document and benchmark item (``item_id``, ``text``) that it holds a passage of.
-
-    An item is searched as passages of ``passage_chars``, or whole if it is shorter, each with up to
-    ``error_rate`` edits per character. Items under ``min_chars``, null ones included, would match
-    by chance and are not searched. The documents are read once per ``block_passages`` passages.
-
-    ``doc`` is the document's identity. ``coverage`` is the share of the item's passages that were
-    found, and ``edits`` is that of the closest. ``start`` and ``end`` enclose them in the original
-    text, in code points, to within the edits.
-    """
+def _searches(benchmark: DataFrame, matching: Matching) -> Iterator[Callable[[str], tuple]]:
+    """For each block of the benchmark, at least one, a function from a text to its matches."""
+    passage_chars, error_rate, min_chars, block_passages = matching
     if not (0 <= error_rate < 0.5 and 0 < min_chars <= passage_chars):
         raise ValueError("expected 0 <= error_rate < 0.5 and 0 < min_chars <= passage_chars")
     cut = annotate(
@@ -163,22 +165,45 @@ def find_leaks(
         "passages array<string>",
         text_of(),
     )
+    each = F.posexplode("passages").alias("part", "passage")
     passages, stored = materialize_and_measure(
-        cut.select("item_id", F.size("passages").alias("parts"), F.posexplode("passages")),
-        count=F.count("*"),
+        cut.select("item_id", F.size("passages").alias("parts"), each), count=F.count("*")
     )
     blocks = max(1, math.ceil(stored["count"] / block_passages))
-    block = F.pmod(F.xxhash64("item_id", "pos", "col"), F.lit(blocks))
+    block = F.pmod(F.xxhash64("item_id", "part", "passage"), F.lit(blocks))
+    for number in range(blocks):
+        rows = passages.where(block == number).collect()
+        index = PassageIndex([row.passage for row in rows], error_rate) if rows else None
+        yield partial(_matches, index, [(row.item_id, row.part, row.parts) for row in rows])
+
+
+def _matches(index: PassageIndex | None, items: Sequence[tuple], text: str) -> tuple[list[tuple]]:
+    found = index.search(text) if index else ()
+    return ([(*items[passage], *match) for passage, *match in found],)
+
+
+def _match_type(benchmark: DataFrame) -> str:
     item_type = benchmark.schema["item_id"].dataType.simpleString()
+    return f"array<struct<item_id {item_type}, part int, parts int, edits int, start int, end int>>"
+
+
+def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = MATCHING) -> DataFrame:
+    """One row per document and benchmark item (``item_id``, ``text``) that it holds a passage of.
+
+    ``doc`` is the document's identity. ``coverage`` is the share of the item's passages that were
+    found, and ``edits`` is that of the closest. ``start`` and ``end`` enclose them in the original
+    text, in code points, to within their edits.
+    """
+    named, schema = docs.select(identity().alias("doc"), "text"), f"found {_match_type(benchmark)}"
     found = (
-        _search_block(docs, passages.where(block == number).collect(), error_rate, item_type)
-        for number in range(blocks)
+        annotate(named, search, schema, text_of()).select("doc", F.inline("found"))
+        for search in _searches(benchmark, matching)
     )
     return (
         reduce(DataFrame.union, found)
         .groupBy("doc", "item_id")
         .agg(
-            F.least(F.round(F.sum(1 / F.col("parts")), 6), F.lit(1.0)).alias("coverage"),
+            (F.count_distinct("part") / F.max("parts")).alias("coverage"),
             F.min("edits").alias("edits"),
             F.min("start").alias("start"),
             F.max("end").alias("end"),
@@ -186,29 +211,14 @@ def find_leaks(
     )
 
 
-def _search_block(
-    docs: DataFrame, passages: Sequence[Row], error_rate: float, item_type: str
+def flag_contaminated(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching = MATCHING
 ) -> DataFrame:
-    items = [(passage["item_id"], passage["parts"]) for passage in passages]
-    index = PassageIndex([passage["col"] for passage in passages], error_rate) if items else None
-
-    def search(text: str) -> tuple[list[tuple]]:
-        matches = index.search(text) if index else ()
-        return ([(*items[passage], *match) for passage, *match in matches],)
-
-    match = f"struct<item_id: {item_type}, parts: int, edits: int, start: int, end: int>"
-    named = docs.select(identity().alias("doc"), "text")
-    return annotate(named, search, f"found array<{match}>", text_of()).select(
-        "doc", F.inline("found")
-    )
-
-
-def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """Add ``contaminated`` and the document's ``leaks`` from :func:`find_leaks`, by item.
 
     Every row stays. Null and empty texts are clean, as are all texts if the benchmark is empty.
     """
-    leaks = find_leaks(docs, benchmark, **options)
+    leaks = find_leaks(docs, benchmark, matching)
     leak = F.struct(*leaks.drop("doc").columns)
     listed = leaks.groupBy("doc").agg(F.sort_array(F.collect_list(leak)).alias("leaks"))
     return attach(docs, listed).withColumns(
@@ -216,8 +226,16 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The unchanged rows of ``docs`` in which :func:`find_leaks` finds nothing."""
-    flag = unused_name()
-    leaking = find_leaks(docs, benchmark, **options).select("doc", F.lit(True).alias(flag))
-    return attach(docs, leaking.distinct()).where(F.col(flag).isNull()).drop(flag)
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching = MATCHING
+) -> DataFrame:
+    """The unchanged rows of ``docs`` in which :func:`find_leaks` would find nothing.
+
+    They are filtered where they lie, and stored between the blocks of a large benchmark.
+    """
+    found = unused_name()
+    for number, search in enumerate(_searches(benchmark, matching)):
+        left = materialize(docs) if number else docs
+        searched = annotate(left, search, f"{found} {_match_type(benchmark)}", text_of())
+        docs = searched.where(F.size(found) == 0).drop(found)
+    return docs

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from logwarden.llm import decontamination, queries
-from logwarden.llm.decontamination import PassageIndex
+from logwarden.llm.decontamination import Matching, PassageIndex
 from logwarden.operators.frames import small_frame
 from tests.llm.support import column, documents, prose
 
@@ -63,14 +63,15 @@ def test_retyped_edited_and_partial_items_are_leaks(spark, block_passages):
         f"too short {short[:40]} {long[:60]}",
         None,
     ]
-    docs = documents(spark, texts)
-    flagged = decontamination.flag_contaminated(docs, benchmark, block_passages=block_passages)
+    docs, matching = documents(spark, texts), Matching(block_passages=block_passages)
+    flagged = decontamination.flag_contaminated(docs, benchmark, matching)
     leaks = column(flagged, "leaks")
     leaked = [[leak["item_id"] for leak in own] for own in leaks]
     assert leaked == [[1], [1], [2], [2], [None], [], []]
     assert leaks[0] == [dict(item_id=1, coverage=1, edits=0, start=2, end=2 + len(short))]
     assert 0 < leaks[3][0]["coverage"] < 0.5
-    assert column(decontamination.drop_contaminated(docs, benchmark), "text") == texts[-2:]
+    clean = decontamination.drop_contaminated(docs, benchmark, matching)
+    assert column(clean, "text") == texts[-2:]
 
 
 def test_just_the_sample_documents_that_quote_an_item_are_flagged(spark, sample):
