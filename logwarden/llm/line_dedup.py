@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from logwarden.llm.rows import attach, bind, identity, text_of, unused_name
 from logwarden.operators.frames import materialize
-from logwarden.operators.skew import skew_join
+from logwarden.operators.skew import salted_join
 
 MIN_LINES = 3
 MIN_CHARS = 100
@@ -65,14 +65,13 @@ def _repeated_lines(docs: DataFrame, min_lines: int, min_chars: int) -> DataFram
     """For each document that loses any, the sorted numbers of the ``lines`` to delete."""
     positions = materialize(winnow(docs, min_lines, min_chars))
     counts = positions.groupBy("fingerprint").count()
-    shared = materialize(counts.where(F.col("count") > 1).drop("count"))
-    matched = skew_join(positions, shared, ["fingerprint"], "left_semi", spread_by=["doc", "line"])
+    matched = _join_repeats(positions, counts, ["fingerprint"], spread_by=["doc", "line"])
 
     runs = materialize(_extend(matched, min_lines, min_chars))
     key, place = ["fingerprint", "content"], F.struct("doc", "first")
     origins = runs.groupBy(key).agg(F.min(place).alias("origin"), F.count("*").alias("count"))
-    origins = materialize(origins.where(F.col("count") > 1).drop("count"))
-    later = skew_join(runs, origins, key, spread_by=["doc", "first"]).where(place > F.col("origin"))
+    repeats = _join_repeats(runs, origins, key, spread_by=["doc", "first"])
+    later = repeats.where(place > F.col("origin"))
     return (
         later.select("doc", F.explode(F.sequence("first", "last")).alias("line"))
         .groupBy("doc")
@@ -80,6 +79,14 @@ def _repeated_lines(docs: DataFrame, min_lines: int, min_chars: int) -> DataFram
     )
 
 
+def _join_repeats(
+    rows: DataFrame, groups: DataFrame, key: list[str], spread_by: list[str]
+) -> DataFrame:
+    """Join ``rows`` to their group if it has a ``count`` above one, salting the hot groups."""
+    repeated = materialize(groups.where(F.col("count") > 1).drop("count"))
+    return salted_join(rows, repeated.hint("merge"), key, spread_by=spread_by)
+
+
 def winnow(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS) -> DataFrame:
     """The lines that are the minimum of some window, each with the lines ``around`` it."""
     trimmed = F.transform(F.split(text_of(), "\n"), lambda line: F.btrim(line, F.lit(_BLANKS)))
