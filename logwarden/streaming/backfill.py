@@ -88,4 +88,6 @@ def _write_batches(lines: DataFrame, wanted: int, folder: str) -> int:
         .write.partitionBy("batch", "input")
         .parquet(folder)
     )
+    # A job creates its tables in its first batch, so that must have a file even without lines.
+    lines.drop("input", "second").limit(0).write.parquet(f"{folder}/batch=0/input=0", "append")
     return len(splits) - 2
