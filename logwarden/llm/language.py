@@ -27,8 +27,8 @@ _BUCKET_BITS = 17
 _MOST_BITS = 63
 _SMOOTHING = 0.02
 _CALIBRATION_STEPS = 25
-# Whole documents are too easy to calibrate on, so each also lends an excerpt of so many words.
-_EXCERPT_WORDS = (1, 2, 4, 8)
+# Whole documents are too easy to calibrate on, so each also lends excerpts of these lengths.
+_EXCERPT_CHARS = (2, 6, 20)
 _EDGE = np.array([ord(" ")], np.uint64)
 
 
@@ -130,15 +130,9 @@ def _calibrate(model: LanguageModel, examples: DataFrame) -> LanguageModel:
     """Turn each bit's margins into log odds, and measure how often it is right per language."""
 
     def measure(text: str) -> tuple[list[list[float]]]:
-        chance, words = random.Random(text), text.split()
-        start = chance.randrange(len(words))
-        excerpt = " ".join(words[start : start + chance.choice(_EXCERPT_WORDS)])
-        return (
-            [
-                [float(np.sqrt(_grams(part)[1].sum())), *model.margins(part).tolist()]
-                for part in (text, excerpt)
-            ],
-        )
+        start = random.Random(text).randrange(len(text))
+        parts = [text, *(text[start : start + chars] for chars in _EXCERPT_CHARS)]
+        return ([[float(_grams(p)[1].sum() ** 0.5), *model.margins(p).tolist()] for p in parts],)
 
     measured = annotate(examples, measure, "parts array<array<double>>", text_of())
     rows = sorted(measured.select("lang", F.explode("parts")).collect())
