@@ -8,14 +8,17 @@ Overlapping extensions add up to runs of any length.
 
 A position is compared with the earliest of its kind, never with all of them, so a footer on a
 third of all documents costs no more than any other line. Only hashes take part in the search.
+
+A passage that was pasted into the middle of a line changes that line's hash. A second pass, in
+``word_runs``, finds such passages in what is left.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logwarden.llm.rows import attach, bind, identity, text_of, unused_name
+from logwarden.llm.word_runs import MIN_WORDS, delete_repeated_passages, join_repeats
 from logwarden.operators.frames import materialize
-from logwarden.operators.skew import salted_join
 
 MIN_LINES = 3
 MIN_CHARS = 100
@@ -23,6 +26,23 @@ MIN_CHARS = 100
 _BLANKS = " \t\v\f\r"
 
 
+def deduplicate(
+    docs: DataFrame,
+    min_lines: int = MIN_LINES,
+    min_chars: int = MIN_CHARS,
+    min_words: int = MIN_WORDS,
+    report: bool = False,
+) -> DataFrame:
+    """Delete the runs of lines seen earlier, and then passages of ``min_words`` inside the rest.
+
+    Every row stays, a whole copy becomes empty and a null text stays null. ``report`` adds
+    ``deleted_lines``, their numbers from 0, and ``n_passage_words``, the words cut after them.
+    """
+    lines, words = ("deleted_lines", "n_passage_words") if report else (None, None)
+    shortened = delete_repeated_runs(docs, min_lines, min_chars, lines)
+    return delete_repeated_passages(shortened, min_words, words)
+
+
 def delete_repeated_runs(
     docs: DataFrame,
     min_lines: int = MIN_LINES,
@@ -65,12 +85,12 @@ def _repeated_lines(docs: DataFrame, min_lines: int, min_chars: int) -> DataFram
     """For each document that loses any, the sorted numbers of the ``lines`` to delete."""
     positions = materialize(winnow(docs, min_lines, min_chars))
     counts = positions.groupBy("fingerprint").count()
-    matched = _join_repeats(positions, counts, ["fingerprint"], spread_by=["doc", "line"])
+    matched = join_repeats(positions, counts, ["fingerprint"], spread_by=["doc", "line"])
 
     runs = materialize(_extend(matched, min_lines, min_chars))
     key, place = ["fingerprint", "content"], F.struct("doc", "first")
     origins = runs.groupBy(key).agg(F.min(place).alias("origin"), F.count("*").alias("count"))
-    repeats = _join_repeats(runs, origins, key, spread_by=["doc", "first"])
+    repeats = join_repeats(runs, origins, key, spread_by=["doc", "first"])
     later = repeats.where(place > F.col("origin"))
     return (
         later.select("doc", F.explode(F.sequence("first", "last")).alias("line"))
@@ -79,14 +99,6 @@ def _repeated_lines(docs: DataFrame, min_lines: int, min_chars: int) -> DataFram
     )
 
 
-def _join_repeats(
-    rows: DataFrame, groups: DataFrame, key: list[str], spread_by: list[str]
-) -> DataFrame:
-    """Join ``rows`` to their group if it has a ``count`` above one, salting the hot groups."""
-    repeated = materialize(groups.where(F.col("count") > 1).drop("count"))
-    return salted_join(rows, repeated.hint("merge"), key, spread_by=spread_by)
-
-
 def winnow(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS) -> DataFrame:
     """The lines that are the minimum of some window, each with the lines ``around`` it."""
     trimmed = F.transform(F.split(text_of(), "\n"), lambda line: F.btrim(line, F.lit(_BLANKS)))

@@ -81,9 +81,9 @@ def simhash_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's text without the runs of lines seen earlier, and which lines went."""
+    """Each document's text without the lines and long passages seen earlier, and what went."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    edited = line_dedup.delete_repeated_runs(docs, report="deleted_lines")
+    edited = line_dedup.deduplicate(docs, report=True)
     return edited.withColumn("n_deleted_lines", F.size("deleted_lines").cast("bigint"))
 
 

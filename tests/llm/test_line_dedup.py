@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from logwarden.llm import line_dedup
+from logwarden.llm import line_dedup, word_runs
 from tests.llm.support import column, documents, prose
 
 
@@ -53,3 +53,41 @@ def test_winnowing_selects_few_lines_but_one_in_every_window(spark):
     chosen = sorted(row.line for row in line_dedup.winnow(docs, 7).select("line").collect())
     assert len(chosen) < 0.3 * 20_000
     assert max(b - a for a, b in zip([-1, *chosen], [*chosen, 20_000], strict=True)) <= 7
+
+
+def words_left(texts, min_words):
+    seen, results = set(), []
+    for words in map(str.split, texts):
+        own = [tuple(words[at : at + min_words]) for at in range(len(words) - min_words + 1)]
+        gone = {at + n for at, run in enumerate(own) if run in seen for n in range(min_words)}
+        seen.update(own)
+        results.append([word for at, word in enumerate(words) if at not in gone])
+    return results
+
+
+@pytest.mark.parametrize("min_words", [1, 9])
+def test_deleted_passages_match_brute_force(spark, as_if_large, min_words):
+    chance = random.Random(min_words)
+    pieces = ["a ", "a\n", "é\t ", "b ", "one hot passage that very many of the texts have "]
+    texts = ["".join(chance.choices(pieces, [9, 9, 9, 9, 1], k=n % 60)) for n in range(200)]
+    edited = word_runs.delete_repeated_passages(documents(spark, texts), min_words)
+    assert [text.split() for text in column(edited, "text")] == words_left(texts, min_words)
+
+
+def test_a_passage_of_over_fifty_words_goes_from_the_middle_of_a_line(spark):
+    passage, fifty = prose(1, 51), prose(2, 50)
+    first, wrapped = f"to {passage} and {fifty} too", passage.replace(" ", "\n", 1)
+    cases = [
+        (None, f"late {passage}", "late", 51),
+        (1, first, first, 0),
+        (1, first, first, 0),
+        (2, f"😀 own {passage} end", "😀 own end", 51),
+        (3, f"head {wrapped}\ntail", "head\ntail", 51),
+        (4, f"just {fifty} words", f"just {fifty} words", 0),
+        (5, None, None, 0),
+        (6, "", "", 0),
+    ]
+    ids, texts, *_ = zip(*cases, strict=True)
+    edited = line_dedup.deduplicate(documents(spark, texts, ids), report=True)
+    rows = edited.drop("deleted_lines").orderBy("doc_id").collect()
+    assert rows == [(i, left, gone) for i, _, left, gone in cases]
