@@ -19,10 +19,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines seen earlier and recount ``n_chars``. All rows stay, even if empty."""
-    return line_dedup.delete_repeated_runs(docs).withColumn(
-        "n_chars", F.length("text").cast("bigint")
-    )
+    """Delete lines and long passages seen earlier and recount ``n_chars``. All rows stay."""
+    return line_dedup.deduplicate(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
