@@ -13,18 +13,22 @@ import re
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logwarden.llm.characters import Spans
-from logwarden.llm.rows import annotate, identity, text_of, unused_name
+from logwarden.llm.rows import annotate, annotate_batches, identity, text_of, unused_name
 from logwarden.operators.frames import materialize, rereadable
 from logwarden.operators.skew import salted_join, sample_for_hot_keys
 
 MIN_WORDS = 51
 
 _WORD = re.compile(r"([^ \t-\r]+)")
+# The filter of ids has this many cells of 64 bits, which bounds its broadcast at 4 MB of values.
+_FILTER_CELLS = 1 << 18
 
 
 def delete_repeated_passages(
@@ -54,18 +58,35 @@ def delete_repeated_passages(
     return both if report else both.drop(count)
 
 
-def windows(text: str, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The fingerprint and the hash of each window of ``text``, by its first word."""
-    words = text.encode().split()
-    if len(words) < min_words:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    spans = Spans(np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)))
+def _windows(texts: pa.Array, min_words: int) -> tuple[np.ndarray, ...]:
+    """For every window of a batch, in order: its row, first word, fingerprint and own hash."""
+    split = pc.ascii_split_whitespace(texts)
+    pieces = split.flatten()
+    filled = pc.not_equal(pc.binary_length(pieces), 0)
+    rows = pc.list_parent_indices(split).filter(filled).to_numpy()
+    if len(rows) < min_words:
+        return (np.empty(0, np.int64),) * 4
+    words = pieces.filter(filled).dictionary_encode()
+    distinct = words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, distinct), np.uint64, len(distinct))
+    spans = Spans(hashes.take(words.indices.to_numpy()))
+
     reach = (min_words + 1) // 2
-    minima, phrases = spans.grams(reach), 1
+    minima, phrases = spans.grams(reach).view(np.int64), 1
     while step := min(phrases, min_words - reach):
         minima = np.minimum(minima[:-step], minima[step:])
         phrases, reach = phrases + step, reach + step
-    return minima.view(np.int64), spans.grams(min_words).view(np.int64)
+
+    at = np.flatnonzero(rows[: len(minima)] == rows[min_words - 1 :])
+    owners, contents = rows[at], spans.grams(min_words).view(np.int64)
+    return owners, at - rows.searchsorted(np.arange(len(texts)))[owners], minima[at], contents[at]
+
+
+def _lists(count: int, rows: np.ndarray, **columns: np.ndarray) -> pa.StructArray:
+    """For each of ``count`` rows, the lists of the values that ``rows`` assigns to it."""
+    offsets = rows.searchsorted(np.arange(count + 1)).astype(np.int32)
+    lists = [pa.ListArray.from_arrays(offsets, values) for values in columns.values()]
+    return pa.StructArray.from_arrays(lists, list(columns))
 
 
 def cut(text: str, firsts: Sequence[int], min_words: int) -> tuple[str, int]:
@@ -87,14 +108,16 @@ def cut(text: str, firsts: Sequence[int], min_words: int) -> tuple[str, int]:
 
 def _shared_fingerprints(docs: DataFrame, min_words: int) -> DataFrame:
     """For each document that has any, the list of its fingerprints that other rows have too."""
-    listed = annotate(
-        docs.select(identity().alias("doc"), "text"),
-        lambda text: (np.unique(windows(text, min_words)[0]),),
-        "fingerprints array<bigint>",
-        text_of(),
-    )
+
+    def winnow(texts: pa.Array) -> pa.StructArray:
+        rows, _, minima, _ = _windows(texts, min_words)
+        new = (np.diff(minima, prepend=0) != 0) | (np.diff(rows, prepend=-1) != 0)
+        return _lists(len(texts), rows[new], minima=minima[new])
+
+    named = docs.select(identity().alias("doc"), "text")
+    listed = annotate_batches(named, winnow, "minima array<bigint>", text_of())
     stored = materialize(listed.drop("text"))
-    prints = stored.select("doc", F.explode("fingerprints").alias("fingerprint"))
+    prints = stored.select("doc", F.explode(F.array_distinct("minima")).alias("fingerprint"))
     shared = join_repeats(prints, prints.groupBy("fingerprint").count(), ["fingerprint"], ["doc"])
     return shared.groupBy("doc").agg(F.collect_set("fingerprint").alias("fingerprints"))
 
@@ -102,15 +125,15 @@ def _shared_fingerprints(docs: DataFrame, min_words: int) -> DataFrame:
 def _repeated_windows(docs: DataFrame, min_words: int) -> DataFrame:
     """For each document that has any, the first words of the windows that an earlier one has."""
 
-    def extend(text: str, shared: Sequence[int] | None) -> tuple[np.ndarray, np.ndarray]:
-        fingerprints, contents = windows(text, min_words)
-        firsts = np.flatnonzero(np.isin(fingerprints, np.array(shared or [], np.int64)))
-        return firsts.astype(np.int32), contents[firsts]
+    def extend(texts: pa.Array, shared: pa.Array) -> pa.StructArray:
+        rows, firsts, minima, contents = _windows(texts, min_words)
+        at = pc.is_in(minima, shared.flatten()).to_numpy(zero_copy_only=False)
+        return _lists(len(texts), rows[at], first=firsts[at].astype(np.int32), content=contents[at])
 
     texts = docs.select("doc_id", "text")
     marked, _ = _split(texts, _shared_fingerprints(texts, min_words), "shared")
     schema = "first array<int>, content array<bigint>"
-    extended = annotate(marked, extend, schema, text_of(), F.col("shared"))
+    extended = annotate_batches(marked, extend, schema, text_of(), F.col("shared"))
     stored = materialize(extended.select(identity().alias("doc"), "first", "content"))
     found = stored.select("doc", F.inline(F.arrays_zip("first", "content")))
     origins = found.groupBy("content").agg(
@@ -131,12 +154,16 @@ def join_repeats(
 def _split(docs: DataFrame, results: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
     """The rows that may have a result, with it as ``name``, and all the others.
 
-    ``results`` has ``doc`` and one more column. The rows are told apart by eight bytes per result,
-    so while Spark finds these small enough to broadcast, the others are not shuffled.
+    ``results`` has ``doc`` and one more column. A Bloom filter of their ids keeps most other rows
+    out of the shuffle. As it fills up, more rows are shuffled in vain, but none loses its result.
     """
-    key, short_key = unused_name(), unused_name()
+    key, cell, bits = unused_name(), unused_name(), unused_name()
     stored = materialize(results).toDF(key, name)
-    wanted = materialize(stored.select(F.xxhash64(key).alias(short_key)))
-    is_wanted = F.xxhash64(identity()) == F.col(short_key)
-    touched, others = (docs.join(wanted, is_wanted, how) for how in ("left_semi", "left_anti"))
+    hashed = F.xxhash64("doc_id")
+    place = F.pmod(F.shiftright(hashed, 6), F.lit(_FILTER_CELLS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
+    ids = stored.select(F.col(key)["id"].alias("doc_id"))
+    cells = ids.groupBy(place.alias(cell)).agg(F.bit_or(bit).alias(bits))
+    is_set = (place == F.col(cell)) & (F.col(bits).bitwiseAND(bit) != 0)
+    touched, others = (docs.join(F.broadcast(cells), is_set, how) for how in ("semi", "anti"))
     return touched.join(stored.hint("merge"), identity() == F.col(key), "left").drop(key), others
