@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logwarden.operators import bloom
+from logwarden.operators.extract import computed_once
 from logwarden.operators.frames import estimated_bytes, measurable, rereadable, small_frame
 
 HOT_KEY_ROWS_SETTING = "spark.logwarden.hotKeyRows"
@@ -129,6 +131,28 @@ def salted_join(
     return scattered.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
+def sparse_join(
+    rows: DataFrame,
+    table: DataFrame,
+    on: str,
+    *,
+    spread_by: Sequence[str],
+    sample: DataFrame | None = None,
+) -> DataFrame:
+    """A left :func:`skew_join` in which few of the ``rows`` have a match.
+
+    If ``table`` is too large to broadcast but its keys fit a Bloom filter, ``rows`` are read twice
+    and only those that pass the filter are shuffled.
+    """
+    if not fits_broadcast(table):
+        table = measurable(table)
+    if fits_broadcast(table) or table.count() > bloom.CAPACITY:
+        return skew_join(rows, table, [on], "left", spread_by=spread_by, sample=sample)
+    likely, others = bloom.split(computed_once(rows, on), on, table)
+    joined = salted_join(likely, table, [on], "left", spread_by=spread_by, sample=sample)
+    return joined.unionByName(others, allowMissingColumns=True)
+
+
 def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     """Left join ``rows``, which are often few, to a stored ``table``; both have one row per key.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from logwarden.functions import csv, rules
 from logwarden.operators.extract import computed_once
-from logwarden.operators.skew import sample_for_hot_keys, skew_join
+from logwarden.operators.skew import sample_for_hot_keys, skew_join, sparse_join
 from logwarden.plans.parsing import HDFS_COLUMNS, parse_hdfs
 from logwarden.sources.labels import HEADER_PAIRS
 
@@ -42,7 +42,7 @@ def _with_labels(
     rows: DataFrame, labels: DataFrame, default: Column, sample: DataFrame | None = None
 ) -> DataFrame:
     listed = labels.select("block_id", "label", F.lit(True).alias("listed"))
-    joined = skew_join(rows, listed, ["block_id"], "left", spread_by=["line_id"], sample=sample)
+    joined = sparse_join(rows, listed, "block_id", spread_by=["line_id"], sample=sample)
     label = F.when(F.col("listed"), F.col("label")).otherwise(default)
     return joined.withColumns({"true_label": label, "is_anomaly": rules.is_anomaly(label)}).drop(
         "label", "listed"

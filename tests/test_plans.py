@@ -6,7 +6,9 @@ from datetime import date
 import pytest
 
 from logwarden.cli import QUERIES
-from logwarden.functions.rules import SSH
+from logwarden.functions.rules import HDFS, SSH
+from logwarden.operators import bloom
+from logwarden.plans.labels import parse_and_label
 from logwarden.plans.staging import stage_lines
 from logwarden.queries.dataset import Dataset
 from logwarden.sources.lines import received_on
@@ -61,3 +63,22 @@ def test_only_repeated_files_are_shuffled(spark, plan, odd):
     text = plan(QUERIES["log_file_lines"](spark, odd))
     assert len(shuffled_columns(text)) == 1
     assert re.search(r"(?s)LeftAnti.*\+- Exchange.*BroadcastHashJoin LeftSemi", text)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_lines_of_unlisted_blocks_pass_by_the_shuffle_with_the_labels(spark, plan, odd):
+    data = Dataset(spark, odd)
+    tree = plan(parse_and_label(data.lines(HDFS), data.label_map())).partition("\n\n")[0]
+    joined, _, passing = tree.partition("BroadcastHashJoin LeftAnti")
+    assert re.search(r"(?s)- Exchange.*BroadcastHashJoin LeftSemi", joined)
+    assert passing and "Exchange" not in passing.partition("Scan parquet")[0]
+
+
+@pytest.mark.parametrize(("cells", "most_passing"), [(bloom.CELLS, 1_010), (1, 20_000)])
+def test_the_bloom_filter_loses_no_match_however_full(spark, monkeypatch, cells, most_passing):
+    monkeypatch.setattr(bloom, "CELLS", cells)
+    rows = spark.range(20_000).selectExpr("nullif(id, 0) id", "1 cell", "2 bits")
+    keys = spark.range(1_000).selectExpr("nullif(id, 0) id")
+    likely, others = ([row.id for row in part.collect()] for part in bloom.split(rows, "id", keys))
+    assert {None, *range(1, 1_000)} <= set(likely) and len(likely) <= most_passing
+    assert len(likely + others) == len(set(likely + others)) == 20_000
