@@ -37,7 +37,7 @@ class PersonalDataModel(NamedTuple):
 
     def _infer(self, text: str, matched: Sequence[Span]) -> Iterator[Span]:
         graph = _graph(text, matched)
-        labels = skip_chain.propagate(graph, self.potentials)[0].argmax(axis=0)
+        labels = skip_chain.decode(graph, self.potentials)
         if not labels.any():
             return
         continues = np.zeros(len(labels) + 1, bool)

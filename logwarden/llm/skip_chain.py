@@ -148,6 +148,23 @@ def propagate(graph: Graph, potentials: Potentials) -> tuple[np.ndarray, list[np
     return _softmax(beliefs), sides
 
 
+def decode(graph: Graph, potentials: Potentials) -> np.ndarray:
+    """The likeliest label of each token.
+
+    Skip edges spread evidence but are none themselves: among many repeats of a word, they could
+    agree on a label for no reason. So one of the linked tokens must also get it without them.
+    """
+    labels = propagate(graph, potentials)[0].argmax(axis=0)
+    earlier, later = graph.skip
+    if not labels[graph.skip].any():
+        return labels
+    unlinked = propagate(graph._replace(skip=graph.skip[:, :0]), potentials)[0].argmax(axis=0)
+    opens_group = earlier != np.append(-1, later[:-1])
+    groups = np.arange(len(labels))
+    groups[later] = earlier[opens_group][opens_group.cumsum() - 1]
+    return np.where(np.isin(groups, groups[(labels > 0) & (labels == unlinked)]), labels, 0)
+
+
 def learn(examples: Sequence[tuple[Graph, np.ndarray]], labels: int, epochs: int) -> Potentials:
     """Raise the likelihood of the true labels by AdaGrad, with expectations from propagation."""
     potentials = Potentials(

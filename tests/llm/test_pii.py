@@ -77,6 +77,16 @@ def test_propagation_is_exact_on_a_tree_and_close_on_a_loop(monkeypatch, skip, t
     assert marginals == pytest.approx(exact / exact.sum(axis=0), abs=tolerance)
 
 
+def test_skip_edges_spread_evidence_but_make_none():
+    unary = np.array([[0.0, -1.0], [0.0, 1.0]])
+    potentials = skip_chain.Potentials(unary, np.array([np.zeros((2, 2)), np.diag([0.0, 3.0])]))
+    features = np.array([[0] * 19 + [1]])
+    alternating = np.array([[at, at + 2] for at in (*range(0, 18, 2), *range(1, 18, 2))]).T
+    graph = skip_chain.Graph(None, None, features, alternating[:, :0], alternating)
+    assert skip_chain.propagate(graph, potentials)[0].argmax(axis=0).all()
+    assert skip_chain.decode(graph, potentials).tolist() == [0, 1] * 10
+
+
 def test_a_distant_introduction_decides_what_a_word_is(model):
     def names(text):
         return [text[start:end] for kind, start, end, _ in model.spans(text) if kind == "name"]
