@@ -21,14 +21,13 @@ from pyspark.sql import functions as F
 
 from logwarden.llm.characters import Spans
 from logwarden.llm.rows import annotate, annotate_batches, identity, text_of, unused_name
+from logwarden.operators import bloom
 from logwarden.operators.frames import materialize, rereadable
 from logwarden.operators.skew import salted_join, sample_for_hot_keys
 
 MIN_WORDS = 51
 
 _WORD = re.compile(r"([^ \t-\r]+)")
-# The filter of ids has this many cells of 64 bits, which bounds its broadcast at 4 MB of values.
-_FILTER_CELLS = 1 << 18
 
 
 def delete_repeated_passages(
@@ -157,13 +156,7 @@ def _split(docs: DataFrame, results: DataFrame, name: str) -> tuple[DataFrame, D
     ``results`` has ``doc`` and one more column. A Bloom filter of their ids keeps most other rows
     out of the shuffle. As it fills up, more rows are shuffled in vain, but none loses its result.
     """
-    key, cell, bits = unused_name(), unused_name(), unused_name()
+    key = unused_name()
     stored = materialize(results).toDF(key, name)
-    hashed = F.xxhash64("doc_id")
-    place = F.pmod(F.shiftright(hashed, 6), F.lit(_FILTER_CELLS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
-    ids = stored.select(F.col(key)["id"].alias("doc_id"))
-    cells = ids.groupBy(place.alias(cell)).agg(F.bit_or(bit).alias(bits))
-    is_set = (place == F.col(cell)) & (F.col(bits).bitwiseAND(bit) != 0)
-    touched, others = (docs.join(F.broadcast(cells), is_set, how) for how in ("semi", "anti"))
+    touched, others = bloom.split(docs, "doc_id", stored.select(F.col(key)["id"].alias("doc_id")))
     return touched.join(stored.hint("merge"), identity() == F.col(key), "left").drop(key), others

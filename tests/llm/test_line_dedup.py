@@ -5,6 +5,7 @@ import random
 import pytest
 
 from logwarden.llm import line_dedup, word_runs
+from logwarden.operators import bloom
 from tests.llm.support import column, documents, prose
 
 
@@ -67,7 +68,7 @@ def words_left(texts, min_words):
 
 @pytest.mark.parametrize("min_words", [1, 9])
 def test_deleted_passages_match_brute_force(spark, as_if_large, monkeypatch, min_words):
-    monkeypatch.setattr(word_runs, "_FILTER_CELLS", 2)
+    monkeypatch.setattr(bloom, "CELLS", 2)
     chance = random.Random(min_words)
     pieces = ["a ", "a\n", "é\t ", "b ", "one hot passage that very many of the texts have "]
     texts = ["".join(chance.choices(pieces, [9, 9, 9, 9, 1], k=n % 60)) for n in range(200)]
