@@ -31,16 +31,18 @@ def deduplicate(
     min_lines: int = MIN_LINES,
     min_chars: int = MIN_CHARS,
     min_words: int = MIN_WORDS,
+    most_share: float = 1.0,
     report: bool = False,
 ) -> DataFrame:
     """Delete the runs of lines seen earlier, and then passages of ``min_words`` inside the rest.
 
     Every row stays, a whole copy becomes empty and a null text stays null. ``report`` adds
     ``deleted_lines``, their numbers from 0, and ``n_passage_words``, the words cut after them.
+    Passages stay in a text if they are over ``most_share`` of it; by default none does.
     """
     lines, words = ("deleted_lines", "n_passage_words") if report else (None, None)
     shortened = delete_repeated_runs(docs, min_lines, min_chars, lines)
-    return delete_repeated_passages(shortened, min_words, words)
+    return delete_repeated_passages(shortened, min_words, most_share, words)
 
 
 def delete_repeated_runs(

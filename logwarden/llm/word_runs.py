@@ -31,7 +31,7 @@ _WORD = re.compile(r"([^ \t-\r]+)")
 
 
 def delete_repeated_passages(
-    docs: DataFrame, min_words: int = MIN_WORDS, report: str | None = None
+    docs: DataFrame, min_words: int = MIN_WORDS, most_share: float = 1.0, report: str | None = None
 ) -> DataFrame:
     """Delete from ``text`` every passage of ``min_words`` or more that an earlier document has.
 
@@ -39,6 +39,9 @@ def delete_repeated_passages(
     ``doc_id``, null last. Every row stays, and null, empty and shorter texts are unchanged. Rows
     with the same id and text are one document. ``report`` names a column to add with the number of
     deleted words.
+
+    A text that would lose over ``most_share`` of its words stays whole. Set it below 1 only ahead
+    of near-duplicate removal, which could not recognise a near copy by its scraps.
     """
     if min_words < 1:
         raise ValueError("a passage has at least one word")
@@ -47,7 +50,7 @@ def delete_repeated_passages(
     touched, untouched = _split(docs, _repeated_windows(docs, min_words), starts)
     edited = annotate(
         touched,
-        lambda text, firsts: cut(text, firsts, min_words) if firsts else (None, 0),
+        lambda text, firsts: cut(text, firsts, min_words, most_share) if firsts else (None, 0),
         f"{shortened} string, `{count}` bigint",
         text_of(),
         F.col(starts),
@@ -88,7 +91,7 @@ def _lists(count: int, rows: np.ndarray, **columns: np.ndarray) -> pa.StructArra
     return pa.StructArray.from_arrays(lists, list(columns))
 
 
-def cut(text: str, firsts: Sequence[int], min_words: int) -> tuple[str, int]:
+def cut(text: str, firsts: Sequence[int], min_words: int, most_share: float) -> tuple[str, int]:
     """``text`` without the windows that begin at these words, and how many words went.
 
     Of the white space on either side of a passage, that with more line breaks stays; none does
@@ -98,11 +101,14 @@ def cut(text: str, firsts: Sequence[int], min_words: int) -> tuple[str, int]:
     starts = np.unique(firsts)
     breaks = np.flatnonzero(np.diff(starts) > min_words)
     begins, ends = starts[np.append(0, breaks + 1)], starts[np.append(breaks, -1)] + min_words
+    deleted = int((ends - begins).sum())
+    if deleted > most_share * (len(pieces) // 2):
+        return text, 0
     for before, after in zip((2 * begins).tolist(), (2 * ends).tolist(), strict=True):
         inside = before > 0 and after < len(pieces) - 1
         gap = max(pieces[before], pieces[after], key=lambda blank: blank.count("\n"))
         pieces[before : after + 1] = [gap if inside else "", *[""] * (after - before)]
-    return "".join(pieces), int((ends - begins).sum())
+    return "".join(pieces), deleted
 
 
 def _shared_fingerprints(docs: DataFrame, min_words: int) -> DataFrame:

@@ -93,3 +93,9 @@ def test_a_passage_of_over_fifty_words_goes_from_the_middle_of_a_line(spark):
     edited = line_dedup.deduplicate(documents(spark, texts, ids), report=True)
     rows = edited.drop("deleted_lines").orderBy("doc_id").collect()
     assert rows == [(i, left, gone) for i, _, left, gone in cases]
+
+
+def test_a_near_copy_is_spared_only_on_request():
+    text = prose(1, 51) + " again"
+    assert word_runs.cut(text, [0], 51, most_share=1.0) == ("again", 51)
+    assert word_runs.cut(text, [0], 51, most_share=0.95) == (text, 0)
