@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logwarden.llm.rows import annotate, bound_batches, identity, text_of, unused_name
+from logwarden.operators import bloom
 from logwarden.operators.components import connected_components
-from logwarden.operators.frames import materialize, materialize_and_measure
+from logwarden.operators.frames import materialize, materialize_and_measure, rereadable
 from logwarden.operators.skew import skew_join
 
 SHINGLE_WORDS = 4
@@ -73,12 +74,23 @@ def near_duplicate_classes(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Exactly one unchanged row of each class: one with the smallest id, null counting as last."""
-    key = unused_name()
+    """Exactly one unchanged row of each class: one with the smallest id, null counting as last.
+
+    A Bloom filter lets rows that are alone in their class stay where they lie. The others are
+    shuffled once.
+    """
+    docs, key = rereadable(docs), unused_name()
     members = _members(docs, shingle_words, max_distance)
-    leaders = members.groupBy("root").agg(F.min("doc").alias(key))
-    once = docs.withColumn(key, identity()).dropDuplicates([key])
-    return once.join(leaders, key, "left_semi").drop(key)
+    leaders = members.groupBy("root").agg(F.min("doc").alias("doc"), F.count("*").alias("size"))
+    alone = leaders.where(F.col("size") == 1).hint("merge")
+    grouped = members.select("doc").distinct().join(alone, "doc", "left_anti")
+    ids = materialize(grouped.select(F.col("doc.id").alias("doc_id")))
+    contested, unique = bloom.split(docs, "doc_id", ids)
+
+    # As a string, the key has one type on both sides, so the join reuses the shuffle before it.
+    once = contested.withColumn(key, identity().cast("string")).dropDuplicates([key])
+    kept = leaders.select(F.col("doc").cast("string").alias(key)).hint("merge")
+    return unique.union(once.join(kept, key, "left_semi").drop(key))
 
 
 def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:

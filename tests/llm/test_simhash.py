@@ -10,8 +10,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from logwarden.llm import queries, simhash
-from logwarden.operators.frames import small_frame
-from tests.llm.support import documents, prose
+from logwarden.operators import bloom
+from logwarden.operators.frames import materialize, small_frame
+from tests.llm.support import column, documents, prose
 
 
 def defined_fingerprint(text):
@@ -88,3 +89,13 @@ def test_one_row_of_each_class_stays(spark):
     docs = documents(spark, texts, [None, 7, 5, 3, 3, 4, 9, 8])
     kept = sorted(simhash.drop_near_duplicates(docs).collect())
     assert kept == [(3, other), (5, text + " more"), (8, " ")]
+
+
+def test_texts_are_shuffled_once_even_if_the_filter_is_full(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(bloom, "CELLS", 1)
+    texts = [prose(number % 300, 20) for number in range(500)]
+    kept = simhash.drop_near_duplicates(materialize(documents(spark, texts)))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    # One exchange on the working key for the texts, and one for the leaders.
+    assert len(re.findall(r"Exchange hashpartitioning\((cast\()?_[0-9a-f]{32}", plan)) == 2
+    assert column(kept, "text") == texts[:300]
