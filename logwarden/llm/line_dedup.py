@@ -16,9 +16,9 @@ A passage that was pasted into the middle of a line changes that line's hash. A
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logwarden.llm.rows import attach, bind, identity, text_of, unused_name
+from logwarden.llm.rows import bind, identity, split_by_result, text_of, unused_name
 from logwarden.llm.word_runs import MIN_WORDS, delete_repeated_passages, join_repeats
-from logwarden.operators.frames import materialize
+from logwarden.operators.frames import materialize, rereadable
 
 MIN_LINES = 3
 MIN_CHARS = 100
@@ -64,8 +64,8 @@ def delete_repeated_runs(
     """
     if min_lines < 1:
         raise ValueError("a run has at least one line")
-    name = report or unused_name()
-    deleted = _repeated_lines(docs, min_lines, min_chars).withColumnRenamed("lines", name)
+    docs, name = rereadable(docs.drop(report) if report else docs), report or unused_name()
+    touched, untouched = split_by_result(docs, _repeated_lines(docs, min_lines, min_chars), name)
     numbers = F.col(name)
 
     def without_deleted(lines: Column) -> Column:
@@ -73,14 +73,15 @@ def delete_repeated_runs(
         return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
 
     shortened = bind(F.split(text_of(), "\n"), without_deleted)
-    # The deletions grow with the corpus, so they are joined the same way at every size.
-    edited = attach(docs.hint("merge"), deleted).withColumns(
+    none = F.array().cast("array<int>")
+    edited = touched.withColumns(
         {
             "text": F.when(numbers.isNull(), F.col("text")).otherwise(shortened),
-            name: F.coalesce(numbers, F.array().cast("array<int>")),
+            name: F.coalesce(numbers, none),
         }
     )
-    return edited if report else edited.drop(name)
+    both = untouched.withColumn(name, none).union(edited)
+    return both if report else both.drop(name)
 
 
 def _repeated_lines(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:

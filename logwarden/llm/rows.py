@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from logwarden.operators import bloom
 from logwarden.operators.frames import materialize, materialize_and_measure
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -97,6 +98,18 @@ def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
     return keyed.join(stored, key, "left").drop(key)
 
 
+def split_by_result(docs: DataFrame, results: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have a result, with it as ``name``, and all the others.
+
+    ``results`` has ``doc`` and one more column. A Bloom filter of their ids keeps most other rows
+    out of the shuffle. As it fills up, more rows are shuffled in vain, but none loses its result.
+    """
+    key = unused_name()
+    stored = materialize(results).toDF(key, name)
+    touched, others = bloom.split(docs, "doc_id", stored.select(F.col(key)["id"].alias("doc_id")))
+    return touched.join(stored.hint("merge"), identity() == F.col(key), "left").drop(key), others
+
+
 def bounded_sample(rows: DataFrame, size: int, balance: str | None = None) -> DataFrame:
     """At most ``size`` distinct rows, stored, and chosen by their values, not their position.
 

@@ -20,8 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logwarden.llm.characters import Spans
-from logwarden.llm.rows import annotate, annotate_batches, identity, text_of, unused_name
-from logwarden.operators import bloom
+from logwarden.llm.rows import (
+    annotate,
+    annotate_batches,
+    identity,
+    split_by_result,
+    text_of,
+    unused_name,
+)
 from logwarden.operators.frames import materialize, rereadable
 from logwarden.operators.skew import salted_join, sample_for_hot_keys
 
@@ -47,7 +53,7 @@ def delete_repeated_passages(
         raise ValueError("a passage has at least one word")
     docs = rereadable(docs.drop(report) if report else docs)
     count, starts, shortened = report or unused_name(), unused_name(), unused_name()
-    touched, untouched = _split(docs, _repeated_windows(docs, min_words), starts)
+    touched, untouched = split_by_result(docs, _repeated_windows(docs, min_words), starts)
     edited = annotate(
         touched,
         lambda text, firsts: cut(text, firsts, min_words, most_share) if firsts else (None, 0),
@@ -136,7 +142,7 @@ def _repeated_windows(docs: DataFrame, min_words: int) -> DataFrame:
         return _lists(len(texts), rows[at], first=firsts[at].astype(np.int32), content=contents[at])
 
     texts = docs.select("doc_id", "text")
-    marked, _ = _split(texts, _shared_fingerprints(texts, min_words), "shared")
+    marked, _ = split_by_result(texts, _shared_fingerprints(texts, min_words), "shared")
     schema = "first array<int>, content array<bigint>"
     extended = annotate_batches(marked, extend, schema, text_of(), F.col("shared"))
     stored = materialize(extended.select(identity().alias("doc"), "first", "content"))
@@ -154,15 +160,3 @@ def join_repeats(
     """Join stored ``rows`` to their group if it has a ``count`` above one, salting hot groups."""
     repeated = materialize(groups.where(F.col("count") > 1).drop("count")).hint("merge")
     return salted_join(rows, repeated, key, spread_by=spread_by, sample=sample_for_hot_keys(rows))
-
-
-def _split(docs: DataFrame, results: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
-    """The rows that may have a result, with it as ``name``, and all the others.
-
-    ``results`` has ``doc`` and one more column. A Bloom filter of their ids keeps most other rows
-    out of the shuffle. As it fills up, more rows are shuffled in vain, but none loses its result.
-    """
-    key = unused_name()
-    stored = materialize(results).toDF(key, name)
-    touched, others = bloom.split(docs, "doc_id", stored.select(F.col(key)["id"].alias("doc_id")))
-    return touched.join(stored.hint("merge"), identity() == F.col(key), "left").drop(key), others
