@@ -42,7 +42,7 @@ IDENTITY_TERMS = (
 _WORD = re.compile(r"\w+")
 _SENTENCE_END = re.compile(r"[.!?\n]")
 _STEM_LENGTHS = (4, 5)
-_VECTOR = "array<struct<term: int, value: double>>"
+_VECTOR = "array<struct<term: int, value: float>>"
 
 # How many standard deviations more often than by chance a term must occur in toxic texts.
 _LEAST_EVIDENCE = 2.0
@@ -174,7 +174,8 @@ class _SparseMatrix:
     def __init__(self, vectors: pa.Array, width: int):
         self._shape = len(vectors), width
         self._rows = pc.list_parent_indices(vectors).to_numpy()
-        self._columns, self._values = (part.to_numpy() for part in vectors.flatten().flatten())
+        columns, values = (part.to_numpy() for part in vectors.flatten().flatten())
+        self._columns, self._values = columns.astype(np.intp), values.astype(float)
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self._rows, self._values * weights[self._columns], self._shape[0])
