@@ -12,9 +12,6 @@ from logwarden.llm import decontamination, line_dedup, simhash, toxicity
 from logwarden.llm.queries import read_table, tokenize, toxicity_model
 from logwarden.operators.frames import materialize
 
-# A text with a larger share of its words in repeated passages is taken for a near copy.
-NEAR_COPY_SHARE = 0.95
-
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier, trained on the folder's labels, rejects. Null scores as empty."""
@@ -22,11 +19,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete lines and long passages seen earlier and recount ``n_chars``. All rows stay.
-
-    Near copies are not cut up inside their lines, so that the next stage can still recognise them.
-    """
-    shortened = line_dedup.deduplicate(docs, most_share=NEAR_COPY_SHARE)
+    """Delete lines and long passages seen earlier and recount ``n_chars``. All rows stay."""
+    shortened = line_dedup.deduplicate(docs)
     return shortened.withColumn("n_chars", F.length("text").cast("bigint"))
 
 

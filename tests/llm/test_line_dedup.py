@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+import corpus_pipeline
 from logwarden.llm import line_dedup, word_runs
 from logwarden.operators import bloom
 from tests.llm.support import column, documents, prose
@@ -95,7 +96,10 @@ def test_a_passage_of_over_fifty_words_goes_from_the_middle_of_a_line(spark):
     assert rows == [(i, left, gone) for i, _, left, gone in cases]
 
 
-def test_a_near_copy_is_spared_only_on_request():
-    text = prose(1, 51) + " again"
-    assert word_runs.cut(text, [0], 51, most_share=1.0) == ("again", 51)
-    assert word_runs.cut(text, [0], 51, most_share=0.95) == (text, 0)
+def test_the_pipeline_cuts_texts_that_are_almost_all_repeated_passages(spark):
+    first, second = prose(1, 200), prose(2, 100)
+    excerpt = " ".join(first.split()[20:80])
+    texts = [first, second, excerpt, f"{second} again", f"{excerpt} {second}"]
+    edited = corpus_pipeline.delete_repeated_lines(spark, documents(spark, texts), "")
+    rows = edited.orderBy("doc_id").select("text", "n_chars").collect()
+    assert rows == [(left, len(left)) for left in (first, second, "", "again", "")]

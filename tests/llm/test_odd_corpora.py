@@ -69,6 +69,7 @@ def test_each_stage_takes_out_what_it_is_for(spark, tmp_path):
         101: long,
         102: long + " again",
         103: f"{prose(103, 30)} {item}",
+        104: long.upper() + " again",
     }
     folder = write_corpus(
         tmp_path,
@@ -77,8 +78,9 @@ def test_each_stage_takes_out_what_it_is_for(spark, tmp_path):
         benchmark=[(1, item)],
     )
     tokens = dict(corpus_pipeline.run(spark, folder).select("doc_id", "n_tokens").collect())
-    assert tokens.keys() == {*clean, 100, 101}
+    assert tokens.keys() == {*clean, 100, 101, 102}
     assert 0 < tokens[100] < tokens[0]
+    assert 0 < tokens[102] <= len("again")
 
 
 def test_the_command_stores_a_result(spark, odd_corpus, tmp_path):
