@@ -9,15 +9,16 @@ Overlapping extensions add up to runs of any length.
 A position is compared with the earliest of its kind, never with all of them, so a footer on a
 third of all documents costs no more than any other line. Only hashes take part in the search.
 
-A passage that was pasted into the middle of a line changes that line's hash. A second pass, in
-``word_runs``, finds such passages in what is left.
+A passage that begins or ends in the middle of a line changes that line's hash. A second search, in
+``word_runs``, finds such passages. Both read the original texts, since a passage that has lost its
+whole lines may be too short to find, and one edit deletes all that either has found.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logwarden.llm.rows import bind, identity, split_by_result, text_of, unused_name
-from logwarden.llm.word_runs import MIN_WORDS, delete_repeated_passages, join_repeats
+from logwarden.llm.rows import annotate, bind, identity, split_by_result, text_of, unused_name
+from logwarden.llm.word_runs import MIN_WORDS, cut, join_repeats, repeated_windows
 from logwarden.operators.frames import materialize, rereadable
 
 MIN_LINES = 3
@@ -33,14 +34,34 @@ def deduplicate(
     min_words: int = MIN_WORDS,
     report: bool = False,
 ) -> DataFrame:
-    """Delete the runs of lines seen earlier, and then passages of ``min_words`` inside the rest.
+    """Delete the runs of lines seen earlier, and the passages of ``min_words`` in earlier texts.
 
     Every row stays, a whole copy becomes empty and a null text stays null. ``report`` adds
-    ``deleted_lines``, their numbers from 0, and ``n_passage_words``, the words cut after them.
+    ``deleted_lines``, their numbers from 0, and ``n_passage_words``, the words cut elsewhere.
     """
-    lines, words = ("deleted_lines", "n_passage_words") if report else (None, None)
-    shortened = delete_repeated_runs(docs, min_lines, min_chars, lines)
-    return delete_repeated_passages(shortened, min_words, words)
+    if min(min_lines, min_words) < 1:
+        raise ValueError("a run has at least one line, and a passage at least one word")
+    reported = ("deleted_lines", "n_passage_words") if report else (unused_name(), unused_name())
+    docs, (lines, words) = rereadable(docs.drop(*reported)), reported
+    runs, windows = _repeated_lines(docs, min_lines, min_chars), repeated_windows(docs, min_words)
+    repeats = runs.join(windows, "doc", "full").select("doc", F.struct("lines", "firsts"))
+    found, shortened, none = unused_name(), unused_name(), F.array().cast("array<int>")
+    touched, untouched = split_by_result(docs, repeats, found)
+
+    def edit(text: str, firsts: list[int], numbers: list[int]) -> tuple[str | None, int]:
+        return cut(text, firsts, min_words, numbers) if firsts or numbers else (None, 0)
+
+    edited = annotate(
+        touched.withColumn(lines, F.coalesce(F.col(found)["lines"], none)),
+        edit,
+        f"{shortened} string, {words} bigint",
+        text_of(),
+        F.coalesce(F.col(found)["firsts"], none),
+        F.col(lines),
+    )
+    edited = edited.withColumn("text", F.coalesce(shortened, "text")).drop(found, shortened)
+    both = untouched.withColumns({lines: none, words: F.lit(0).cast("bigint")}).union(edited)
+    return both if report else both.drop(*reported)
 
 
 def delete_repeated_runs(

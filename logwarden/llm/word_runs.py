@@ -1,4 +1,4 @@
-"""The second pass of line dedup: long passages that begin or end in the middle of a line.
+"""The second search of line dedup: long passages that begin or end in the middle of a line.
 
 It is the same winnowing, with words in place of lines. A window is a stretch of ``min_words``
 words, and its fingerprint is the lowest hash among its phrases of half that length. Fingerprints
@@ -11,6 +11,7 @@ kind alone, so a passage in a third of all documents costs no more than any othe
 
 import re
 from collections.abc import Sequence
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -50,7 +51,7 @@ def delete_repeated_passages(
         raise ValueError("a passage has at least one word")
     docs = rereadable(docs.drop(report) if report else docs)
     count, starts, shortened = report or unused_name(), unused_name(), unused_name()
-    touched, untouched = split_by_result(docs, _repeated_windows(docs, min_words), starts)
+    touched, untouched = split_by_result(docs, repeated_windows(docs, min_words), starts)
     edited = annotate(
         touched,
         lambda text, firsts: cut(text, firsts, min_words) if firsts else (None, 0),
@@ -94,22 +95,33 @@ def _lists(count: int, rows: np.ndarray, **columns: np.ndarray) -> pa.StructArra
     return pa.StructArray.from_arrays(lists, list(columns))
 
 
-def cut(text: str, firsts: Sequence[int], min_words: int) -> tuple[str, int]:
-    """``text`` without the windows that begin at these words, and how many words went.
+def cut(
+    text: str, firsts: Sequence[int], min_words: int, lines: Sequence[int] = ()
+) -> tuple[str, int]:
+    """``text`` without these ``lines`` and the windows that begin at the words ``firsts``.
 
+    Both count from 0 in ``text`` as given. Also returns how many words went from the other lines.
     Of the white space on either side of a passage, that with more line breaks stays; none does
     where the passage begins or ends the text.
     """
-    pieces = _WORD.split(text)
-    starts = np.unique(firsts)
-    breaks = np.flatnonzero(np.diff(starts) > min_words)
-    begins, ends = starts[np.append(0, breaks + 1)], starts[np.append(breaks, -1)] + min_words
-    deleted = int((ends - begins).sum())
+    all_lines = text.split("\n")
+    stays = np.ones(len(all_lines), bool)
+    stays[list(lines)] = False
+    rest = "\n".join(compress(all_lines, stays))
+    if not (firsts and rest):
+        return rest, 0
+
+    word_stays = stays.repeat([len(line.encode().split()) for line in all_lines])
+    reach, starts = np.zeros(len(word_stays), int), np.asarray(firsts)
+    reach[starts] = starts + min_words
+    repeated = (np.maximum.accumulate(reach) > np.arange(len(reach)))[word_stays]
+    borders = np.flatnonzero(np.diff(repeated, prepend=False, append=False))
+    pieces, begins, ends = _WORD.split(rest), borders[::2], borders[1::2]
     for before, after in zip((2 * begins).tolist(), (2 * ends).tolist(), strict=True):
         inside = before > 0 and after < len(pieces) - 1
         gap = max(pieces[before], pieces[after], key=lambda blank: blank.count("\n"))
         pieces[before : after + 1] = [gap if inside else "", *[""] * (after - before)]
-    return "".join(pieces), deleted
+    return "".join(pieces), int(repeated.sum())
 
 
 def _shared_fingerprints(docs: DataFrame, min_words: int) -> DataFrame:
@@ -128,7 +140,7 @@ def _shared_fingerprints(docs: DataFrame, min_words: int) -> DataFrame:
     return shared.groupBy("doc").agg(F.collect_set("fingerprint").alias("fingerprints"))
 
 
-def _repeated_windows(docs: DataFrame, min_words: int) -> DataFrame:
+def repeated_windows(docs: DataFrame, min_words: int) -> DataFrame:
     """For each document that has any, the first words of the windows that an earlier one has."""
 
     def extend(texts: pa.Array, shared: pa.Array) -> pa.StructArray:

@@ -96,6 +96,21 @@ def test_a_passage_of_over_fifty_words_goes_from_the_middle_of_a_line(spark):
     assert rows == [(i, left, gone) for i, _, left, gone in cases]
 
 
+def test_a_passage_goes_with_its_head_and_tail_around_deleted_lines(spark):
+    passage = "\n".join([prose(1, 10), prose(2, 35), prose(3, 10)])
+    texts = [f"one {passage} two", f"own {passage} end", passage.replace("\n", " ")]
+    edited = line_dedup.deduplicate(documents(spark, texts), report=True)
+    rows = edited.orderBy("doc_id").collect()
+    assert rows == [(0, texts[0], [], 0), (1, "own end", [1], 20), (2, "", [], 55)]
+
+
+def test_a_passage_is_found_though_its_first_occurrence_loses_a_line(spark):
+    head, line, tail = prose(1, 10), prose(2, 35), prose(3, 10)
+    texts = [line, f"{head}\n{line}\n{tail}", f"own {head} {line} {tail}"]
+    edited = line_dedup.deduplicate(documents(spark, texts))
+    assert column(edited, "text") == [line, f"{head}\n{tail}", "own"]
+
+
 def test_the_pipeline_cuts_texts_that_are_almost_all_repeated_passages(spark):
     first, second = prose(1, 200), prose(2, 100)
     excerpt = " ".join(first.split()[20:80])
