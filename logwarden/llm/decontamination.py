@@ -6,11 +6,16 @@ q-grams are counted in overlapping bands of diagonals, and only the bands that r
 aligned (Rasmussen et al., "Efficient q-Gram Filters for Finding All ε-Matches over a Given
 Length", 2006). The filter loses no match.
 
+An item has a passage at every offset. Neighbouring passages share their diagonals, so the q-grams
+are counted for a whole section of the item, and each of its passages is aligned in a full band.
+
 Texts are compared in lower case, with everything between letters and digits as one space. The
 documents are not shuffled: the benchmark comes to them, in blocks of bounded size.
 """
 
 import math
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
@@ -27,17 +32,18 @@ _COMPARED = characters.LETTER | characters.DIGIT
 # The q-grams are made short enough that a match keeps at least this share of a passage's.
 _LEAST_SHARED = 0.125
 _HITS_AT_ONCE = 1 << 20
-_BANDS_AT_ONCE = 1 << 12
-_PASSAGE_SHIFT = 32
+_ALIGNMENTS_AT_ONCE = 1 << 12
+_SECTION_SHIFT = 32
 _ANY, _NOTHING = -1, -2
 
 
 class Matching(NamedTuple):
     """What counts as a leak, and how much of the benchmark a task holds at a time.
 
-    An item is searched as passages of ``passage_chars``, or whole if it is shorter, each with up to
-    ``error_rate`` edits per character. Items under ``min_chars``, null ones included, would match
-    by chance and are not searched. The documents are read once per ``block_passages`` passages.
+    A passage is any ``passage_chars`` characters in a row of an item, or the whole of a shorter
+    item, and may have ``error_rate`` edits per character. Items under ``min_chars``, null ones
+    included, would match by chance and are not searched. The documents are read once per
+    ``block_passages`` sections, each with up to ``passage_chars`` neighbouring passages.
     """
 
     passage_chars: int = 100
@@ -50,25 +56,35 @@ MATCHING = Matching()
 
 
 class PassageIndex:
-    """The q-grams of a block of passages, which are already in the form for comparing."""
+    """The q-grams of a block of sections, which are already in the form for comparing.
+
+    Every ``passage_chars`` characters in a row of a section are a passage; by default, or if it is
+    shorter, the section is one. Passages are numbered through all sections, which begin at
+    ``first_passages``.
+    """
 
-    def __init__(self, passages: Sequence[str], error_rate: float):
-        self._lengths = np.array([len(passage) for passage in passages])
+    def __init__(
+        self, sections: Sequence[str], error_rate: float, passage_chars: int | None = None
+    ):
+        sizes = np.array([len(section) for section in sections])
+        self._lengths = np.minimum(sizes, passage_chars or sizes)
+        self._passages = sizes - self._lengths + 1
+        self.first_passages = (self._passages.cumsum() - self._passages).tolist()
         self._budgets = np.floor(self._lengths * error_rate + 1e-9).astype(int)
         spare = self._lengths + 1 - np.ceil(self._lengths * _LEAST_SHARED).astype(int)
         self._q = max(1, int((spare // (self._budgets + 1)).min()))
         self._needed = self._lengths + 1 - self._q * (self._budgets + 1)
-        self._longest, self._slack = int(self._lengths.max()), int(self._budgets.max())
-        self._least_needed = int(self._needed.min())
+        self._longest, self._slack = int(sizes.max()), int(self._budgets.max())
+        self._least_needed, self._most_passages = int(self._needed.min()), int(self._passages.max())
 
-        self._points = np.full((len(passages), self._longest), _ANY, np.int32)
+        self._points = np.full((len(sections), self._longest), _ANY, np.int32)
         grams, cells = [], []
-        for number, passage in enumerate(passages):
-            points = np.array([ord(character) for character in passage], np.uint64)
+        for number, section in enumerate(sections):
+            points = np.array([ord(character) for character in section], np.uint64)
             self._points[number, : len(points)] = points
             grams.append(characters.Spans(points).grams(self._q))
-            # Adding a position in the text turns this into a passage and a diagonal.
-            cells.append((number << _PASSAGE_SHIFT) + self._longest - np.arange(len(grams[-1])))
+            # Adding a position in the text turns this into a section and a diagonal.
+            cells.append((number << _SECTION_SHIFT) + self._longest - np.arange(len(grams[-1])))
 
         self._bits = sum(map(len, grams)).bit_length() + 3
         buckets = characters.bucket(np.concatenate(grams), self._bits)
@@ -79,19 +95,15 @@ class PassageIndex:
     def search(self, text: str) -> list[tuple[int, int, int, int]]:
         """The best occurrence of each passage that has one: its number, edits, start and end."""
         points, places = characters.squeeze(text, _COMPARED)
-        best = {}
+        best, at_once = {}, max(1, _ALIGNMENTS_AT_ONCE // self._most_passages)
         for bands in self.candidate_bands(points):
-            for first in range(0, len(bands), _BANDS_AT_ONCE):
-                for passage, edits, end in self._align(points, bands[first:][:_BANDS_AT_ONCE]):
-                    best[passage] = min(best.get(passage, (edits, end)), (edits, end))
-        found = []
-        for passage, (edits, end) in best.items():
-            start, last = places.take([end - self._lengths[passage], end - 1], mode="clip").tolist()
-            found.append((passage, edits, start, last + 1))
-        return found
+            for first in range(0, len(bands), at_once):
+                for passage, *match in self._align(points, places, bands[first:][:at_once]):
+                    best[passage] = min(best.get(passage, match), match)
+        return [(passage, *match) for passage, match in best.items()]
 
     def candidate_bands(self, points: np.ndarray) -> Iterator[np.ndarray]:
-        """The passages and diagonals at which enough q-grams agree, stretch by stretch."""
+        """The sections and diagonals at which enough q-grams agree, stretch by stretch."""
         buckets = characters.bucket(characters.Spans(points).grams(self._q), self._bits)
         counts = self._counts.take(buckets)
         positions = counts.astype(bool).nonzero()[0]
@@ -117,41 +129,51 @@ class PassageIndex:
         starts = (later - hits[: len(later)] <= self._slack).nonzero()[0]
         if not len(starts):
             return starts
-        passages = hits[starts] >> _PASSAGE_SHIFT
-        inside = hits.searchsorted(hits[starts] + self._budgets[passages], "right") - starts
-        full = hits[starts[inside >= self._needed[passages]]]
-        return np.unique(full - full % (1 << _PASSAGE_SHIFT) % (self._slack + 1))
-
-    def _align(self, points: np.ndarray, bands: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Edit distance inside all bands at once, with a free start and end in the text."""
-        passages, diagonals = np.divmod(bands, 1 << _PASSAGE_SHIFT)
+        sections = hits[starts] >> _SECTION_SHIFT
+        inside = hits.searchsorted(hits[starts] + self._budgets[sections], "right") - starts
+        full = hits[starts[inside >= self._needed[sections]]]
+        return np.unique(full - full % (1 << _SECTION_SHIFT) % (self._slack + 1))
+
+    def _align(
+        self, points: np.ndarray, places: np.ndarray, bands: np.ndarray
+    ) -> Iterator[tuple[int, int, int, int]]:
+        """Edit distance of all passages in all bands, with a free start and end in the text."""
+        sections, diagonals = np.divmod(bands, 1 << _SECTION_SHIFT)
         lowest = diagonals - self._longest - self._slack
-        steps = np.arange(3 * self._slack + 1)
+        steps = np.arange(3 * self._slack + 1, dtype=np.int32)[:, None]
         reach = lowest[:, None] + np.arange(self._longest + len(steps))
         there = (reach >= 0) & (reach < len(points))
-        text = np.where(there, points.view(np.int64).take(reach, mode="clip"), _NOTHING)
-
-        costs = np.zeros((len(bands), len(steps)), int)
-        for row, wanted in enumerate(self._points[passages].T[:, :, None]):
-            below = costs + (text[:, row : row + len(steps)] != wanted)
-            np.minimum(below[:, :-1], costs[:, 1:] + 1, out=below[:, :-1])
-            below = np.minimum.accumulate(below - steps, axis=1) + steps
-            costs = np.where(wanted == _ANY, costs, below)
+        around = np.where(there, points.take(reach, mode="clip").astype(np.int32), _NOTHING)
+
+        band, offsets = (np.arange(self._most_passages) < self._passages[sections, None]).nonzero()
+        lengths, budgets = self._lengths[sections[band]], self._budgets[sections[band]]
+        rows = offsets + np.arange(lengths.max() + len(steps))[:, None]
+        text, passages = around[band, rows], self._points[sections[band], rows[: -len(steps)]]
+
+        costs, shortest = np.zeros((len(steps), len(band)), np.int32), lengths.min()
+        for row, wanted in enumerate(passages):
+            below = costs + (text[row : row + len(steps)] != wanted)
+            np.minimum(below[:-1], costs[1:] + 1, out=below[:-1])
+            below = np.minimum.accumulate(below - steps) + steps
+            costs = below if row < shortest else np.where(wanted == _ANY, costs, below)
             if costs.min() > self._slack:
                 break
-        edits, ends = costs.min(axis=1), lowest + costs.argmin(axis=1) + self._lengths[passages]
-        close = edits <= self._budgets[passages]
-        return zip(*(part[close].tolist() for part in (passages, edits, ends)), strict=True)
+        edits, starts = costs.min(axis=0), lowest[band] + offsets + costs.argmin(axis=0)
+        numbers = np.array([self.first_passages[section] for section in sections])[band] + offsets
+        firsts, lasts = places.take([starts, starts + lengths - 1], mode="clip")
+        found = (part[edits <= budgets].tolist() for part in (numbers, edits, firsts, lasts + 1))
+        return zip(*found, strict=True)
 
 
-def passages_of(text: str, passage_chars: int, min_chars: int) -> list[str]:
-    """An item in the form for comparing, as passages that overlap by at least half."""
+def sections_of(text: str, passage_chars: int, min_chars: int) -> tuple[list[str], int]:
+    """An item in the form for comparing, as sections, and its number of passages.
+
+    The sections overlap so that every passage lies in exactly one.
+    """
     plain = "".join(map(chr, characters.squeeze(text, _COMPARED)[0].tolist()))
-    if len(plain) < min_chars:
-        return []
-    last = max(len(plain) - passage_chars, 0)
-    starts = np.linspace(0, last, math.ceil(last / max(passage_chars // 2, 1)) + 1).round()
-    return [plain[start : start + passage_chars] for start in starts.astype(int).tolist()]
+    passages = max(len(plain) - passage_chars, 0) + 1 if len(plain) >= min_chars else 0
+    starts = range(0, passages, passage_chars)
+    return [plain[start : start + 2 * passage_chars - 1] for start in starts], passages
 
 
 def _searches(benchmark: DataFrame, matching: Matching) -> Iterator[Callable[[str], tuple]]:
@@ -161,30 +183,38 @@ def _searches(benchmark: DataFrame, matching: Matching) -> Iterator[Callable[[st
         raise ValueError("expected 0 <= error_rate < 0.5 and 0 < min_chars <= passage_chars")
     cut = annotate(
         benchmark.select("item_id", "text").distinct(),
-        lambda text: (passages_of(text, passage_chars, min_chars),),
-        "passages array<string>",
+        lambda text: sections_of(text, passage_chars, min_chars),
+        "sections array<string>, passages int",
         text_of(),
     )
-    each = F.posexplode("passages").alias("part", "passage")
-    passages, stored = materialize_and_measure(
-        cut.select("item_id", F.size("passages").alias("parts"), each), count=F.count("*")
+    each = F.posexplode("sections").alias("part", "section")
+    sections, stored = materialize_and_measure(
+        cut.select("item_id", "passages", each), count=F.count("*")
     )
     blocks = max(1, math.ceil(stored["count"] / block_passages))
-    block = F.pmod(F.xxhash64("item_id", "part", "passage"), F.lit(blocks))
+    block = F.pmod(F.xxhash64("item_id", "part", "section"), F.lit(blocks))
     for number in range(blocks):
-        rows = passages.where(block == number).collect()
-        index = PassageIndex([row.passage for row in rows], error_rate) if rows else None
-        yield partial(_matches, index, [(row.item_id, row.part, row.parts) for row in rows])
+        rows = sections.where(block == number).collect()
+        texts = [row.section for row in rows]
+        index = PassageIndex(texts, error_rate, passage_chars) if rows else None
+        yield partial(_matches, index, [(row.item_id, row.part, row.passages) for row in rows])
 
 
 def _matches(index: PassageIndex | None, items: Sequence[tuple], text: str) -> tuple[list[tuple]]:
-    found = index.search(text) if index else ()
-    return ([(*items[passage], *match) for passage, *match in found],)
+    """For each section with passages in ``text``: how many, their fewest edits and their extent."""
+    by_section, matches = defaultdict(list), []
+    for passage, *match in index.search(text) if index else ():
+        by_section[bisect_right(index.first_passages, passage) - 1].append(match)
+    for section, found in by_section.items():
+        edits, starts, ends = zip(*found, strict=True)
+        matches.append((*items[section], len(found), min(edits), min(starts), max(ends)))
+    return (matches,)
 
 
 def _match_type(benchmark: DataFrame) -> str:
     item_type = benchmark.schema["item_id"].dataType.simpleString()
-    return f"array<struct<item_id {item_type}, part int, parts int, edits int, start int, end int>>"
+    fields = "part int, passages int, matched int, edits int, start int, end int"
+    return f"array<struct<item_id {item_type}, {fields}>>"
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = MATCHING) -> DataFrame:
@@ -199,15 +229,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = MATCH
         annotate(named, search, schema, text_of()).select("doc", F.inline("found"))
         for search in _searches(benchmark, matching)
     )
+    extent = F.min("edits").alias("edits"), F.min("start").alias("start"), F.max("end").alias("end")
+    # Items that share an id have sections with the same number, and only the fullest counts.
     return (
         reduce(DataFrame.union, found)
+        .groupBy("doc", "item_id", "part")
+        .agg(F.max("matched").alias("matched"), F.max("passages").alias("passages"), *extent)
         .groupBy("doc", "item_id")
-        .agg(
-            (F.count_distinct("part") / F.max("parts")).alias("coverage"),
-            F.min("edits").alias("edits"),
-            F.min("start").alias("start"),
-            F.max("end").alias("end"),
-        )
+        .agg((F.sum("matched") / F.max("passages")).alias("coverage"), *extent)
     )
 
 

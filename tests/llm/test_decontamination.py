@@ -49,6 +49,29 @@ def test_the_filter_loses_nothing(monkeypatch, alphabet, error_rate, hits_at_onc
         assert {at: edits for at, edits, _, _ in index.search(text)} == expected
 
 
+@pytest.mark.parametrize("alphabet", ["ab", "abcdé日"])
+def test_the_passages_at_all_offsets_match_full_alignment(alphabet):
+    chance = random.Random(3)
+    sections = ["".join(chance.choices(alphabet, k=length)) for length in (59, 22, 41)]
+    passages = [s[at : at + 30] for s in sections for at in range(max(len(s) - 30, 0) + 1)]
+    index = PassageIndex(sections, 0.1, 30)
+    for _ in range(40):
+        quote = chance.choice(sections)[chance.randrange(10) :][:45]
+        text = alphabet * chance.randrange(3) + damaged(chance, quote, 3, alphabet)
+        distances = {at: fewest_edits(passage, text) for at, passage in enumerate(passages)}
+        expected = {at: d for at, d in distances.items() if d <= len(passages[at]) // 10}
+        assert {at: edits for at, edits, _, _ in index.search(text)} == expected
+
+
+def test_a_quote_is_found_wherever_it_begins_in_its_item(spark):
+    item = prose(1, 80).replace(" ", "")[:350]
+    benchmark = small_frame(spark, [(1, item)], "item_id bigint, text string")
+    docs = documents(spark, [f"0123 {item[at : at + 100]} 4567" for at in range(251)])
+    leaks = column(decontamination.flag_contaminated(docs, benchmark), "leaks")
+    assert [[leak["edits"] for leak in own] for own in leaks] == [[0]] * 251
+    assert decontamination.drop_contaminated(docs, benchmark).isEmpty()
+
+
 @pytest.mark.parametrize("block_passages", [5_000, 6])
 def test_retyped_edited_and_partial_items_are_leaks(spark, block_passages):
     short, long = prose(1, 12), prose(2, 80)
