@@ -1,8 +1,9 @@
 """Personal data in documents: fixed forms by pattern, the rest by a skip-chain model.
 
 Patterns find e-mail and IP addresses, card numbers and international phone numbers. The model adds
-what only context gives away, such as names, street addresses and secrets, and labels all
-occurrences of a value in a document alike. It never removes or changes a pattern's span.
+what only context gives away, such as names, street addresses and secrets, and weighs all
+occurrences of a value in a document together, whatever their case. It never removes or changes a
+pattern's span.
 """
 
 from collections.abc import Iterator, Sequence

@@ -111,6 +111,8 @@ _SECRET_ALPHABETS = (
 )
 _SENTENCE = re.compile(r"[^\s.!?][^.!?\n]{0,200}[.!?]{0,9}")
 _SENTENCES_PER_EXAMPLE = 20
+# Without names that are repeated in lower case, every such repeat would look like a user name.
+_LOWER_CASE_SHARE = 0.25
 
 Span = tuple[str, int, int]
 
@@ -171,10 +173,13 @@ def make_example(ordinary_text: str, seed: int) -> tuple[str, list[Span]]:
     for phrase in chance.sample(_INTRODUCTIONS, 8) + chance.sample(_HARMLESS, 4):
         values = _Values(chance)
         sentences.append(_fill(_varied(phrase, chance), values))
-        named = [kind for kind in ("first", "last", "thing") if kind in values]
+        named = [kind for kind in ("first", "last", "user", "thing") if kind in values]
         for mention in chance.sample(_MENTIONS, chance.randrange(4) if named else 0):
             parts = named if chance.random() < 0.3 else [chance.choice(named)]
-            sentences.append(_fill(mention.format(" ".join(f"{{{p}}}" for p in parts)), values))
+            pieces = _fill(mention.format(" ".join(f"{{{p}}}" for p in parts)), values)
+            if chance.random() < _LOWER_CASE_SHARE:
+                pieces = [(piece.lower(), label) for piece, label in pieces]
+            sentences.append(pieces)
     for mention in chance.sample(_MENTIONS, 2):
         sentences.append(_fill(mention.format("{thing}"), _Values(chance)))
     chance.shuffle(sentences)

@@ -53,9 +53,9 @@ class Potentials(NamedTuple):
 def build_graph(text: str, known: Sequence[tuple[int, int]] = ()) -> Graph:
     """Tokenise ``text``. Tokens inside the ``known`` stretches get a feature that says so.
 
-    Plain lower-case words are context only, and their label is fixed to the first. A token is open
-    if it has a capital or digit, is tied to such a token, follows ``:``, ``=`` or ``@``, or lies in
-    a known stretch.
+    A token is open if it has a capital or digit, is tied to such a token, follows ``:``, ``=`` or
+    ``@``, or lies in a known stretch. So is every token that a skip edge can link to one of these.
+    The remaining lower-case words are context only, and their label is fixed to the first.
     """
     # Two stand-in tokens on either side give every real token its neighbours.
     lead = "x x\n"
@@ -74,16 +74,20 @@ def build_graph(text: str, known: Sequence[tuple[int, int]] = ()) -> Graph:
     is_open = striking | (inside > 0)
     is_open[1:] |= (striking[:-1] & tied) | ((gap_marks & _ANNOUNCES) > 0)
     is_open[:-1] |= striking[1:] & tied
-    at = is_open[2:-2].nonzero()[0] + 2
+    is_open[:2] = is_open[-2:] = False
 
     spans = characters.Spans(points)
+    all_stems = spans.between(starts, np.minimum(ends, starts + _STEM_CHARS))
+    is_open |= (ends - starts >= _SHORTEST_LINKED) & np.isin(all_stems, all_stems[is_open])
+    at = is_open.nonzero()[0]
+
     near = at + np.arange(-2, 2)[:, None]
     words = spans.between(starts[near], ends[near])
     gaps = spans.between(ends[near[1:3]], starts[near[2:]])
     sizes = _LENGTH_CLASSES.searchsorted(ends[near] - starts[near], "right")
     shapes = (contains[near] + 8 * kinds[starts[near]]).astype(np.uint64)
     shapes += 64 * np.where(contains[near] & DIGIT, sizes, sizes > 1).astype(np.uint64)
-    stems = spans.between(starts[at], np.minimum(ends[at], starts[at] + _STEM_CHARS))
+    stems = all_stems[at]
     features = _features(words, gaps, shapes, inside[at])
 
     joins = tied | (((gap_marks & (_LINE_BREAK | _PAUSE)) == 0) & (starts[1:] - ends[:-1] <= 2))

@@ -97,6 +97,17 @@ def test_a_distant_introduction_decides_what_a_word_is(model):
     assert names(mention + "Mrs. Quillforts agreed.") == ["Quillfort", "Quillforts"]
 
 
+@pytest.mark.parametrize(
+    ("cue", "kind", "value"), [("username:", "user", "bokatu"), ("Dr.", "name", "Quillfort")]
+)
+def test_a_repeat_in_lower_case_is_labelled_like_its_introduction(model, cue, kind, value):
+    mention = "and so it went on. " * 50 + f"then {value.lower()} left"
+    text = f"{cue} {value}\n{mention}"
+    found = [(label, text[start:end]) for label, start, end, _ in model.spans(text)]
+    assert found == [(kind, value), (kind, value.lower())]
+    assert model.spans(mention) == []
+
+
 def test_held_out_examples_are_labelled_well(model):
     truth, found = set(), set()
     for seed in range(-150, 0):
