@@ -9,6 +9,9 @@ Overlapping extensions add up to runs of any length.
 A position is compared with the earliest of its kind, never with all of them, so a footer on a
 third of all documents costs no more than any other line. Only hashes take part in the search.
 
+A line that is too short to be a run, such as a header or footer, still counts as one if many
+documents have it.
+
 A passage that begins or ends in the middle of a line changes that line's hash. A second search, in
 ``word_runs``, finds such passages. Both read the original texts, since a passage that has lost its
 whole lines may be too short to find, and one edit deletes all that either has found.
@@ -19,10 +22,12 @@ from pyspark.sql import functions as F
 
 from logwarden.llm.rows import annotate, bind, identity, split_by_result, text_of, unused_name
 from logwarden.llm.word_runs import MIN_WORDS, cut, join_repeats, repeated_windows
+from logwarden.operators import bloom
 from logwarden.operators.frames import materialize, rereadable
 
 MIN_LINES = 3
 MIN_CHARS = 100
+MIN_DOCUMENTS = 10
 
 _BLANKS = " \t\v\f\r"
 
@@ -32,19 +37,27 @@ def deduplicate(
     min_lines: int = MIN_LINES,
     min_chars: int = MIN_CHARS,
     min_words: int = MIN_WORDS,
+    min_documents: int = MIN_DOCUMENTS,
     report: bool = False,
 ) -> DataFrame:
     """Delete the runs of lines seen earlier, and the passages of ``min_words`` in earlier texts.
 
+    A line of any length is a run if ``min_documents`` documents have it.
+
     Every row stays, a whole copy becomes empty and a null text stays null. ``report`` adds
     ``deleted_lines``, their numbers from 0, and ``n_passage_words``, the words cut elsewhere.
     """
     if min(min_lines, min_words) < 1:
         raise ValueError("a run has at least one line, and a passage at least one word")
+    if min_documents < 2:
+        raise ValueError("boilerplate is in at least two documents")
     reported = ("deleted_lines", "n_passage_words") if report else (unused_name(), unused_name())
     docs, (lines, words) = rereadable(docs.drop(*reported)), reported
-    runs, windows = _repeated_lines(docs, min_lines, min_chars), repeated_windows(docs, min_words)
-    repeats = runs.join(windows, "doc", "full").select("doc", F.struct("lines", "firsts"))
+    runs = _repeated_runs(docs, min_lines, min_chars)
+    deleted = _lines_of(runs.unionByName(_boilerplate(docs, min_chars, min_documents)))
+    repeats = deleted.join(repeated_windows(docs, min_words), "doc", "full").select(
+        "doc", F.struct("lines", "firsts")
+    )
     found, shortened, none = unused_name(), unused_name(), F.array().cast("array<int>")
     touched, untouched = split_by_result(docs, repeats, found)
 
@@ -84,7 +97,8 @@ def delete_repeated_runs(
     if min_lines < 1:
         raise ValueError("a run has at least one line")
     docs, name = rereadable(docs.drop(report) if report else docs), report or unused_name()
-    touched, untouched = split_by_result(docs, _repeated_lines(docs, min_lines, min_chars), name)
+    deleted = _lines_of(_repeated_runs(docs, min_lines, min_chars))
+    touched, untouched = split_by_result(docs, deleted, name)
     numbers = F.col(name)
 
     def without_deleted(lines: Column) -> Column:
@@ -103,8 +117,8 @@ def delete_repeated_runs(
     return both if report else both.drop(name)
 
 
-def _repeated_lines(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
-    """For each document that loses any, the sorted numbers of the ``lines`` to delete."""
+def _repeated_runs(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
+    """The document and the ``first`` and ``last`` line of each window that occurred earlier."""
     positions = materialize(winnow(docs, min_lines, min_chars))
     counts = positions.groupBy("fingerprint").count()
     matched = join_repeats(positions, counts, ["fingerprint"], spread_by=["doc", "line"])
@@ -113,9 +127,33 @@ def _repeated_lines(docs: DataFrame, min_lines: int, min_chars: int) -> DataFram
     key, place = ["fingerprint", "content"], F.struct("doc", "first")
     origins = runs.groupBy(key).agg(F.min(place).alias("origin"), F.count("*").alias("count"))
     repeats = join_repeats(runs, origins, key, spread_by=["doc", "first"])
+    return repeats.where(place > F.col("origin")).select("doc", "first", "last")
+
+
+def _boilerplate(docs: DataFrame, min_chars: int, min_documents: int) -> DataFrame:
+    """As runs of one line, all but the first occurrence of each short line in many documents."""
+    lines = docs.select(identity().alias("doc"), "text").select(
+        "doc", F.posexplode(F.split(text_of(), "\n")).alias("first", "line")
+    )
+    trimmed, place = F.btrim("line", F.lit(_BLANKS)), F.struct("doc", "first")
+    short = lines.where((trimmed != "") & (F.length(trimmed) < min_chars))
+    hashed = materialize(short.select("doc", "first", F.xxhash64(trimmed).alias("content")))
+    # Occurrences are cheaper to count than documents, and rule out nearly every line.
+    frequent = hashed.groupBy("content").count().where(F.col("count") >= min_documents)
+    likely = materialize(bloom.split(hashed, "content", frequent)[0])
+    origins = likely.groupBy("content").agg(
+        F.min(place).alias("origin"), F.count_distinct("doc").alias("count")
+    )
+    common = origins.where(F.col("count") >= min_documents)
+    repeats = join_repeats(likely, common, ["content"], spread_by=["doc", "first"])
     later = repeats.where(place > F.col("origin"))
+    return later.select("doc", "first", F.col("first").alias("last"))
+
+
+def _lines_of(runs: DataFrame) -> DataFrame:
+    """For each document that has ``runs``, the sorted numbers of the ``lines`` in them."""
     return (
-        later.select("doc", F.explode(F.sequence("first", "last")).alias("line"))
+        runs.select("doc", F.explode(F.sequence("first", "last")).alias("line"))
         .groupBy("doc")
         .agg(F.sort_array(F.collect_set("line")).alias("lines"))
     )

@@ -111,6 +111,14 @@ def test_a_passage_is_found_though_its_first_occurrence_loses_a_line(spark):
     assert column(edited, "text") == [line, f"{head}\n{tail}", "own"]
 
 
+def test_a_short_line_goes_if_ten_documents_have_it(spark, as_if_large):
+    bodies = [f"own {n}" + (f"\nYes.\nmore {n}\nYes." if n < 9 else "") for n in range(10)]
+    ids = [0, 0, *range(1, 10)]
+    texts = [f"{bodies[n]}\n{' ' * n}Share this page" for n in ids]
+    edited = line_dedup.deduplicate(documents(spark, texts, ids))
+    assert column(edited, "text") == [texts[0], texts[0], *bodies[1:]]
+
+
 def test_the_pipeline_cuts_texts_that_are_almost_all_repeated_passages(spark):
     first, second = prose(1, 200), prose(2, 100)
     excerpt = " ".join(first.split()[20:80])
