@@ -18,6 +18,7 @@ from logwarden.streaming import runner
 from logwarden.streaming.clock import LEFT_OUT_KEY, is_on_time, with_clock, with_timeliness
 
 DISTINCT_LINE_COLUMNS = ("sender_ip", "raw_line", "event_time", "source_ip", "attack_type")
+_FILES_PER_BATCH = 20_000
 
 
 def ingest_syslog(
@@ -46,7 +47,7 @@ def ingest_log_folders(
     """Load each log text file that lands in these folders into typed rows, exactly once."""
 
     def parsed(log_source: str, folder: str) -> DataFrame:
-        lines = runner.stream_log_files(warehouse.spark, folder)
+        lines = runner.stream_log_files(warehouse.spark, folder, files_per_batch=_FILES_PER_BATCH)
         return parse_hdfs(lines) if log_source == HDFS else parse_syslog(lines, log_source)
 
     parts = (parsed(log_source, folder) for log_source, folder in folders_by_source.items())

@@ -4,6 +4,7 @@ A job runs every ``interval``, such as ``"1 minute"``. Without one it works off
 and stops. Its progress and state lie in the warehouse, so starting it again resumes it.
 """
 
+import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -22,6 +23,7 @@ BatchWriter = Callable[[DataFrame, int], None]
 BATCH_BYTES_SETTING = "spark.logwarden.batchBytes"
 _BATCH_BYTES_PER_CORE = 64 << 20
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_FILE_OPEN_BYTES = 32 << 10
 
 # State grows with the addresses and blocks seen, so it lives on disk rather than on the heap.
 _STATE_DEFAULTS = {
@@ -63,20 +65,55 @@ def stream_lines(spark: SparkSession, path: str, all_at_once: bool = False) -> D
     return _reader(spark, LINE_SCHEMA, all_at_once).parquet(f"{parent or '.'}/{{{name}}}")
 
 
-def stream_log_files(spark: SparkSession, folder: str, all_at_once: bool = False) -> DataFrame:
+def stream_log_files(
+    spark: SparkSession, folder: str, all_at_once: bool = False, files_per_batch: int | None = None
+) -> DataFrame:
     """The numbered lines of the log text files that land anywhere below ``folder``.
 
     A file must arrive whole, as rotated files do. It is read once, by one task.
+
+    ``files_per_batch`` takes the place of the default :func:`batch_bytes`, which does not bound
+    the list that a batch is planned from if the files are small.
     """
-    reader = _reader(spark, _BINARY_FILE_SCHEMA, all_at_once).options(
+    by_count = files_per_batch is not None and spark.conf.get(BATCH_BYTES_SETTING, None) is None
+    reader = _reader(_for_many_files(spark), _BINARY_FILE_SCHEMA, all_at_once or by_count).options(
         recursiveFileLookup=True, ignoreCorruptFiles=True, ignoreMissingFiles=True
     )
+    if by_count and not all_at_once:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     files = reader.load(folder, "binaryFile").select(
         *file_columns(),
         F.col("content").alias("file_bytes"),
         F.lit(0).cast("bigint").alias("lines_before"),
     )
-    return numbered_lines(files)
+    return numbered_lines(_in_session(spark, files))
+
+
+def _for_many_files(spark: SparkSession) -> SparkSession:
+    """A copy of the session in which small files share their tasks, unless the user says otherwise.
+
+    By default Spark looks up each file of a batch in a task of its own, and reckons 4 MB for
+    opening it. A file source asks its session for both in every batch, so they have to stay set.
+    """
+    tasks = spark.sparkContext.defaultParallelism
+    defaults = {
+        "spark.sql.files.openCostInBytes": str(_FILE_OPEN_BYTES),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks),
+    }
+    session = spark.newSession()
+    for key, value in (defaults | spark.conf.getAll).items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session
+
+
+def _in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The ``rows`` of another session, such that a query on them runs in ``spark``."""
+    view = f"files_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 def start_appending(
