@@ -1,10 +1,14 @@
-"""A Jaccard self-join. Sets stay as rows throughout, and every pair is checked exactly.
+"""A Jaccard self-join in which every pair is checked exactly.
 
 The caller chooses how candidates are found, and the size of the data never does. MinHash bands
 (Broder, 1997) stay cheap on any data and miss a pair with a stated chance. Prefix filtering (Xiao
 et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008) misses none: if each set
 is sorted rarest item first, two similar sets must share an item near the front of both. But it
 turns quadratic where many sets hold nothing but common items.
+
+Candidates can far outnumber both the sets and the similar pairs. So a set takes the list of its
+items to where it meets others, and a candidate is checked there without ever being shuffled. Only
+sets too large for a list stay as rows, and their candidates are checked by a join.
 """
 
 import logging
@@ -14,6 +18,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logwarden.operators.extract import computed_once
 from logwarden.operators.frames import materialize, materialize_and_measure, rereadable
 from logwarden.operators.sequences import with_history
 from logwarden.operators.skew import shuffle_partitions, skew_join
@@ -23,6 +28,11 @@ logger = logging.getLogger(__name__)
 # A task matches at most about this many rows of a group against the rest of it.
 _ROWS_PER_PIECE = 500
 _HASHES_PER_BAND = 5
+_LONGEST_LIST = 1_000
+# The sets at one meeting point are cut into pieces of about this many, and a task compares two.
+_SETS_PER_PIECE = 2_000
+# A set remembers this many meeting points, so that a pair is seldom checked again at the next.
+_REMEMBERED_POINTS = 8
 
 
 def similar_sets(
@@ -47,11 +57,15 @@ def similar_sets(
     items = materialize(
         skew_join(members, sets.select("owner", "size"), ["owner"], spread_by=["item"])
     )
-    overlaps = _overlaps(_candidates(items, threshold, miss_chance), items)
+    pairs = materialize(_checked_pairs(items, threshold, miss_chance))
+    checked = F.col("shared").isNotNull()
+    overlaps, unchecked = pairs.where(checked), pairs.where(~checked).drop("shared")
+    if not unchecked.isEmpty():
+        overlaps = overlaps.unionByName(_overlaps(unchecked, items))
     union = F.col("size_a") + F.col("size_b") - F.col("shared")
-    similar = overlaps.where(
-        F.col("shared") * threshold.denominator >= union * threshold.numerator
-    ).select("set_a", "set_b", "shared", (F.col("shared") / union).alias("similarity"))
+    similar = overlaps.where(_suffices(F.col("shared"), threshold)).select(
+        "set_a", "set_b", "shared", (F.col("shared") / union).alias("similarity")
+    )
     equal = sets.where(F.col("copies") > 1).select(
         F.col("owner").alias("set_a"),
         F.col("owner").alias("set_b"),
@@ -117,8 +131,11 @@ def _bands(items: DataFrame, threshold: Fraction, miss_chance: float) -> DataFra
     """Each set's bands of MinHashes, in the form of :func:`_prefixes`."""
     bands = math.ceil(-math.log(miss_chance) / threshold**_HASHES_PER_BAND)
     minima = (F.min(F.xxhash64("item", "band", F.lit(n))) for n in range(_HASHES_PER_BAND))
+    # With a set's items together, its minima are taken before its bands are shuffled.
+    piece = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / _LONGEST_LIST))
     signatures = materialize(
-        items.withColumn("item", F.xxhash64("item"))
+        items.repartition(shuffle_partitions(items.sparkSession), "owner", piece)
+        .withColumn("item", F.xxhash64("item"))
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
         .groupBy("owner", "size", "band")
         .agg(F.xxhash64(*minima).alias("item"))
@@ -135,24 +152,63 @@ def _meeting_points(items: DataFrame, threshold: Fraction, miss_chance: float) -
     return materialize(_bands(items, threshold, miss_chance))
 
 
-def _candidates(items: DataFrame, threshold: Fraction, miss_chance: float) -> DataFrame:
-    """The pairs of sets that meet somewhere and have enough items left to be similar."""
-    points = _meeting_points(items, threshold, miss_chance)
+def _suffices(shared: Column, threshold: Fraction) -> Column:
+    """Whether two sets with that many ``shared`` items reach the threshold."""
+    union = F.col("size_a") + F.col("size_b") - shared
+    return shared * threshold.denominator >= union * threshold.numerator
+
+
+def _visits(points: DataFrame, items: DataFrame) -> DataFrame:
+    """Add to ``points`` a set's ``items`` and its ``earlier`` points, both null if it is large."""
+    listed = F.col("size") <= _LONGEST_LIST
+    lists = items.where(listed).groupBy("owner").agg(F.collect_list("item").alias("items"))
+    # Two sets pass their common points in the same order, that with the most reach first.
+    stop = F.struct("reach", "item", "frequency")
+    routes = (
+        points.where(listed)
+        .repartition("owner")
+        .groupBy("owner", "size")
+        .agg(F.sort_array(F.collect_list(stop), asc=False).alias("route"))
+    )
+    remembered = F.least("place", F.lit(_REMEMBERED_POINTS))
+    earlier = F.slice("passed", F.col("place") - remembered + 1, remembered)
+    visits = (
+        routes.join(lists, "owner")
+        .withColumn("passed", F.col("route.item"))
+        .select("owner", "size", "items", "passed", F.posexplode("route").alias("place", "stop"))
+        .select("owner", "size", "items", "stop.*", earlier.alias("earlier"))
+    )
+    return visits.unionByName(points.where(~listed), allowMissingColumns=True)
+
+
+def _checked_pairs(items: DataFrame, threshold: Fraction, miss_chance: float) -> DataFrame:
+    """The similar pairs among the sets that meet; with a null ``shared``, those yet to check."""
+    visits = _visits(_meeting_points(items, threshold, miss_chance), items)
+    pieces = F.ceil(F.col("frequency") / _SETS_PER_PIECE)
+    tile = ["item", "low", "high"]
+    tiled = (
+        visits.withColumn("piece", F.pmod(F.xxhash64("owner"), pieces))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), pieces - 1)))
+        .withColumns({"low": F.least("piece", "other"), "high": F.greatest("piece", "other")})
+        .withColumnRenamed("owner", "set")
+        .drop("frequency", "other")
+        .repartition(shuffle_partitions(items.sparkSession), *tile)
+    )
     side_a, side_b = (
-        points.withColumnsRenamed(
-            {"owner": f"set_{side}", "size": f"size_{side}", "reach": f"reach_{side}"}
-        )
+        tiled.withColumnsRenamed({name: f"{name}_{side}" for name in tiled.drop(*tile).columns})
         for side in "ab"
     )
-    most_shared = F.least("reach_a", "reach_b")
-    least_union = F.col("size_a") + F.col("size_b") - most_shared
-    return (
-        _join_in_pieces(side_a, side_b, "item", F.col("frequency"), "set_a")
+    met_before = F.coalesce(F.arrays_overlap("earlier_a", "earlier_b"), F.lit(False))
+    shared = F.array_size(F.array_intersect("items_a", "items_b"))
+    candidates = (
+        side_a.join(side_b.hint("merge"), tile)
         .where(F.col("set_a") < F.col("set_b"))
-        .where(most_shared * threshold.denominator >= least_union * threshold.numerator)
-        .select("set_a", "set_b", "size_a", "size_b")
-        .distinct()
+        .where(F.col("piece_a") + F.col("piece_b") == F.col("low") + F.col("high"))
+        .where(_suffices(F.least("reach_a", "reach_b"), threshold) & ~met_before)
+        .select("set_a", "set_b", "size_a", "size_b", shared.alias("shared"))
     )
+    kept = F.col("shared").isNull() | _suffices(F.col("shared"), threshold)
+    return computed_once(candidates, "shared").where(kept).distinct()
 
 
 def _overlaps(candidates: DataFrame, items: DataFrame) -> DataFrame:

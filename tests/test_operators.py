@@ -151,6 +151,35 @@ def test_sets_from_one_small_dictionary_are_searched_by_minhash(spark, caplog):
     assert len(found) >= 0.98 * len(expected)
 
 
+def overlapping_sets(spark):
+    """Rows of sets that nearly all overlap, and the few pairs with a similarity of 0.6."""
+    pick = random.Random(10)
+    sets = [set(pick.sample(range(24), pick.randint(9, 14))) for _ in range(150)]
+    expected = [
+        (a, b, len(left & right), len(left & right) / len(left | right))
+        for (a, left), (b, right) in combinations(enumerate(sets), 2)
+        if 5 * len(left & right) >= 3 * len(left | right)
+    ]
+    members = [(owner, str(item)) for owner, items in enumerate(sets) for item in items]
+    return small_frame(spark, members, "owner int, item string"), expected
+
+
+def test_candidates_are_checked_where_they_meet(spark, monkeypatch):
+    rows, expected = overlapping_sets(spark)
+    monkeypatch.setattr(
+        "logwarden.operators.similarity._overlaps", lambda *_: pytest.fail("checked by a join")
+    )
+    assert sorted(tuples(similar_sets(rows, Fraction(3, 5), miss_chance=1e-6))) == expected
+
+
+@pytest.mark.parametrize("miss_chance", [0, 1e-6])
+def test_large_sets_and_crowded_meeting_points_lose_no_pair(spark, monkeypatch, miss_chance):
+    rows, expected = overlapping_sets(spark)
+    monkeypatch.setattr("logwarden.operators.similarity._LONGEST_LIST", 12)
+    monkeypatch.setattr("logwarden.operators.similarity._SETS_PER_PIECE", 4)
+    assert sorted(tuples(similar_sets(rows, Fraction(3, 5), miss_chance=miss_chance))) == expected
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_the_fewest_hops_are_found_among_many_ways(spark, tmp_path):
     # Made-up logins of one account between 25 machines, two of them after a run of failures.
