@@ -190,3 +190,20 @@ def test_a_block_allocated_again_is_known_without_reading_history(
             alerts.alert_on_stalled_writes(warehouse, landed).awaitTermination()
     raised = warehouse.read(tables.LIVE_STALLED_WRITES).select(*alerts.STALLED_WRITE_COLUMNS)
     assert tuples(raised) == [("blk_1", at(0), 0), ("blk_2", at(86_400), 0)]
+
+
+def test_a_write_is_read_once_and_its_state_rows_do_not_grow_with_its_machines(
+    spark, warehouse, tmp_path
+):
+    lines = [hdfs_line(at(0), f"Allocated blk_{number} for file /a") for number in (1, 2)]
+    lines += [hdfs_line(at(n), "Stored blk_1 size 5", sender=f"10.0.1.{n}") for n in range(50)]
+    lines += [hdfs_line(at(n), "Stored blk_2 size 5", sender=f"n{n}") for n in (-1, 0, 0, 600, 601)]
+    lines += [hdfs_line(at(1_800), "Allocated blk_1 for file /a"), hdfs_line(at(14_400), "Beat")]
+    path = support.write_table(tmp_path / "lines.parquet", "hdfs_lines", numbered(lines))
+    job = alerts.alert_on_stalled_writes(warehouse, stream_lines(spark, path))
+    job.awaitTermination()
+    batches = job.recentProgress
+    assert sum(batch.numInputRows for batch in batches) == len(lines)
+    assert sum(state.numRowsUpdated for batch in batches for state in batch.stateOperators) < 20
+    judged = warehouse.read(tables.LIVE_ALLOCATIONS).select(*alerts.STALLED_WRITE_COLUMNS)
+    assert tuples(judged) == [("blk_1", at(0), 50), ("blk_2", at(0), 2)]
