@@ -17,11 +17,31 @@ A passage that begins or ends in the middle of a line changes that line's hash.
 whole lines may be too short to find, and one edit deletes all that either has found.
 """
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logwarden.llm.rows import annotate, bind, identity, split_by_result, text_of, unused_name
-from logwarden.llm.word_runs import MIN_WORDS, cut, join_repeats, repeated_windows
+from logwarden.llm.characters import Spans
+from logwarden.llm.rows import (
+    annotate,
+    annotate_batches,
+    bind,
+    identity,
+    split_by_result,
+    text_of,
+    unused_name,
+)
+from logwarden.llm.word_runs import (
+    MIN_WORDS,
+    cut,
+    hashes_of,
+    join_repeats,
+    lists_by_row,
+    repeated_windows,
+    stored_entries,
+)
 from logwarden.operators import bloom
 from logwarden.operators.frames import materialize, rereadable
 
@@ -119,11 +139,11 @@ def delete_repeated_runs(
 
 def _repeated_runs(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     """The document and the ``first`` and ``last`` line of each window that occurred earlier."""
-    positions = materialize(winnow(docs, min_lines, min_chars))
+    positions = winnow(docs, min_lines, min_chars)
     counts = positions.groupBy("fingerprint").count()
     matched = join_repeats(positions, counts, ["fingerprint"], spread_by=["doc", "line"])
 
-    runs = materialize(_extend(matched, min_lines, min_chars))
+    runs = materialize(_extend(matched))
     key, place = ["fingerprint", "content"], F.struct("doc", "first")
     origins = runs.groupBy(key).agg(F.min(place).alias("origin"), F.count("*").alias("count"))
     repeats = join_repeats(runs, origins, key, spread_by=["doc", "first"])
@@ -160,32 +180,45 @@ def _lines_of(runs: DataFrame) -> DataFrame:
 
 
 def winnow(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS) -> DataFrame:
-    """The lines that are the minimum of some window, each with the lines ``around`` it."""
-    trimmed = F.transform(F.split(text_of(), "\n"), lambda line: F.btrim(line, F.lit(_BLANKS)))
-    described = F.transform(
-        trimmed,
-        lambda line, number: F.struct(
-            number.alias("number"), F.xxhash64(line).alias("hash"), F.length(line).alias("chars")
-        ),
-    )
+    """The lines that are the minimum of some window, stored with the windows that they mark."""
+
+    def select(texts: pa.Array) -> pa.StructArray:
+        rows, numbers, hashes, chars = _filled_lines(texts)
+        lowest, starts, ends = _windows(rows, hashes, chars, min_lines, min_chars)
+        minima, marked_by = np.unique(lowest, return_inverse=True)
+        content, first, last = lists_by_row(
+            len(minima),
+            marked_by,
+            content=Spans(hashes).between(starts, ends + 1).view(np.int64),
+            first=numbers[starts],
+            last=numbers[ends],
+        ).flatten()
+        return lists_by_row(
+            len(texts),
+            rows[minima],
+            fingerprint=hashes[minima].view(np.int64),
+            line=numbers[minima],
+            content=content,
+            first=first,
+            last=last,
+        )
 
-    def selected(lines: Column) -> Column:
-        def with_context(place: Column) -> Column:
-            start = F.greatest(place - _widest(min_lines) + 1, F.lit(0))
-            return F.struct(
-                lines[place]["hash"].alias("fingerprint"),
-                lines[place]["number"].alias("line"),
-                F.slice(lines, start + 1, place - start + _widest(min_lines)).alias("around"),
-            )
-
-        windows = _windows(lines, min_lines, min_chars)
-        minima = F.transform(windows, lambda window: window["start"] + _lowest(window["lines"]))
-        return F.transform(F.array_distinct(minima), with_context)
-
-    filled = F.filter(described, lambda line: line["chars"] > 0)
-    return docs.select(identity().alias("doc"), filled.alias("lines")).select(
-        "doc", F.inline(bind(F.col("lines"), selected))
+    named = docs.select(identity().alias("doc"), "text")
+    schema = (
+        "fingerprint array<bigint>, line array<int>,"
+        " content array<array<bigint>>, first array<array<int>>, last array<array<int>>"
     )
+    return stored_entries(annotate_batches(named, select, schema, text_of()).drop("text"))
+
+
+def _filled_lines(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """For every line of a batch that is not blank: its row, number, hash and length."""
+    split = pc.split_pattern(texts, "\n")
+    trimmed = pc.ascii_trim(split.flatten(), _BLANKS)
+    rows, chars = pc.list_parent_indices(split).to_numpy(), pc.utf8_length(trimmed).to_numpy()
+    at = np.flatnonzero(chars)
+    numbers = at - rows.searchsorted(rows[at])
+    return rows[at], numbers.astype(np.int32), hashes_of(trimmed.take(at)), chars[at]
 
 
 def _widest(min_lines: int) -> int:
@@ -193,40 +226,28 @@ def _widest(min_lines: int) -> int:
     return max(min_lines, 2)
 
 
-def _windows(lines: Column, min_lines: int, min_chars: int) -> Column:
-    """The stretches of ``min_lines`` lines, and the shorter ones that have ``min_chars``."""
-
-    def is_run(window: Column) -> Column:
-        chars = F.aggregate(window["chars"], F.lit(-1), lambda total, more: total + more + 1)
-        return (F.size(window) >= min_lines) | (chars >= min_chars)
-
-    def of_size(size: int) -> Column:
-        stretches = F.transform(
-            lines,
-            lambda _, start: F.struct(
-                start.alias("start"), F.slice(lines, start + 1, size).alias("lines")
-            ),
-        )
-        return F.filter(stretches, lambda s: (F.size(s["lines"]) == size) & is_run(s["lines"]))
-
-    return F.concat(*(of_size(size) for size in range(1, _widest(min_lines) + 1)))
-
-
-def _lowest(window: Column) -> Column:
-    """The place, from 0, of the first line with the window's lowest hash."""
-    return F.array_position(window["hash"], F.array_min(window["hash"])).cast("int") - 1
-
+def _windows(
+    rows: np.ndarray, hashes: np.ndarray, chars: np.ndarray, min_lines: int, min_chars: int
+) -> np.ndarray:
+    """The stretches of ``min_lines`` lines, and the shorter ones that have ``min_chars``.
 
-def _extend(positions: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
+    Returns the places of their lowest hash, first line and last line, in order of the lowest.
+    """
+    before, found = np.append(0, np.cumsum(chars + 1)), []
+    lowest = starts = np.arange(len(rows))
+    lines_left = rows.searchsorted(rows, side="right") - starts
+    for size in range(1, _widest(min_lines) + 1):
+        fits = lines_left[starts] >= size
+        lowest, starts = lowest[fits], starts[fits]
+        ends = starts + size - 1
+        lowest = np.where(hashes[ends] < hashes[lowest], ends, lowest)
+        is_run = (size >= min_lines) | (before[ends + 1] - before[starts] > min_chars)
+        found.append(np.stack([lowest, starts, ends])[:, is_run])
+    windows = np.hstack(found)
+    return windows[:, windows[0].argsort(kind="stable")]
+
+
+def _extend(positions: DataFrame) -> DataFrame:
     """Grow each position, by every split into lines before and after, to the windows it marks."""
-    window = F.col("lines")
-    grown = positions.select(
-        "doc", "fingerprint", "line", F.inline(_windows(F.col("around"), min_lines, min_chars))
-    )
-    return grown.where(window["number"][_lowest(window)] == F.col("line")).select(
-        "doc",
-        "fingerprint",
-        F.xxhash64(window["hash"], window["chars"]).alias("content"),
-        F.array_min(window["number"]).alias("first"),
-        F.array_max(window["number"]).alias("last"),
-    )
+    windows = F.arrays_zip("content", "first", "last")
+    return positions.select("doc", "fingerprint", F.inline(windows))

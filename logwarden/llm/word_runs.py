@@ -1,12 +1,15 @@
 """The second search of line dedup: long passages that begin or end in the middle of a line.
 
-It is the same winnowing, with words in place of lines. A window is a stretch of ``min_words``
+It is the same winnowing, with words in place of lines. A window is a sequence of ``min_words``
 words, and its fingerprint is the lowest hash among its phrases of half that length. Fingerprints
 that several documents share are extended both ways, to all the windows that they mark, and a
 window that an earlier document also has is deleted. Overlapping windows add up to the passage.
 
-Windows are listed only around shared fingerprints, and each is compared with the earliest of its
-kind alone, so a passage in a third of all documents costs no more than any other.
+The windows in a row that one fingerprint marks are a stretch. Inside a repeated passage, stretches
+are equal as a whole, so one comparison settles all their windows. Single windows are listed only
+for the first of equal stretches, and only if its fingerprint also marks a different one. Each is
+compared with the earliest of its kind alone, so a passage in a third of all documents costs no
+more than any other.
 """
 
 import re
@@ -20,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logwarden.llm.characters import Spans
+from logwarden.llm.characters import Spans, combine
 from logwarden.llm.rows import (
     annotate,
     annotate_batches,
@@ -29,6 +32,7 @@ from logwarden.llm.rows import (
     text_of,
     unused_name,
 )
+from logwarden.operators import bloom
 from logwarden.operators.frames import materialize, rereadable
 from logwarden.operators.skew import salted_join, sample_for_hot_keys
 
@@ -64,6 +68,12 @@ def delete_repeated_passages(
     return both if report else both.drop(count)
 
 
+def hashes_of(strings: pa.Array) -> np.ndarray:
+    """The 64-bit hash of each string."""
+    encoded = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh64_intdigest, encoded), np.uint64, len(encoded))
+
+
 def _windows(texts: pa.Array, min_words: int) -> tuple[np.ndarray, ...]:
     """For every window of a batch, in order: its row, first word, fingerprint and own hash."""
     split = pc.ascii_split_whitespace(texts)
@@ -73,9 +83,7 @@ def _windows(texts: pa.Array, min_words: int) -> tuple[np.ndarray, ...]:
     if len(rows) < min_words:
         return (np.empty(0, np.int64),) * 4
     words = pieces.filter(filled).dictionary_encode()
-    distinct = words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, distinct), np.uint64, len(distinct))
-    spans = Spans(hashes.take(words.indices.to_numpy()))
+    spans = Spans(hashes_of(words.dictionary).take(words.indices.to_numpy()))
 
     reach = (min_words + 1) // 2
     minima, phrases = spans.grams(reach).view(np.int64), 1
@@ -88,7 +96,7 @@ def _windows(texts: pa.Array, min_words: int) -> tuple[np.ndarray, ...]:
     return owners, at - rows.searchsorted(np.arange(len(texts)))[owners], minima[at], contents[at]
 
 
-def _lists(count: int, rows: np.ndarray, **columns: np.ndarray) -> pa.StructArray:
+def lists_by_row(count: int, rows: np.ndarray, **columns: np.ndarray) -> pa.StructArray:
     """For each of ``count`` rows, the lists of the values that ``rows`` assigns to it."""
     offsets = rows.searchsorted(np.arange(count + 1)).astype(np.int32)
     lists = [pa.ListArray.from_arrays(offsets, values) for values in columns.values()]
@@ -124,46 +132,97 @@ def cut(
     return "".join(pieces), int(repeated.sum())
 
 
-def _shared_fingerprints(docs: DataFrame, min_words: int) -> DataFrame:
-    """For each document that has any, the list of its fingerprints that other rows have too."""
+def _stretches(docs: DataFrame, min_words: int) -> DataFrame:
+    """Each stretch's fingerprint, its ``first`` and ``last`` window, and the hash of them all."""
 
     def winnow(texts: pa.Array) -> pa.StructArray:
-        rows, _, minima, _ = _windows(texts, min_words)
+        rows, firsts, minima, contents = _windows(texts, min_words)
         new = (np.diff(minima, prepend=0) != 0) | (np.diff(rows, prepend=-1) != 0)
-        return _lists(len(texts), rows[new], minima=minima[new])
+        borders = np.flatnonzero(np.append(new, True))
+        starts, ends = borders[:-1], borders[1:]
+        hashes = Spans(combine(contents.view(np.uint64), 0)).between(starts, ends)
+        return lists_by_row(
+            len(texts),
+            rows[starts],
+            fingerprint=minima[starts],
+            content=hashes.view(np.int64),
+            first=firsts[starts].astype(np.int32),
+            last=firsts[ends - 1].astype(np.int32),
+        )
 
     named = docs.select(identity().alias("doc"), "text")
-    listed = annotate_batches(named, winnow, "minima array<bigint>", text_of())
-    stored = materialize(listed.drop("text"))
-    prints = stored.select("doc", F.explode(F.array_distinct("minima")).alias("fingerprint"))
-    shared = join_repeats(prints, prints.groupBy("fingerprint").count(), ["fingerprint"], ["doc"])
-    return shared.groupBy("doc").agg(F.collect_set("fingerprint").alias("fingerprints"))
+    schema = "fingerprint array<bigint>, content array<bigint>, first array<int>, last array<int>"
+    return stored_entries(annotate_batches(named, winnow, schema, text_of()).drop("text"))
+
+
+def _single_windows(docs: DataFrame, stretches: DataFrame, min_words: int) -> DataFrame:
+    """The ``first`` word and own hash of every window in these ``stretches``."""
+
+    def extend(texts: pa.Array, wanted: pa.Array) -> pa.StructArray:
+        rows, firsts, _, contents = _windows(texts, min_words)
+        counts = pc.list_value_length(wanted).fill_null(0).to_numpy()
+        offsets = rows.searchsorted(np.arange(len(texts))).repeat(counts)
+        starts, ends = (offsets + bound.to_numpy() for bound in wanted.flatten().flatten())
+        reach = np.full(len(rows), -1)
+        reach[starts] = ends
+        at = np.maximum.accumulate(reach) >= np.arange(len(rows))
+        return lists_by_row(
+            len(texts), rows[at], first=firsts[at].astype(np.int32), content=contents[at]
+        )
+
+    bounds = stretches.groupBy("doc").agg(F.collect_set(F.struct("first", "last")).alias("bounds"))
+    marked = split_by_result(docs, bounds, "wanted")[0].where(F.isnotnull("wanted"))
+    schema = "first array<int>, content array<bigint>"
+    extended = annotate_batches(marked, extend, schema, text_of(), F.col("wanted"))
+    return stored_entries(extended.select(identity().alias("doc"), "first", "content"))
 
 
 def repeated_windows(docs: DataFrame, min_words: int) -> DataFrame:
     """For each document that has any, the first words of the windows that an earlier one has."""
+    texts = docs.select("doc_id", "text")
+    stretches = _stretches(texts, min_words)
+    prints = stretches.groupBy("fingerprint").count()
+    shared = materialize(join_repeats(stretches, prints, ["fingerprint"], ["doc", "first"]))
+    kinds = materialize(_origins(shared, "fingerprint", "content"))
+    whole = _later(shared, kinds.drop("fingerprint")).select("doc", "first", "last")
 
-    def extend(texts: pa.Array, shared: pa.Array) -> pa.StructArray:
-        rows, firsts, minima, contents = _windows(texts, min_words)
-        at = pc.is_in(minima, shared.flatten()).to_numpy(zero_copy_only=False)
-        return _lists(len(texts), rows[at], first=firsts[at].astype(np.int32), content=contents[at])
+    varied, earliest = kinds.groupBy("fingerprint").count(), kinds.select("fingerprint", "origin.*")
+    leading = join_repeats(earliest, varied, ["fingerprint"], ["doc"])
+    windows = _single_windows(texts, leading, min_words).withColumn("last", F.col("first"))
+    counts = windows.groupBy("content").count()
+    repeated = materialize(join_repeats(windows, counts, ["content"], ["doc", "first"]))
+    single = _later(repeated, _origins(repeated, "content")).select("doc", "first", "last")
 
-    texts = docs.select("doc_id", "text")
-    marked, _ = split_by_result(texts, _shared_fingerprints(texts, min_words), "shared")
-    schema = "first array<int>, content array<bigint>"
-    extended = annotate_batches(marked, extend, schema, text_of(), F.col("shared"))
-    stored = materialize(extended.select(identity().alias("doc"), "first", "content"))
-    found = stored.select("doc", F.inline(F.arrays_zip("first", "content")))
-    origins = found.groupBy("content").agg(
-        F.min("doc").alias("origin"), F.count("*").alias("count")
-    )
-    later = join_repeats(found, origins, ["content"], ["doc", "first"]).where("doc > origin")
-    return later.groupBy("doc").agg(F.collect_set("first").alias("firsts"))
+    found = whole.union(single).repartition("doc").groupBy("doc")
+    bounds = F.collect_set(F.struct("first", "last"))
+    firsts = F.transform(bounds, lambda bound: F.sequence(bound["first"], bound["last"]))
+    return found.agg(F.flatten(firsts).alias("firsts"))
+
+
+def _origins(rows: DataFrame, *key: str) -> DataFrame:
+    """The earliest place of each ``key`` as its ``origin``, and its ``count``."""
+    place = F.struct("doc", "first", "last")
+    return rows.groupBy(*key).agg(F.min(place).alias("origin"), F.count("*").alias("count"))
+
+
+def _later(rows: DataFrame, origins: DataFrame) -> DataFrame:
+    """The stored ``rows`` whose ``content`` has its origin in an earlier document."""
+    documents = origins.select("content", F.col("origin.doc").alias("origin"), "count")
+    return join_repeats(rows, documents, ["content"], ["doc", "first"]).where("doc > origin")
+
+
+def stored_entries(lists: DataFrame) -> DataFrame:
+    """Store the parallel ``lists`` of each ``doc``, and read them as one row per entry."""
+    return materialize(lists).select("doc", F.inline(F.arrays_zip(*lists.drop("doc").columns)))
 
 
 def join_repeats(
     rows: DataFrame, groups: DataFrame, key: list[str], spread_by: list[str]
 ) -> DataFrame:
-    """Join stored ``rows`` to their group if it has a ``count`` above one, salting hot groups."""
-    repeated = materialize(groups.where(F.col("count") > 1).drop("count")).hint("merge")
-    return salted_join(rows, repeated, key, spread_by=spread_by, sample=sample_for_hot_keys(rows))
+    """Join stored ``rows`` to their group if it has a ``count`` above one, salting hot groups.
+
+    A Bloom filter on the last ``key`` column keeps most other rows out of the shuffle.
+    """
+    repeated = materialize(groups.where(F.col("count") > 1).drop("count"))
+    likely, sample = bloom.split(rows, key[-1], repeated)[0], sample_for_hot_keys(rows)
+    return salted_join(likely, repeated.hint("merge"), key, spread_by=spread_by, sample=sample)

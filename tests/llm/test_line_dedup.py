@@ -126,3 +126,17 @@ def test_the_pipeline_cuts_texts_that_are_almost_all_repeated_passages(spark):
     edited = corpus_pipeline.delete_repeated_lines(spark, documents(spark, texts), "")
     rows = edited.orderBy("doc_id").select("text", "n_chars").collect()
     assert rows == [(left, len(left)) for left in (first, second, "", "again", "")]
+
+
+def test_single_windows_are_listed_only_at_the_ends_of_a_long_passage(spark, monkeypatch):
+    passage, sizes, join_repeats = prose(1, 2_000), [], word_runs.join_repeats
+
+    def measured(rows, *others):
+        sizes.append(rows.count())
+        return join_repeats(rows, *others)
+
+    monkeypatch.setattr(word_runs, "join_repeats", measured)
+    texts = [f"head{number} {passage} tail{number}" for number in range(10)]
+    edited = word_runs.delete_repeated_passages(documents(spark, texts))
+    assert [text.split() for text in column(edited, "text")] == words_left(texts, 51)
+    assert max(sizes) < 10 * 2_000 / 5
