@@ -14,7 +14,8 @@ documents have it.
 
 A passage that begins or ends in the middle of a line changes that line's hash. A second search, in
 ``word_runs``, finds such passages. Both read the original texts, since a passage that has lost its
-whole lines may be too short to find, and one edit deletes all that either has found.
+whole lines may be too short to find. One pass hashes the texts for all searches, and one edit
+deletes all that they have found.
 """
 
 import numpy as np
@@ -25,22 +26,24 @@ from pyspark.sql import functions as F
 
 from logwarden.llm.characters import Spans
 from logwarden.llm.rows import (
-    annotate,
     annotate_batches,
     bind,
-    identity,
+    keyed_texts,
     split_by_result,
     text_of,
     unused_name,
 )
 from logwarden.llm.word_runs import (
     MIN_WORDS,
+    STRETCHES,
+    counts_of,
     cut,
+    entries,
     hashes_of,
     join_repeats,
     lists_by_row,
     repeated_windows,
-    stored_entries,
+    stretches,
 )
 from logwarden.operators import bloom
 from logwarden.operators.frames import materialize, rereadable
@@ -50,6 +53,11 @@ MIN_CHARS = 100
 MIN_DOCUMENTS = 10
 
 _BLANKS = " \t\v\f\r"
+_POSITIONS = (
+    "fingerprint array<bigint>, line array<int>,"
+    " content array<array<bigint>>, first array<array<int>>, last array<array<int>>"
+)
+_SHORT_LINES = "first array<int>, content array<bigint>"
 
 
 def deduplicate(
@@ -73,26 +81,15 @@ def deduplicate(
         raise ValueError("boilerplate is in at least two documents")
     reported = ("deleted_lines", "n_passage_words") if report else (unused_name(), unused_name())
     docs, (lines, words) = rereadable(docs.drop(*reported)), reported
-    runs = _repeated_runs(docs, min_lines, min_chars)
-    deleted = _lines_of(runs.unionByName(_boilerplate(docs, min_chars, min_documents)))
-    repeats = deleted.join(repeated_windows(docs, min_words), "doc", "full").select(
-        "doc", F.struct("lines", "firsts")
+    positions, short, passages = _hashed(docs, min_lines, min_chars, min_words)
+    deleted = _lines_of(_repeated_runs(positions).unionByName(_boilerplate(short, min_documents)))
+    repeats = deleted.join(repeated_windows(docs, passages, min_words), "doc", "full").select(
+        "doc", F.struct("lines", "windows")
     )
-    found, shortened, none = unused_name(), unused_name(), F.array().cast("array<int>")
+    found, none = unused_name(), F.array().cast("array<int>")
     touched, untouched = split_by_result(docs, repeats, found)
-
-    def edit(text: str, firsts: list[int], numbers: list[int]) -> tuple[str | None, int]:
-        return cut(text, firsts, min_words, numbers) if firsts or numbers else (None, 0)
-
-    edited = annotate(
-        touched.withColumn(lines, F.coalesce(F.col(found)["lines"], none)),
-        edit,
-        f"{shortened} string, {words} bigint",
-        text_of(),
-        F.coalesce(F.col(found)["firsts"], none),
-        F.col(lines),
-    )
-    edited = edited.withColumn("text", F.coalesce(shortened, "text")).drop(found, shortened)
+    touched = touched.withColumn(lines, F.coalesce(F.col(found)["lines"], none))
+    edited = cut(touched, F.col(found)["windows"], F.col(lines), min_words, words).drop(found)
     both = untouched.withColumns({lines: none, words: F.lit(0).cast("bigint")}).union(edited)
     return both if report else both.drop(*reported)
 
@@ -117,7 +114,7 @@ def delete_repeated_runs(
     if min_lines < 1:
         raise ValueError("a run has at least one line")
     docs, name = rereadable(docs.drop(report) if report else docs), report or unused_name()
-    deleted = _lines_of(_repeated_runs(docs, min_lines, min_chars))
+    deleted = _lines_of(_repeated_runs(_position_lists(docs, min_lines, min_chars)))
     touched, untouched = split_by_result(docs, deleted, name)
     numbers = F.col(name)
 
@@ -137,10 +134,26 @@ def delete_repeated_runs(
     return both if report else both.drop(name)
 
 
-def _repeated_runs(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
+def _hashed(docs: DataFrame, min_lines: int, min_chars: int, min_words: int) -> list[DataFrame]:
+    """Each document's lists of winnowed lines, short lines and stretches, stored by one pass."""
+    parts = {"positions": _POSITIONS, "short": _SHORT_LINES, "stretches": STRETCHES}
+
+    def search(texts: pa.Array) -> pa.StructArray:
+        rows, numbers, hashes, chars = lines = _filled_lines(texts)
+        at, contents = chars < min_chars, hashes.view(np.int64)
+        short = lists_by_row(len(texts), rows[at], first=numbers[at], content=contents[at])
+        positions = _positions(len(texts), lines, min_lines, min_chars)
+        return pa.StructArray.from_arrays([positions, short, stretches(texts, min_words)], [*parts])
+
+    schema = ", ".join(f"{name} struct<{fields}>" for name, fields in parts.items())
+    lists = annotate_batches(keyed_texts(docs), search, schema, text_of())
+    stored = materialize(lists.drop("text"))
+    return [stored.select("doc", f"{name}.*") for name in parts]
+
+
+def _repeated_runs(lists: DataFrame) -> DataFrame:
     """The document and the ``first`` and ``last`` line of each window that occurred earlier."""
-    positions = winnow(docs, min_lines, min_chars)
-    counts = positions.groupBy("fingerprint").count()
+    positions, counts = entries(lists), counts_of(lists, "fingerprint")
     matched = join_repeats(positions, counts, ["fingerprint"], spread_by=["doc", "line"])
 
     runs = materialize(_extend(matched))
@@ -150,17 +163,12 @@ def _repeated_runs(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame
     return repeats.where(place > F.col("origin")).select("doc", "first", "last")
 
 
-def _boilerplate(docs: DataFrame, min_chars: int, min_documents: int) -> DataFrame:
+def _boilerplate(short: DataFrame, min_documents: int) -> DataFrame:
     """As runs of one line, all but the first occurrence of each short line in many documents."""
-    lines = docs.select(identity().alias("doc"), "text").select(
-        "doc", F.posexplode(F.split(text_of(), "\n")).alias("first", "line")
-    )
-    trimmed, place = F.btrim("line", F.lit(_BLANKS)), F.struct("doc", "first")
-    short = lines.where((trimmed != "") & (F.length(trimmed) < min_chars))
-    hashed = materialize(short.select("doc", "first", F.xxhash64(trimmed).alias("content")))
+    place = F.struct("doc", "first")
     # Occurrences are cheaper to count than documents, and rule out nearly every line.
-    frequent = hashed.groupBy("content").count().where(F.col("count") >= min_documents)
-    likely = materialize(bloom.split(hashed, "content", frequent)[0])
+    frequent = counts_of(short, "content").where(F.col("count") >= min_documents)
+    likely = materialize(bloom.split(entries(short), "content", frequent)[0])
     origins = likely.groupBy("content").agg(
         F.min(place).alias("origin"), F.count_distinct("doc").alias("count")
     )
@@ -181,34 +189,42 @@ def _lines_of(runs: DataFrame) -> DataFrame:
 
 def winnow(docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS) -> DataFrame:
     """The lines that are the minimum of some window, stored with the windows that they mark."""
+    return entries(_position_lists(docs, min_lines, min_chars))
+
+
+def _position_lists(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
+    """The stored :func:`_positions` of each ``doc``."""
 
     def select(texts: pa.Array) -> pa.StructArray:
-        rows, numbers, hashes, chars = _filled_lines(texts)
-        lowest, starts, ends = _windows(rows, hashes, chars, min_lines, min_chars)
-        minima, marked_by = np.unique(lowest, return_inverse=True)
-        content, first, last = lists_by_row(
-            len(minima),
-            marked_by,
-            content=Spans(hashes).between(starts, ends + 1).view(np.int64),
-            first=numbers[starts],
-            last=numbers[ends],
-        ).flatten()
-        return lists_by_row(
-            len(texts),
-            rows[minima],
-            fingerprint=hashes[minima].view(np.int64),
-            line=numbers[minima],
-            content=content,
-            first=first,
-            last=last,
-        )
-
-    named = docs.select(identity().alias("doc"), "text")
-    schema = (
-        "fingerprint array<bigint>, line array<int>,"
-        " content array<array<bigint>>, first array<array<int>>, last array<array<int>>"
+        return _positions(len(texts), _filled_lines(texts), min_lines, min_chars)
+
+    lists = annotate_batches(keyed_texts(docs), select, _POSITIONS, text_of())
+    return materialize(lists.drop("text"))
+
+
+def _positions(
+    count: int, lines: tuple[np.ndarray, ...], min_lines: int, min_chars: int
+) -> pa.StructArray:
+    """For each of ``count`` texts, those of its filled ``lines`` that winnowing selects."""
+    rows, numbers, hashes, chars = lines
+    lowest, starts, ends = _windows(rows, hashes, chars, min_lines, min_chars)
+    minima, marked_by = np.unique(lowest, return_inverse=True)
+    content, first, last = lists_by_row(
+        len(minima),
+        marked_by,
+        content=Spans(hashes).between(starts, ends + 1).view(np.int64),
+        first=numbers[starts],
+        last=numbers[ends],
+    ).flatten()
+    return lists_by_row(
+        count,
+        rows[minima],
+        fingerprint=hashes[minima].view(np.int64),
+        line=numbers[minima],
+        content=content,
+        first=first,
+        last=last,
     )
-    return stored_entries(annotate_batches(named, select, schema, text_of()).drop("text"))
 
 
 def _filled_lines(texts: pa.Array) -> tuple[np.ndarray, ...]:

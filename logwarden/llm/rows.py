@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from logwarden.operators import bloom
 from logwarden.operators.frames import materialize, materialize_and_measure
@@ -38,6 +38,17 @@ def identity() -> Column:
     )
 
 
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """Each ``text`` with a key ``doc`` that compares as :func:`identity` does.
+
+    Integer ids that neither repeat nor are null are that key themselves. Spark groups, sorts and
+    joins them much faster than a struct. Finding out reads the ids of ``docs`` once.
+    """
+    unclear = docs.groupBy("doc_id").count().where(F.isnull("doc_id") | (F.col("count") > 1))
+    suffice = isinstance(unclear.schema[0].dataType, IntegralType) and unclear.isEmpty()
+    return docs.select((F.col("doc_id") if suffice else identity()).alias("doc"), "text")
+
+
 def unused_name() -> str:
     """A name for a working column that no input has."""
     return f"_{uuid.uuid4().hex}"
@@ -101,13 +112,18 @@ def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
 def split_by_result(docs: DataFrame, results: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
     """The rows that may have a result, with it as ``name``, and all the others.
 
-    ``results`` has ``doc`` and one more column. A Bloom filter of their ids keeps most other rows
-    out of the shuffle. As it fills up, more rows are shuffled in vain, but none loses its result.
+    ``results`` has the ``doc`` of :func:`keyed_texts` and one more column. A Bloom filter of their
+    ids keeps most other rows out of the shuffle. As it fills up, more rows are shuffled in vain,
+    but none loses its result.
     """
     key = unused_name()
     stored = materialize(results).toDF(key, name)
-    touched, others = bloom.split(docs, "doc_id", stored.select(F.col(key)["id"].alias("doc_id")))
-    return touched.join(stored.hint("merge"), identity() == F.col(key), "left").drop(key), others
+    is_id = isinstance(stored.schema[key].dataType, IntegralType)
+    own_key, ids = (F.col("doc_id"), F.col(key)) if is_id else (identity(), F.col(key)["id"])
+    touched, others = bloom.split(docs, "doc_id", stored.select(ids.alias("doc_id")))
+    # Inside the join condition, the key would hash both texts at every comparison of the sort.
+    keyed = touched.withColumn(key, own_key)
+    return keyed.join(stored.hint("merge"), key, "left").drop(key), others
 
 
 def bounded_sample(rows: DataFrame, size: int, balance: str | None = None) -> DataFrame:

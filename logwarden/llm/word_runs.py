@@ -7,38 +7,30 @@ window that an earlier document also has is deleted. Overlapping windows add up
 
 The windows in a row that one fingerprint marks are a stretch. Inside a repeated passage, stretches
 are equal as a whole, so one comparison settles all their windows. Single windows are listed only
-for the first of equal stretches, and only if its fingerprint also marks a different one. Each is
-compared with the earliest of its kind alone, so a passage in a third of all documents costs no
-more than any other.
+in the first document that has a stretch, and only if another document is the first to have a
+different one with that fingerprint. Each is compared with the earliest of its kind alone, so a
+passage in a third of all documents costs no more than any other.
 """
 
-import re
-from collections.abc import Sequence
-from itertools import compress
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logwarden.llm.characters import Spans, combine
-from logwarden.llm.rows import (
-    annotate,
-    annotate_batches,
-    identity,
-    split_by_result,
-    text_of,
-    unused_name,
-)
+from logwarden.llm.rows import annotate_batches, keyed_texts, split_by_result, text_of, unused_name
 from logwarden.operators import bloom
-from logwarden.operators.frames import materialize, rereadable
-from logwarden.operators.skew import salted_join, sample_for_hot_keys
+from logwarden.operators.frames import materialize, materialize_and_measure, rereadable
+from logwarden.operators.skew import is_hot, salted_join, sample_for_hot_keys
 
 MIN_WORDS = 51
+STRETCHES = "fingerprint array<bigint>, content array<bigint>, first array<int>, last array<int>"
 
-_WORD = re.compile(r"([^ \t-\r]+)")
+_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def delete_repeated_passages(
@@ -54,46 +46,61 @@ def delete_repeated_passages(
     if min_words < 1:
         raise ValueError("a passage has at least one word")
     docs = rereadable(docs.drop(report) if report else docs)
-    count, starts, shortened = report or unused_name(), unused_name(), unused_name()
-    touched, untouched = split_by_result(docs, repeated_windows(docs, min_words), starts)
-    edited = annotate(
-        touched,
-        lambda text, firsts: cut(text, firsts, min_words) if firsts else (None, 0),
-        f"{shortened} string, `{count}` bigint",
-        text_of(),
-        F.col(starts),
-    )
-    edited = edited.withColumn("text", F.coalesce(shortened, "text")).drop(starts, shortened)
+    texts, count, found = keyed_texts(docs), report or unused_name(), unused_name()
+    lists = annotate_batches(texts, lambda batch: stretches(batch, min_words), STRETCHES, text_of())
+    windows = repeated_windows(docs, materialize(lists.drop("text")), min_words)
+    touched, untouched = split_by_result(docs, windows, found)
+    edited = cut(touched, F.col(found), F.array().cast("array<int>"), min_words, count).drop(found)
     both = untouched.withColumn(count, F.lit(0).cast("bigint")).union(edited)
     return both if report else both.drop(count)
 
 
+def _encoded(strings: pa.Array) -> np.ndarray:
+    """Each string as UTF-8 bytes."""
+    return strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+
+
 def hashes_of(strings: pa.Array) -> np.ndarray:
     """The 64-bit hash of each string."""
-    encoded = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh64_intdigest, encoded), np.uint64, len(encoded))
+    return np.fromiter(map(xxhash.xxh64_intdigest, _encoded(strings)), np.uint64, len(strings))
 
 
-def _windows(texts: pa.Array, min_words: int) -> tuple[np.ndarray, ...]:
-    """For every window of a batch, in order: its row, first word, fingerprint and own hash."""
-    split = pc.ascii_split_whitespace(texts)
-    pieces = split.flatten()
-    filled = pc.not_equal(pc.binary_length(pieces), 0)
-    rows = pc.list_parent_indices(split).filter(filled).to_numpy()
-    if len(rows) < min_words:
-        return (np.empty(0, np.int64),) * 4
-    words = pieces.filter(filled).dictionary_encode()
-    spans = Spans(hashes_of(words.dictionary).take(words.indices.to_numpy()))
+def _runs(flags: np.ndarray) -> np.ndarray:
+    """For each run of true ``flags``, its start and the place just after it."""
+    return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2)
+
+
+def _word_bounds(text: bytes) -> np.ndarray:
+    """The :func:`_runs` of bytes that are not ASCII white space."""
+    codes = np.frombuffer(text, np.uint8)
+    return _runs((codes != ord(" ")) & ((codes < ord("\t")) | (codes > ord("\r"))))
+
+
+def _words(texts: pa.Array) -> tuple[Spans, np.ndarray]:
+    """The hashed words of a batch, and the places among them where its texts begin and end.
+
+    A word of up to 16 bytes is hashed as two integers, without a call of its own.
+    """
+    encoded = _encoded(texts)
+    joined = b" ".join([*encoded, b" " * 16])
+    starts, ends = _word_bounds(joined).T.copy()
+
+    sizes, eights = ends - starts, np.ndarray(len(joined) - 7, "<u8", joined, strides=(1,))
+    heads = eights[starts] & _LOW_BYTES.take(sizes, mode="clip")
+    tails = eights[8:][starts] & _LOW_BYTES.take(sizes - 8, mode="clip")
+    hashes = combine(combine(combine(heads, sizes.view(np.uint64)), tails), 0)
+    hashes ^= hashes >> 32
+    longer = np.flatnonzero(sizes > 16)
+    bounds = zip(starts[longer].tolist(), ends[longer].tolist(), strict=True)
+    digests = (xxhash.xxh64_intdigest(joined[start:end]) for start, end in bounds)
+    hashes[longer] = np.fromiter(digests, np.uint64, len(longer))
+    return Spans(hashes), starts.searchsorted(np.cumsum([0, *(len(text) + 1 for text in encoded)]))
 
-    reach = (min_words + 1) // 2
-    minima, phrases = spans.grams(reach).view(np.int64), 1
-    while step := min(phrases, min_words - reach):
-        minima = np.minimum(minima[:-step], minima[step:])
-        phrases, reach = phrases + step, reach + step
 
-    at = np.flatnonzero(rows[: len(minima)] == rows[min_words - 1 :])
-    owners, contents = rows[at], spans.grams(min_words).view(np.int64)
-    return owners, at - rows.searchsorted(np.arange(len(texts)))[owners], minima[at], contents[at]
+def _members(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every member of groups of these ``sizes``: its group, and its number there from 0."""
+    groups = np.arange(len(sizes)).repeat(sizes)
+    return groups, np.arange(len(groups)) - (sizes.cumsum() - sizes).repeat(sizes)
 
 
 def lists_by_row(count: int, rows: np.ndarray, **columns: np.ndarray) -> pa.StructArray:
@@ -103,117 +110,161 @@ def lists_by_row(count: int, rows: np.ndarray, **columns: np.ndarray) -> pa.Stru
     return pa.StructArray.from_arrays(lists, list(columns))
 
 
-def cut(
-    text: str, firsts: Sequence[int], min_words: int, lines: Sequence[int] = ()
-) -> tuple[str, int]:
-    """``text`` without these ``lines`` and the windows that begin at the words ``firsts``.
+def _rows_of(lists: pa.Array, values: np.ndarray) -> list[np.ndarray]:
+    """``values``, one for each element of ``lists``, divided into the same rows."""
+    sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
+    return [values[start:end] for start, end in pairwise([0, *sizes.cumsum().tolist()])]
+
+
+def cut(docs: DataFrame, windows: Column, lines: Column, min_words: int, count: str) -> DataFrame:
+    """Delete from ``text`` the ranges of ``windows`` and the ``lines`` with these numbers.
+
+    ``count`` names a column to add with the number of words that went from the other lines.
+    """
+    shortened = unused_name()
+
+    def edit(texts: pa.Array, ranges: pa.Array, numbers: pa.Array) -> pa.StructArray:
+        bounds = np.column_stack([bound.to_numpy() for bound in ranges.flatten().flatten()])
+        found = _rows_of(ranges, bounds), _rows_of(numbers, numbers.flatten().to_numpy())
+        results = [
+            _without(text, spans, gone, min_words) if len(spans) or len(gone) else (None, 0)
+            for text, spans, gone in zip(_encoded(texts), *found, strict=True)
+        ]
+        return pa.array(results, pa.struct([(shortened, pa.string()), (count, pa.int64())]))
+
+    schema = f"{shortened} string, `{count}` bigint"
+    edited = annotate_batches(docs, edit, schema, text_of(), windows, lines)
+    return edited.withColumn("text", F.coalesce(shortened, "text")).drop(shortened)
+
+
+def _without(
+    text: bytes, windows: np.ndarray, lines: np.ndarray, min_words: int
+) -> tuple[bytes, int]:
+    """``text`` without these ``lines`` and ``windows``, which are pairs of a first and a last one.
 
     Both count from 0 in ``text`` as given. Also returns how many words went from the other lines.
     Of the white space on either side of a passage, that with more line breaks stays; none does
     where the passage begins or ends the text.
     """
-    all_lines = text.split("\n")
+    all_lines = text.split(b"\n")
     stays = np.ones(len(all_lines), bool)
-    stays[list(lines)] = False
-    rest = "\n".join(compress(all_lines, stays))
-    if not (firsts and rest):
+    stays[lines] = False
+    rest = b"\n".join(compress(all_lines, stays))
+    if not (len(windows) and rest):
         return rest, 0
 
-    word_stays = stays.repeat([len(line.encode().split()) for line in all_lines])
-    reach, starts = np.zeros(len(word_stays), int), np.asarray(firsts)
-    reach[starts] = starts + min_words
+    word_stays = stays.repeat([len(line.split()) for line in all_lines])
+    reach = np.zeros(len(word_stays), int)
+    reach[windows[:, 0]] = windows[:, 1] + min_words
     repeated = (np.maximum.accumulate(reach) > np.arange(len(reach)))[word_stays]
-    borders = np.flatnonzero(np.diff(repeated, prepend=False, append=False))
-    pieces, begins, ends = _WORD.split(rest), borders[::2], borders[1::2]
-    for before, after in zip((2 * begins).tolist(), (2 * ends).tolist(), strict=True):
-        inside = before > 0 and after < len(pieces) - 1
-        gap = max(pieces[before], pieces[after], key=lambda blank: blank.count("\n"))
-        pieces[before : after + 1] = [gap if inside else "", *[""] * (after - before)]
-    return "".join(pieces), int(repeated.sum())
-
-
-def _stretches(docs: DataFrame, min_words: int) -> DataFrame:
-    """Each stretch's fingerprint, its ``first`` and ``last`` window, and the hash of them all."""
-
-    def winnow(texts: pa.Array) -> pa.StructArray:
-        rows, firsts, minima, contents = _windows(texts, min_words)
-        new = (np.diff(minima, prepend=0) != 0) | (np.diff(rows, prepend=-1) != 0)
-        borders = np.flatnonzero(np.append(new, True))
-        starts, ends = borders[:-1], borders[1:]
-        hashes = Spans(combine(contents.view(np.uint64), 0)).between(starts, ends)
-        return lists_by_row(
-            len(texts),
-            rows[starts],
-            fingerprint=minima[starts],
-            content=hashes.view(np.int64),
-            first=firsts[starts].astype(np.int32),
-            last=firsts[ends - 1].astype(np.int32),
-        )
-
-    named = docs.select(identity().alias("doc"), "text")
-    schema = "fingerprint array<bigint>, content array<bigint>, first array<int>, last array<int>"
-    return stored_entries(annotate_batches(named, winnow, schema, text_of()).drop("text"))
-
-
-def _single_windows(docs: DataFrame, stretches: DataFrame, min_words: int) -> DataFrame:
-    """The ``first`` word and own hash of every window in these ``stretches``."""
+    if not repeated.any():
+        return rest, 0
+
+    blanks = np.concatenate([[0], _word_bounds(rest).ravel(), [len(rest)]]).reshape(-1, 2)
+    pieces, done = [], 0
+    for (before, begin), (end, after) in blanks[_runs(repeated)].tolist():
+        inside = before > 0 and after < len(rest)
+        gap = max(rest[before:begin], rest[end:after], key=lambda blank: blank.count(b"\n"))
+        pieces += [rest[done:before], gap if inside else b""]
+        done = after
+    return b"".join([*pieces, rest[done:]]), int(repeated.sum())
+
+
+def stretches(texts: pa.Array, min_words: int) -> pa.StructArray:
+    """Per text its stretches: fingerprint, hash of all words, and ``first`` and ``last`` window."""
+    words, offsets = _words(texts)
+    reach = (min_words + 1) // 2
+    minima, phrases = words.grams(reach).view(np.int64), 1
+    while step := min(phrases, min_words - reach):
+        minima = np.minimum(minima[:-step], minima[step:])
+        phrases, reach = phrases + step, reach + step
+
+    rows, firsts = _members(np.maximum(np.diff(offsets) - min_words + 1, 0))
+    at = offsets[rows] + firsts
+    new = (np.diff(minima[at], prepend=0) != 0) | (firsts == 0)
+    borders = np.flatnonzero(np.append(new, True))
+    starts, ends = borders[:-1], borders[1:] - 1
+    return lists_by_row(
+        len(texts),
+        rows[starts],
+        fingerprint=minima[at[starts]],
+        content=words.between(at[starts], at[ends] + min_words).view(np.int64),
+        first=firsts[starts].astype(np.int32),
+        last=firsts[ends].astype(np.int32),
+    )
+
+
+def _single_windows(docs: DataFrame, ranges: DataFrame, min_words: int) -> DataFrame:
+    """The ``first`` word and own hash of every window in these ``ranges``."""
 
     def extend(texts: pa.Array, wanted: pa.Array) -> pa.StructArray:
-        rows, firsts, _, contents = _windows(texts, min_words)
-        counts = pc.list_value_length(wanted).fill_null(0).to_numpy()
-        offsets = rows.searchsorted(np.arange(len(texts))).repeat(counts)
-        starts, ends = (offsets + bound.to_numpy() for bound in wanted.flatten().flatten())
-        reach = np.full(len(rows), -1)
-        reach[starts] = ends
-        at = np.maximum.accumulate(reach) >= np.arange(len(rows))
-        return lists_by_row(
-            len(texts), rows[at], first=firsts[at].astype(np.int32), content=contents[at]
-        )
-
-    bounds = stretches.groupBy("doc").agg(F.collect_set(F.struct("first", "last")).alias("bounds"))
-    marked = split_by_result(docs, bounds, "wanted")[0].where(F.isnotnull("wanted"))
+        words, offsets = _words(texts)
+        starts, ends = (bound.to_numpy() for bound in wanted.flatten().flatten())
+        owners, steps = _members(ends - starts + 1)
+        rows, firsts = pc.list_parent_indices(wanted).to_numpy()[owners], starts[owners] + steps
+        at = offsets[rows] + firsts
+        contents = words.between(at, at + min_words).view(np.int64)
+        return lists_by_row(len(texts), rows, first=firsts.astype(np.int32), content=contents)
+
+    listed = _by_document(ranges).select("doc", F.struct("doc", "windows"))
+    marked = split_by_result(docs.select("doc_id", "text"), listed, "wanted")[0]
+    marked = marked.where(F.isnotnull("wanted")).select("wanted.*", "text")
     schema = "first array<int>, content array<bigint>"
-    extended = annotate_batches(marked, extend, schema, text_of(), F.col("wanted"))
-    return stored_entries(extended.select(identity().alias("doc"), "first", "content"))
-
-
-def repeated_windows(docs: DataFrame, min_words: int) -> DataFrame:
-    """For each document that has any, the first words of the windows that an earlier one has."""
-    texts = docs.select("doc_id", "text")
-    stretches = _stretches(texts, min_words)
-    prints = stretches.groupBy("fingerprint").count()
-    shared = materialize(join_repeats(stretches, prints, ["fingerprint"], ["doc", "first"]))
-    kinds = materialize(_origins(shared, "fingerprint", "content"))
-    whole = _later(shared, kinds.drop("fingerprint")).select("doc", "first", "last")
-
-    varied, earliest = kinds.groupBy("fingerprint").count(), kinds.select("fingerprint", "origin.*")
-    leading = join_repeats(earliest, varied, ["fingerprint"], ["doc"])
-    windows = _single_windows(texts, leading, min_words).withColumn("last", F.col("first"))
-    counts = windows.groupBy("content").count()
-    repeated = materialize(join_repeats(windows, counts, ["content"], ["doc", "first"]))
-    single = _later(repeated, _origins(repeated, "content")).select("doc", "first", "last")
-
-    found = whole.union(single).repartition("doc").groupBy("doc")
-    bounds = F.collect_set(F.struct("first", "last"))
-    firsts = F.transform(bounds, lambda bound: F.sequence(bound["first"], bound["last"]))
-    return found.agg(F.flatten(firsts).alias("firsts"))
+    extended = annotate_batches(marked, extend, schema, text_of(), F.col("windows"))
+    return entries(materialize(extended.select("doc", "first", "content")))
+
+
+def repeated_windows(docs: DataFrame, lists: DataFrame, min_words: int) -> DataFrame:
+    """For each document that has any, the ranges of ``windows`` that an earlier one has.
+
+    ``lists`` holds the stored :func:`stretches` of each ``doc``.
+    """
+    compared = _compare(lists)
+    windows = _single_windows(docs, compared.where("NOT later"), min_words)
+    origins = _origins(windows, "content").where("recurs").drop("recurs")
+    single = join_repeats(windows, origins, ["content"], ["doc", "first"]).where("doc > origin")
+    whole = compared.where("later").drop("later")
+    return _by_document(whole.union(single.select("doc", "first", F.col("first").alias("last"))))
+
+
+def _compare(lists: DataFrame) -> DataFrame:
+    """The stretches that are ``later`` than an equal one, and those that may share some windows."""
+    place = ["doc", "first"]
+    prints = counts_of(lists, "fingerprint")
+    shared = materialize(join_repeats(entries(lists), prints, ["fingerprint"], place))
+    kinds = materialize(_origins(shared, "fingerprint", "content").drop("count"))
+    varied = (F.min("origin") < F.max("origin")).alias("varied")
+    variety = materialize(kinds.groupBy("fingerprint").agg(varied))
+    known = salted_join(kinds, variety.hint("merge"), ["fingerprint"], spread_by=["content"])
+    contested = materialize(known.where("recurs OR varied").select("content", "origin", "varied"))
+    joined = salted_join(shared, contested.hint("merge"), ["content"], spread_by=place)
+    marked = joined.withColumn("later", F.col("doc") > F.col("origin")).where("later OR varied")
+    return materialize(marked.select("doc", "first", "last", "later"))
 
 
 def _origins(rows: DataFrame, *key: str) -> DataFrame:
-    """The earliest place of each ``key`` as its ``origin``, and its ``count``."""
-    place = F.struct("doc", "first", "last")
-    return rows.groupBy(*key).agg(F.min(place).alias("origin"), F.count("*").alias("count"))
+    """For each ``key`` its ``count``, its earliest document, and if it ``recurs`` in another."""
+    origin = F.min("doc")
+    return rows.groupBy(*key).agg(
+        F.count("*").alias("count"), origin.alias("origin"), (origin < F.max("doc")).alias("recurs")
+    )
+
+
+def _by_document(ranges: DataFrame) -> DataFrame:
+    """For each ``doc``, the ``first`` and ``last`` of its ``ranges`` as the list ``windows``."""
+    bounds = F.collect_set(F.struct("first", "last"))
+    return ranges.repartition("doc").groupBy("doc").agg(bounds.alias("windows"))
 
 
-def _later(rows: DataFrame, origins: DataFrame) -> DataFrame:
-    """The stored ``rows`` whose ``content`` has its origin in an earlier document."""
-    documents = origins.select("content", F.col("origin.doc").alias("origin"), "count")
-    return join_repeats(rows, documents, ["content"], ["doc", "first"]).where("doc > origin")
+def entries(lists: DataFrame) -> DataFrame:
+    """The parallel ``lists`` of each ``doc`` as one row per entry."""
+    names = lists.drop("doc").columns
+    return lists.select("doc", F.inline(F.arrays_zip(*names)).alias(*names))
 
 
-def stored_entries(lists: DataFrame) -> DataFrame:
-    """Store the parallel ``lists`` of each ``doc``, and read them as one row per entry."""
-    return materialize(lists).select("doc", F.inline(F.arrays_zip(*lists.drop("doc").columns)))
+def counts_of(lists: DataFrame, name: str) -> DataFrame:
+    """The ``count`` of each value in the lists called ``name``. The other lists are not read."""
+    return lists.select(F.explode(name).alias(name)).groupBy(name).count()
 
 
 def join_repeats(
@@ -223,6 +274,8 @@ def join_repeats(
 
     A Bloom filter on the last ``key`` column keeps most other rows out of the shuffle.
     """
-    repeated = materialize(groups.where(F.col("count") > 1).drop("count"))
-    likely, sample = bloom.split(rows, key[-1], repeated)[0], sample_for_hot_keys(rows)
-    return salted_join(likely, repeated.hint("merge"), key, spread_by=spread_by, sample=sample)
+    repeated, found = materialize_and_measure(groups.where("count > 1"), largest=F.max("count"))
+    likely, table = bloom.split(rows, key[-1], repeated)[0], repeated.drop("count").hint("merge")
+    if not is_hot(rows.sparkSession, found["largest"] or 0):
+        return likely.join(table, key)
+    return salted_join(likely, table, key, spread_by=spread_by, sample=sample_for_hot_keys(rows))

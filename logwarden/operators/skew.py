@@ -35,6 +35,11 @@ def too_small_for_skew(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= _hot_key_rows(rows.sparkSession) * _BYTES_PER_ROW
 
 
+def is_hot(spark: SparkSession, count: int) -> bool:
+    """Whether a key with ``count`` rows is too large for one task."""
+    return count > _hot_key_rows(spark)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` are within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

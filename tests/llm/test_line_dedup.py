@@ -3,10 +3,13 @@
 import random
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 import corpus_pipeline
 from logwarden.llm import line_dedup, word_runs
+from logwarden.llm.rows import keyed_texts
 from logwarden.operators import bloom
+from logwarden.operators.frames import materialize
 from tests.llm.support import column, documents, prose
 
 
@@ -140,3 +143,39 @@ def test_single_windows_are_listed_only_at_the_ends_of_a_long_passage(spark, mon
     edited = word_runs.delete_repeated_passages(documents(spark, texts))
     assert [text.split() for text in column(edited, "text")] == words_left(texts, 51)
     assert max(sizes) < 10 * 2_000 / 5
+
+
+def test_one_pass_over_the_texts_hashes_them_for_all_searches(spark, monkeypatch):
+    texts = [f"head{number} {prose(1, 80)}\nfooter" for number in range(10)]
+    docs, sources, write = materialize(documents(spark, texts)), [], DataFrameWriter.parquet
+
+    def recorded(writer, path):
+        sources.append(set(writer._df.inputFiles()))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    edited = line_dedup.deduplicate(docs)
+    assert column(edited, "text") == [texts[0], *(f"head{number}" for number in range(1, 10))]
+    # The second pass lists single windows.
+    assert sum(not files.isdisjoint(docs.inputFiles()) for files in sources) == 2
+
+
+def test_a_text_that_quotes_a_passage_twice_loses_it_twice(spark):
+    before, passage, after = prose(1, 60), prose(2, 51), prose(3, 60)
+    texts = [passage, f"{before} {passage} {after} " * 2]
+    edited = line_dedup.deduplicate(documents(spark, texts))
+    assert column(edited, "text") == [passage, f"{before} {after} " * 2]
+
+
+def test_words_that_differ_in_any_one_byte_are_told_apart(spark):
+    words = ["a" * size for size in range(1, 20)] + ["a\0", "a\0\0", "a\x08a", "a\x0ea"]
+    words += ["a" * at + "b" + "a" * (size - at) for size in range(19) for at in range(size + 1)]
+    edited = word_runs.delete_repeated_passages(documents(spark, [*words, "\v".join(words)]), 1)
+    assert column(edited, "text") == [*words, ""]
+
+
+@pytest.mark.parametrize(("ids", "bare"), [([2, 1], True), ([1, 1], False), ([None, 1], False)])
+def test_ids_are_the_key_only_if_they_tell_all_rows_apart(spark, ids, bare):
+    keyed = keyed_texts(documents(spark, ["one", "two"], ids))
+    assert (dict(keyed.dtypes)["doc"] == "bigint") == bare
+    assert keyed.select("doc").dropna().distinct().count() == 2
