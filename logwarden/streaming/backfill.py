@@ -6,7 +6,7 @@ from contextlib import ExitStack
 from functools import reduce
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -37,10 +37,11 @@ def backfill(
             if progress["done"] < progress["batches"]:
                 raise ValueError(f"first finish the backfill from {progress['inputs']}")
             lines = _numbered_inputs(spark, paths)
-            until = _last_arrival(lines, after=progress.get("until"))
+            _check_first_arrival(lines, after=progress.get("until"))
             folder = cleanup.enter_context(folders.work_folder(spark, warehouse.path(name)))
             wanted = math.ceil(sum(size for _, size in inputs) / batch_bytes(spark))
-            batches = _write_batches(lines, max(wanted, 1), f"{folder}/waiting")
+            batches, last_arrival = _write_batches(lines, max(wanted, 1), f"{folder}/waiting")
+            until = last_arrival or progress.get("until")
             progress = dict(inputs=inputs, folder=folder, until=until, batches=batches, done=0)
             warehouse.save_document(name, progress)
         if progress["done"] == progress["batches"]:
@@ -67,27 +68,43 @@ def _numbered_inputs(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return reduce(DataFrame.unionByName, numbered).withColumn("second", to_seconds("received_at"))
 
 
-def _last_arrival(lines: DataFrame, after: str | None) -> str | None:
-    """When the last line arrived, provided that the first did ``after`` the given time."""
-    first, last = lines.agg(*(end("received_at").cast("string") for end in (F.min, F.max))).first()
-    if first and after and first <= after:
+def _check_first_arrival(lines: DataFrame, after: str | None) -> None:
+    """Refuse lines unless the first arrived ``after`` the given time. A new job takes any."""
+    if after is None:
+        return
+    first = lines.agg(F.min("received_at").cast("string")).first()[0]
+    if first and first <= after:
         raise ValueError(f"these lines begin at {first}, but the job has been run up to {after}")
-    return last or after
 
 
-def _write_batches(lines: DataFrame, wanted: int, folder: str) -> int:
-    """Copy the lines, in one pass, into about equal spans of arrival; return their number."""
+def _write_batches(lines: DataFrame, wanted: int, folder: str) -> tuple[int, str | None]:
+    """Copy the lines into batches in one pass; return their number and the last line's arrival."""
+    batched, batches = _in_batches(lines, wanted)
+    arrivals = Observation()
+    (
+        batched.observe(arrivals, F.max("received_at").cast("string").alias("last"))
+        .write.partitionBy("batch", "input")
+        .parquet(folder)
+    )
+    # A job creates its tables in its first batch, so that must have a file even without lines.
+    lines.drop("input", "second").limit(0).write.parquet(f"{folder}/batch=0/input=0", "append")
+    return batches, arrivals.get["last"]
+
+
+def _in_batches(lines: DataFrame, wanted: int) -> tuple[DataFrame, int]:
+    """The lines grouped by ``batch``, in about equal spans of arrival, and the number of these.
+
+    A single batch needs neither a pass to find its bounds nor a shuffle to bring it together.
+    """
+    if wanted == 1:
+        return lines.withColumn("batch", F.lit(0)).drop("second"), 1
     starts = lines.approxQuantile("second", [n / wanted for n in range(wanted)], 0.1 / wanted)
     splits = [-math.inf, *sorted(set(starts) or {0.0}), math.inf]
-    (
+    batched = (
         Bucketizer(splits=splits, inputCol="second", outputCol="batch")
         .transform(lines)
         .withColumn("batch", F.greatest(F.col("batch").cast("int") - 1, F.lit(0)))
         .drop("second")
         .hint("rebalance", "batch", "input")
-        .write.partitionBy("batch", "input")
-        .parquet(folder)
     )
-    # A job creates its tables in its first batch, so that must have a file even without lines.
-    lines.drop("input", "second").limit(0).write.parquet(f"{folder}/batch=0/input=0", "append")
-    return len(splits) - 2
+    return batched, len(splits) - 2

@@ -15,6 +15,7 @@ from logwarden.plans.severity import SOURCE_FEATURES
 from logwarden.plans.staging import STAGED_COLUMNS
 from logwarden.queries.dataset import Dataset
 from logwarden.sources import tables
+from logwarden.sources.lines import read_lines
 from logwarden.streaming import alerts, ingest, marts
 from logwarden.streaming.backfill import backfill
 from logwarden.streaming.runner import BATCH_BYTES_SETTING, stream_lines
@@ -178,6 +179,41 @@ def test_a_second_backfill_is_processed_if_later_and_refused_if_earlier(warehous
     assert not list((tmp_path / "warehouse" / "backfill").rglob("*.parquet"))
 
 
+@pytest.mark.parametrize(("batches", "passes"), [(1, 1), (2, 2)])
+def test_a_backfill_reads_its_lines_only_to_divide_and_to_copy_them(
+    spark, warehouse, tmp_path, monkeypatch, batches, passes
+):
+    lines = numbered(support.syslog_line(at(n), "hello") for n in reversed(range(20)))
+    path = support.write_table(tmp_path / "lines.parquet", "ssh_lines", lines)
+    rows_read = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda: rows_read.add(1) or True, "boolean").asNondeterministic()
+    monkeypatch.setattr(
+        "logwarden.streaming.backfill.read_lines", lambda *args: read_lines(*args).where(counted())
+    )
+    with support.settings(spark, {BATCH_BYTES_SETTING: Path(path).stat().st_size // batches + 1}):
+        backfill(warehouse, ingest.deduplicate_ssh, [path])
+    progress = warehouse.load_document("backfill.deduplicate_ssh")
+    assert (progress["done"], progress["until"]) == (batches, str(at(20)))
+    assert warehouse.read(tables.LIVE_DISTINCT_LINES).count() == len(lines)
+    assert rows_read.value == passes * len(lines)
+
+
+@pytest.mark.parametrize("batch_bytes", [1 << 20, 500])
+def test_odd_and_empty_backfills_keep_the_time_reached(spark, warehouse, tmp_path, batch_bytes):
+    def run(name, lines):
+        path = support.write_table(tmp_path / f"{name}.parquet", "ssh_lines", lines)
+        with support.settings(spark, {BATCH_BYTES_SETTING: batch_bytes}):
+            backfill(warehouse, ingest.deduplicate_ssh, [path])
+        return warehouse.load_document("backfill.deduplicate_ssh")["until"]
+
+    # The line and its damaged copies are made up for the test.
+    sender, arrival, text = support.syslog_line(at(0), "hello")
+    damaged = [(1, None, arrival, text), (1, sender, arrival, None), (2, sender, None, text)]
+    assert [run("damaged", damaged * 2), run("empty", [])] == [str(arrival)] * 2
+    stored = warehouse.read(tables.LIVE_DISTINCT_LINES).select("sender_ip", "raw_line")
+    assert tuples(stored) == [(None, text)]
+
+
 def test_a_block_allocated_again_is_known_without_reading_history(
     spark, warehouse, tmp_path, monkeypatch
 ):
