personal_data: label a group of texts in one graph

Symptom: Finding personal data took 576 CPU seconds a GB, 546 of them in Python.
Evidence: The labelling stage took 282 task seconds, only 7 of them JVM CPU. A profile put nearly all of it in building and propagating a separate small graph for each text, with its own NumPy calls and with exponentials and logarithms on every edge in every pass.
Fix: Up to 64 texts with 65,536 characters in all share one graph, whose messages are passed as odds. Edges and the stopping rule stay per text, and a longer text goes alone and whole.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 542 -> 280 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 39 -> 17 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3835 -> 1401 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 93 -> 30 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 343 -> 166 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 25 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -6,7 +6,7 @@ occurrences of a value in a document together, whatever their case. It never rem
 pattern's span.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from logwarden.llm import pii_patterns, skip_chain
 from logwarden.llm.pii_examples import Span, make_example
-from logwarden.llm.rows import annotate, bounded_sample, text_of
+from logwarden.llm.rows import annotate, annotate_texts, bounded_sample, text_of
 
 _SPAN_FIELDS = "kind: string, start: int, end: int"
 
@@ -28,29 +28,42 @@ class PersonalDataModel(NamedTuple):
 
     def spans(self, text: str) -> list[tuple[str, int, int, bool]]:
         """Kind, start, end and whether a pattern found it, by start and then by pattern."""
-        matched = pii_patterns.find(text)
-        taken = bytearray(len(text))
-        for _, start, end in matched:
-            taken[start:end] = b"\1" * (end - start)
-        added = [span for span in self._infer(text, matched) if 1 not in taken[span[1] : span[2]]]
-        both = [(*span, True) for span in matched] + [(*span, False) for span in added]
-        return sorted(both, key=lambda span: span[1])
-
-    def _infer(self, text: str, matched: Sequence[Span]) -> Iterator[Span]:
-        graph = _graph(text, matched)
+        return self.spans_of_each([text])[0]
+
+    def spans_of_each(self, texts: Sequence[str]) -> list[list[tuple[str, int, int, bool]]]:
+        """The :meth:`spans` of several texts, which cost less together than one by one."""
+        matched = [pii_patterns.find(text) for text in texts]
+        return list(map(_merged, texts, matched, self._infer(texts, matched)))
+
+    def _infer(self, texts: Sequence[str], matched: Sequence[Sequence[Span]]) -> list[list[Span]]:
+        graph = _graph(texts, matched)
         labels = skip_chain.decode(graph, self.potentials)
-        if not labels.any():
-            return
         continues = np.zeros(len(labels) + 1, bool)
         continues[graph.chain[1]] = labels[graph.chain[0]] == labels[graph.chain[1]]
         firsts = np.flatnonzero((labels > 0) & ~continues[:-1])
         lasts = np.flatnonzero((labels > 0) & ~continues[1:])
+        inferred = [[] for _ in texts]
         for first, last in zip(firsts, lasts, strict=True):
-            yield self.kinds[labels[first] - 1], int(graph.starts[first]), int(graph.ends[last])
+            span = self.kinds[labels[first] - 1], int(graph.starts[first]), int(graph.ends[last])
+            inferred[graph.owners[first]].append(span)
+        return inferred
+
 
+def _merged(
+    text: str, matched: Sequence[Span], inferred: Sequence[Span]
+) -> list[tuple[str, int, int, bool]]:
+    """All ``matched`` spans, and the ``inferred`` ones that overlap none of them."""
+    taken = bytearray(len(text))
+    for _, start, end in matched:
+        taken[start:end] = b"\1" * (end - start)
+    added = [span for span in inferred if 1 not in taken[span[1] : span[2]]]
+    both = [(*span, True) for span in matched] + [(*span, False) for span in added]
+    return sorted(both, key=lambda span: span[1])
 
-def _graph(text: str, matched: Sequence[Span]) -> skip_chain.Graph:
-    return skip_chain.build_graph(text, [(start, end) for _, start, end in matched])
+
+def _graph(texts: Sequence[str], matched: Sequence[Sequence[Span]]) -> skip_chain.Graph:
+    known = [[(start, end) for _, start, end in spans] for spans in matched]
+    return skip_chain.build_graph(texts, known)
 
 
 def weak_examples(docs: DataFrame, size: int = 600) -> DataFrame:
@@ -81,7 +94,7 @@ def fit(examples: DataFrame, max_examples: int = 5_000, epochs: int = 3) -> Pers
 
     graphs = []
     for text, marked in rows:
-        graph = _graph(text, pii_patterns.find(text))
+        graph = _graph([text], [pii_patterns.find(text)])
         truth = np.zeros(len(graph.starts), int)
         for kind, start, end in marked:
             truth[slice(*graph.starts.searchsorted([start, end]))] = kinds.index(kind) + 1
@@ -96,18 +109,20 @@ def find_spans(docs: DataFrame, model: PersonalDataModel) -> DataFrame:
     Spans of different patterns may overlap. A null or empty text has none.
     """
     schema = f"spans array<struct<{_SPAN_FIELDS}, by_pattern: boolean>>"
-    return annotate(docs, lambda text: (model.spans(text),), schema, text_of())
+    return annotate_texts(docs, lambda texts: zip(model.spans_of_each(texts)), schema)
 
 
 def redact(docs: DataFrame, model: PersonalDataModel) -> DataFrame:
     """Replace every span in ``text`` by its kind, such as ``[EMAIL]``. Null becomes empty."""
 
-    def masked(text: str) -> tuple[str]:
+    def masked(text: str, spans: Sequence[tuple[str, int, int, bool]]) -> tuple[str]:
         pieces, done = [], 0
-        for kind, start, end, _ in model.spans(text):
+        for kind, start, end, _ in spans:
             if start >= done:
                 pieces += [text[done:start], f"[{kind.upper()}]"]
             done = max(done, end)
         return ("".join(pieces) + text[done:],)
 
-    return annotate(docs, masked, "text string", text_of())
+    return annotate_texts(
+        docs, lambda texts: map(masked, texts, model.spans_of_each(texts)), "text string"
+    )

@@ -6,7 +6,7 @@ and text are the same document and get the same result.
 """
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -20,6 +20,9 @@ from logwarden.operators.frames import materialize, materialize_and_measure
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 2 << 20
 _DRAW_RANGE = 1 << 53
+# Enough text to outweigh the fixed cost of a NumPy call, while its arrays take only a few MB.
+_GROUP_CHARS = 1 << 16
+_GROUP_TEXTS = 64
 
 
 def text_of(column: str = "text") -> Column:
@@ -97,6 +100,34 @@ def annotate(
     return annotate_batches(rows, row_by_row, schema, *inputs)
 
 
+def annotate_texts(
+    docs: DataFrame, function: Callable[[list[str]], Iterable[tuple]], schema: str
+) -> DataFrame:
+    """:func:`annotate` for a function that takes several texts and gives a row for each.
+
+    Texts come in small groups and a long one alone, so memory still follows the longest text.
+    """
+    arrow_type = to_arrow_type(StructType.fromDDL(schema))
+
+    def group_by_group(texts: pa.Array) -> pa.StructArray:
+        results = map(function, _small_groups(texts.to_pylist()))
+        return pa.array([row for rows in results for row in rows], arrow_type)
+
+    return annotate_batches(docs, group_by_group, schema, text_of())
+
+
+def _small_groups(texts: Iterable[str]) -> Iterator[list[str]]:
+    group, chars = [], 0
+    for text in texts:
+        if group and (len(group) == _GROUP_TEXTS or chars + len(text) > _GROUP_CHARS):
+            yield group
+            group, chars = [], 0
+        group.append(text)
+        chars += len(text)
+    if group:
+        yield group
+
+
 def attach(docs: DataFrame, results: DataFrame) -> DataFrame:
     """Left join ``results``, which have one row per :func:`identity` in their column ``doc``.
 

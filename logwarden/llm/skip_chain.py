@@ -5,12 +5,18 @@ spelled alike, however far back, so a name that is introduced once is also recog
 stands alone (Sutton and McCallum, "Collective Segmentation and Labeling of Distant Entities in
 Information Extraction", 2004). The graph has loops but only two edges per token, and its marginals
 come from loopy belief propagation.
+
+Several texts can share a graph, and with it the fixed cost of each NumPy call. No edge or feature
+reaches from one text into another, so each gets the labels that it would get alone.
 """
 
+import itertools
 from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from logwarden.llm import characters
 from logwarden.llm.characters import CAPITAL, DIGIT, combine
@@ -24,6 +30,8 @@ _LENGTH_CLASSES = np.array([2, 3, 4, 5, 8, 12, 16, 24])
 _MOST_PASSES = 30
 _SETTLED = 0.05
 _STEP_SIZE = 0.3
+# Two stand-in tokens on either side of a text give every real token its neighbours.
+_STAND_INS = "\nx x\n"
 
 _LINE_BREAK, _BLANK, _PAUSE, _ANNOUNCES = 1, 2, 4, 8
 _MARKS = np.zeros(129, np.uint8)
@@ -34,13 +42,17 @@ _MARKS[list(b":=@")] = _PAUSE | _ANNOUNCES
 
 
 class Graph(NamedTuple):
-    """The tokens whose label is open, a row of feature buckets per template, and two edge lists."""
+    """The tokens whose label is open, a row of feature buckets per template, and two edge lists.
+
+    ``owners`` has the number of each token's text, in which ``starts`` and ``ends`` count.
+    """
 
     starts: np.ndarray
     ends: np.ndarray
     features: np.ndarray
     chain: np.ndarray
     skip: np.ndarray
+    owners: np.ndarray | int = 0
 
 
 class Potentials(NamedTuple):
@@ -50,23 +62,25 @@ class Potentials(NamedTuple):
     pairwise: np.ndarray
 
 
-def build_graph(text: str, known: Sequence[tuple[int, int]] = ()) -> Graph:
-    """Tokenise ``text``. Tokens inside the ``known`` stretches get a feature that says so.
+def build_graph(texts: Sequence[str], known: Sequence[Sequence[tuple[int, int]]]) -> Graph:
+    """Tokenise ``texts``. Tokens inside the ``known`` stretches of each get a feature that says so.
 
     A token is open if it has a capital or digit, is tied to such a token, follows ``:``, ``=`` or
     ``@``, or lies in a known stretch. So is every token that a skip edge can link to one of these.
     The remaining lower-case words are context only, and their label is fixed to the first.
     """
-    # Two stand-in tokens on either side give every real token its neighbours.
-    lead = "x x\n"
-    points, kinds = characters.read(f"{lead}{text}\nx x")
+    points, kinds = characters.read(_STAND_INS.join(["", *texts, ""]))
     borders = np.diff(kinds > 0, prepend=False, append=False).nonzero()[0]
     starts, ends = borders[::2], borders[1::2]
     contains = np.bitwise_or.reduceat(kinds, starts)
+    offsets = np.cumsum([len(text) + len(_STAND_INS) for text in ("", *texts)])
+    first_tokens = starts.searchsorted(offsets)
+    owners = np.arange(-1, len(texts)).repeat(np.diff(first_tokens, prepend=0))
 
     inside = np.zeros(len(starts), np.uint64)
-    for start, end in known:
-        inside[starts.searchsorted(start + len(lead)) : starts.searchsorted(end + len(lead))] = 1
+    for offset, stretches in zip(offsets[:-1], known, strict=True):
+        for start, end in stretches:
+            inside[starts.searchsorted(start + offset) : starts.searchsorted(end + offset)] = 1
     marks = _MARKS.take(points.view(np.int64), mode="clip")
     gap_marks = np.bitwise_or.reduceat(marks, starts)[:-1]
     tied = (gap_marks & _BLANK) == 0
@@ -74,16 +88,20 @@ def build_graph(text: str, known: Sequence[tuple[int, int]] = ()) -> Graph:
     is_open = striking | (inside > 0)
     is_open[1:] |= (striking[:-1] & tied) | ((gap_marks & _ANNOUNCES) > 0)
     is_open[:-1] |= striking[1:] & tied
-    is_open[:2] = is_open[-2:] = False
+    is_open[first_tokens - 2] = is_open[first_tokens - 1] = False
 
     spans = characters.Spans(points)
     all_stems = spans.between(starts, np.minimum(ends, starts + _STEM_CHARS))
-    is_open |= (ends - starts >= _SHORTEST_LINKED) & np.isin(all_stems, all_stems[is_open])
+    all_stems = combine(all_stems, owners.astype(np.uint64))
+    has_open_stem = np.asarray(pc.is_in(all_stems, pa.array(all_stems[is_open])))
+    is_open |= (ends - starts >= _SHORTEST_LINKED) & has_open_stem
     at = is_open.nonzero()[0]
 
     near = at + np.arange(-2, 2)[:, None]
     words = spans.between(starts[near], ends[near])
     gaps = spans.between(ends[near[1:3]], starts[near[2:]])
+    # These take 24 bytes per character, and the features need the room.
+    del points, spans
     sizes = _LENGTH_CLASSES.searchsorted(ends[near] - starts[near], "right")
     shapes = (contains[near] + 8 * kinds[starts[near]]).astype(np.uint64)
     shapes += 64 * np.where(contains[near] & DIGIT, sizes, sizes > 1).astype(np.uint64)
@@ -97,7 +115,8 @@ def build_graph(text: str, known: Sequence[tuple[int, int]] = ()) -> Graph:
     linked = linked[stems[linked].argsort(kind="stable")]
     alike = ((stems[linked[:-1]] == stems[linked[1:]]) & (np.diff(at[linked]) > 1)).nonzero()[0]
     chain, skip = np.array([chained, chained + 1]), np.array([linked[alike], linked[alike + 1]])
-    return Graph(starts[at] - len(lead), ends[at] - len(lead), features, chain, skip)
+    shifts = offsets[owners[at]]
+    return Graph(starts[at] - shifts, ends[at] - shifts, features, chain, skip, owners[at])
 
 
 def _features(
@@ -125,31 +144,44 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def propagate(graph: Graph, potentials: Potentials) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The marginals by label and token, and what each end of an edge believes without that edge.
+    """The marginals by label and token, and the odds at each end of an edge without that edge.
 
-    The latter come as four arrays: chain and skip edges forwards, then both backwards.
+    A text whose messages have all settled takes no part in further passes. The odds are those of
+    the last pass, as four arrays: chain and skip edges forwards, then both backwards.
     """
-    local = sum(potentials.unary.take(buckets, axis=0) for buckets in graph.features).T.copy()
+    local = sum(potentials.unary.take(buckets, axis=0) for buckets in graph.features)
     edges = np.hstack([graph.chain, graph.skip])
     chains, count = graph.chain.shape[1], edges.shape[1]
     senders, receivers = edges.ravel(), edges[::-1].ravel()
-    opposite = np.arange(-count, count)
-    cells = (receivers + local.shape[1] * np.arange(len(local))[:, None]).ravel()
-    bounds = [(0, chains), (chains, count), (count, count + chains), (count + chains, 2 * count)]
+    owners = np.broadcast_to(graph.owners, len(local))[senders]
+    bounds = [0, chains, count, count + chains, 2 * count]
     forwards = np.exp(potentials.pairwise)
     tables = [*forwards.transpose(0, 2, 1), *forwards]
 
-    beliefs, messages = local, np.zeros((len(local), 2 * count))
+    # Messages are odds against the first label, so a pass needs no logarithm or exponential.
+    beliefs = _softmax(local.T.astype(float, order="C"))
+    messages = np.ones((len(beliefs), 2 * count))
     for _ in range(_MOST_PASSES):
-        opinions = _softmax(beliefs.take(senders, axis=1) - messages.take(opposite, axis=1))
-        sides = [opinions[:, start:end] for start, end in bounds]
-        sent = np.log(np.hstack([table @ side for table, side in zip(tables, sides, strict=True)]))
-        sent -= sent[0]
-        change, messages = np.abs(sent - messages).max(initial=0), sent
-        beliefs = local + np.bincount(cells, messages.ravel(), local.size).reshape(local.shape)
-        if change < _SETTLED:
+        # An opinion leaves out the message that came the other way along the same edge.
+        opinions = beliefs.take(senders, axis=1)
+        opinions /= np.roll(messages, len(senders) // 2, axis=1)
+        sides = [opinions[:, start:end] for start, end in itertools.pairwise(bounds)]
+        sent = np.hstack([table @ side for table, side in zip(tables, sides, strict=True)])
+        sent *= 1 / sent[0]
+        moved = _receive(beliefs, receivers, sent / messages)
+        if not moved.any():
             break
-    return _softmax(beliefs), sides
+        live = np.flatnonzero(np.bincount(owners, moved)[owners] > 0)
+        senders, receivers, owners = senders[live], receivers[live], owners[live]
+        messages, bounds = sent.take(live, axis=1), live.searchsorted(bounds)
+    return beliefs / beliefs.sum(axis=0), sides
+
+
+def _receive(beliefs: np.ndarray, receivers: np.ndarray, changes: np.ndarray) -> np.ndarray:
+    """Multiply each message's change into its receiver's belief; return which have not settled."""
+    for belief, factors in zip(beliefs[1:], changes[1:], strict=True):
+        np.multiply.at(belief, receivers, factors)
+    return np.maximum(changes.max(axis=0), 1 / changes.min(axis=0)) >= np.exp(_SETTLED)
 
 
 def decode(graph: Graph, potentials: Potentials) -> np.ndarray:
@@ -160,13 +192,16 @@ def decode(graph: Graph, potentials: Potentials) -> np.ndarray:
     """
     labels = propagate(graph, potentials)[0].argmax(axis=0)
     earlier, later = graph.skip
-    if not labels[graph.skip].any():
+    owners = np.broadcast_to(graph.owners, len(labels))
+    in_doubt = owners[earlier[labels[graph.skip].any(axis=0)]]
+    if not len(in_doubt):
         return labels
     unlinked = propagate(graph._replace(skip=graph.skip[:, :0]), potentials)[0].argmax(axis=0)
     opens_group = earlier != np.append(-1, later[:-1])
     groups = np.arange(len(labels))
     groups[later] = earlier[opens_group][opens_group.cumsum() - 1]
-    return np.where(np.isin(groups, groups[(labels > 0) & (labels == unlinked)]), labels, 0)
+    confirmed = np.isin(groups, groups[(labels > 0) & (labels == unlinked)])
+    return np.where(confirmed | ~np.isin(owners, in_doubt), labels, 0)
 
 
 def learn(examples: Sequence[tuple[Graph, np.ndarray]], labels: int, epochs: int) -> Potentials:

@@ -6,6 +6,7 @@ All names, addresses, numbers and passwords here are made up for the test.
 import re
 import time
 from itertools import product
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -108,6 +109,47 @@ def test_a_repeat_in_lower_case_is_labelled_like_its_introduction(model, cue, ki
     assert model.spans(mention) == []
 
 
+def test_texts_that_share_a_graph_get_what_each_gets_alone(model):
+    texts = ["", "Dr.", "Quillfort stayed. Quillfort left.", "Dr. Quillfort", "quillfort", "x x"]
+    texts += ["password:", "bokatu", "😀", "", *(make_example("", seed)[0] for seed in range(40))]
+    assert model.spans_of_each(texts) == [model.spans(text) for text in texts]
+    assert model.spans_of_each([]) == []
+
+    def marginals(some):
+        graph = skip_chain.build_graph(some, [()] * len(some))
+        return skip_chain.propagate(graph, model.potentials)[0]
+
+    alone = np.hstack([marginals([text]) for text in texts])
+    np.testing.assert_allclose(marginals(texts), alone, rtol=1e-9)
+
+
+def test_a_label_on_a_skip_edge_puts_only_its_own_text_in_doubt():
+    unary = np.array([[0.0, -1.0], [0.0, -1.5], [0.0, 9.0]])
+    pairwise = np.array([[[0.0, 2.0], [3.0, -9.0]], [[4.0, 0.0], [0.0, 0.0]]])
+    potentials = skip_chain.Potentials(unary, pairwise)
+    features, chain, skip = np.array([[0, 1, 0, 2, 2]]), np.array([[0], [1]]), [[0, 3], [2, 4]]
+    graph = skip_chain.Graph(None, None, features, chain, np.array(skip))
+    assert skip_chain.decode(graph, potentials).tolist() == [0, 0, 0, 1, 1]
+    two_texts = graph._replace(owners=np.array([0, 0, 0, 1, 1]))
+    assert skip_chain.decode(two_texts, potentials).tolist() == [0, 1, 0, 1, 1]
+
+
+def test_short_texts_are_labelled_together(spark):
+    def spans_of_each(texts):
+        return [[("together", 0, len(texts), False)]] * len(texts)
+
+    docs = documents(spark, ["Dr. Quillfort"] * 50).coalesce(1)
+    found = pii.find_spans(docs, SimpleNamespace(spans_of_each=spans_of_each))
+    assert [spans[0]["end"] for spans in column(found, "spans")] == [50] * 50
+
+
+def test_null_and_empty_texts_and_odd_ids_keep_their_own_rows(spark, model):
+    docs = documents(spark, [None, "Dr. Quillfort", "", "Dr. Quillfort"], [1, 1, None, None])
+    found = pii.find_spans(docs.coalesce(1), model).select("doc_id", "spans").collect()
+    name = [("name", 4, 13, False)]
+    assert found == [(1, []), (1, name), (None, []), (None, name)]
+
+
 def test_held_out_examples_are_labelled_well(model):
     truth, found = set(), set()
     for seed in range(-150, 0):

@@ -2,7 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from logwarden.llm.rows import annotate, bounded_sample, text_of
+from logwarden.llm.rows import annotate, annotate_texts, bounded_sample, text_of
+from tests.llm.support import column, documents
 
 
 def test_results_replace_their_namesakes_and_other_columns_pass(spark):
@@ -14,6 +15,17 @@ def test_results_replace_their_namesakes_and_other_columns_pass(spark):
     assert plan.count("ArrowEvalPython") == 1
 
 
+def test_texts_come_whole_in_bounded_groups_and_a_long_one_alone(spark):
+    texts = [None, "", "a", "b" * 100_000, *["c" * 30_000] * 3, *["d"] * 65]
+    measured = annotate_texts(
+        documents(spark, texts).coalesce(1),
+        lambda group: [(len(text), len(group)) for text in group],
+        "chars int, together int",
+    )
+    assert column(measured, "chars") == [len(text or "") for text in texts]
+    assert column(measured, "together") == [3, 3, 3, 1, 2, 2, *[64] * 64, 2, 2]
+
+
 def test_a_sample_is_bounded_and_independent_of_the_layout(spark):
     for size in (50, 200, 300):
         samples = [bounded_sample(spark.range(5_000, numPartitions=n), size) for n in (1, 7)]
