@@ -10,6 +10,8 @@ The classifiers are naive Bayes, counted by Spark, with a logistic calibration e
 """
 
 import random
+from collections.abc import Collection, Iterator
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logwarden.llm import characters
-from logwarden.llm.rows import annotate, bounded_sample, text_of
+from logwarden.llm.rows import annotate, annotate_texts, bounded_sample, text_of
 from logwarden.operators.frames import materialize, small_frame
 
 UNDETERMINED = "und"
@@ -43,17 +45,17 @@ class LanguageModel(NamedTuple):
     weights: np.ndarray
     reliability: np.ndarray
 
-    def margins(self, text: str) -> np.ndarray:
-        """The log odds of each bit."""
-        buckets, values = _grams(text)
+    def margins(self, buckets: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """The log odds of each bit, from the n-grams of a text."""
         return values @ self.weights.take(buckets, axis=0) / np.sqrt(values.sum())
 
     def decode(self, margins: np.ndarray) -> np.ndarray:
-        """Each language's probability, from the weighted loss of its codeword."""
-        losses = (self.reliability * np.logaddexp(0, -self.codewords * margins)).sum(axis=1)
+        """Each language's probability per row of margins, from its codeword's weighted loss."""
+        against = -self.codewords * margins[..., None, :]
+        losses = (self.reliability * np.logaddexp(0, against)).sum(axis=-1)
         # Two codewords differ in half their bits, so twice the gap in loss is their log odds.
-        odds = np.exp(2 * (losses.min() - losses))
-        return odds / odds.sum()
+        odds = np.exp(2 * (losses.min(axis=-1, keepdims=True) - losses))
+        return odds / odds.sum(axis=-1, keepdims=True)
 
 
 def codebook(languages: int) -> np.ndarray:
@@ -72,16 +74,38 @@ def _has_letter(text: str) -> bool:
     return any(map(str.isalpha, text))
 
 
-def _grams(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets of the text's letter n-grams, each with the root of its count."""
-    letters, _ = characters.squeeze(text, characters.LETTER)
-    spans = characters.Spans(np.concatenate([_EDGE, letters, _EDGE]))
+def _grams(texts: Collection[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per text, the buckets of its letter n-grams, each with the root of its count.
+
+    The texts are hashed together. N-grams that reach from one into the next are left out.
+    """
+    letters, bounds = _letters(texts)
+    spans = characters.Spans(letters)
     hashed = [
         characters.bucket(spans.grams(length), _BUCKET_BITS).astype(np.int32)
         for length in range(1, _LONGEST_GRAM + 1)
     ]
-    buckets, counts = np.unique(np.concatenate(hashed), return_counts=True)
-    return buckets, np.sqrt(counts, dtype=np.float32)
+    for start, end in pairwise(bounds):
+        own = [grams[start : max(start, end - reach)] for reach, grams in enumerate(hashed)]
+        buckets, counts = _counted(np.concatenate(own))
+        yield buckets, np.sqrt(counts, dtype=np.float32)
+
+
+def _letters(texts: Collection[str]) -> tuple[np.ndarray, list[int]]:
+    """The words of all texts, each text with a space at either end, and the bounds between them."""
+    # The stand-in word at the end keeps the space after the last real one.
+    letters, places = characters.squeeze(" ".join([*texts, "x"]), characters.LETTER)
+    cuts = places.searchsorted([0, *accumulate(len(text) + 1 for text in texts)])
+    pieces = [letters[start:end] if start < end else _EDGE for start, end in pairwise(cuts)]
+    padded = np.concatenate([part for piece in pieces for part in (_EDGE, piece)])
+    return padded, [0, *accumulate(len(piece) + 1 for piece in pieces)]
+
+
+def _counted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``values`` and their counts. Unlike ``np.unique``, it sorts them in place."""
+    values.sort()
+    borders = np.concatenate([[True], values[1:] != values[:-1], [True]]).nonzero()[0]
+    return values.take(borders[:-1]), borders[1:] - borders[:-1]
 
 
 def fit(docs: DataFrame, max_examples: int = 8_000) -> LanguageModel:
@@ -92,7 +116,7 @@ def fit(docs: DataFrame, max_examples: int = 8_000) -> LanguageModel:
     labelled = docs.where(F.col("lang").isNotNull()).select("lang", text_of().alias("text"))
     examples = bounded_sample(labelled, max_examples, "lang").where(F.col("text").rlike(r"\p{L}"))
 
-    vectors = annotate(examples, _grams, "bucket array<int>, value array<float>", text_of())
+    vectors = annotate_texts(examples, _grams, "bucket array<int>, value array<float>")
     counts = materialize(
         vectors.select("lang", F.inline(F.arrays_zip("bucket", "value")))
         .groupBy("lang", "bucket")
@@ -132,7 +156,11 @@ def _calibrate(model: LanguageModel, examples: DataFrame) -> LanguageModel:
     def measure(text: str) -> tuple[list[list[float]]]:
         start = random.Random(text).randrange(len(text))
         parts = [text, *(text[start : start + chars] for chars in _EXCERPT_CHARS)]
-        return ([[float(_grams(p)[1].sum() ** 0.5), *model.margins(p).tolist()] for p in parts],)
+        measures = [
+            [float(values.sum() ** 0.5), *model.margins(buckets, values).tolist()]
+            for buckets, values in _grams(parts)
+        ]
+        return (measures,)
 
     measured = annotate(examples, measure, "parts array<array<double>>", text_of())
     rows = sorted(measured.select("lang", F.explode("parts")).collect())
@@ -169,11 +197,15 @@ def identify(docs: DataFrame, model: LanguageModel, least_lead: float = 0.5) ->
     ``und`` with score 0 and ambiguous, as is every text if the model knows no language.
     """
 
-    def predict(text: str) -> tuple[str, float, bool]:
-        if not model.languages or not _has_letter(text):
-            return UNDETERMINED, 0.0, True
-        probabilities = model.decode(model.margins(text))
-        *_, second, best = sorted([0.0, *probabilities.tolist()])
-        return model.languages[probabilities.argmax()], best, best - second < least_lead
-
-    return annotate(docs, predict, "lang_pred string, score double, ambiguous boolean", text_of())
+    def predict(texts: list[str]) -> list[tuple[str, float, bool]]:
+        results = [(UNDETERMINED, 0.0, True)] * len(texts)
+        readable = {at: text for at, text in enumerate(texts) if _has_letter(text)}
+        if not model.languages or not readable:
+            return results
+        margins = np.array([model.margins(*grams) for grams in _grams(readable.values())])
+        for at, probabilities in zip(readable, model.decode(margins), strict=True):
+            *_, second, best = sorted([0.0, *probabilities.tolist()])
+            results[at] = model.languages[probabilities.argmax()], best, best - second < least_lead
+        return results
+
+    return annotate_texts(docs, predict, "lang_pred string, score double, ambiguous boolean")

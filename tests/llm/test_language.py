@@ -6,11 +6,28 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from logwarden.llm import language, queries
+from logwarden.llm import characters, language, queries
 from logwarden.llm.language import LanguageModel, codebook
 from logwarden.operators.frames import small_frame
 from tests.llm.support import documents
 
+# These texts are made up for the test.
+ODD_TEXTS = ["", "a", "12 + 3", " Ab  ab, ", "x", "", "İẞ e\u0301", "日本 😀", "\0", "ab " * 99, "?"]
+
+
+def plain_grams(text):
+    words = "".join(map(chr, characters.squeeze(text, characters.LETTER)[0].tolist()))
+    spans = characters.Spans(np.array([*map(ord, f" {words} ")], np.uint64))
+    hashes = np.concatenate([spans.grams(length) for length in (1, 2, 3, 4)])
+    buckets, counts = np.unique(characters.bucket(hashes, 17), return_counts=True)
+    return buckets.tolist(), np.sqrt(counts, dtype=np.float32).tolist()
+
+
+def random_model():
+    code, chance = codebook(3), np.random.default_rng(0)
+    weights = chance.standard_normal((1 << 17, code.shape[1]), np.float32)
+    return LanguageModel(("a", "b", "c"), code, weights, chance.random(code.shape))
+
 
 @pytest.mark.parametrize("languages", [2, 3, 4, 7, 40, 150])
 def test_codewords_lie_far_apart_and_every_bit_divides_the_languages(languages):
@@ -34,6 +51,40 @@ def test_decoding_discounts_unreliable_bits():
     assert (even.decode(margins).argmax(), wary.decode(margins).argmax()) == (1, 0)
 
 
+@pytest.mark.parametrize("texts", [ODD_TEXTS, ODD_TEXTS[::-1], ODD_TEXTS[1:-1], [""], ["1", "2"]])
+def test_texts_hashed_together_get_only_their_own_grams(texts):
+    found = [(buckets.tolist(), values.tolist()) for buckets, values in language._grams(texts)]
+    assert found == [plain_grams(text) for text in texts]
+
+
+def test_short_texts_are_decoded_together(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    class CountingModel(LanguageModel):
+        def decode(self, margins):
+            calls.add(1)
+            return super().decode(margins)
+
+    docs = documents(spark, ["some words"] * 50).coalesce(1)
+    assert len(language.identify(docs, CountingModel(*random_model())).collect()) == 50
+    assert calls.value == 1
+
+
+def test_odd_texts_and_ids_get_what_each_gets_alone(spark):
+    model, texts, ids = random_model(), [None, *ODD_TEXTS], [None, 1, 1] * 4
+
+    def alone(text):
+        if not any(map(str.isalpha, text or "")):
+            return "und", 0.0
+        buckets, values = plain_grams(text)
+        probabilities = model.decode(model.margins(buckets, np.float32(values)))
+        return model.languages[probabilities.argmax()], probabilities.max()
+
+    found = language.identify(documents(spark, texts, ids).coalesce(1), model)
+    expected = [(doc_id, *alone(text)) for doc_id, text in zip(ids, texts, strict=True)]
+    assert found.select("doc_id", "lang_pred", "score").collect() == expected
+
+
 def test_invented_languages_odd_texts_and_ambiguity(spark):
     chance = random.Random(0)
     alphabets = {"aa": "abcde", "bb": "cdefg", "cy": "абвгд", "gr": "αβγδε", "zh": "日本語中文"}
